@@ -14,12 +14,13 @@ POST_COLUMNS = "airline string, airline_sentiment string, text string"
 
 def write_side_topics(spark: SparkSession, posts_csv: str, output: str) -> DataFrame:
     """Name both airlines, fit a topic model on the posts of each, and append their top terms as CSV."""
-    # Parsed once: multi-line CSV is slow to read and cannot be split.
-    posts = materialize(read_csv_columns(spark, posts_csv, POST_COLUMNS), "posts")
+    # The files need no ids: rows are numbered as they are parsed, which happens only once.
+    posts = read_csv_columns(spark, posts_csv, POST_COLUMNS)
+    posts = materialize(posts.withColumn("label_id", F.monotonically_increasing_id()), "posts")
     sides = airlines.best_and_worst(posts)
     print("\n".join(airlines.describe_sides(sides)))
 
-    clauses = split_into_clauses(airlines.posts_of_sides(posts, sides), ["side"])
+    clauses = split_into_clauses(airlines.posts_of_sides(posts, sides), ["side", "label_id"])
     terms = TopicModels.fit(Corpus.of(clauses, "side")).top_terms().join(F.broadcast(sides), "side")
     terms = pin(terms.select("side", "topic", "rank", "airline", "mean_score", "term", "weight"))
     write_csv(terms.orderBy("side", "topic", "rank"), output, append=True)

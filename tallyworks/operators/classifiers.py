@@ -5,6 +5,7 @@ that occurs in training. A regression gives an unused bucket no weight anyway, s
 full hash space, but each task returns a gradient only as wide as the data makes it.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from tallyworks.workspace import cached, concurrently
 REGRESSION_ITERATIONS = 10
 # Trees and networks hold every example as a dense row, so they see only the commonest buckets.
 DENSE_FEATURES = 512
+# Every task of every iteration returns a dense gradient, which must stay small beside the rows it read.
+MIN_ROWS_PER_TASK = 10_000
 # Declares all three classes, also when the training rows lack one.
 TARGET_METADATA = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
 
@@ -191,5 +194,6 @@ def _vectorized(training: DataFrame, max_features: int) -> Iterator[_Examples]:
         label_number(F.col("label")).cast("double").alias("target", metadata=TARGET_METADATA),
         *(["fold"] if "fold" in training.columns else []),
     )
-    with cached(vectors):
-        yield _Examples(vectorizer, vectors)
+    n_tasks = math.ceil(training.count() / max(n_features, MIN_ROWS_PER_TASK))
+    with cached(vectors.coalesce(n_tasks)) as shared:
+        yield _Examples(vectorizer, shared)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 ISO_TIMESTAMP_START = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]|\z)"
+# The kinds that a value fits, as bits. A column fits those that all its values share.
+INTEGER_BIT, NUMBER_BIT, TIMESTAMP_BIT = 1, 2, 4
 KIND_TYPES = {"integer": "bigint", "number": "double", "timestamp": "timestamp", "text": "string"}
 
 
@@ -27,14 +29,19 @@ def with_inferred_types(strings: DataFrame) -> DataFrame:
 
 
 def _profile(name: str, value: Column) -> Column:
-    def all_are(pattern: str, data_type: str) -> Column:
-        return F.count(F.when(value.rlike(pattern), value.try_cast(data_type))) == F.count(value)
-
+    def reads_as(pattern: str, data_type: str) -> Column:
+        return value.rlike(pattern) & value.try_cast(data_type).isNotNull()
+
+    shared = F.bit_and(
+        F.when(reads_as(WHOLE_NUMBER, "bigint"), INTEGER_BIT | NUMBER_BIT)
+        .when(value.rlike(NUMBER), NUMBER_BIT)
+        .when(reads_as(ISO_TIMESTAMP_START, "timestamp"), TIMESTAMP_BIT)
+        .when(value.isNotNull(), 0)
+    )
     kind = (
-        F.when(F.count(value) == 0, "text")
-        .when(all_are(WHOLE_NUMBER, "bigint"), "integer")
-        .when(all_are(NUMBER, "double"), "number")
-        .when(all_are(ISO_TIMESTAMP_START, "timestamp"), "timestamp")
+        F.when(shared == INTEGER_BIT | NUMBER_BIT, "integer")
+        .when(shared == NUMBER_BIT, "number")
+        .when(shared == TIMESTAMP_BIT, "timestamp")
         .otherwise("text")
     )
     return F.struct(

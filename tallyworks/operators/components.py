@@ -3,46 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.network import Network, reversed_arcs
+from tallyworks.operators.network import Network, Relay
 from tallyworks.operators.routes import link_weights
 from tallyworks.operators.skew import salted_join
 from tallyworks.workspace import materialize
 
-MERGE_RADIUS = 8
+MERGE_RADIUS = 10
 
 
 def connected_components(network: Network) -> DataFrame:
     """``(city, component, n_cities)``, where a component is named after its smallest city."""
     labels = _component_labels(network)
-    components = labels.groupBy("label").agg(F.min("city").alias("component"), F.count("*").alias("n_cities"))
-    return salted_join(labels, components, ["label"]).drop("label")
+    key = ["depth", "label"]
+    components = labels.groupBy(*key).agg(F.min("city").alias("component"), F.count("*").alias("n_cities"))
+    return salted_join(labels, components, key).drop(*key)
 
 
-def _component_labels(network: Network, depth: int = 0) -> DataFrame:
-    """``(city, label)`` with one label per component, by repeated contraction.
+def _component_labels(network: Network) -> DataFrame:
+    """``(city, depth, label)``, where depth and label together identify a component.
 
-    Neighbourhoods merge into single nodes, and the links between different nodes form a smaller graph. As
-    the labels are in scrambled order, even a chain shrinks by a constant factor each time, so the depth
-    of the recursion is logarithmic in the number of cities and not tied to the longest path.
+    Neighbourhoods merge into single nodes, and the links between different nodes form a smaller graph that
+    is treated alike. As ids are in scrambled order, even a chain shrinks by a constant factor each time.
+    The depth is thus logarithmic in the number of cities and not tied to the longest path.
     """
-    labels = _least_label_nearby(network, seed=depth)
-    relabelled = network.attach(network.hops(), "src", labels.withColumnRenamed("label", "one"))
-    relabelled = network.attach(relabelled, "dst", labels.withColumnRenamed("label", "other"))
-    crossing = relabelled.where("one <> other").selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
+    labels = _least_id_nearby(network)
+    ends = network.attach(network.hops(), "src", labels.withColumnRenamed("label", "one"))
+    ends = network.attach(ends, "dst", labels.withColumnRenamed("label", "other"))
+    crossing = ends.where("one <> other").selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
     crossing = materialize(link_weights(crossing), "contracted-links")
     if crossing.isEmpty():
-        return labels
-    merged = _component_labels(Network.of_stored(crossing), depth + 1).toDF("label", "merged")
-    composed = salted_join(labels, merged, ["label"], "left")
-    return materialize(composed.selectExpr("city", "coalesce(merged, label) AS label"), "component-labels")
-
-
-def _least_label_nearby(network: Network, seed: int) -> DataFrame:
-    """Label each city with the city within ``MERGE_RADIUS`` links whose name has the least hash."""
-    own = F.struct(F.xxhash64(F.lit(seed), "city").alias("draw"), F.col("city").alias("name"))
-    labels = network.cities.select("city", own.alias("label"))
-    least = F.min("label").alias("label")
-    with network.relay(network.hops().union(reversed_arcs(network.hops())).union(network.stays())) as send:
-        for _ in range(MERGE_RADIUS):
-            labels = send(labels).agg(least)
-        return materialize(labels.select("city", F.col("label.name").alias("label")), "component-labels")
+        return labels.selectExpr("city", "0 AS depth", "label")
+    merged = _component_labels(Network.of_stored(crossing)).toDF("label", "depth", "merged")
+    composed = salted_join(labels, merged, ["label"], "left").selectExpr(
+        "city", "coalesce(depth + 1, 0) AS depth", "coalesce(merged, label) AS label"
+    )
+    return materialize(composed, "component-labels")
+
+
+def _least_id_nearby(network: Network) -> DataFrame:
+    """``(city, label)``: the least id within ``MERGE_RADIUS`` links."""
+    own = network.cities.selectExpr("id", "id AS label")
+    least = Relay(network, both_ways=True).run(own, [F.min("label").alias("label")], MERGE_RADIUS)
+    return network.cities.join(least, "id").select("city", "label")

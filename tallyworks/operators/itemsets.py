@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import build_baskets
-from tallyworks.operators.skew import HotKeys, shuffle_width
+from tallyworks.operators.skew import HotKeys, fill_cluster
 from tallyworks.workspace import materialize
 
 MIN_SUPPORT = 0.01
-# FP-growth keeps prefix trees in memory, at worst with one node per item of every basket.
-MAX_TREE_NODES = 5_000_000
+# FP-growth keeps prefix trees on the heap and serializes them recursively, so both size and depth count.
+MAX_TREE_NODES = 200_000
+MAX_TREE_DEPTH = 200
 # By Bernstein's inequality, this many baskets put a support within 0.0025 of the truth, or within a tenth
 # of it, except with a chance below 1e-10.
 SAMPLE_BASKETS = 200_000
@@ -48,20 +49,26 @@ class Itemsets:
         return marked.withColumns(flags).drop("above")
 
 
-def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: int = MAX_TREE_NODES) -> Itemsets:
+def mine(
+    baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: int = MAX_TREE_NODES
+) -> Itemsets:
     """All sets, of any size, that at least ``min_support`` of the baskets contain.
 
-    MLlib's FP-growth does the work while its trees are sure to fit in memory. Beyond that, sets are grown
-    level by level with joins and counts, which spill. Both ways are exact.
+    MLlib's FP-growth does the work if its trees are sure to be small, which they are for few baskets or few
+    frequent items. Otherwise sets are grown level by level with joins and counts. Both ways are exact.
     """
     baskets = materialize(baskets.select("order_id", "items"), "baskets")
-    n_baskets, n_items = baskets.agg(F.count("*"), F.sum(F.size("items"))).first()
+    n_baskets = baskets.count()
     # As a fraction, because 0.01 * 700 exceeds 7 in floating point.
     min_freq = math.ceil(Fraction(str(min_support)) * n_baskets)
-    if n_baskets and n_items <= max_tree_nodes:
+    counts = _items_of(baskets).groupBy("item").agg(F.count("*").alias("freq"))
+    singles = materialize(counts.where(F.col("freq") >= min_freq), "itemsets")
+
+    n_items, n_occurrences = singles.agg(F.count("*"), F.sum("freq")).first()
+    if 0 < n_items <= MAX_TREE_DEPTH and min(n_occurrences, 2**n_items) <= max_tree_nodes:
         frequent = _grow_in_trees(baskets, (min_freq - 0.5) / n_baskets)
     else:
-        frequent = _grow_by_level(baskets, min_freq)
+        frequent = _grow_by_level(baskets, singles, min_freq)
     return Itemsets(frequent, n_baskets)
 
 
@@ -79,24 +86,25 @@ def mine_sample(
     return mine(build_baskets(bought), min_support)
 
 
+def _items_of(baskets: DataFrame) -> DataFrame:
+    return baskets.select("order_id", F.explode("items").alias("item"))
+
+
 def _grow_in_trees(baskets: DataFrame, min_share: float) -> DataFrame:
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    model = FPGrowth(minSupport=min_share, numPartitions=cores).fit(baskets)
+    model = FPGrowth(minSupport=min_share).fit(fill_cluster(baskets, "order_id"))
     return materialize(model.freqItemsets.withColumn("items", F.sort_array("items")), "itemsets")
 
 
-def _grow_by_level(baskets: DataFrame, min_freq: int) -> DataFrame:
+def _grow_by_level(baskets: DataFrame, singles: DataFrame, min_freq: int) -> DataFrame:
     """Extend each frequent set inside a basket by each later item of it, count, and keep the frequent.
 
     Baskets are first cut down to their frequent items, and equal ones are counted as one row. Only the
     counts are shuffled after that; the extensions are derived again at each level and never stored.
     """
-    items = baskets.select("order_id", F.explode("items").alias("item"))
-    counts = items.groupBy("item").agg(F.count("*").alias("freq"))
-    singles = materialize(counts.where(F.col("freq") >= min_freq), "itemsets")
-    frequent_only = HotKeys.find(singles, ["item"], F.col("freq")).join(items, singles, ["item"], "left_semi")
-    alike = build_baskets(frequent_only).groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("n"))
-    alike = materialize(alike.repartition(shuffle_width(baskets.sparkSession), F.hash("rest")), "baskets")
+    best_sellers = HotKeys.find(singles, ["item"], F.col("freq"))
+    reduced = build_baskets(best_sellers.join(_items_of(baskets), singles, ["item"], "left_semi"))
+    alike = reduced.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("n"))
+    alike = fill_cluster(materialize(alike, "baskets"), "rest")
 
     levels = [singles.select(F.array("item").alias("items"), "freq")]
     occurrences = _extend(alike.withColumn("items", F.slice("rest", 1, 0)))

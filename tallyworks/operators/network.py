@@ -1,27 +1,25 @@
 """Weighted links between cities, prepared for algorithms that pass over them many times."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.routes import build_edges, flight_legs, link_weights
 from tallyworks.operators.skew import HotKeys
-from tallyworks.workspace import cached, materialize
+from tallyworks.workspace import materialize
 
-# Takes one row per city and returns what arrives over the arcs, grouped by the receiving city.
-Send = Callable[[DataFrame], GroupedData]
+DEGREE = "n_in + n_out"
 
 
 @dataclass(frozen=True)
 class Network:
     """One graph, or one per value of the ``by`` columns.
 
-    ``links`` has one row per ``src`` and ``dst``, with a ``weight``. ``cities`` has each ``city`` with
-    ``n_in`` and ``n_out``, the other cities that it is linked from and to, and whether anything
-    ``departs`` from it. Every join on a city goes through :meth:`attach` or :meth:`relay`, which split hubs.
+    ``links`` has one row per ``src`` and ``dst``, with a ``weight``. ``cities`` has each ``city`` with a
+    unique ``id`` in scrambled order, with ``n_in`` and ``n_out``, the other cities that it is linked from
+    and to, and with whether anything ``departs`` from it.
     """
 
     links: DataFrame
@@ -31,6 +29,7 @@ class Network:
 
     @classmethod
     def of(cls, links: DataFrame, by: Sequence[str] = ()) -> "Network":
+        """The network of ``(src, dst, weight)`` rows, which are computed now and stored."""
         return cls.of_stored(materialize(links, "links"), by)
 
     @classmethod
@@ -42,8 +41,9 @@ class Network:
             F.expr("count_if(leaves AND out) AS n_out"),
             F.expr("bool_or(out) AS departs"),
         )
-        cities = materialize(cities, "cities")
-        return cls(links, cities, HotKeys.find(cities, [*by, "city"], F.expr("n_in + n_out")), tuple(by))
+        numbered = cities.sortWithinPartitions(F.xxhash64("city")).withColumn("id", F.monotonically_increasing_id())
+        cities = materialize(numbered, "cities")
+        return cls(links, cities, HotKeys.find(cities, [*by, "city"], F.expr(DEGREE)), tuple(by))
 
     @classmethod
     def of_flights(cls, flights: DataFrame) -> "Network":
@@ -70,20 +70,39 @@ class Network:
         return self.cities.selectExpr(*self.by, "city AS src", "city AS dst")
 
     def attach(self, rows: DataFrame, end: str, per_city: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a table with one row per ``city`` to the column ``end`` of ``rows``."""
+        """Join a table with one row per ``city`` to the column ``end`` of ``rows``, splitting the hubs."""
         return self.hubs.join(rows, per_city.withColumnRenamed("city", end), [*self.by, end], how)
 
-    @contextmanager
-    def relay(self, arcs: DataFrame) -> Iterator[Send]:
-        """Cache ``arcs``, partitioned by ``src``, so that each pass moves only the cities' values."""
-        keys = [*self.by, "city"]
-        layout = self.hubs.join_keys(keys)
-        scattered = self.hubs.scatter(arcs.withColumnRenamed("src", "city"), keys)
-        receiver = [*self.by, F.col("dst").alias("city")]
-        with cached(scattered.repartition(*layout).sortWithinPartitions(*layout)) as placed:
-            placed.count()
-            yield lambda values: self.hubs.join_scattered(placed, values, keys).groupBy(*receiver)
+    def links_by_id(self) -> DataFrame:
+        """``(src, dst, weight)`` with ids for names. Ids are unique across all graphs of the network."""
+        links = self.links
+        for end in ("src", "dst"):
+            links = self.attach(links, end, self.cities.selectExpr(*self.by, "city", f"id AS {end}_id"))
+        return links.selectExpr("src_id AS src", "dst_id AS dst", "weight")
 
 
-def reversed_arcs(arcs: DataFrame) -> DataFrame:
-    return arcs.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+class Relay:
+    """Passes the values of cities along a network's links, step by step.
+
+    Every city also hears from itself, over an arc of weight 0. It thus stays in the result and knows its
+    own last value, and a step is one join and one aggregation.
+    """
+
+    def __init__(self, network: Network, both_ways: bool = False):
+        links = network.links_by_id()
+        if both_ways:
+            links = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+        arcs = links.union(network.cities.selectExpr("id", "id", "0")).toDF("id", "receiver", "weight")
+        self._hubs = HotKeys.find(network.cities, ["id"], F.expr(DEGREE)) if network.hubs.hashes else network.hubs
+        self.arcs = materialize(self._hubs.scatter(arcs, ["id"]), "arcs")
+
+    def run(self, values: DataFrame, gather: Sequence[Column], steps: int) -> DataFrame:
+        """Take ``steps`` steps from one row per ``id`` and store the outcome, which cuts the lineage.
+
+        ``gather`` aggregates what a city receives: the senders' columns and the arcs' ``weight``. The arcs
+        are broadcast or shuffled once for all the steps.
+        """
+        receiver = F.col("receiver").alias("id")
+        for _ in range(steps):
+            values = self._hubs.join_scattered(self.arcs, values, ["id"]).groupBy(receiver).agg(*gather)
+        return materialize(values, "relayed")

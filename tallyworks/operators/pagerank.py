@@ -1,12 +1,9 @@
 """PageRank. A city passes its rank on in proportion to the weights of its links; dead ends pass nothing."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.network import Network
+from tallyworks.operators.network import Network, Relay
 from tallyworks.workspace import materialize
 
 RESET = 0.15
@@ -18,61 +15,53 @@ ITERATIONS_PER_CHECKPOINT = 10
 
 def pagerank(network: Network, iterations: int = ITERATIONS, reset: float = RESET) -> DataFrame:
     """``(city, pagerank)`` after a fixed number of iterations from all ones, scaled to average 1."""
-    ranks = _ones(network)
-    with _power_iteration(network, reset) as advance:
-        for done in range(0, iterations, ITERATIONS_PER_CHECKPOINT):
-            ranks = advance(ranks, min(ITERATIONS_PER_CHECKPOINT, iterations - done))
+    relay = Relay(network)
+    ranks = _ones(relay)
+    for done in range(0, iterations, ITERATIONS_PER_CHECKPOINT):
+        ranks = _advance(relay, ranks, min(ITERATIONS_PER_CHECKPOINT, iterations - done), reset)
     return _scaled_to_mean_one(network, ranks)
 
 
 def settled_pagerank(network: Network, tolerance: float = TOLERANCE, reset: float = RESET) -> DataFrame:
     """Like :func:`pagerank`, but run until every rank is provably within ``tolerance`` of its limit."""
-    ranks = _ones(network)
-    with _power_iteration(network, reset) as advance:
-        while True:
-            ranks = advance(ranks, ITERATIONS_PER_CHECKPOINT)
-            if _has_settled(ranks, tolerance, reset):
-                return _scaled_to_mean_one(network, ranks)
-
-
-def _has_settled(ranks: DataFrame, tolerance: float, reset: float) -> bool:
-    """The limit is what ``reset``, added at every city, grows into, and the remaining error is what the
-    last change grows into. The extreme changes over ``reset`` thus bound every city's relative error."""
-    change = (F.col("rank") - F.col("previous")) / reset
-    rise, fall = ranks.agg(F.greatest(F.max(change), F.lit(0)), F.greatest(F.max(-change), F.lit(0))).first()
-    return 1 + fall <= (1 + tolerance) * (1 - rise)
+    relay = Relay(network)
+    ranks = _ones(relay)
+    while True:
+        ranks = _advance(relay, ranks, ITERATIONS_PER_CHECKPOINT, reset)
+        if _has_settled(ranks, tolerance, reset):
+            return _scaled_to_mean_one(network, ranks)
 
 
-def _ones(network: Network) -> DataFrame:
-    return network.cities.select(*network.by, "city", F.lit(1.0).alias("rank"))
+def _ones(relay: Relay) -> DataFrame:
+    return relay.arcs.groupBy("id").agg(F.lit(1.0).alias("rank"), F.sum("weight").alias("out_weight"))
 
 
-@contextmanager
-def _power_iteration(network: Network, reset: float) -> Iterator[Callable[[DataFrame, int], DataFrame]]:
-    totals = network.links.groupBy(*network.by, F.col("src").alias("city")).agg(F.sum("weight").alias("total"))
-    shares = network.attach(network.links, "src", totals).selectExpr(
-        *network.by, "src", "dst", "weight / total AS share"
-    )
-    # An empty share for itself keeps a city without arrivals in the result and tells it its previous rank.
-    arcs = shares.unionByName(network.stays().withColumn("share", F.lit(0.0)))
-    update = [
-        (reset + (1 - reset) * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-        F.max(F.when(F.col("share") == 0, F.col("rank"))).alias("previous"),
+def _advance(relay: Relay, ranks: DataFrame, iterations: int, reset: float) -> DataFrame:
+    received = F.expr("sum(IF(weight > 0, rank * weight / out_weight, 0))")
+    gather = [
+        (reset + (1 - reset) * received).alias("rank"),
+        F.expr("max(IF(weight = 0, out_weight, NULL)) AS out_weight"),
+        F.expr("max(IF(weight = 0, rank, NULL)) AS previous"),
     ]
-    with network.relay(arcs) as send:
+    return relay.run(ranks, gather, iterations)
+
 
-        def advance(ranks: DataFrame, iterations: int) -> DataFrame:
-            for _ in range(iterations):
-                ranks = send(ranks).agg(*update)
-            return materialize(ranks, "ranks")
+def _has_settled(ranks: DataFrame, tolerance: float, reset: float) -> bool:
+    """Whether the last change proves the ranks close enough.
 
-        yield advance
+    The limit is what ``reset``, added at every city, grows into, and the remaining error is what the last
+    change grows into. So the extreme changes, divided by ``reset``, bound the relative error of every city.
+    """
+    change = (F.col("rank") - F.col("previous")) / reset
+    rise, fall = ranks.agg(F.greatest(F.max(change), F.lit(0)), F.greatest(F.max(-change), F.lit(0))).first()
+    return 1 + fall <= (1 + tolerance) * (1 - rise)
 
 
 def _scaled_to_mean_one(network: Network, ranks: DataFrame) -> DataFrame:
-    means = ranks.groupBy(*network.by).agg(F.avg("rank").alias("mean"))
+    named = network.cities.join(ranks, "id")
+    mean = F.avg("rank").alias("mean")
     if network.by:
-        ranks = ranks.join(materialize(means, "mean-ranks"), list(network.by))
+        named = named.join(materialize(named.groupBy(*network.by).agg(mean), "mean-ranks"), list(network.by))
     else:
-        ranks = ranks.withColumn("mean", F.lit(means.first().mean))
-    return ranks.select(*network.by, "city", (F.col("rank") / F.col("mean")).alias("pagerank"))
+        named = named.withColumn("mean", F.lit(ranks.agg(mean).first().mean))
+    return named.selectExpr(*network.by, "city", "rank / mean AS pagerank")

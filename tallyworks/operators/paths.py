@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.network import Network
+from tallyworks.operators.network import Network, Relay
 from tallyworks.operators.skew import join_in_tiles
 from tallyworks.workspace import materialize
 
-LEGS_PER_CHECKPOINT = 6
+LEGS_PER_CHECKPOINT = 10
 
 
 def two_leg_paths(network: Network) -> DataFrame:
@@ -67,19 +67,19 @@ def fewest_legs(network: Network, start: str) -> DataFrame:
 
     Of the cities that are one leg closer, ``previous_city`` is the one with the smallest name.
     """
-    reached = network.cities.where(F.col("city") == start).select("city", F.lit(0).alias("legs"))
-    arcs = network.hops().withColumn("length", F.lit(1)).union(network.stays().withColumn("length", F.lit(0)))
-    nearest = F.min(F.col("legs") + F.col("length")).alias("legs")
-    with network.relay(arcs) as send:
-        searched = farthest = 0
-        while farthest == searched:
-            for _ in range(LEGS_PER_CHECKPOINT):
-                reached = send(reached).agg(nearest)
-            reached = materialize(reached, "legs")
-            searched += LEGS_PER_CHECKPOINT
-            farthest = reached.agg(F.max("legs")).first()[0]
-
-    arrivals = network.attach(network.hops(), "src", reached).selectExpr("dst", "legs + 1", "src")
-    own = network.cities.select("city", F.when(F.col("city") == start, 0).alias("legs"), F.lit(None).alias("previous_city"))
-    best = F.min(F.when(F.col("legs").isNotNull(), F.struct("legs", "previous_city")))
-    return own.union(arrivals).groupBy("city").agg(best.alias("best")).select("city", "best.*")
+    relay = Relay(network)
+    is_start = F.col("city") == start
+    reached = network.cities.where(is_start).selectExpr("id", "0 AS legs")
+    searched = farthest = 0
+    while farthest == searched:
+        reached = relay.run(reached, [F.expr("min(legs + IF(weight > 0, 1, 0)) AS legs")], LEGS_PER_CHECKPOINT)
+        searched += LEGS_PER_CHECKPOINT
+        farthest = reached.agg(F.max("legs")).first()[0]
+
+    distances = network.cities.join(reached, "id").select("city", "legs")
+    arrivals = network.attach(network.hops(), "src", distances).selectExpr(
+        "dst AS city", "named_struct('legs', legs + 1, 'previous_city', src) AS way"
+    )
+    at_start = F.when(is_start, F.expr("named_struct('legs', 0, 'previous_city', NULL)"))
+    ways = arrivals.union(network.cities.select("city", at_start))
+    return ways.groupBy("city").agg(F.min("way").alias("way")).select("city", "way.*")

@@ -3,6 +3,8 @@
 Matrices have one row per topic. A table of counts has a ``term`` column and one column per topic.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -10,31 +12,50 @@ import pyarrow.compute as pc
 
 from tallyworks.operators.python_rows import ship_by_value
 
-# Pseudo-counts of the Dirichlet priors. Clauses are short, so each is expected to keep to few topics.
+# Pseudo-counts of the Dirichlet priors. A clause has only a few terms, so the customary 50 / n_topics
+# would drown them and leave all topics alike.
 TERM_PRIOR = 0.1
-TOPIC_PRIOR = 0.1
-MIXTURE_STEPS = 8
+TOPIC_PRIOR = 1.0
+MIXTURE_STEPS = 4
 # The row of a table of counts that holds the sum over all terms. No real term is empty.
 ALL_TERMS = ""
+PACKED_SCHEMA = (
+    "held_out array<boolean>, lengths array<int>, occurrences array<int>, terms array<string>, "
+    "n_vocabulary bigint"
+)
 
 
 def topic_columns(n_topics: int) -> list[str]:
-    return [f"topic_{topic}" for topic in range(n_topics)]
+    return [f"topic_{topic}_of_{n_topics}" for topic in range(n_topics)]
+
+
+def pack(documents: pa.Table, identity: Sequence[str]) -> dict[str, pa.Array]:
+    """One row that holds all the documents of a block as flat arrays, with terms numbered in the block."""
+    documents = documents.sort_by([(name, "ascending") for name in identity])
+    lists = documents["terms"].combine_chunks()
+    encoded = lists.flatten().dictionary_encode()
+    arrays = {
+        **{name: documents[name].combine_chunks() for name in (*identity, "held_out")},
+        "lengths": lists.value_lengths(),
+        "occurrences": encoded.indices,
+        "terms": pa.concat_arrays([encoded.dictionary, pa.array([ALL_TERMS], encoded.dictionary.type)]),
+    }
+    packed = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+    return {**packed, "n_vocabulary": documents["n_vocabulary"].slice(0, 1)}
 
 
 class Block:
-    """The term occurrences of some documents, as flat arrays."""
+    """The term occurrences in a row of :func:`pack`."""
 
-    def __init__(self, documents: pa.Table, n_topics: int):
-        lists = documents["terms"].combine_chunks()
-        encoded = lists.flatten().dictionary_encode()
+    def __init__(self, packed: pa.Table, n_topics: int):
         self.columns = topic_columns(n_topics)
-        self.n_documents = len(lists)
-        self.n_vocabulary = documents["n_vocabulary"][0].as_py()
-        self.terms = pa.concat_arrays([encoded.dictionary, pa.array([ALL_TERMS], encoded.dictionary.type)])
-        self.term = encoded.indices.to_numpy().astype(np.intp)
-        self.document = pc.list_parent_indices(lists).to_numpy()
-        self.is_training = ~documents["held_out"].to_numpy()[self.document]
+        self.n_vocabulary = packed["n_vocabulary"][0].as_py()
+        self.terms = packed["terms"][0].values
+        self.lengths = packed["lengths"][0].values.to_numpy()
+        self.n_documents = len(self.lengths)
+        self.term = packed["occurrences"][0].values.to_numpy().astype(np.intp)
+        self.document = np.repeat(np.arange(self.n_documents), self.lengths)
+        self.is_training = ~packed["held_out"][0].values.to_numpy(zero_copy_only=False)[self.document]
 
     def random_counts(self, seed: int) -> dict[str, pa.Array | np.ndarray]:
         """A start in which each term leans to topics that follow from its spelling and the seed alone."""

@@ -12,6 +12,7 @@ for the most probable model (Asuncion et al., "On Smoothing and Inference for To
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,49 +22,61 @@ from pyspark.sql.types import StructType
 from tallyworks.operators.clauses import drop_common_terms
 from tallyworks.operators.python_rows import ship_by_value
 from tallyworks.operators.ranking import top_k_per_group
-from tallyworks.operators.topic_blocks import ALL_TERMS, TERM_PRIOR, Block, topic_columns
-from tallyworks.workspace import concurrently, materialize
+from tallyworks.operators.topic_blocks import ALL_TERMS, PACKED_SCHEMA, TERM_PRIOR, Block, pack, topic_columns
+from tallyworks.workspace import materialize
 
 N_TOPICS = 3
 ITERATIONS = 10
+ITERATIONS_PER_CHECKPOINT = 10
 TERMS_PER_TOPIC = 10
 SEED = 104729
 BLOCK_TERMS = 100_000
-TOPIC_COUNTS = (2, 3, 5, 8)
+TOPIC_COUNTS = (2, 3, 5, 8, 12)
 HELD_OUT_ONE_IN = 5
-
-BLOCK_COLUMNS = ("terms", "n_vocabulary", "held_out")
+DOCUMENT = ("label_id", "clause_no")
+DOCUMENT_SCHEMA = "label_id bigint, clause_no int"
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """The non-empty documents of every group, stored with the block that each belongs to."""
+    """The non-empty documents of every group, stored as one packed row per block."""
 
-    documents: DataFrame
+    blocks: DataFrame
     group: str
 
     @classmethod
     def of(cls, clauses: DataFrame, group: str, held_out: Column | None = None) -> "Corpus":
-        """``clauses`` has ``group`` and ``terms``. Documents that are ``held_out`` do not shape the topics."""
+        """``clauses`` has ``group``, the ``DOCUMENT`` columns and ``terms``.
+
+        Documents that are ``held_out`` do not shape the topics.
+        """
         n_blocks = F.ceil(F.col("n_group_terms") / BLOCK_TERMS)
-        # The row number spreads copies of one text. It is stored before any shuffle can depend on it.
-        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_blocks)
-        documents = drop_common_terms(clauses, group).withColumns(
-            {"block": block, "held_out": F.lit(False) if held_out is None else held_out}
+        documents = drop_common_terms(clauses, group).select(
+            F.pmod(F.xxhash64(*DOCUMENT), n_blocks).alias("block"),
+            group,
+            *DOCUMENT,
+            (F.lit(False) if held_out is None else held_out).alias("held_out"),
+            "terms",
+            "n_vocabulary",
         )
-        return cls(materialize(documents.drop("n_group_terms"), "corpus"), group)
+        keys = ["block", group]
+        schema = _keyed_schema(documents, keys, f"label_id array<bigint>, clause_no array<int>, {PACKED_SCHEMA}")
+        blocks = documents.groupBy(*keys).applyInArrow(
+            lambda key, rows: _keyed(keys, key, pack(rows, DOCUMENT)), schema
+        )
+        return cls(materialize(blocks, "corpus"), group)
 
     def per_block(
         self,
         compute: Callable[..., dict],
         schema: str,
         counts: DataFrame | None = None,
-        keep: Sequence[str] = (),
+        with_documents: bool = False,
     ) -> DataFrame:
-        """Apply ``compute(documents[, counts])`` to each block. Its columns follow those of the block's key."""
-        keys = [self.group, "block"]
-        result = StructType([*self.documents.select(*keys, *keep).schema, *StructType.fromDDL(schema)])
-        blocks = self.documents.select(*keys, *keep, *BLOCK_COLUMNS).groupBy(*keys)
+        """Apply ``compute(packed[, counts])`` to each block. Its columns follow those of the block's key."""
+        keys = ["block", self.group]
+        result = _keyed_schema(self.blocks, keys, schema)
+        blocks = (self.blocks if with_documents else self.blocks.drop(*DOCUMENT)).groupBy(*keys)
         if counts is None:
             return blocks.applyInArrow(lambda key, left: _keyed(keys, key, compute(left)), result)
         both = blocks.cogroup(counts.groupBy(*keys))
@@ -82,22 +95,31 @@ class TopicModels:
     def fit(
         cls, corpus: Corpus, n_topics: int = N_TOPICS, iterations: int = ITERATIONS, seed: int = SEED
     ) -> "TopicModels":
-        columns = topic_columns(n_topics)
+        return cls.fit_sizes(corpus, [n_topics], iterations, seed)[0]
+
+    @classmethod
+    def fit_sizes(
+        cls, corpus: Corpus, sizes: Sequence[int], iterations: int = ITERATIONS, seed: int = SEED
+    ) -> list["TopicModels"]:
+        """Fit several numbers of topics side by side, in the same passes over the corpus."""
+        columns = [name for size in sizes for name in topic_columns(size)]
         schema = ", ".join(["term string", *(f"{name} double" for name in columns)])
-        over_blocks = {name: F.sum(name).over(Window.partitionBy(corpus.group, "term")) for name in columns}
+        same_term = Window.partitionBy("term", corpus.group)
+        over_blocks = {name: F.sum(name).over(same_term) for name in columns}
 
-        def start(documents: pa.Table) -> dict:
-            return Block(documents, n_topics).random_counts(seed)
+        def start(packed: pa.Table) -> dict:
+            return reduce(or_, (Block(packed, size).random_counts(seed) for size in sizes))
 
-        def improve(documents: pa.Table, counts: pa.Table) -> dict:
-            return Block(documents, n_topics).expected_counts(counts)
+        def improve(packed: pa.Table, counts: pa.Table) -> dict:
+            return reduce(or_, (Block(packed, size).expected_counts(counts) for size in sizes))
 
         counts = corpus.per_block(start, schema).withColumns(over_blocks)
         for iteration in range(1, iterations + 1):
             counts = corpus.per_block(improve, schema, counts).withColumns(over_blocks)
-            if iteration == iterations or iteration % ITERATIONS == 0:
+            if iteration == iterations or iteration % ITERATIONS_PER_CHECKPOINT == 0:
                 counts = materialize(counts, "topic-counts")
-        return cls(corpus, counts, n_topics)
+        keys = ["block", corpus.group, "term"]
+        return [cls(corpus, counts.select(*keys, *topic_columns(size)), size) for size in sizes]
 
     def top_terms(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
         """``(group, topic, rank, term, weight)``: the likeliest terms of each topic and their probability."""
@@ -114,28 +136,29 @@ class TopicModels:
             group, "topic", "rank", "term", weight.alias("weight")
         )
 
-    def mixtures(self, document: Sequence[str]) -> DataFrame:
-        """Per document, named by the given columns: ``n_terms``, its ``mixture`` and its main ``topic``."""
+    def mixtures(self) -> DataFrame:
+        """Per document: ``n_terms``, its ``mixture`` of topic shares and the ``topic`` with the greatest."""
         n_topics = self.n_topics
 
-        def describe(documents: pa.Table, counts: pa.Table) -> dict:
-            shares = Block(documents, n_topics).mixtures(counts).T
+        def describe(packed: pa.Table, counts: pa.Table) -> dict:
+            block = Block(packed, n_topics)
+            shares = block.mixtures(counts).T
             return {
-                **{name: documents[name] for name in document},
-                "n_terms": documents["terms"].combine_chunks().value_lengths(),
-                "mixture": pa.FixedSizeListArray.from_arrays(shares.ravel(), n_topics).cast(pa.list_(pa.float64())),
+                **{name: packed[name][0].values for name in DOCUMENT},
+                "n_terms": block.lengths,
+                "mixture": pa.ListArray.from_arrays(range(0, shares.size + 1, n_topics), shares.ravel()),
                 "topic": shares.argmax(axis=1).astype("int32"),
             }
 
-        schema = "n_terms int, mixture array<double>, topic int"
-        return self.corpus.per_block(describe, schema, self.counts, keep=document).drop("block")
+        schema = f"{DOCUMENT_SCHEMA}, n_terms int, mixture array<double>, topic int"
+        return self.corpus.per_block(describe, schema, self.counts, with_documents=True).drop("block")
 
     def perplexity(self) -> DataFrame:
         """Per group, how surprised its model is by hidden terms of held-out documents; null without any."""
         n_topics = self.n_topics
 
-        def score(documents: pa.Table, counts: pa.Table) -> dict:
-            log_likelihood, n_terms = Block(documents, n_topics).held_out_fit(counts)
+        def score(packed: pa.Table, counts: pa.Table) -> dict:
+            log_likelihood, n_terms = Block(packed, n_topics).held_out_fit(counts)
             return {"log_likelihood": [log_likelihood], "n_terms": [n_terms]}
 
         blocks = self.corpus.per_block(score, "log_likelihood double, n_terms bigint", self.counts)
@@ -152,12 +175,15 @@ def compare_topic_counts(clauses: DataFrame, group: str, sizes: Sequence[int] =
     Posts are held out whole, by ``post_id``. Among equally good models, the smallest is ``chosen``.
     """
     held_out = F.pmod(F.xxhash64(F.lit(SEED), "post_id"), F.lit(HELD_OUT_ONE_IN)) == 0
-    corpus = Corpus.of(clauses, group, held_out)
-    scores = concurrently(clauses.sparkSession, lambda size: TopicModels.fit(corpus, size).perplexity(), sizes)
+    scores = [models.perplexity() for models in TopicModels.fit_sizes(Corpus.of(clauses, group, held_out), sizes)]
     best_first = Window.partitionBy(group).orderBy(F.asc_nulls_last("perplexity"), "n_topics")
     return reduce(DataFrame.union, scores).withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
+def _keyed_schema(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(schema)])
+
+
 def _keyed(names: Sequence[str], key: Sequence[pa.Scalar], columns: dict) -> pa.Table:
     n_rows = len(next(iter(columns.values())))
     return pa.table({**{name: pa.repeat(value, n_rows) for name, value in zip(names, key)}, **columns})

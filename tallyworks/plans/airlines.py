@@ -50,20 +50,17 @@ def clause_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topics_for_every_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top terms of three topics for each airline."""
-    documents = clauses.split_into_clauses(airlines.attributed_posts(_posts(spark, data_dir)), ["airline"])
-    return TopicModels.fit(Corpus.of(documents, "airline")).top_terms()
+    return TopicModels.fit(Corpus.of(_airline_clauses(spark, data_dir), "airline")).top_terms()
 
 
 def clause_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic shares of every clause of both sides."""
-    models = TopicModels.fit(Corpus.of(_side_clauses(spark, data_dir), "side"))
-    return models.mixtures(["label_id", "clause_no"])
+    return TopicModels.fit(Corpus.of(_side_clauses(spark, data_dir), "side")).mixtures()
 
 
 def choose_topic_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each airline, the held-out perplexity of several numbers of topics, and the best of them."""
-    posts = airlines.attributed_posts(_posts(spark, data_dir))
-    return compare_topic_counts(clauses.split_into_clauses(posts, ["airline", "post_id"]), "airline")
+    return compare_topic_counts(_airline_clauses(spark, data_dir), "airline")
 
 
 def stream_daily_airline_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -76,5 +73,10 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airline_posts")
 
 
+def _airline_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = airlines.attributed_posts(_posts(spark, data_dir))
+    return clauses.split_into_clauses(posts, ["airline", "label_id", "post_id"])
+
+
 def _side_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
     return extreme_airline_clauses(spark, data_dir).drop("airline")

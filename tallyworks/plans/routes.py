@@ -55,7 +55,7 @@ def three_leg_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each route was first and last flown, after the flights have been merged month by month."""
     table = RouteHistoryTable(spark, output or scratch_path(spark, "route-history"))
-    for month, flights in split_into_loads(_flights(spark, data_dir), month_label(F.col("fl_date"))):
+    for month, flights in split_into_loads(_flights(spark, data_dir), F.trunc("fl_date", "month")):
         table.add(flights, month)
     return table.read()
 

@@ -3,7 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyworks.operators import skew
 from tallyworks.session import build_session
+from tests.odd_rows import odd_tables, write_dataset
+from tests.support import dataset
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +23,28 @@ def spark() -> Iterator[SparkSession]:
     session = build_session("tests", settings)
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return dataset("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return dataset("sf0.01")
+
+
+@pytest.fixture
+def everything_is_hot(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Makes tiny inputs take the paths meant for huge ones: salted keys, tiles and no broadcast."""
+    monkeypatch.setattr(skew, "HOT_FROM_ROWS", 4)
+    monkeypatch.setattr(skew, "TILE_SIDE", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
