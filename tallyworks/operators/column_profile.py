@@ -17,15 +17,19 @@ def profile_columns(strings: DataFrame) -> DataFrame:
     ``kind`` is the first of ``integer``, ``number`` and ``timestamp`` that every non-null value fits, and
     ``text`` if there is none or the column is all null.
     """
-    renamed = strings.toDF(*(f"column_{place}" for place in range(len(strings.columns))))
-    profiles = (_profile(name, F.col(column)) for name, column in zip(strings.columns, renamed.columns))
-    return renamed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    profiles = (_profile(name, _column(name)) for name in strings.columns)
+    return strings.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def with_inferred_types(strings: DataFrame) -> DataFrame:
     """Cast every column to the type of its kind."""
-    kinds = [row.kind for row in profile_columns(strings).collect()]
-    return strings.select(*(strings[place].cast(KIND_TYPES[kind]) for place, kind in enumerate(kinds)))
+    profiles = profile_columns(strings).collect()
+    return strings.select(*(_column(row.column_name).cast(KIND_TYPES[row.kind]) for row in profiles))
+
+
+def _column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def _profile(name: str, value: Column) -> Column:

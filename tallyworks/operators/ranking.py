@@ -16,20 +16,23 @@ def top_k(rows: DataFrame, order: Order, k: int, rank: str = "rank") -> DataFram
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
-def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank`` from 1.
+def top_k_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Order, k: int, rank: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group with their rank from 1.
 
     Spark applies the limit before the shuffle as well (``WindowGroupLimit``, for ``k`` up to 1000 by
     default), so even a huge group reaches its task as ``k`` rows per input partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     others = [name for name in rows.columns if name not in groups]
-    return rows.select(*groups, rank.alias("rank"), *others).where(F.col("rank") <= k)
+    return rows.select(*groups, place.alias(rank), *others).where(F.col(rank) <= k)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest ``version`` columns, null being least."""
-    return top_k_per_group(rows, keys, [F.desc_nulls_last(name) for name in version], 1).select(*rows.columns)
+    newest_first = [F.desc_nulls_last(name) for name in version]
+    return top_k_per_group(rows, keys, newest_first, 1, rank="_age").select(*rows.columns)
 
 
 def number_rows(

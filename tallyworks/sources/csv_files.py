@@ -31,8 +31,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = Tru
 
 
 def read_csv_as_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read the columns that the header names, all as strings."""
-    return _reader(spark, multi_line).option("enforceSchema", False).csv(path)
+    """Read the columns that the header names, all as strings. Files whose headers differ stop the job."""
+    strings = _reader(spark, multi_line).csv(path)
+    # Spark calls a column without a name _c<place>, and would then find that name in no header.
+    if any(name == f"_c{place}" for place, name in enumerate(strings.columns)):
+        return strings
+    return _reader(spark, multi_line).schema(strings.schema).option("enforceSchema", False).csv(path)
 
 
 def read_csv_columns(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:

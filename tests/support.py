@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -59,6 +60,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(result, rows_of(expected))
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The lines of the files that Spark wrote into a folder, in the order of their names."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().split("\n")[:-1]]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
