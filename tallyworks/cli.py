@@ -28,6 +28,7 @@ MERGED_TABLES = {
     "word-counts": (words.WordCountTable, "book_lines"),
     "rating-totals": (ratings.RatingTotalsTable, "rating_lines"),
     "current-ratings": (ratings.CurrentRatingsTable, "rating_lines"),
+    "rater-sketches": (ratings.RaterSketchTable, "rating_lines"),
     "route-history": (routes.RouteHistoryTable, "flights"),
 }
 
@@ -61,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
             default="downloads",
             help="a downloads table, the output of fetch, or a folder of compressed files",
         )
+        sub.add_argument("--export", metavar="FOLDER", help="also write plain files into this new folder")
 
     command("top-words", _top_words, books="folder of text files", output="new folder")
 
@@ -80,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument(
         "--cities", nargs=3, default=(routes.HUB, routes.VIA, routes.END), metavar=("HUB", "VIA", "END")
     )
+    sub.add_argument("--single-line", action="store_true", help="no value has a line break, so split large files")
 
     sub = command("live-sentiment", _live_sentiment, topic="the topic to publish to")
     sub.add_argument("keywords", nargs="+", help="a post must mention one of these")
@@ -118,12 +121,16 @@ def _ingest_texts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the current version of every .bz2 and .gz download, decompressed."""
     report = ingestion.ingest_texts(_downloads(spark, args), args.destination)
     report.groupBy("status", "landed").count().show()
+    if args.export:
+        ingestion.TextLanding(spark, args.destination).export(args.export)
 
 
 def _ingest_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the entries of the current version of every ZIP download."""
     entries = ingestion.ingest_archives(_downloads(spark, args), args.destination)
     print(f"Stored entries: {entries.count()}")
+    if args.export:
+        ingestion.ArchiveLanding(spark, args.destination).export(args.export)
 
 
 def _top_words(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +161,7 @@ def _baskets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _routes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a report on the route graph."""
-    routes.report_route_graph(spark, args.flights, *args.cities)
+    routes.report_route_graph(spark, args.flights, *args.cities, multi_line=not args.single_line)
 
 
 def _live_sentiment(spark: SparkSession, args: argparse.Namespace) -> None:

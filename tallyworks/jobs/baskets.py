@@ -22,7 +22,7 @@ def write_patterns(
 ) -> DataFrame:
     """Append frequent sets to ``itemsets`` and rules to ``rules``, strongest first, and return both."""
     lines = read_csv(spark, lines_csv, SCHEMAS["order_products"], multi_line=False)
-    products = read_csv(spark, products_csv, SCHEMAS["products"])
+    products = read_csv(spark, products_csv, SCHEMAS["products"], keep_empty=True)
     mined = mine(baskets.build_baskets(baskets.purchases(lines, products)), min_support)
 
     itemsets = mined.frequent.select(

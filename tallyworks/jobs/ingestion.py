@@ -1,12 +1,12 @@
 """Landing downloads as unpacked files and archive entries.
 
 A destination holds two tables. ``contents`` has the bytes of the current version of every name, in parts
-of a few megabytes, and ``outcomes`` has the status of every download. Names are data and never become
-paths, so an entry called ``../x`` cannot reach outside and a billion small files cost no billion inodes.
+of a few megabytes, and ``outcomes`` has the status of every download. Names are data there, so an
+entry called ``../x`` cannot reach outside and a billion small files cost no billion inodes. Tools that need
+plain files get them from ``export``.
 """
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import downloads as ops
 from tallyworks.operators.ranking import newest_per_key
 from tallyworks.operators.skew import fill_cluster
+from tallyworks.sources.plain_files import write_files
 from tallyworks.sources.stored_table import Load, StoredTable
 from tallyworks.workspace import cached, materialize
 
@@ -28,15 +29,13 @@ class _Landing(ABC):
     outcome_columns: str
 
     def __init__(self, spark: SparkSession, destination: str):
+        self._identity = [self.name, *ops.VERSION]
         identity = f"{self.name} string, {VERSION_SCHEMA}"
         self.contents = StoredTable(
             spark, f"{destination}/contents", f"{identity}, {self.content_columns}", self._drop_replaced
         )
         self.outcomes = StoredTable(
-            spark,
-            f"{destination}/outcomes",
-            f"{identity}, {self.outcome_columns}",
-            partial(newest_per_key, keys=["download_id"], version=["fetched_at"]),
+            spark, f"{destination}/outcomes", f"{identity}, {self.outcome_columns}", lambda rows: rows.distinct()
         )
 
     @abstractmethod
@@ -44,18 +43,25 @@ class _Landing(ABC):
         """One row per stored name, with the download that it came from."""
 
     @abstractmethod
-    def _select(self, downloads: DataFrame) -> DataFrame: ...
+    def export(self, folder: str) -> None:
+        """Write the stored contents as plain files into a new folder."""
 
     @abstractmethod
-    def _check(self, bodies: DataFrame) -> DataFrame: ...
+    def _select(self, downloads: DataFrame) -> DataFrame:
+        """The downloads of this kind, with their name and body."""
 
     @abstractmethod
-    def _unpack(self, bodies: DataFrame) -> DataFrame: ...
+    def _check(self, bodies: DataFrame) -> DataFrame:
+        """The rows for ``outcomes``."""
+
+    @abstractmethod
+    def _unpack(self, bodies: DataFrame) -> DataFrame:
+        """The rows for ``contents``."""
 
     def land(self, downloads: DataFrame, load: Load | None = None) -> None:
         """Store every name for which ``downloads`` has a newer good version, and record all outcomes."""
         bodies = self._select(downloads)
-        load = load or _named_by_content(bodies)
+        load = load or self._named_by_content(bodies)
         if self.outcomes.holds(load):
             return
         with cached(self._check(bodies)) as checked:
@@ -66,21 +72,25 @@ class _Landing(ABC):
 
     def report(self) -> DataFrame:
         """The outcome of every download so far. ``landed`` marks those whose content is the stored one."""
-        landed = self.versions().select("download_id", F.lit(True).alias("landed"))
-        return self.outcomes.read().join(landed, "download_id", "left").fillna({"landed": False})
+        landed = self.versions().select(*self._identity, F.lit(True).alias("landed"))
+        return self.outcomes.read().join(landed, self._identity, "left").fillna({"landed": False})
+
+    def _named_by_content(self, bodies: DataFrame) -> Load:
+        n_downloads, checksum = bodies.agg(F.count("*"), F.bit_xor(F.xxhash64(*self._identity))).first()
+        return Load(f"{n_downloads} downloads, checksum {checksum}")
 
     def _newer_than_stored(self, checked: DataFrame) -> DataFrame:
-        offered = checked.where(F.col("status") == "ok").select(self.name, *ops.VERSION, F.lit(False))
-        stored = self.versions().select(self.name, *ops.VERSION, F.lit(True).alias("stored"))
+        offered = checked.where(F.col("status") == "ok").select(*self._identity, F.lit(False))
+        stored = self.versions().select(*self._identity, F.lit(True).alias("stored"))
         newest = newest_per_key(stored.union(offered), [self.name], [*ops.VERSION, "stored"])
         return newest.where(~F.col("stored")).select("download_id")
 
     def _drop_replaced(self, contents: DataFrame) -> DataFrame:
         """All rows of each name's newest version. Only the list of versions is ranked, not the bytes."""
-        versions = contents.select(self.name, *ops.VERSION).distinct()
+        versions = contents.select(*self._identity).distinct()
         newest_first = Window.partitionBy(self.name).orderBy(*map(F.desc, ops.VERSION))
         replaced = versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") > 1)
-        return contents.join(materialize(replaced.select("download_id"), "replaced"), "download_id", "anti")
+        return contents.join(materialize(replaced, "replaced"), self._identity, "left_anti")
 
 
 class TextLanding(_Landing):
@@ -97,6 +107,9 @@ class TextLanding(_Landing):
         last_parts = self.contents.read().where(F.col("sha256").isNotNull())
         return last_parts.select("file_name", "download_id", "fetched_at", "n_bytes", "sha256")
 
+    def export(self, folder: str) -> None:
+        write_files(self.contents.read(), F.col("file_name"), folder)
+
 
 class ArchiveLanding(_Landing):
     """The entries of ZIP downloads, under their ``archive``. A new version replaces all old entries."""
@@ -116,6 +129,10 @@ class ArchiveLanding(_Landing):
         last_parts = self.contents.read().where(F.col("sha256").isNotNull())
         return last_parts.select("archive", "entry", "download_id", "n_bytes", "sha256")
 
+    def export(self, folder: str) -> None:
+        parts = self.contents.read().where(F.col("entry").isNotNull())
+        write_files(parts, F.concat_ws("/", "archive", "entry"), folder)
+
 
 def ingest_texts(downloads: DataFrame, destination: str) -> DataFrame:
     """Land the compressed texts among ``downloads`` and report every download. A rerun changes nothing."""
@@ -129,8 +146,3 @@ def ingest_archives(downloads: DataFrame, destination: str) -> DataFrame:
     landing = ArchiveLanding(downloads.sparkSession, destination)
     landing.land(downloads)
     return landing.entries()
-
-
-def _named_by_content(bodies: DataFrame) -> Load:
-    n_downloads, checksum = bodies.agg(F.count("*"), F.bit_xor(F.xxhash64(*ops.VERSION))).first()
-    return Load(f"{n_downloads} downloads, checksum {checksum}")

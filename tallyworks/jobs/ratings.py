@@ -58,3 +58,15 @@ class CurrentRatingsTable(StoredTable):
     def add(self, lines: DataFrame, load_name: str) -> bool:
         """Upsert the records of one load. A known name changes nothing."""
         return self.merge(ratings.current_ratings(ratings.parse_votes(lines)), Load(load_name))
+
+
+class RaterSketchTable(StoredTable):
+    """A sketch of the users behind each file and movie, from which any set of files can be summed up."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "file_name string, movie_id string, n_votes bigint, raters binary"
+        super().__init__(spark, path, schema, ratings.add_rater_sketches)
+
+    def add(self, lines: DataFrame, load_name: str) -> bool:
+        """Sketch the files of one load. A known name changes nothing."""
+        return self.merge(ratings.rater_sketches(ratings.parse_votes(lines)), Load(load_name))

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import without_float_noise
@@ -12,7 +12,7 @@ from tallyworks.operators.pagerank import pagerank
 from tallyworks.operators.paths import connections
 from tallyworks.operators.ranking import top_k
 from tallyworks.operators.skew import salted_join
-from tallyworks.sources.csv_files import read_csv_columns
+from tallyworks.sources.csv_files import read_csv_as_text
 from tallyworks.sources.stored_table import Load, StoredTable
 from tallyworks.workspace import materialize, pin, write_table
 
@@ -23,9 +23,7 @@ END = "New York, NY"
 
 TOP_CITIES = 10
 PATHS_SHOWN = 20
-FLIGHT_COLUMNS = (
-    "origin_airport_id string, origin_city_name string, dest_airport_id string, dest_city_name string"
-)
+FLIGHT_COLUMNS = ("origin_airport_id", "origin_city_name", "dest_airport_id", "dest_city_name")
 CAPTIONS = {
     "vertices": "Cities with departures",
     "edges": "Distinct routes",
@@ -39,33 +37,23 @@ CAPTIONS = {
 
 
 def report_route_graph(
-    spark: SparkSession, flights_csv: str, hub: str = HUB, via: str = VIA, end: str = END
+    spark: SparkSession,
+    flights_csv: str,
+    hub: str = HUB,
+    via: str = VIA,
+    end: str = END,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Print the graph's size, one hub's routes and connections, and the leading cities; return the same."""
-    edges = materialize(routes.build_edges(read_csv_columns(spark, flights_csv, FLIGHT_COLUMNS)), "edges")
-    degrees = materialize(routes.degrees(edges), "degrees")
+    flights = read_csv_as_text(spark, flights_csv, multi_line, keep_empty=True).select(*FLIGHT_COLUMNS)
+    edges = materialize(routes.build_edges(flights), "edges")
     paths = connections(edges, hub, via, end)
-    ranks = pagerank(Network.of(routes.link_weights(edges)).between_origins())
-    size = routes.graph_size(degrees)
-    sections = {
-        "vertices": size.selectExpr("vertices AS n"),
-        "edges": size.selectExpr("edges AS n"),
-        "routes_from": routes.routes_at(degrees, hub, "out_degree"),
-        "routes_to": routes.routes_at(degrees, hub, "in_degree"),
-        "paths_via": paths.agg(F.count("*").alias("n")),
-        "max_in_degree": routes.busiest(degrees, "in_degree"),
-        "max_out_degree": routes.busiest(degrees, "out_degree"),
-        "pagerank": top_k(ranks, [without_float_noise(F.col("pagerank")).desc(), "city"], TOP_CITIES),
-    }
-    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    united = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
-    report = pin(united.fillna({"rank": 1}).select("section", "rank", "city", "n", "pagerank"))
+    report = pin(_report_rows(edges, paths, hub))
 
     rows = sorted(report.collect(), key=lambda row: row.rank)
     for section, caption in CAPTIONS.items():
         print(caption.format(hub=hub, via=via, end=end) + ":")
-        lines = [_report_line(*row[2:]) for row in rows if row.section == section]
-        print("\n".join(lines) or "  none")
+        print("\n".join(_report_line(row) for row in rows if row.section == section) or "  none")
     print(f"Airports of up to {PATHS_SHOWN} of the ways through {via}:")
     paths.orderBy(*paths.columns).show(PATHS_SHOWN, truncate=False)
     return report
@@ -94,6 +82,25 @@ class RouteHistoryTable(StoredTable):
         return self.merge(routes.route_history(flights), Load(load_name))
 
 
-def _report_line(city: str | None, n: int | None, rank: float | None) -> str:
-    value = n if rank is None else f"{rank:.6f}"
-    return f"  {value}" if city is None else f"  {city}: {value}"
+def _report_rows(edges: DataFrame, paths: DataFrame, hub: str) -> DataFrame:
+    degrees = materialize(routes.degrees(edges), "degrees")
+    size = routes.graph_size(degrees)
+    ranks = pagerank(Network.of(routes.link_weights(edges)).between_origins())
+    sections = {
+        "vertices": size.selectExpr("vertices AS n"),
+        "edges": size.selectExpr("edges AS n"),
+        "routes_from": routes.routes_at(degrees, hub, "out_degree"),
+        "routes_to": routes.routes_at(degrees, hub, "in_degree"),
+        "paths_via": paths.agg(F.count("*").alias("n")),
+        "max_in_degree": routes.busiest(degrees, "in_degree"),
+        "max_out_degree": routes.busiest(degrees, "out_degree"),
+        "pagerank": top_k(ranks, [without_float_noise(F.col("pagerank")).desc(), "city"], TOP_CITIES),
+    }
+    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    united = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    return united.fillna({"rank": 1}).select("section", "rank", "city", "n", "pagerank")
+
+
+def _report_line(row: Row) -> str:
+    value = row.n if row.pagerank is None else f"{row.pagerank:.6f}"
+    return f"  {value}" if row.city is None else f"  {row.city}: {value}"

@@ -80,7 +80,7 @@ class Tree:
 
 
 @dataclass(frozen=True)
-class Network:
+class NeuralNet:
     """A feed-forward neural network with one hidden layer."""
 
     hidden_units: int = 16
@@ -98,7 +98,7 @@ class Network:
         ]
 
 
-Setting = Regression | Tree | Network
+Setting = Regression | Tree | NeuralNet
 
 REGRESSION_GRID = tuple(Regression(penalty, mix) for penalty in (0.1, 0.01) for mix in (0.2, 0.8))
 TREE_GRID = (Tree(2), Tree(4))

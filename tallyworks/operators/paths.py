@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.network import Network, Relay
-from tallyworks.operators.skew import join_in_tiles
+from tallyworks.operators.skew import fill_cluster, join_in_tiles
 from tallyworks.workspace import materialize
 
 LEGS_PER_CHECKPOINT = 10
@@ -33,8 +33,8 @@ def connections(edges: DataFrame, start: str, via: str, end: str) -> DataFrame:
     second = near.where((F.col("src") == via) & (F.col("dst") == end) & F.lit(end_is_vertex)).selectExpr(
         "src AS via", "origin_airport_id AS via_departure_airport_id", "dest_airport_id AS end_airport_id"
     )
-    sides = first.selectExpr("via", "true AS is_first").union(second.selectExpr("via", "false"))
-    sizes = sides.groupBy("via").agg(F.expr("count_if(is_first) AS n_left"), F.expr("count_if(NOT is_first) AS n_right"))
+    sides = first.selectExpr("via", "1 AS n_left", "0 AS n_right").union(second.selectExpr("via", "0", "1"))
+    sizes = sides.groupBy("via").sum().toDF(*sides.columns)
     return join_in_tiles(first, second, "via", sizes).drop("via")
 
 
@@ -54,7 +54,8 @@ def count_three_leg_cycles(network: Network) -> DataFrame:
     )
     busier = materialize(busier, "busier-neighbours")
 
-    sides = network.attach(network.hops(), "src", busier.select("city", "inward").where("size(inward) > 0"))
+    sides = fill_cluster(network.hops(), "src", "dst")
+    sides = network.attach(sides, "src", busier.select("city", "inward").where("size(inward) > 0"))
     sides = network.attach(sides, "dst", busier.select("city", "onward"))
     triangles = sides.select("src", "dst", F.explode(F.array_intersect("onward", "inward")).alias("third"))
     corners = triangles.select(F.explode(F.array("src", "dst", "third")).alias("city"), F.lit(1).alias("n"))

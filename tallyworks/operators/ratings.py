@@ -103,13 +103,19 @@ def rater_sketches(votes: DataFrame) -> DataFrame:
     )
 
 
-def estimate_raters(sketches: DataFrame) -> DataFrame:
-    """Merge the :func:`rater_sketches` of any set of files. A user found in several counts once."""
-    return sketches.groupBy("movie_id").agg(
-        F.sum("n_votes").alias("n_votes"), F.hll_sketch_estimate(F.hll_union_agg("raters")).alias("n_users")
+def add_rater_sketches(sketches: DataFrame, groups: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Merge :func:`rater_sketches` of disjoint sets of votes. A user found in several counts once."""
+    return sketches.groupBy(*groups, "movie_id").agg(
+        F.sum("n_votes").alias("n_votes"), F.hll_union_agg("raters").alias("raters")
     )
 
 
+def estimate_raters(sketches: DataFrame) -> DataFrame:
+    """Per movie, the votes and the estimated users, ``n_users``, over all files of :func:`rater_sketches`."""
+    merged = add_rater_sketches(sketches, groups=())
+    return merged.select("movie_id", "n_votes", F.hll_sketch_estimate("raters").alias("n_users"))
+
+
 def rating_quartiles(votes: DataFrame) -> DataFrame:
     """The quartiles of each movie from mergeable summaries, off by at most a thousandth of its votes."""
     quartiles = F.percentile_approx("rating", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)

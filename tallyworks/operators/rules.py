@@ -36,7 +36,7 @@ def recommend(bought: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> Data
     """
     rules = materialize(rules.select("antecedent", "consequent", "confidence"), "rules")
     mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    baskets = build_baskets(bought.join(mentioned.distinct(), "item", "left_semi"))
+    baskets = build_baskets(bought.join(mentioned, "item", "left_semi"))
     met = baskets.withColumn("first", F.explode("items")).join(
         rules.withColumn("first", F.get("antecedent", 0)), "first"
     )

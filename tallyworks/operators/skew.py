@@ -24,10 +24,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def fill_cluster(scan: DataFrame, key: str) -> DataFrame:
+def fill_cluster(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cores, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs.ingestion import ingest_archives, ingest_texts
+from tallyworks.jobs.ingestion import ArchiveLanding, ingest_archives, ingest_texts
 from tallyworks.operators import words
 from tallyworks.operators.downloads import current_lines
 from tallyworks.sources.dataset import read_table, stream_table
@@ -20,6 +20,13 @@ def ingest_zip_archives(spark: SparkSession, data_dir: str, output: str | None =
     return ingest_archives(read_table(spark, data_dir, "downloads"), output or scratch_path(spark, "archives"))
 
 
+def archive_download_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Land the ZIP archives and return what became of each download, to show which to fetch again."""
+    landing = ArchiveLanding(spark, output or scratch_path(spark, "archives"))
+    landing.land(read_table(spark, data_dir, "downloads"))
+    return landing.report().select("download_id", "archive", "status", "landed")
+
+
 def decompressed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of the current version of every text, written as a table."""
     lines = current_lines(read_table(spark, data_dir, "downloads"))

@@ -60,7 +60,7 @@ def neural_sentence_sentiment(spark: SparkSession, data_dir: str, model: str | N
     a sentence as a bag of words and does not parse it.
     """
     path = model or scratch_path(spark, "network")
-    network = SentimentModel.load_or_train(spark, path, lambda: _train(spark, data_dir, classifiers.Network()))
+    network = SentimentModel.load_or_train(spark, path, lambda: _train(spark, data_dir, classifiers.NeuralNet()))
     return feed.sentence_rows(_english_posts(spark, data_dir), network.classify_sentences)
 
 

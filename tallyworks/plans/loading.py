@@ -38,4 +38,4 @@ def load_word_lists(spark: SparkSession, data_dir: str, output: str | None = Non
     """Export the word lists as text files, load them as sets and give each word its polarity."""
     path = output or scratch_path(spark, "word-lists")
     write_word_lists(read_table(spark, data_dir, "word_lists"), path)
-    return describe_word_lists(read_word_lists(spark, path))
+    return describe_word_lists(read_word_lists(spark, path, line_end="\n"))

@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs.ratings import CurrentRatingsTable, RatingTotalsTable, sort_out_records, write_top_rated
+from tallyworks.jobs.ratings import (
+    CurrentRatingsTable,
+    RaterSketchTable,
+    RatingTotalsTable,
+    sort_out_records,
+    write_top_rated,
+)
 from tallyworks.operators import ratings
 from tallyworks.plans.inputs import as_loads_of_files, as_text_folder
 from tallyworks.sources.dataset import read_table, stream_table
 from tallyworks.streaming.ratings import MonthlyTopRated
-from tallyworks.workspace import scratch_path, write_table
+from tallyworks.workspace import scratch_path
 
 ENOUGH_VOTES = 10
 
@@ -58,8 +64,9 @@ def stream_monthly_top_rated(spark: SparkSession, data_dir: str, output: str | N
 
 def distinct_raters_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The estimated number of users who rated each movie, from sketches stored per file."""
-    sketches = ratings.rater_sketches(_votes(spark, data_dir))
-    return ratings.estimate_raters(write_table(sketches, output or scratch_path(spark, "rater-sketches")))
+    table = RaterSketchTable(spark, output or scratch_path(spark, "rater-sketches"))
+    table.add(read_table(spark, data_dir, "rating_lines"), data_dir)
+    return ratings.estimate_raters(table.read())
 
 
 def rating_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

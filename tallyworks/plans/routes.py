@@ -9,8 +9,8 @@ from tallyworks.operators import paths, reach, routes
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.network import Network
 from tallyworks.operators.pagerank import pagerank, settled_pagerank
-from tallyworks.plans.inputs import as_csv_folder
-from tallyworks.sources.dataset import read_table, split_into_loads, stream_table
+from tallyworks.plans.inputs import as_csv_folder, as_loads
+from tallyworks.sources.dataset import read_table, stream_table
 from tallyworks.streaming.routes import CityDegrees
 from tallyworks.workspace import scratch_path
 
@@ -55,8 +55,8 @@ def three_leg_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each route was first and last flown, after the flights have been merged month by month."""
     table = RouteHistoryTable(spark, output or scratch_path(spark, "route-history"))
-    for month, flights in split_into_loads(_flights(spark, data_dir), F.trunc("fl_date", "month")):
-        table.add(flights, month)
+    for name, flights in as_loads(spark, data_dir, "flights", F.trunc("fl_date", "month")):
+        table.add(flights, name)
     return table.read()
 
 

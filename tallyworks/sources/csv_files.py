@@ -1,12 +1,15 @@
 """CSV with a header, in the RFC 4180 dialect, so that free text survives a write and a read unchanged.
 
-A file whose values may hold line breaks cannot be split, so it is read by one task. Keep such input in
-many files, as :func:`write_csv` does, or pass ``multi_line=False`` when no value has a line break.
+All readers take two switches:
+
+``multi_line``
+    Whether a value may hold a line break. Such a file cannot be split and is read by one task, so keep
+    that input in many files, as :func:`write_csv` does, or turn this off.
+``keep_empty``
+    Whether ``""`` is the empty string. A field with nothing in it is null either way.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 DIALECT = {
     "header": True,
@@ -17,35 +20,35 @@ DIALECT = {
     "timeZone": "UTC",
 }
 ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Spark reads "" as null unless something else stands for null. These code points are not characters.
+UNUSED_NULL_MARK = "\uffff\ufffe"
 
 
 def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
-    """Write a CSV folder, or add files to one. Null and the empty string both read back as null."""
+    """Write a new CSV folder, or add files to one."""
     writer = rows.write.options(**DIALECT, timestampFormat=ISO_MICROSECONDS)
     writer.mode("append" if append else "errorifexists").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, multi_line: bool = True, keep_empty: bool = False
+) -> DataFrame:
     """Read files with exactly the declared columns. A wrong header or a mistyped value stops the job."""
-    return _reader(spark, multi_line).schema(schema).options(enforceSchema=False, mode="FAILFAST").csv(path)
+    reader = _reader(spark, multi_line, keep_empty).schema(schema)
+    return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def read_csv_as_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False
+) -> DataFrame:
     """Read the columns that the header names, all as strings. Files whose headers differ stop the job."""
-    strings = _reader(spark, multi_line).csv(path)
+    reader = _reader(spark, multi_line, keep_empty)
+    strings = reader.csv(path)
     # Spark calls a column without a name _c<place>, and would then find that name in no header.
     if any(name == f"_c{place}" for place, name in enumerate(strings.columns)):
         return strings
-    return _reader(spark, multi_line).schema(strings.schema).option("enforceSchema", False).csv(path)
-
-
-def read_csv_columns(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
-    """Pick the declared columns by name, whatever else the files hold. A mistyped value becomes null."""
-    fields = StructType.fromDDL(schema).fields
-    return read_csv_as_text(spark, path, multi_line).select(
-        *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields)
-    )
+    return reader.schema(strings.schema).option("enforceSchema", False).csv(path)
 
 
-def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(**DIALECT, multiLine=multi_line)
+def _reader(spark: SparkSession, multi_line: bool, keep_empty: bool) -> DataFrameReader:
+    return spark.read.options(**DIALECT, multiLine=multi_line, nullValue=UNUSED_NULL_MARK if keep_empty else "")

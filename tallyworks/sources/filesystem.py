@@ -48,17 +48,24 @@ class FileSystem:
         if not self._files.rename(self._path(draft), self._path(path)):
             raise OSError(f"Could not rename {draft} to {path}")
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a folder that is removed when the application ends."""
+    def create_folder(self, path: str) -> None:
+        """Create a folder that must not exist yet, so that the caller knows it to be its own."""
         if self.exists(path):
             raise FileExistsError(path)
         self._files.mkdirs(self._path(path))
-        self._files.deleteOnExit(self._path(path))
 
     def remove(self, path: str) -> None:
         """Remove a file or folder that the caller made in this run."""
         self._files.delete(self._path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Like :meth:`remove`, but only when the application ends."""
+        self._files.deleteOnExit(self._path(path))
+
+    def uri_of(self, path: str) -> str:
+        """The path with its scheme and authority, as a process without Spark's configuration needs it."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is spent on the result."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.filesystem import FileSystem
+from tallyworks.workspace import write_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -83,7 +84,7 @@ class StoredTable:
         if rewritten:
             rows = self._combine(rows.unionByName(self._scan(rewritten)))
         part = f"part-{current.number + 1:010d}-{uuid.uuid4().hex}"
-        rows.to(self._schema).write.parquet(f"{self.path}/{part}")
+        write_table(rows.to(self._schema), f"{self.path}/{part}")
 
         parts = {name: size for name, size in current.parts.items() if name not in rewritten}
         parts[part] = self._files.size_of(f"{self.path}/{part}")
@@ -128,7 +129,7 @@ class AppendLog:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.path = path
         self._spark = spark
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._files = FileSystem(spark, path)
 
     def read(self) -> DataFrame:
@@ -140,6 +141,6 @@ class AppendLog:
         folder = f"{self.path}/batch={load.sequence}"
         if not self._files.exists(folder):
             draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-            rows.to(StructType.fromDDL(self._schema)).write.parquet(draft)
+            write_table(rows.to(self._schema), draft)
             self._files.publish(draft, folder)
         return self._spark.read.schema(self._schema).parquet(folder)

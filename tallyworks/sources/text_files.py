@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.sources.filesystem import FileSystem
 from tallyworks.workspace import small_frame
 
 
@@ -23,14 +24,21 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.select("line").write.text(path)
 
 
-def read_word_lists(spark: SparkSession, path: str) -> DataFrame:
-    """The ``(list_name, word)`` rows of ``list_name=<name>`` folders whose files hold one word per line."""
-    lists = spark.read.schema("value string, list_name string").text(path)
-    return lists.select("list_name", F.col("value").alias("word"))
+def read_word_lists(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The ``(list_name, word)`` rows of ``list_name=<name>`` folders whose files hold one word per line.
+
+    Lines end at LF, CR or CRLF unless ``line_end`` names one ending.
+    """
+    if not any(name.startswith("list_name=") for name in FileSystem(spark, path).names_in(path)):
+        # Without such a folder Spark knows no list_name. Loose files count as a list without a name.
+        return spark.read.text(path, lineSep=line_end).selectExpr("'' AS list_name", "value AS word")
+    lists = spark.read.schema("word string, list_name string").text(path, lineSep=line_end)
+    # Spark reads the folder of an empty name as null.
+    return lists.select("list_name", "word").fillna("")
 
 
 def write_word_lists(word_lists: DataFrame, path: str) -> None:
-    """Write lists in the layout that :func:`read_word_lists` reads."""
+    """Write lists in the layout that :func:`read_word_lists` reads, with LF after each word."""
     word_lists.select("list_name", "word").write.partitionBy("list_name").text(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.sources.stored_table import Load
-from tallyworks.workspace import cached
+from tallyworks.workspace import cached, short_lived_scratch
 
 BATCH_INTERVAL = "5 seconds"
 STATE_SETTINGS = {
@@ -60,7 +60,12 @@ class StreamJob(ABC):
 
 def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Hand each batch of a stateless stream to ``handle``, with the load by which tables recognise it."""
-    return stream.writeStream.foreachBatch(lambda batch, number: handle(batch, Load("stream", number)))
+
+    def handle_numbered(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch():
+            handle(batch, Load("stream", number))
+
+    return stream.writeStream.foreachBatch(handle_numbered)
 
 
 def for_each_change(stateful: DataFrame, handle: BatchHandler) -> DataStreamWriter:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import baskets
-from tallyworks.sources.stored_table import StoredTable
+from tallyworks.sources.stored_table import Load, StoredTable
 from tallyworks.streaming.base import StreamJob, for_each_batch
 
 
@@ -18,8 +18,10 @@ class CurrentBaskets(StreamJob):
         self.baskets = StoredTable(spark, f"{destination}/baskets", schema, baskets.unite_baskets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        bought = baskets.purchases(stream, self._products)
-        return for_each_batch(bought, lambda batch, load: self.baskets.merge(baskets.build_baskets(batch), load))
+        return for_each_batch(stream.select("order_id", "product_id"), self._update)
 
     def read(self) -> DataFrame:
         return self.baskets.read().withColumnRenamed("items", "names")
+
+    def _update(self, lines: DataFrame, load: Load) -> None:
+        self.baskets.merge(baskets.build_baskets(baskets.purchases(lines, self._products)), load)

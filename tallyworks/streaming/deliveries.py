@@ -2,8 +2,8 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -16,7 +16,7 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch["post_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            ids = batch["post_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
 
     return posts.mapInArrow(thin_out, posts.schema).dropDuplicates(["post_id"])

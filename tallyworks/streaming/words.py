@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyworks.functions.columns import evaluated_once
 from tallyworks.functions.text import plain_words
 from tallyworks.operators import feed, words
 from tallyworks.operators.word_lists import words_in
-from tallyworks.sources.stored_table import StoredTable
+from tallyworks.sources.stored_table import Load, StoredTable
 from tallyworks.streaming.base import StreamJob, for_each_change
 from tallyworks.streaming.deliveries import first_deliveries
 
@@ -22,6 +23,8 @@ SLIDE = "30 minutes"
 
 
 class _WordLeaders(StreamJob):
+    """A stored top 20, overall or per value of ``groups``."""
+
     groups: Sequence[str]
     schema: str
 
@@ -32,11 +35,8 @@ class _WordLeaders(StreamJob):
     def read(self) -> DataFrame:
         return self.leaders.read()
 
-    def _publish_leaders(self, occurrences: DataFrame) -> DataStreamWriter:
-        return for_each_change(
-            words.count_words(occurrences, self.groups),
-            lambda changed, load: self.leaders.merge(words.most_frequent(changed, self.groups), load),
-        )
+    def _publish(self, changed: DataFrame, load: Load) -> None:
+        self.leaders.merge(words.most_frequent(changed, self.groups), load)
 
     def _rank_latest_counts(self, rankings: DataFrame) -> DataFrame:
         latest = rankings.groupBy(*self.groups, "word").agg(F.max("n").alias("n"))
@@ -50,7 +50,7 @@ class TopWords(_WordLeaders):
     schema = "rank int, word string, n bigint"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._publish_leaders(words.long_words(stream))
+        return for_each_change(words.count_words(words.long_words(stream)), self._publish)
 
 
 class TrendingWords(_WordLeaders):
@@ -65,7 +65,12 @@ class TrendingWords(_WordLeaders):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         posts = first_deliveries(feed.english(stream).select("post_id", "created_at", "text"))
-        used = posts.select("created_at", F.explode(plain_words(F.col("text"))).alias("word"))
-        meaningful = used.join(self._stop_words, "word", "left_anti")
+        posts = posts.withColumn("words", evaluated_once(plain_words(F.col("text"))))
         window_start = F.window("created_at", WINDOW, SLIDE).getField("start")
-        return self._publish_leaders(meaningful.select(window_start.alias("window_start"), "word"))
+        windowed = posts.select(window_start.alias("window_start"), "words")
+        used = windowed.select("window_start", F.explode("words").alias("word"))
+        return for_each_change(words.count_words(used, self.groups), self._publish)
+
+    def _publish(self, changed: DataFrame, load: Load) -> None:
+        # Stop words go after counting, when each is one row per window and no longer a hot key.
+        super()._publish(changed.join(self._stop_words, "word", "left_anti"), load)

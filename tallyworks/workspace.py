@@ -8,7 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+# By default Parquet buffers a hundred rows before it looks at their size. Rows here may hold megabytes.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,10 +43,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder. What is written there goes when the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/tallyworks-{purpose}-{uuid.uuid4().hex}"
-    FileSystem(spark, path).create_temporary_folder(path)
-    return f"{path}/data"
+    """A new, unused path in the shared folder.
+
+    What is written there goes when the application ends, or sooner inside :func:`short_lived_scratch`.
+    """
+    folder = f"{shared_folder(spark).rstrip('/')}/tallyworks-{purpose}-{uuid.uuid4().hex}"
+    files = FileSystem(spark, folder)
+    files.create_folder(folder)
+    if cleanup := _scratch_cleanup.get():
+        cleanup.callback(files.remove, folder)
+    else:
+        files.remove_at_exit(folder)
+    return f"{folder}/data"
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a stream piles none up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -51,7 +72,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a scan of it. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -30,7 +30,7 @@ ODD_TEXTS = (
     "#Flight was bad bad bad",
     "flights aren't GOOD,, don't,\tgood\tflight",
     'She said "awful", then \\"great\\"\r\nflight\rdelay\n',
-    "CAFÉ café café delay good 🙂flight 𝐛𝐨𝐥𝐝 ｗｉｄｅ",
+    "CAFÉ café cafe\u0301 delay\xa0good 🙂flight 𝐛𝐨𝐥𝐝 ｗｉｄｅ",
     "!? . mixed flight\x0b. v1.2 http://x.invalid/a",
     "The the THE today Today",
     "lost bag; Flight42 flight_42",
@@ -93,7 +93,7 @@ def _book_lines(chance: random.Random) -> list[tuple]:
         "Elephant, elephant; ELEPHANT-giraffe!",
         "because However zebra giraffe's",
         "user@example.com shouldn't",
-        "no break\fformfeed\tvertical\x0btabbed “curly”",
+        "no\xa0break\fformfeed\tvertical\x0btabbed “curly”",
         "𝐛𝐨𝐥𝐝 𝐛𝐨𝐥𝐝𝐞𝐫 ｗｉｄｅｓｔ ÉCLAIRS éclairs МАЯКОВ",
         "broken\nacross\r\nseveral lines",
         " ".join(f"word{chance.randrange(40):02d}" for _ in range(3000)),
@@ -103,7 +103,7 @@ def _book_lines(chance: random.Random) -> list[tuple]:
 
 
 def _downloads() -> list[tuple]:
-    text = "Première ligne\r\nsecond elephant\rthird\n\nform\ffeed kept\x85elephant".encode()
+    text = "Première ligne\r\nsecond elephant\rthird\n\nform\ffeed\u2028kept\x85elephant".encode()
     inner = zip_of(("inner.txt", b"inner"))
     outer = zip_of(("inner.zip", inner), ("after.txt", b"x" * 200), method=zipfile.ZIP_STORED)
     bodies = [
@@ -141,12 +141,12 @@ def _downloads() -> list[tuple]:
 
 
 def _flights(chance: random.Random) -> list[tuple]:
-    cities = [HUB, HUB, VIA, END, HUB.upper(), f"{VIA} ", "Ｗide", "𝐁old", "Åre", None]
+    cities = [HUB, HUB, VIA, END, HUB.upper(), f"{VIA} ", "Ｗide", "𝐁old", "Åre", "", None]
     pairs = [(chance.choice(cities), chance.choice(cities)) for _ in range(70)]
     pairs += [(HUB, VIA), (VIA, END)] * 4
     pairs += [(END, "Arrivals only"), ("Departures only", HUB), ("Dead end", "Nowhere"), ("Loop", "Loop")]
     pairs += [(END, "Chain 0"), *((f"Chain {step}", f"Chain {step + 1}") for step in range(12))]
-    airports = ["1", "01", None]
+    airports = ["1", "01", "", None]
     days = [date(2023, 1, 31), date(2023, 2, 1), date(2023, 2, 28), date(2024, 1, 1)]
     return [(chance.choice(days), chance.choice(airports), src, chance.choice(airports), dst) for src, dst in pairs]
 
@@ -164,13 +164,13 @@ def _live_posts(chance: random.Random) -> list[tuple]:
 
 
 def _order_lines(chance: random.Random) -> list[tuple]:
-    ids = [1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 99, None]
+    ids = [1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 10, 99, None]
     lines = [(chance.randrange(150), chance.choice(ids), None, chance.choice([0, 1, None])) for _ in range(500)]
     return [*lines, *((-1, chance.choice(ids), 1, 0) for _ in range(250)), (900, 99, 1, 0), (901, None, 1, 0)]
 
 
 def _products() -> list[tuple]:
-    names = ["Milk", 'Bread, "fresh"', "Milk", "milk", "Milk ", None, "Ｗide", "𝐁old", "Two\nlines", "Unsold"]
+    names = ["Milk", 'Bread, "fresh"', "Milk", "milk", "Milk ", None, "Ｗide", "𝐁old", "Two\nlines", "", "Unsold"]
     return [(number + 1, name, None, [1, 2, 10, None][number % 4]) for number, name in enumerate(names)]
 
 
@@ -195,8 +195,10 @@ def _rating_lines(chance: random.Random) -> list[tuple]:
 def _word_lists() -> list[tuple]:
     lists = {
         "positive": ["good", "good", "great", "mixed", "Landed", "", "top-notch"],
-        "negative": ["bad", "awful", "mixed", " delay", "; a comment"],
+        "negative": ["bad", "awful", "mixed", " delay", "; a comment", "typed\r"],
         "stop": ["the", "it", "don't", "Today", "great"],
         "keyword": ["flight", "FLIGHT", "Café", "delay", "lost bag", "zeppelin"],
+        "": ["good"],
+        "007": ["bad"],
     }
     return [(name, word) for name, words in lists.items() for word in words]

@@ -47,7 +47,7 @@ def test_one_basket_with_hundreds_of_frequent_items(spark):
 
 def test_a_sample_estimates_supports_within_its_bounds(spark):
     shares = {"a": 0.4, "b": 0.1, "c": 0.035, "d": 0.013, "e": 0.007}
-    picks = [F.when(F.pmod(F.hash("id", F.lit(item)), F.lit(10**6)) < share * 10**6, item) for item, share in shares.items()]
+    picks = [F.when(F.abs(F.hash("id", F.lit(item)) / 2**31) < share, item) for item, share in shares.items()]
     items = F.explode(F.array_compact(F.array(*picks, F.col("id").cast("string"))))
     bought = spark.range(600_000).select(F.col("id").alias("order_id"), items.alias("item"))
 

@@ -106,7 +106,8 @@ def test_topics(spark, odd_dir, tmp_path, capsys):
 def test_classify_needs_neither_ids_nor_word_lists(tmp_path):
     moods = {"negative": "awful", "neutral": "usual", "positive": "great"}
     rows = "".join(f'{label},"The trip {n},\nwas ""{word}"""\n' for n in range(40) for label, word in moods.items())
-    run("classify", file_with(tmp_path / "posts.csv", f"airline_sentiment,text\n{rows}mixed,x\nneutral,\n"), tmp_path / "out")
+    posts = file_with(tmp_path / "posts.csv", f"airline_sentiment,text\n{rows}mixed,x\nneutral,\n")
+    run("classify", posts, tmp_path / "out")
     report = lines_in(tmp_path / "out")
     assert report[:3] == ["Rows read: 122", "Rows with text: 121", "Rows with text and a known label: 120"]
     assert sum(line.endswith("100.00%") for line in report) == 8
@@ -129,12 +130,14 @@ def test_fetch_then_ingest(spark, tmp_path, capsys):
     file_with(tmp_path / "files/deeper/b.v1.zip", zip_of(("d/", b""), ("d/x.txt", b"x"), ("y.txt", b"y")))
     manifest = file_with(tmp_path / "urls.txt", f"{text.as_uri()}\n\n{(tmp_path / 'missing.gz').as_uri()}\n")
     run("fetch", manifest, tmp_path / "fetched", "--schemes", "file")
-    run("ingest-texts", tmp_path / "fetched", tmp_path / "texts", "--source", "fetched")
+    run("ingest-texts", tmp_path / "fetched", tmp_path / "texts", "--source", "fetched", "--export", tmp_path / "t")
+    assert (tmp_path / "t/a.txt").read_text() == "one\ntwo\n"
     landing = TextLanding(spark, str(tmp_path / "texts"))
     assert_rows(landing.contents.read().select("file_name", "content"), [("a.txt", b"one\ntwo\n")])
     assert_rows(landing.report().select("file_name", "status"), [("a.txt", "ok"), ("missing", "fetch_failed")])
 
-    run("ingest-archives", tmp_path / "files", tmp_path / "archives", "--source", "files")
+    run("ingest-archives", tmp_path / "files", tmp_path / "archives", "--source", "files", "--export", tmp_path / "z")
+    assert (tmp_path / "z/b/d/x.txt").read_text() == "x"
     assert "Stored entries: 2" in capsys.readouterr().out
 
 

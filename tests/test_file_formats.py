@@ -4,15 +4,17 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyworks.operators.column_profile import profile_columns, with_inferred_types
 from tallyworks.sources import csv_files, text_files
+from tallyworks.sources.plain_files import write_files
 from tests.support import assert_rows, frame, lines_in, utc
 
 
 def test_any_text_and_instant_survive_csv(spark, tmp_path):
     chance = random.Random(3)
-    alphabet = [*'"",,\\  \t\r\n#a', "\r\n", "\0", "null", "é", "🙂", "﻿"]
+    alphabet = [*'"",,\\  \t\r\n#a', "\r\n", "\0", "null", "é", "🙂", "\ufeff"]
     texts = ["".join(chance.choices(alphabet, k=chance.randrange(1, 9))) for _ in range(5000)]
     instants = [utc(2024, 2, 1, 1, 2, 3, 456_789), utc(1901, 1, 1), None]
     rows = [(text, number, chance.choice(instants), text) for number, text in enumerate([*texts, None, "x" * 10**6])]
@@ -28,10 +30,29 @@ def test_a_wrong_header_or_value_is_refused(spark, tmp_path, content):
         csv_files.read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
-def test_columns_are_picked_by_name_from_a_wider_file(spark, tmp_path):
-    (tmp_path / "input.csv").write_bytes(b'EXTRA,CITY,ID,\r\nx,"Las Vegas, NV",007,\r\ny,,oops,\r\n')
-    picked = csv_files.read_csv_columns(spark, str(tmp_path), "id int, city string")
-    assert_rows(picked, [(7, "Las Vegas, NV"), (None, None)])
+@pytest.mark.parametrize(("keep_empty", "quoted_nothing"), [(False, None), (True, "")])
+def test_text_columns_are_picked_by_name_from_a_wider_file(spark, tmp_path, keep_empty, quoted_nothing):
+    (tmp_path / "input.csv").write_bytes(b'EXTRA,CITY,ID,\r\nx,"Las Vegas, NV",007,\r\ny,,"",\r\n')
+    picked = csv_files.read_csv_as_text(spark, str(tmp_path), keep_empty=keep_empty).select("id", "city")
+    assert_rows(picked, [("007", "Las Vegas, NV"), (quoted_nothing, None)])
+
+
+def test_plain_files_stay_in_their_folder_whatever_their_names(spark, tmp_path):
+    paths = {
+        "a/b.txt.gz": "a/b.txt.gz",
+        "../up": "%../up",
+        "/root": "%/root",
+        "a//./../c": "a/%/%./%../c",
+        "%../up": "%25../up",
+        "": "%%file",
+        "a": "a%file",
+        "..\\é\0...": "..%5Cé%00...",
+    }
+    rows = [(name, part_no, f"{name} {part_no};".encode()) for name in paths for part_no in (2, 0, 1)]
+    folder = tmp_path / "plain files"
+    write_files(frame(spark, "name string, part_no int, content binary", rows), F.col("name"), str(folder))
+    found = {str(path.relative_to(folder)): path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
+    assert found == {path: f"{name} 0;{name} 1;{name} 2;" for name, path in paths.items()}
 
 
 def test_kinds_are_judged_from_all_values(spark):
@@ -51,7 +72,7 @@ def test_kinds_are_judged_from_all_values(spark):
     expected = [(name, kind, 3, values.count(None)) for name, (values, kind) in columns.items()]
     assert_rows(profile_columns(strings), expected)
     typed = with_inferred_types(strings)
-    assert typed.dtypes[:4] == [("whole", "bigint"), ("too.large", "double"), ("mixed", "double"), ("when", "timestamp")]
+    assert typed.dtypes == list(zip(columns, ["bigint", "double", "double", "timestamp", *["string"] * 5]))
     assert len(typed.collect()) == 3
 
 

@@ -10,7 +10,7 @@ from tests import by_hand
 from tests.odd_rows import ODD_TEXTS
 from tests.support import assert_rows, frame, utc
 
-ALPHABET = [*"aaabbcZÉİKß1_,.!?'#\\-   \t\n\r\v\f", "\xa0", " ", "🙂", "𝐛", "灯", "́"]
+ALPHABET = [*"aaabbcZÉİKß1_,.!?'#\\-   \t\n\r\v\f", "\xa0", "\u2028", "🙂", "𝐛", "灯", "\u0301"]
 
 TEXT_FUNCTIONS = {
     text.strip_punctuation: by_hand.without_punctuation,

@@ -114,7 +114,7 @@ def test_every_odd_download_gets_its_status(spark, odd_dir):
 
 def test_odd_line_endings_and_encodings(spark, odd_dir):
     files = {
-        "a.txt": ["Première ligne", "second elephant", "third", "", "form\ffeed kept\x85elephant"],
+        "a.txt": ["Première ligne", "second elephant", "third", "", "form\ffeed\u2028kept\x85elephant"],
         "tie.txt": ["greater id"],
         "latin.txt": ["déjà-vu éclairs"],
         "joined.txt": ["two streäms"],
@@ -132,8 +132,20 @@ def test_odd_archives_stay_inside_the_destination(spark, odd_dir, tmp_path):
 
     landing = ArchiveLanding(spark, destination)
     assert_rows(landing.contents.read().where("entry = 'd/x'").select("content"), [(b"2",)])
-    problems = landing.report().where("status <> 'ok'").select("archive", "status")
-    assert_rows(problems, [("b", "corrupt"), ("flipped", "corrupt"), ("page", "corrupt"), ("failed", "fetch_failed")])
+
+
+def test_every_odd_archive_gets_its_status(spark, odd_dir):
+    report = plans.archive_download_outcomes(spark, odd_dir).orderBy("download_id").collect()
+    assert [(row.archive, row.status, row.landed) for row in report] == [
+        ("b", "ok", False),
+        ("b", "ok", True),
+        ("b", "corrupt", False),
+        ("emptied", "ok", False),
+        ("emptied", "ok", True),
+        ("flipped", "corrupt", False),
+        ("page", "corrupt", False),
+        ("failed", "fetch_failed", False),
+    ]
 
 
 @pytest.mark.parametrize("ingest", [ingest_texts, ingest_archives])
@@ -157,7 +169,8 @@ def test_only_a_newer_good_text_replaces_a_stored_one(spark, tmp_path):
 
 def test_a_new_archive_replaces_all_its_entries_and_no_others(spark, tmp_path):
     old = zip_of(("x", b"old"), ("y", b"old"))
-    ingest_archives(downloads_of(spark, (1, "a.zip", 1, old), (2, "b.zip", 1, old), (3, "c.zip", 1, old)), str(tmp_path))
+    first = downloads_of(spark, (1, "a.zip", 1, old), (2, "b.zip", 1, old), (3, "c.zip", 1, old))
+    ingest_archives(first, str(tmp_path))
     newer = downloads_of(spark, (4, "a.v2.zip", 2, zip_of(("x", b"new"))), (5, "b.zip", 2, zip_of()))
     entries = ingest_archives(newer, str(tmp_path)).select("archive", "entry", "download_id")
     assert_rows(entries, [("a", "x", 4), ("c", "x", 3), ("c", "y", 3)])

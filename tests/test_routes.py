@@ -11,7 +11,6 @@ from tallyworks.operators.network import Network
 from tallyworks.operators.pagerank import pagerank
 from tallyworks.plans import routes as plans
 from tallyworks.plans import routes_sql
-from tallyworks.sources.dataset import read_table
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, frame
 

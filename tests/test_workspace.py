@@ -1,8 +1,21 @@
+import subprocess
+import sys
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
-from tallyworks.workspace import cached, concurrently, materialize, shared_folder
+from tallyworks.operators.unpacking import inspect_text
+from tallyworks.sources.filesystem import FileSystem
+from tallyworks.workspace import (
+    cached,
+    concurrently,
+    materialize,
+    scratch_path,
+    shared_folder,
+    short_lived_scratch,
+    write_table,
+)
 
 
 def session_like(master: str, configured: str | None) -> Mock:
@@ -36,6 +49,22 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_short_lived_scratch_takes_only_its_own_folders_along(spark):
+    lasting = materialize(spark.range(3), "test")
+    with short_lived_scratch():
+        path = scratch_path(spark, "test")
+        write_table(spark.range(3), path)
+    assert not FileSystem(spark, path).exists(path)
+    assert lasting.count() == 3
+
+
+def test_code_for_executors_runs_where_the_package_is_not_installed(tmp_path):
+    script = "import gzip, pickle, sys; print(next(pickle.load(sys.stdin.buffer)(gzip.compress(b'abc'), 'gz'))[0])"
+    shipped = cloudpickle.dumps(inspect_text)
+    finished = subprocess.run([sys.executable, "-I", "-c", script], input=shipped, cwd=tmp_path, capture_output=True)
+    assert finished.stdout.strip() == b"3"
+
+
 def test_a_cache_ends_with_its_block(spark):
     with pytest.raises(ZeroDivisionError), cached(spark.range(3)) as rows:
         assert rows.is_cached
