@@ -10,10 +10,11 @@ from tallyworks.operators.features import caseless_stop_words, with_buckets
 from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.metrics import METRICS, quality
 from tallyworks.operators.word_lists import english_stop_words
+from tallyworks.parallelism import concurrently
 from tallyworks.sources.csv_files import read_csv_as_text
 from tallyworks.sources.filesystem import require_absent
 from tallyworks.sources.text_files import write_report
-from tallyworks.workspace import concurrently, materialize, pin, small_frame
+from tallyworks.workspace import materialize, pin, small_frame
 
 REPORT_SCHEMA = (
     "model string, n_raw bigint, n_with_text bigint, n_usable bigint, n_train bigint, n_test bigint, "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import downloads as ops
 from tallyworks.operators.ranking import newest_per_key
-from tallyworks.operators.skew import fill_cluster
+from tallyworks.parallelism import fill_cluster
 from tallyworks.sources.plain_files import write_files
 from tallyworks.sources.stored_table import Load, StoredTable
 from tallyworks.workspace import cached, materialize
@@ -67,7 +67,8 @@ class _Landing(ABC):
         with cached(self._check(bodies)) as checked:
             newer = materialize(self._newer_than_stored(checked), "newer-downloads")
             chosen = fill_cluster(bodies, "download_id").join(newer, "download_id", "left_semi")
-            self.contents.merge(self._unpack(chosen), load)
+            replaced = self.versions().join(newer, self.name, "left_semi")
+            self.contents.merge(self._unpack(chosen), load, lambda rows: self._without(rows, replaced))
             self.outcomes.merge(checked, load)
 
     def report(self) -> DataFrame:
@@ -83,14 +84,18 @@ class _Landing(ABC):
         offered = checked.where(F.col("status") == "ok").select(*self._identity, F.lit(False))
         stored = self.versions().select(*self._identity, F.lit(True).alias("stored"))
         newest = newest_per_key(stored.union(offered), [self.name], [*ops.VERSION, "stored"])
-        return newest.where(~F.col("stored")).select("download_id")
+        return newest.where(~F.col("stored")).select(self.name, "download_id")
 
     def _drop_replaced(self, contents: DataFrame) -> DataFrame:
         """All rows of each name's newest version. Only the list of versions is ranked, not the bytes."""
         versions = contents.select(*self._identity).distinct()
         newest_first = Window.partitionBy(self.name).orderBy(*map(F.desc, ops.VERSION))
         replaced = versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") > 1)
-        return contents.join(materialize(replaced, "replaced"), self._identity, "left_anti")
+        return self._without(contents, replaced)
+
+    def _without(self, contents: DataFrame, versions: DataFrame) -> DataFrame:
+        """Stored first, so that a short list of versions is broadcast and the bytes stay where they are."""
+        return contents.join(materialize(versions.select(*self._identity), "replaced"), self._identity, "left_anti")
 
 
 class TextLanding(_Landing):

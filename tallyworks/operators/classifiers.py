@@ -28,11 +28,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.sentiment import LABELS, label_number, label_of_number
 from tallyworks.operators.features import HASH_BUCKETS
 from tallyworks.operators.labelled_posts import N_FOLDS, SEED
-from tallyworks.workspace import cached, concurrently
+from tallyworks.parallelism import concurrently
+from tallyworks.workspace import cached
 
 REGRESSION_ITERATIONS = 10
 # Trees and networks hold every example as a dense row, so they see only the commonest buckets.
-DENSE_FEATURES = 512
+TREE_FEATURES = 256
+NEURAL_FEATURES = 512
 # Every task of every iteration returns a dense gradient, which must stay small beside the rows it read.
 MIN_ROWS_PER_TASK = 10_000
 # Declares all three classes, also when the training rows lack one.
@@ -70,7 +72,7 @@ class Tree:
 
     max_depth: int
     model: ClassVar[str] = "decision_tree"
-    max_features: ClassVar[int] = DENSE_FEATURES
+    max_features: ClassVar[int] = TREE_FEATURES
 
     def __str__(self) -> str:
         return str(self.max_depth)
@@ -86,7 +88,7 @@ class NeuralNet:
     hidden_units: int = 16
     iterations: int = 25
     model: ClassVar[str] = "neural_network"
-    max_features: ClassVar[int] = DENSE_FEATURES
+    max_features: ClassVar[int] = NEURAL_FEATURES
 
     def __str__(self) -> str:
         return f"{self.hidden_units}/{self.iterations}"
@@ -158,12 +160,14 @@ class _Examples:
     """Training vectors that are computed once and shared by every fit of a search."""
 
     vectorizer: CountVectorizerModel
+    n_features: int
     vectors: DataFrame
 
     def fit_pipeline(self, setting: Setting) -> PipelineModel:
         return PipelineModel([self.vectorizer, *self._fit(setting, self.vectors).stages])
 
     def cross_validate(self, grid: Sequence[Setting]) -> list[Trial]:
+        """MLlib's ``CrossValidator`` hides the score of each fold and runs the folds one after another."""
         filled_folds = {row.fold for row in self.vectors.select("fold").distinct().collect()}
 
         def score(run: tuple[Setting, int]) -> float:
@@ -179,13 +183,12 @@ class _Examples:
         return [Trial(setting, [f1[setting, fold] for fold in range(N_FOLDS)]) for setting in grid]
 
     def _fit(self, setting: Setting, vectors: DataFrame) -> PipelineModel:
-        n_features = self.vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
-        return Pipeline(stages=setting.stages(n_features)).fit(vectors)
+        return Pipeline(stages=setting.stages(self.n_features)).fit(vectors)
 
 
 @contextmanager
 def _vectorized(training: DataFrame, max_features: int) -> Iterator[_Examples]:
-    vectorizer = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=max_features).fit(training)
+    vectorizer = _fit_vectorizer(training, max_features)
     n_features = len(vectorizer.vocabulary)
     if not n_features:
         raise ValueError("There are no training rows with any token to learn from.")
@@ -196,4 +199,11 @@ def _vectorized(training: DataFrame, max_features: int) -> Iterator[_Examples]:
     )
     n_tasks = math.ceil(training.count() / max(n_features, MIN_ROWS_PER_TASK))
     with cached(vectors.coalesce(n_tasks)) as shared:
-        yield _Examples(vectorizer, shared)
+        yield _Examples(vectorizer, n_features, shared)
+
+
+def _fit_vectorizer(training: DataFrame, max_features: int) -> CountVectorizerModel:
+    """The commonest buckets are picked here, because MLlib would break their ties by the partitioning."""
+    counts = training.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    commonest = counts.orderBy(F.desc("count"), "bucket").limit(max_features).selectExpr("array(bucket) AS buckets")
+    return CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=max_features).fit(commonest)

@@ -12,7 +12,7 @@ from tallyworks.functions.formats import last_url_segment
 from tallyworks.operators import unpacking
 from tallyworks.operators.python_rows import expand_rows
 from tallyworks.operators.ranking import newest_per_key
-from tallyworks.operators.skew import fill_cluster
+from tallyworks.parallelism import fill_cluster
 from tallyworks.workspace import materialize
 
 CODEC_EXTENSION = r"\.(bz2|gz)\z"

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import build_baskets
-from tallyworks.operators.skew import HotKeys, fill_cluster
+from tallyworks.operators.skew import HotKeys
+from tallyworks.parallelism import fill_cluster
 from tallyworks.workspace import materialize
 
 MIN_SUPPORT = 0.01

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.network import Network, Relay
-from tallyworks.operators.skew import fill_cluster, join_in_tiles
+from tallyworks.operators.skew import join_in_tiles
+from tallyworks.parallelism import fill_cluster
 from tallyworks.workspace import materialize
 
 LEGS_PER_CHECKPOINT = 10

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import build_baskets, purchases
-from tallyworks.operators.skew import shuffle_width
+from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import materialize
 
 MIN_SHARED_BASKETS = 2

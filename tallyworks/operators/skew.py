@@ -8,9 +8,10 @@ the bytes that go in. It misses a join with a fresh aggregate and a join whose *
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import materialize
 
 HOT_FROM_ROWS = 20_000
@@ -19,17 +20,6 @@ TILE_SIDE = 500
 SALT = "_salt"
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a stage should have whose work is far larger than its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def fill_cluster(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cores, ahead of costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the heaviest keys of a table, each of which is joined in ``n_salts`` pieces.

@@ -23,6 +23,7 @@ from tallyworks.operators.clauses import drop_common_terms
 from tallyworks.operators.python_rows import ship_by_value
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.operators.topic_blocks import ALL_TERMS, PACKED_SCHEMA, TERM_PRIOR, Block, pack, topic_columns
+from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import materialize
 
 N_TOPICS = 3
@@ -30,7 +31,9 @@ ITERATIONS = 10
 ITERATIONS_PER_CHECKPOINT = 10
 TERMS_PER_TOPIC = 10
 SEED = 104729
-BLOCK_TERMS = 100_000
+# Larger blocks repeat fewer terms in the shuffle, so they grow once there are enough to fill the cluster.
+MIN_BLOCK_TERMS = 100_000
+MAX_BLOCK_TERMS = 1_000_000
 TOPIC_COUNTS = (2, 3, 5, 8, 12)
 HELD_OUT_ONE_IN = 5
 DOCUMENT = ("label_id", "clause_no")
@@ -50,7 +53,8 @@ class Corpus:
 
         Documents that are ``held_out`` do not shape the topics.
         """
-        n_blocks = F.ceil(F.col("n_group_terms") / BLOCK_TERMS)
+        n_small, n_large = (F.ceil(F.col("n_group_terms") / size) for size in (MIN_BLOCK_TERMS, MAX_BLOCK_TERMS))
+        n_blocks = F.greatest(n_large, F.least(n_small, F.lit(shuffle_width(clauses.sparkSession))))
         documents = drop_common_terms(clauses, group).select(
             F.pmod(F.xxhash64(*DOCUMENT), n_blocks).alias("block"),
             group,

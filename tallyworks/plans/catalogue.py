@@ -5,17 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyworks.plans import (
-    airlines,
-    baskets,
-    classification,
-    downloads,
-    feed,
-    loading,
-    ratings,
-    routes,
-    words,
-)
+from tallyworks.plans import airlines, baskets, classification, downloads, feed, loading, ratings, routes, words
 
 MODULES = (downloads, loading, words, ratings, classification, airlines, baskets, routes, feed)
 

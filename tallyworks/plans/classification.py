@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import is_filled
-from tallyworks.jobs.classification import (
-    GRIDS,
-    prepare_examples,
-    report_classifiers,
-    report_lexicon,
-    training_rows,
-)
+from tallyworks.jobs.classification import GRIDS, prepare_examples, report_classifiers, report_lexicon, training_rows
 from tallyworks.operators import classifiers, features, labelled_posts
 from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.metrics import confusion
 from tallyworks.operators.tf_idf import with_tf_idf
 from tallyworks.operators.word_lists import WordList
+from tallyworks.parallelism import concurrently
 from tallyworks.plans.inputs import as_csv_folder
 from tallyworks.sources.dataset import read_table
-from tallyworks.workspace import concurrently, pin, scratch_path, small_frame
+from tallyworks.workspace import pin, scratch_path, small_frame
 
 PREVIEW_ROWS = 200
 PREVIEW_ROWS_SHOWN = 20

@@ -10,13 +10,7 @@ from tallyworks.operators.sentiment_model import SentimentModel
 from tallyworks.operators.word_lists import WordList, words_in
 from tallyworks.sources.dataset import read_table, stream_table
 from tallyworks.streaming.base import StreamJob
-from tallyworks.streaming.feed import (
-    EnglishWords,
-    HourlyKeywordSentiment,
-    KeywordAuthors,
-    KeywordPosts,
-    PostArchive,
-)
+from tallyworks.streaming.feed import EnglishWords, HourlyKeywordSentiment, KeywordAuthors, KeywordPosts, PostArchive
 from tallyworks.streaming.sentiment import ModelSentiment, SentimentMessages
 from tallyworks.streaming.words import TrendingWords
 from tallyworks.workspace import scratch_path

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallyworks.operators.column_profile import profile_columns
 from tallyworks.operators.labelled_posts import flag_problems
 from tallyworks.operators.word_lists import describe_word_lists
+from tallyworks.parallelism import concurrently
 from tallyworks.plans.inputs import as_csv_folder
 from tallyworks.sources.csv_files import read_csv, read_csv_as_text, write_csv
 from tallyworks.sources.dataset import SCHEMAS, read_table
 from tallyworks.sources.text_files import read_word_lists, write_word_lists
-from tallyworks.workspace import concurrently, scratch_path
+from tallyworks.workspace import scratch_path
 
 CSV_TABLES = ("order_products", "products", "airline_posts")
 

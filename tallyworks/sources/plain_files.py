@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.python_rows import tuples_of
-from tallyworks.operators.skew import shuffle_width
+from tallyworks.parallelism import shuffle_width
 from tallyworks.sources.filesystem import FileSystem
 from tallyworks.workspace import materialize
 

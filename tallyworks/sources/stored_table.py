@@ -74,15 +74,18 @@ class StoredTable:
     def holds(self, load: Load) -> bool:
         return self._current().loads.get(load.name, -1) >= load.sequence
 
-    def merge(self, rows: DataFrame, load: Load) -> bool:
-        """Merge rows that are already combined among themselves. Returns False for a repeated load."""
+    def merge(self, rows: DataFrame, load: Load, combine: Combine | None = None) -> bool:
+        """Merge rows that are already combined among themselves. Returns False for a repeated load.
+
+        A caller that knows a cheaper way to the same result for this load can pass it as ``combine``.
+        """
         if self.holds(load):
             return False
         current = self._current()
         rewritten = self._due_for_rewrite(current)
         rows = rows.select(*self._schema.names)
         if rewritten:
-            rows = self._combine(rows.unionByName(self._scan(rewritten)))
+            rows = (combine or self._combine)(rows.unionByName(self._scan(rewritten)))
         part = f"part-{current.number + 1:010d}-{uuid.uuid4().hex}"
         write_table(rows.to(self._schema), f"{self.path}/{part}")
 

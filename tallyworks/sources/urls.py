@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.python_rows import batches_of, ship_by_value, tuples_of
-from tallyworks.operators.skew import shuffle_width
+from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import write_table
 
 REPLY_SCHEMA = "url string, fetched_at timestamp, http_status int, content binary, error string"

@@ -4,6 +4,7 @@ No job sets a watermark, because a row counts however late it comes. What has to
 RocksDB or in a stored table and never on the heap.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.parallelism import SHUFFLE_PARTITIONS, shuffle_width
 from tallyworks.sources.stored_table import Load
 from tallyworks.workspace import cached, short_lived_scratch
 
@@ -24,6 +26,8 @@ STATE_SETTINGS = {
 
 BatchHandler = Callable[[DataFrame, Load], object]
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint lie together under ``destination``.
@@ -54,7 +58,7 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer(stream).option("checkpointLocation", f"{self.destination}/checkpoint")
-        with _state_on_disk(stream.sparkSession):
+        with _starting, _state_on_disk(stream.sparkSession):
             return writer.trigger(**trigger).start()
 
 
@@ -83,7 +87,8 @@ def for_each_change(stateful: DataFrame, handle: BatchHandler) -> DataStreamWrit
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, for as long as a query takes to copy them."""
-    missing = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    missing = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in missing.items():
         spark.conf.set(key, value)
     try:

@@ -6,24 +6,17 @@ table also has a true size, so Spark broadcasts it exactly when it is small.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyworks.sources.filesystem import FileSystem
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CONCURRENT_JOBS = 8
 # By default Parquet buffers a hundred rows before it looks at their size. Rows here may hold megabytes.
 PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 
@@ -95,10 +88,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark jobs of independent items side by side, so that short stages share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

@@ -1,5 +1,8 @@
 """Every plan with an exact result, against the SQL that states it."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyworks.plans import (
@@ -85,8 +88,20 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def comparisons(spark, request) -> Iterator[dict[Callable, Future]]:
+    """The selected plans run side by side, since on small tables each one leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if item.path == request.path)
+    plans = [case["plan"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(plan: Callable) -> None:
+        assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(compare, plan) for plan in plans}
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_matches_its_sql(spark, request, plan, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(plan(spark, data_dir), data_dir, STATEMENTS[plan])
+def test_plan_matches_its_sql(comparisons, plan):
+    comparisons[plan].result()

@@ -23,13 +23,7 @@ from tallyworks.streaming.airlines import DailyAirlineSentiment
 from tallyworks.streaming.base import STATE_SETTINGS, StreamJob
 from tallyworks.streaming.baskets import CurrentBaskets
 from tallyworks.streaming.downloads import CurrentFiles
-from tallyworks.streaming.feed import (
-    EnglishWords,
-    HourlyKeywordSentiment,
-    KeywordAuthors,
-    KeywordPosts,
-    PostArchive,
-)
+from tallyworks.streaming.feed import EnglishWords, HourlyKeywordSentiment, KeywordAuthors, KeywordPosts, PostArchive
 from tallyworks.streaming.ratings import MonthlyTopRated
 from tallyworks.streaming.routes import CityDegrees
 from tallyworks.streaming.sentiment import ModelSentiment, SentimentMessages

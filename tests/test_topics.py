@@ -5,8 +5,8 @@ import pytest
 
 from tallyworks.operators import clauses, topics
 from tallyworks.operators.topics import Corpus, TopicModels, compare_topic_counts
-from tallyworks.plans import airlines as plans
 from tallyworks.plans import airlines_sql
+from tallyworks.plans import airlines as plans
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
@@ -47,7 +47,7 @@ def test_planted_subjects_come_back_as_topics(planted):
 @pytest.mark.usefixtures("everything_is_hot")
 def test_a_model_depends_neither_on_its_blocks_nor_on_other_groups(planted, monkeypatch):
     alone = TopicModels.fit(Corpus.of(planted.where("name = 'six subjects'"), "name"), iterations=3).top_terms()
-    monkeypatch.setattr(topics, "BLOCK_TERMS", 5000)
+    monkeypatch.setattr(topics, "MIN_BLOCK_TERMS", 5000)
     corpus = Corpus.of(planted, "name")
     assert corpus.blocks.count() > 10
     together = TopicModels.fit(corpus, iterations=3).top_terms()

@@ -6,16 +6,9 @@ import pytest
 from pyspark import cloudpickle
 
 from tallyworks.operators.unpacking import inspect_text
+from tallyworks.parallelism import concurrently
 from tallyworks.sources.filesystem import FileSystem
-from tallyworks.workspace import (
-    cached,
-    concurrently,
-    materialize,
-    scratch_path,
-    shared_folder,
-    short_lived_scratch,
-    write_table,
-)
+from tallyworks.workspace import cached, materialize, scratch_path, shared_folder, short_lived_scratch, write_table
 
 
 def session_like(master: str, configured: str | None) -> Mock:
