@@ -1,8 +1,8 @@
 """Landing downloads as unpacked files and archive entries.
 
 A destination holds two tables. ``contents`` has the bytes of the current version of every name, in parts
-of a few megabytes, and ``outcomes`` has the status of every download. Names are data there, so an
-entry called ``../x`` cannot reach outside and a billion small files cost no billion inodes. Tools that need
+of a few megabytes, and ``outcomes`` has the status of every download. Names are data there, so an entry
+called ``../x`` cannot reach outside and a billion small files cost no billion inodes. Tools that need
 plain files get them from ``export``.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators import downloads as ops
-from tallyworks.operators.ranking import newest_per_key
 from tallyworks.parallelism import fill_cluster
 from tallyworks.sources.plain_files import write_files
 from tallyworks.sources.stored_table import Load, StoredTable
@@ -21,7 +20,7 @@ from tallyworks.workspace import cached, materialize
 VERSION_SCHEMA = "fetched_at timestamp, download_id bigint"
 
 
-class _Landing(ABC):
+class Landing(ABC):
     """The steps that texts and archives share. ``name`` is the column under which content is replaced."""
 
     name: str
@@ -38,9 +37,25 @@ class _Landing(ABC):
             spark, f"{destination}/outcomes", f"{identity}, {self.outcome_columns}", lambda rows: rows.distinct()
         )
 
-    @abstractmethod
-    def versions(self) -> DataFrame:
-        """One row per stored name, with the download that it came from."""
+    def land(self, downloads: DataFrame, load: Load | None = None) -> None:
+        """Store every name for which ``downloads`` has a newer good version, and record all outcomes."""
+        bodies = self._select(downloads)
+        load = load or self._named_by_content(bodies)
+        if self.outcomes.holds(load):
+            return
+        with cached(self._check(bodies)) as checked:
+            offered = materialize(ops.current_versions(checked, self.name).select(*self._identity), "offered")
+            self._store_newer(bodies, offered, load)
+            self.outcomes.merge(checked, load)
+
+    def report(self) -> DataFrame:
+        """The outcome of every download so far. ``landed`` marks those whose content is the stored one."""
+        landed = self.contents.read().select(*self._identity, F.lit(True).alias("landed")).distinct()
+        return self.outcomes.read().join(landed, self._identity, "left").fillna({"landed": False})
+
+    def listing(self) -> DataFrame:
+        """One row per stored file or entry, with its download, size and digest but without its bytes."""
+        return self.contents.read().where(F.col("sha256").isNotNull()).drop("part_no", "content")
 
     @abstractmethod
     def export(self, folder: str) -> None:
@@ -58,47 +73,31 @@ class _Landing(ABC):
     def _unpack(self, bodies: DataFrame) -> DataFrame:
         """The rows for ``contents``."""
 
-    def land(self, downloads: DataFrame, load: Load | None = None) -> None:
-        """Store every name for which ``downloads`` has a newer good version, and record all outcomes."""
-        bodies = self._select(downloads)
-        load = load or self._named_by_content(bodies)
-        if self.outcomes.holds(load):
-            return
-        with cached(self._check(bodies)) as checked:
-            newer = materialize(self._newer_than_stored(checked), "newer-downloads")
-            chosen = fill_cluster(bodies, "download_id").join(newer, "download_id", "left_semi")
-            replaced = self.versions().join(newer, self.name, "left_semi")
-            self.contents.merge(self._unpack(chosen), load, lambda rows: self._without(rows, replaced))
-            self.outcomes.merge(checked, load)
-
-    def report(self) -> DataFrame:
-        """The outcome of every download so far. ``landed`` marks those whose content is the stored one."""
-        landed = self.versions().select(*self._identity, F.lit(True).alias("landed"))
-        return self.outcomes.read().join(landed, self._identity, "left").fillna({"landed": False})
-
-    def _named_by_content(self, bodies: DataFrame) -> Load:
-        n_downloads, checksum = bodies.agg(F.count("*"), F.bit_xor(F.xxhash64(*self._identity))).first()
-        return Load(f"{n_downloads} downloads, checksum {checksum}")
+    def _store_newer(self, bodies: DataFrame, offered: DataFrame, load: Load) -> None:
+        """Unpack the offered versions that beat the stored ones. Only the offered names are looked up."""
+        stored = self.contents.read(keys=offered.select(self.name)).select(*self._identity).distinct()
+        challengers = offered.select(self.name, F.struct(*ops.VERSION).alias("challenger"))
+        contests = materialize(stored.join(challengers, self.name), "contested-names")
+        is_beaten = F.struct(*ops.VERSION) < F.col("challenger")
 
-    def _newer_than_stored(self, checked: DataFrame) -> DataFrame:
-        offered = checked.where(F.col("status") == "ok").select(*self._identity, F.lit(False))
-        stored = self.versions().select(*self._identity, F.lit(True).alias("stored"))
-        newest = newest_per_key(stored.union(offered), [self.name], [*ops.VERSION, "stored"])
-        return newest.where(~F.col("stored")).select(self.name, "download_id")
+        winners = offered.join(contests.where(~is_beaten), self.name, "left_anti")
+        chosen = fill_cluster(bodies, "download_id").join(winners, "download_id", "left_semi")
+        replaced = contests.where(is_beaten)
+        self.contents.merge(self._unpack(chosen), load, lambda rows: rows.join(replaced, self._identity, "left_anti"))
 
     def _drop_replaced(self, contents: DataFrame) -> DataFrame:
-        """All rows of each name's newest version. Only the list of versions is ranked, not the bytes."""
+        """All rows of each name's newest version. Only the list of versions is shuffled, not the bytes."""
         versions = contents.select(*self._identity).distinct()
         newest_first = Window.partitionBy(self.name).orderBy(*map(F.desc, ops.VERSION))
         replaced = versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") > 1)
-        return self._without(contents, replaced)
+        return contents.join(materialize(replaced, "replaced"), self._identity, "left_anti")
 
-    def _without(self, contents: DataFrame, versions: DataFrame) -> DataFrame:
-        """Stored first, so that a short list of versions is broadcast and the bytes stay where they are."""
-        return contents.join(materialize(versions.select(*self._identity), "replaced"), self._identity, "left_anti")
+    def _named_by_content(self, bodies: DataFrame) -> Load:
+        n_downloads, checksum = bodies.agg(F.count("*"), F.bit_xor(F.xxhash64(*self._identity))).first()
+        return Load(f"{n_downloads} downloads, checksum {checksum}")
 
 
-class TextLanding(_Landing):
+class TextLanding(Landing):
     """Decompressed ``.bz2`` and ``.gz`` downloads, each under its ``file_name``."""
 
     name = "file_name"
@@ -108,15 +107,11 @@ class TextLanding(_Landing):
     _check = staticmethod(ops.check_texts)
     _unpack = staticmethod(ops.unpack_texts)
 
-    def versions(self) -> DataFrame:
-        last_parts = self.contents.read().where(F.col("sha256").isNotNull())
-        return last_parts.select("file_name", "download_id", "fetched_at", "n_bytes", "sha256")
-
     def export(self, folder: str) -> None:
         write_files(self.contents.read(), F.col("file_name"), folder)
 
 
-class ArchiveLanding(_Landing):
+class ArchiveLanding(Landing):
     """The entries of ZIP downloads, under their ``archive``. A new version replaces all old entries."""
 
     name = "archive"
@@ -126,14 +121,6 @@ class ArchiveLanding(_Landing):
     _check = staticmethod(ops.check_archives)
     _unpack = staticmethod(ops.unpack_archives)
 
-    def versions(self) -> DataFrame:
-        return self.contents.read().where(F.col("entry").isNull()).select("archive", *ops.VERSION)
-
-    def entries(self) -> DataFrame:
-        """One row per stored entry, with its size and digest."""
-        last_parts = self.contents.read().where(F.col("sha256").isNotNull())
-        return last_parts.select("archive", "entry", "download_id", "n_bytes", "sha256")
-
     def export(self, folder: str) -> None:
         parts = self.contents.read().where(F.col("entry").isNotNull())
         write_files(parts, F.concat_ws("/", "archive", "entry"), folder)
@@ -150,4 +137,4 @@ def ingest_archives(downloads: DataFrame, destination: str) -> DataFrame:
     """Land the ZIP archives among ``downloads`` and list the stored entries. A rerun changes nothing."""
     landing = ArchiveLanding(downloads.sparkSession, destination)
     landing.land(downloads)
-    return landing.entries()
+    return landing.listing().select("archive", "entry", "download_id", "n_bytes", "sha256")

@@ -26,13 +26,6 @@ def build_edges(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return flight_legs(flights).groupBy(*by, *EDGE).agg(F.count("*").alias("n_flights"))
 
 
-def new_edges(flights: DataFrame, known: DataFrame) -> DataFrame:
-    """The edges of ``flights`` that are not ``known``. Null airports equal each other."""
-    offered = flight_legs(flights).select(*EDGE, F.lit(True).alias("is_new"))
-    both = offered.union(known.select(*EDGE, F.lit(False)))
-    return both.groupBy(*EDGE).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
-
-
 def link_weights(legs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per pair of cities. Its ``weight`` counts the given rows: flights, or parallel edges."""
     return legs.groupBy(*by, "src", "dst").agg(F.count("*").alias("weight"))

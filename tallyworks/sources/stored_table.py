@@ -65,13 +65,16 @@ class StoredTable:
         self._files = FileSystem(spark, path)
         self._last_use_of_own_paths: dict[str, int] = {}
 
-    def read(self) -> DataFrame:
-        """The table as of its last complete load."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of its last complete load, or only its rows that match a row of ``keys``."""
         parts = list(self._current().parts)
         rows = self._scan(parts)
-        return self._combine(rows).select(*self._schema.names) if len(parts) > 1 else rows
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._combine(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
     def holds(self, load: Load) -> bool:
+        """Whether this load, or a later batch of the same stream, has been merged."""
         return self._current().loads.get(load.name, -1) >= load.sequence
 
     def merge(self, rows: DataFrame, load: Load, combine: Combine | None = None) -> bool:
@@ -136,14 +139,16 @@ class AppendLog:
         self._files = FileSystem(spark, path)
 
     def read(self) -> DataFrame:
+        """The rows of all complete batches."""
         paths = [self.path] if self._files.exists(self.path) else []
         return self._spark.read.schema(self._schema).parquet(*paths).drop("batch")
 
-    def append(self, rows: DataFrame, load: Load) -> DataFrame:
-        """Store a batch unless it is there already, and return the rows stored for it."""
+    def append(self, rows: DataFrame, load: Load) -> bool:
+        """Store a batch. Returns False if it is there already."""
         folder = f"{self.path}/batch={load.sequence}"
-        if not self._files.exists(folder):
-            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-            write_table(rows.to(self._schema), draft)
-            self._files.publish(draft, folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
+        if self._files.exists(folder):
+            return False
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        rows.to(self._schema).write.parquet(draft)
+        self._files.publish(draft, folder)
+        return True

@@ -18,4 +18,4 @@ class CurrentFiles(StreamJob):
         return for_each_batch(stream, self.landing.land)
 
     def read(self) -> DataFrame:
-        return self.landing.versions()
+        return self.landing.listing().select("file_name", "download_id", "fetched_at", "n_bytes", "sha256")

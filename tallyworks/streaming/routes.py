@@ -1,33 +1,36 @@
 """The route graph from a stream of flights."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import routes
 from tallyworks.sources.stored_table import AppendLog, Load, StoredTable
-from tallyworks.streaming.base import StreamJob, for_each_batch
+from tallyworks.streaming.base import StreamJob, for_each_change
 
 
 class CityDegrees(StreamJob):
     """Appends each edge when it is first seen and adds it to the degrees of its cities.
 
-    The edge table itself says what is new. Unlike Spark's stateful deduplication, this lets the flights of
-    a busy route collapse before they are shuffled.
+    An edge is new while all its flights came in one batch. Finding that by aggregation, and not by
+    stateful deduplication, lets the flights of a busy route collapse before they are shuffled.
     """
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.edges = AppendLog(spark, f"{destination}/edges", routes.EDGE_SCHEMA)
+        self.edges = AppendLog(spark, f"{destination}/edges", f"{routes.EDGE_SCHEMA}, first_seen timestamp")
         schema = "city string, in_degree bigint, out_degree bigint"
         self.degrees = StoredTable(spark, f"{destination}/degrees", schema, routes.add_degrees)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return for_each_batch(stream.drop("fl_date"), self._update)
+        # In a stream this is the start of the batch, which the checkpoint keeps for a repeat of it.
+        legs = routes.flight_legs(stream).withColumn("seen", F.current_timestamp())
+        edges = legs.groupBy(*routes.EDGE).agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        return for_each_change(edges.where("first_seen = last_seen"), self._add)
 
     def read(self) -> DataFrame:
         return self.degrees.read()
 
-    def _update(self, flights: DataFrame, load: Load) -> None:
-        # A repeated batch finds its edges stored already and gets those back, not the now empty difference.
-        new_edges = self.edges.append(routes.new_edges(flights, self.edges.read()), load)
+    def _add(self, new_edges: DataFrame, load: Load) -> None:
+        self.edges.append(new_edges, load)
         self.degrees.merge(routes.degrees(new_edges), load)

@@ -93,6 +93,6 @@ def test_a_log_takes_each_batch_once_and_hides_unfinished_ones(spark, tmp_path):
     log.append(frame(spark, SCHEMA, [("a", 1)]), Load("stream", 0))
     with pytest.raises(PySparkException):
         log.append(failing_rows(spark), Load("stream", 1))
-    assert_rows(log.append(frame(spark, SCHEMA, [("again", 1)]), Load("stream", 0)), [("a", 1)])
+    assert not log.append(frame(spark, SCHEMA, [("again", 1)]), Load("stream", 0))
     log.append(frame(spark, SCHEMA, [("a", 1)]), Load("stream", 1))
     assert_rows(log.read(), [("a", 1), ("a", 1)])
