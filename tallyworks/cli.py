@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs import baskets, classification, ingestion, ratings, routes, topics, words
+from tallyworks.operators import classifiers
 from tallyworks.operators.feed import tracked_keywords
 from tallyworks.operators.itemsets import MIN_SUPPORT
 from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.rules import MIN_CONFIDENCE
 from tallyworks.operators.sentiment_model import SentimentModel
-from tallyworks.operators.word_lists import given_words
+from tallyworks.operators.word_lists import english_stop_words, given_words
 from tallyworks.plans.catalogue import all_plans
 from tallyworks.session import build_session
 from tallyworks.sources.dataset import SCHEMAS, stream_folder
@@ -24,6 +25,11 @@ from tallyworks.streaming.sentiment import SentimentMessages
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 WORD_LISTS_HELP = "folder with one list_name=<name> folder of text files per list"
+MODEL_KINDS = {
+    "regression": classifiers.UNTUNED_REGRESSION,
+    "tf-idf": classifiers.TF_IDF_REGRESSION,
+    "neural": classifiers.NeuralNet(),
+}
 MERGED_TABLES = {
     "word-counts": (words.WordCountTable, "book_lines"),
     "rating-totals": (ratings.RatingTotalsTable, "rating_lines"),
@@ -72,6 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("classify", _classify, posts="CSV of labelled posts", output="new folder")
     sub.add_argument("--word-lists", help=f"{WORD_LISTS_HELP}; default: English stop words")
 
+    sub = command("train", _train, posts="CSV of labelled posts", model="new folder")
+    sub.add_argument("--word-lists", help=f"{WORD_LISTS_HELP}; default: English stop words")
+    sub.add_argument("--kind", choices=MODEL_KINDS, default="regression")
+
     command("topics", _topics, posts="CSV of labelled posts", output="CSV folder to append to")
 
     sub = command("baskets", _baskets, lines="CSV of order lines", products="CSV of products", output="folder")
@@ -145,8 +155,12 @@ def _top_rated(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune a regression and a tree for sentiment and report their quality."""
-    word_lists = read_word_lists(spark, args.word_lists) if args.word_lists else None
-    classification.report_classifiers(spark, args.posts, args.output, word_lists)
+    classification.report_classifiers(spark, args.posts, args.output, _stop_lists(spark, args))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a sentiment model on all labelled posts and store it for live-sentiment."""
+    classification.store_model(spark, args.posts, args.model, MODEL_KINDS[args.kind], _stop_lists(spark, args))
 
 
 def _topics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,6 +213,10 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _stop_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_word_lists(spark, args.word_lists) if args.word_lists else english_stop_words(spark)
+
+
 def _downloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.source == "files":
         return files_as_downloads(spark, args.downloads)

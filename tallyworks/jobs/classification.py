@@ -9,8 +9,8 @@ from tallyworks.operators import classifiers, labelled_posts
 from tallyworks.operators.features import caseless_stop_words, with_buckets
 from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.metrics import METRICS, quality
-from tallyworks.operators.word_lists import english_stop_words
-from tallyworks.parallelism import concurrently
+from tallyworks.operators.sentiment_model import SentimentModel
+from tallyworks.parallelism import concurrently, fill_cluster
 from tallyworks.sources.csv_files import read_csv_as_text
 from tallyworks.sources.filesystem import require_absent
 from tallyworks.sources.text_files import write_report
@@ -26,7 +26,7 @@ GRIDS = (classifiers.REGRESSION_GRID, classifiers.TREE_GRID)
 
 def prepare_examples(posts: DataFrame, word_lists: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The usable posts with ``label``, ``split``, ``fold`` and ``buckets``, tokenized once for all fits."""
-    split = labelled_posts.assign_splits(labelled_posts.usable(posts))
+    split = labelled_posts.assign_splits(labelled_posts.usable(fill_cluster(posts)))
     examples = with_buckets(split.select(*keep, "label", "split", "fold", "text"), caseless_stop_words(word_lists))
     return materialize(examples, "examples")
 
@@ -35,16 +35,11 @@ def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("split") == "train")
 
 
-def report_classifiers(
-    spark: SparkSession, posts_csv: str, output: str, word_lists: DataFrame | None = None
-) -> DataFrame:
-    """Tune a regression and a tree on one split of the posts and write their quality on the test rows.
-
-    The stop words are the list ``stop`` of ``word_lists``, or else MLlib's English ones.
-    """
+def report_classifiers(spark: SparkSession, posts_csv: str, output: str, word_lists: DataFrame) -> DataFrame:
+    """Tune a regression and a tree on one split of the posts and write their quality on the test rows."""
     require_absent(spark, output)
     posts = materialize(_read_posts(spark, posts_csv), "posts")
-    examples = prepare_examples(posts, english_stop_words(spark) if word_lists is None else word_lists)
+    examples = prepare_examples(posts, word_lists)
     counts = _count_rows(posts)
 
     def assess(grid: Sequence[classifiers.Setting]) -> dict:
@@ -66,6 +61,14 @@ def report_classifiers(
     return small_frame(spark, models, REPORT_SCHEMA)
 
 
+def store_model(
+    spark: SparkSession, posts_csv: str, output: str, setting: classifiers.Setting, word_lists: DataFrame
+) -> None:
+    """Train one setting on all usable posts and store it in a new folder, for scoring other posts."""
+    require_absent(spark, output)
+    SentimentModel.train(read_csv_as_text(spark, posts_csv), caseless_stop_words(word_lists), setting).save(output)
+
+
 def report_lexicon(posts: DataFrame, word_lists: DataFrame, output: str) -> DataFrame:
     """Write the quality of word-list sentiment on all usable posts, and return it as ``(metric, value, n)``."""
     require_absent(posts.sparkSession, output)

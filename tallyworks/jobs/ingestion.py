@@ -15,7 +15,7 @@ from tallyworks.operators import downloads as ops
 from tallyworks.parallelism import fill_cluster
 from tallyworks.sources.plain_files import write_files
 from tallyworks.sources.stored_table import Load, StoredTable
-from tallyworks.workspace import cached, materialize
+from tallyworks.workspace import cached, materialize, short_lived_scratch
 
 VERSION_SCHEMA = "fetched_at timestamp, download_id bigint"
 
@@ -43,7 +43,7 @@ class Landing(ABC):
         load = load or self._named_by_content(bodies)
         if self.outcomes.holds(load):
             return
-        with cached(self._check(bodies)) as checked:
+        with short_lived_scratch(), cached(self._check(bodies)) as checked:
             offered = materialize(ops.current_versions(checked, self.name).select(*self._identity), "offered")
             self._store_newer(bodies, offered, load)
             self.outcomes.merge(checked, load)

@@ -19,7 +19,7 @@ MIN_SUPPORT = 0.01
 MAX_TREE_NODES = 200_000
 MAX_TREE_DEPTH = 200
 # By Bernstein's inequality, this many baskets put a support within 0.0025 of the truth, or within a tenth
-# of it, except with a chance below 1e-10.
+# of it, except with a chance of about 1e-10 per set.
 SAMPLE_BASKETS = 200_000
 SAMPLE_SEED = 104729
 
@@ -50,9 +50,7 @@ class Itemsets:
         return marked.withColumns(flags).drop("above")
 
 
-def mine(
-    baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: int = MAX_TREE_NODES
-) -> Itemsets:
+def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: int = MAX_TREE_NODES) -> Itemsets:
     """All sets, of any size, that at least ``min_support`` of the baskets contain.
 
     MLlib's FP-growth does the work if its trees are sure to be small, which they are for few baskets or few

@@ -1,4 +1,4 @@
-"""Plans that prepare, train and judge sentiment classifiers on ``airline_posts``."""
+"""Plans that prepare, train and evaluate sentiment classifiers on ``airline_posts``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

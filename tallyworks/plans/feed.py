@@ -47,13 +47,13 @@ def sentence_sentiment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.sentence_rows(_english_posts(spark, data_dir), lexicon.classify_sentences)
 
 
-def neural_sentence_sentiment(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def neural_sentence_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The class and bucket that a stored neural network gives each sentence of the English posts.
 
-    If there is no network at the path ``model`` yet, one is first trained on ``airline_posts``. It reads
+    If there is no network at ``output`` yet, one is first trained on ``airline_posts``. It reads
     a sentence as a bag of words and does not parse it.
     """
-    path = model or scratch_path(spark, "network")
+    path = output or scratch_path(spark, "network")
     network = SentimentModel.load_or_train(spark, path, lambda: _train(spark, data_dir, classifiers.NeuralNet()))
     return feed.sentence_rows(_english_posts(spark, data_dir), network.classify_sentences)
 

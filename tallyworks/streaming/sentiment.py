@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyworks.operators import feed
 from tallyworks.operators.sentiment_model import SentimentModel
 from tallyworks.operators.word_lists import WordList
+from tallyworks.parallelism import fill_cluster
 from tallyworks.sources.stored_table import AppendLog, Load
 from tallyworks.streaming.base import StreamJob, for_each_batch, for_each_change
 from tallyworks.streaming.deliveries import first_deliveries
@@ -48,7 +49,7 @@ class SentimentMessages(StreamJob):
         return self.folder.read()
 
     def _publish(self, posts: DataFrame, load: Load) -> None:
-        messages = feed.sentiment_messages(posts, self._keywords, self._scorer)
+        messages = feed.sentiment_messages(fill_cluster(posts), self._keywords, self._scorer)
         if self._brokers:
             options = {"kafka.bootstrap.servers": self._brokers, "topic": self._topic}
             messages.select("key", "value").write.save(format="kafka", mode="append", **options)

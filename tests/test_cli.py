@@ -103,22 +103,30 @@ def test_topics(spark, odd_dir, tmp_path, capsys):
         assert sum((row["side"], row["airline"]) == (side, airline) for row in written) == 30
 
 
-def test_classify_needs_neither_ids_nor_word_lists(tmp_path):
-    moods = {"negative": "awful", "neutral": "usual", "positive": "great"}
+@pytest.fixture
+def labelled_posts(tmp_path) -> Path:
+    moods = {"negative": "bad", "neutral": "usual", "positive": "good"}
     rows = "".join(f'{label},"The trip {n},\nwas ""{word}"""\n' for n in range(40) for label, word in moods.items())
-    posts = file_with(tmp_path / "posts.csv", f"airline_sentiment,text\n{rows}mixed,x\nneutral,\n")
-    run("classify", posts, tmp_path / "out")
+    return file_with(tmp_path / "posts.csv", f"airline_sentiment,text\n{rows}mixed,x\nneutral,\n")
+
+
+def test_classify_needs_neither_ids_nor_word_lists(labelled_posts, tmp_path):
+    run("classify", labelled_posts, tmp_path / "out")
     report = lines_in(tmp_path / "out")
     assert report[:3] == ["Rows read: 122", "Rows with text: 121", "Rows with text and a known label: 120"]
     assert sum(line.endswith("100.00%") for line in report) == 8
 
 
-def test_live_sentiment(spark, tmp_path):
-    file_with(tmp_path / "lists/list_name=positive/words.txt", "good\n")
-    file_with(tmp_path / "lists/list_name=negative/words.txt", "bad\n")
-    posts = [{"post_id": 1, "lang": "en", "text": "Good flight. Bad food! Over."}, {"post_id": 2, "text": "flight"}]
+@pytest.mark.parametrize("scorer", ["--word-lists", "--model"])
+def test_live_sentiment(spark, labelled_posts, tmp_path, scorer):
+    if scorer == "--model":
+        run("train", labelled_posts, tmp_path / "scorer")
+    else:
+        file_with(tmp_path / "scorer/list_name=positive/words.txt", "good\n")
+        file_with(tmp_path / "scorer/list_name=negative/words.txt", "bad\n")
+    posts = [{"post_id": 1, "lang": "en", "text": "Good flight. Bad food! As usual."}, {"post_id": 2, "text": "flight"}]
     file_with(tmp_path / "posts/0.json", "\n".join(map(json.dumps, posts)))
-    paths = ["--posts", tmp_path / "posts", "--word-lists", tmp_path / "lists", "--destination", tmp_path / "out"]
+    paths = ["--posts", tmp_path / "posts", scorer, tmp_path / "scorer", "--destination", tmp_path / "out"]
     for _ in range(2):
         run("live-sentiment", "moods", "FLIGHT", "delay", *paths, "--format", "json", "--catch-up")
     published = spark.read.parquet(str(tmp_path / "out/topics/moods")).select("key", "value")
