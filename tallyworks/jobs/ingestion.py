@@ -58,8 +58,8 @@ class Landing(ABC):
         return self.contents.read().where(F.col("sha256").isNotNull()).drop("part_no", "content")
 
     @abstractmethod
-    def export(self, folder: str) -> None:
-        """Write the stored contents as plain files into a new folder."""
+    def export(self, folder: str) -> DataFrame:
+        """Write the stored contents as plain files into a new folder, and list their paths and sizes."""
 
     @abstractmethod
     def _select(self, downloads: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ class TextLanding(Landing):
     _check = staticmethod(ops.check_texts)
     _unpack = staticmethod(ops.unpack_texts)
 
-    def export(self, folder: str) -> None:
-        write_files(self.contents.read(), F.col("file_name"), folder)
+    def export(self, folder: str) -> DataFrame:
+        return write_files(self.contents.read(), F.col("file_name"), folder)
 
 
 class ArchiveLanding(Landing):
@@ -121,9 +121,9 @@ class ArchiveLanding(Landing):
     _check = staticmethod(ops.check_archives)
     _unpack = staticmethod(ops.unpack_archives)
 
-    def export(self, folder: str) -> None:
+    def export(self, folder: str) -> DataFrame:
         parts = self.contents.read().where(F.col("entry").isNotNull())
-        write_files(parts, F.concat_ws("/", "archive", "entry"), folder)
+        return write_files(parts, F.concat_ws("/", "archive", "entry"), folder)
 
 
 def ingest_texts(downloads: DataFrame, destination: str) -> DataFrame:

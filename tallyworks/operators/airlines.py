@@ -16,6 +16,7 @@ def attributed_posts(posts: DataFrame) -> DataFrame:
 
 
 def sentiment_means(posts: DataFrame) -> DataFrame:
+    """Per airline: its rows ``n_posts``, how many of them have a score, and their ``mean_score``."""
     return (
         attributed_posts(posts)
         .groupBy("airline")

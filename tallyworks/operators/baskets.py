@@ -7,6 +7,8 @@ shuffles both scans and splits the partitions of best-selling products.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.skew import HotKeys
+
 # Why a line does not reach a basket.
 LINE_PROBLEMS = ("no_product", "unknown", "unnamed")
 
@@ -20,16 +22,26 @@ def purchases(lines: DataFrame, products: DataFrame, item: str = "product_name")
 def build_baskets(bought: DataFrame) -> DataFrame:
     """Per order, its sorted distinct ``items`` and the number of its lines, ``n_lines``.
 
-    Repeats collapse before the shuffle, so a basket is never larger than the catalogue.
+    The lines of a giant order are first counted per item, by many tasks. What then reaches the order's own
+    task is at most one row per product of the catalogue.
     """
-    return bought.groupBy("order_id").agg(_distinct_items(), F.count("*").alias("n_lines"))
+    lines = bought.select("order_id", "item", F.lit(1).alias("n_lines"))
+    if giants := HotKeys.probe(lines, ["order_id"]):
+        is_giant = giants.matches(["order_id"])
+        lines = lines.where(~is_giant).union(lines.where(is_giant).groupBy("order_id", "item").count())
+    return lines.groupBy("order_id").agg(distinct_items(), F.sum("n_lines").alias("n_lines"))
+
+
+def distinct_items() -> Column:
+    """The aggregate that turns the ``item`` column of an order into its ``items``."""
+    return F.sort_array(F.collect_set("item")).alias("items")
 
 
 def unite_baskets(baskets: DataFrame) -> DataFrame:
     """Join up :func:`build_baskets` of disjoint sets of lines."""
     items = baskets.select("order_id", "n_lines", F.posexplode("items").alias("place", "item"))
     n_lines = F.sum(F.when(F.col("place") == 0, F.col("n_lines")))
-    return items.groupBy("order_id").agg(_distinct_items(), n_lines.alias("n_lines"))
+    return items.groupBy("order_id").agg(distinct_items(), n_lines.alias("n_lines"))
 
 
 def check_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -52,7 +64,3 @@ def audit_orders(checked: DataFrame) -> DataFrame:
         (F.count("product_name") - size).alias("n_repeats"),
         size.alias("size"),
     )
-
-
-def _distinct_items() -> Column:
-    return F.sort_array(F.collect_set("item")).alias("items")

@@ -37,6 +37,8 @@ TREE_FEATURES = 256
 NEURAL_FEATURES = 512
 # Every task of every iteration returns a dense gradient, which must stay small beside the rows it read.
 MIN_ROWS_PER_TASK = 10_000
+# Summed over this many levels, the gradients of a million tasks leave the executors as about thirty.
+GRADIENT_TREE_DEPTH = 4
 # Declares all three classes, also when the training rows lack one.
 TARGET_METADATA = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
 
@@ -62,6 +64,7 @@ class Regression:
             maxIter=REGRESSION_ITERATIONS,
             regParam=self.reg_param,
             elasticNetParam=self.elastic_net,
+            aggregationDepth=GRADIENT_TREE_DEPTH,
         )
         return [IDF(inputCol="features", outputCol="weights"), regression] if self.use_idf else [regression]
 
@@ -102,6 +105,7 @@ class NeuralNet:
 
 Setting = Regression | Tree | NeuralNet
 
+# The candidates of the search: penalties and elastic-net mixes for the regression, depths for the tree.
 REGRESSION_GRID = tuple(Regression(penalty, mix) for penalty in (0.1, 0.01) for mix in (0.2, 0.8))
 TREE_GRID = (Tree(2), Tree(4))
 UNTUNED_REGRESSION = Regression(0.01, 0.2)

@@ -10,6 +10,7 @@ HASH_BUCKETS = 1 << 18
 
 
 def caseless_stop_words(word_lists: DataFrame) -> WordList:
+    """The list ``stop``, lower-cased like the tokens that it is compared with."""
     return WordList(words_in(word_lists, "stop", lowercase=True))
 
 

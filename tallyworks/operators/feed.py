@@ -30,6 +30,7 @@ def distinct_english(posts: DataFrame) -> DataFrame:
 
 
 def tracked_keywords(word_lists: DataFrame) -> WordList:
+    """The list ``keyword``, lower-cased."""
     return WordList(words_in(word_lists, "keyword", lowercase=True))
 
 
@@ -46,6 +47,7 @@ def with_meaningful_words(posts: DataFrame, stop_words: WordList) -> DataFrame:
 
 
 def with_sentence_classes(posts: DataFrame, scorer: SentenceScorer) -> DataFrame:
+    """Add the ``sentences`` of each text and their ``classes``."""
     return scorer(posts.withColumn("sentences", split_sentences(F.col("text"))))
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.baskets import build_baskets
+from tallyworks.operators.baskets import build_baskets, distinct_items
 from tallyworks.operators.skew import HotKeys
 from tallyworks.parallelism import fill_cluster
 from tallyworks.workspace import materialize
@@ -32,6 +32,7 @@ class Itemsets:
     n_baskets: int
 
     def with_support(self) -> DataFrame:
+        """The sets with their ``support``, the share of all baskets that contain them."""
         return self.frequent.withColumn("support", F.col("freq") / max(self.n_baskets, 1))
 
     def without_one_item(self) -> DataFrame:
@@ -56,6 +57,8 @@ def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: i
     MLlib's FP-growth does the work if its trees are sure to be small, which they are for few baskets or few
     frequent items. Otherwise sets are grown level by level with joins and counts. Both ways are exact.
     """
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}.")
     baskets = materialize(baskets.select("order_id", "items"), "baskets")
     n_baskets = baskets.count()
     # As a fraction, because 0.01 * 700 exceeds 7 in floating point.
@@ -101,7 +104,8 @@ def _grow_by_level(baskets: DataFrame, singles: DataFrame, min_freq: int) -> Dat
     counts are shuffled after that; the extensions are derived again at each level and never stored.
     """
     best_sellers = HotKeys.find(singles, ["item"], F.col("freq"))
-    reduced = build_baskets(best_sellers.join(_items_of(baskets), singles, ["item"], "left_semi"))
+    kept = best_sellers.join(_items_of(baskets), singles, ["item"], "left_semi")
+    reduced = kept.groupBy("order_id").agg(distinct_items())
     alike = reduced.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("n"))
     alike = fill_cluster(materialize(alike, "baskets"), "rest")
 

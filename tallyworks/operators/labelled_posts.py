@@ -7,6 +7,7 @@ from tallyworks.functions.sentiment import LABELS
 from tallyworks.functions.text import is_filled
 from tallyworks.operators.ranking import number_rows, top_k
 
+# The seed of the split, of the folds and of the models.
 SEED = 104729
 N_FOLDS = 3
 # One post in this many is held out for testing.

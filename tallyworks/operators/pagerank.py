@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.network import Network, Relay
 from tallyworks.workspace import materialize
 
+# What every city gets in each iteration, whatever its links. The rest of a rank is passed on.
 RESET = 0.15
 ITERATIONS = 10
 TOLERANCE = 0.001
@@ -24,6 +25,8 @@ def pagerank(network: Network, iterations: int = ITERATIONS, reset: float = RESE
 
 def settled_pagerank(network: Network, tolerance: float = TOLERANCE, reset: float = RESET) -> DataFrame:
     """Like :func:`pagerank`, but run until every rank is provably within ``tolerance`` of its limit."""
+    if tolerance <= 0 or reset <= 0:
+        raise ValueError("Ranks can be shown to settle only for a positive tolerance and reset.")
     relay = Relay(network)
     ranks = _ones(relay)
     while True:

@@ -71,10 +71,12 @@ def fewest_legs(network: Network, start: str) -> DataFrame:
     """
     relay = Relay(network)
     is_start = F.col("city") == start
-    reached = network.cities.where(is_start).selectExpr("id", "0 AS legs")
+    reached = network.cities.where(is_start).selectExpr("id", "0 AS legs", "true AS is_new")
+    # A city is new, and part of the frontier, in the one step in which it does not hear from itself.
+    gather = [F.expr("min(legs + IF(weight > 0, 1, 0)) AS legs"), F.expr("min(weight) > 0 AS is_new")]
     searched = farthest = 0
     while farthest == searched:
-        reached = relay.run(reached, [F.expr("min(legs + IF(weight > 0, 1, 0)) AS legs")], LEGS_PER_CHECKPOINT)
+        reached = relay.run(reached, gather, LEGS_PER_CHECKPOINT, senders="is_new")
         searched += LEGS_PER_CHECKPOINT
         farthest = reached.agg(F.max("legs")).first()[0]
 

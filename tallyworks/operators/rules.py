@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.baskets import build_baskets
+from tallyworks.operators.baskets import distinct_items
 from tallyworks.operators.itemsets import Itemsets
 from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.workspace import materialize
@@ -36,7 +36,7 @@ def recommend(bought: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> Data
     """
     rules = materialize(rules.select("antecedent", "consequent", "confidence"), "rules")
     mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    baskets = build_baskets(bought.join(mentioned, "item", "left_semi"))
+    baskets = bought.join(mentioned, "item", "left_semi").groupBy("order_id").agg(distinct_items())
     met = baskets.withColumn("first", F.explode("items")).join(
         rules.withColumn("first", F.get("antecedent", 0)), "first"
     )

@@ -20,6 +20,8 @@ from tallyworks.workspace import materialize
 
 @dataclass(frozen=True)
 class SentimentModel:
+    """A fitted pipeline and the stop words that it was trained with."""
+
     pipeline: PipelineModel
     stop_words: WordList
 

@@ -16,6 +16,7 @@ from tallyworks.workspace import materialize
 
 HOT_FROM_ROWS = 20_000
 MAX_HOT_KEYS = 1000
+SAMPLED_ROWS_PER_HOT_KEY = 20
 TILE_SIDE = 500
 SALT = "_salt"
 
@@ -37,13 +38,29 @@ class HotKeys:
         hashes = tuple(row[0] for row in heaviest.select(F.xxhash64(*keys)).collect())
         return cls(hashes, 4 * shuffle_width(counts.sparkSession))
 
+    @classmethod
+    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Pick the hot keys of ``rows`` themselves, from a sample so thin that it hardly shuffles."""
+        share = min(SAMPLED_ROWS_PER_HOT_KEY / HOT_FROM_ROWS, 1.0)
+        counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        return cls.find(counts, keys, F.col("count") / share)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def matches(self, keys: Sequence[str]) -> Column:
+        """True for a row whose ``keys`` are hot."""
+        quoted = ", ".join(f"`{key}`" for key in keys)
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({quoted}) IN ({hashes})") if self else F.lit(False)
+
     def join(self, rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to a table with one row per key. ``how`` is ``inner`` or one of the left joins."""
         return self.join_scattered(self.scatter(rows, keys), per_key, keys, how)
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Deal the rows of each hot key out by a hash of their content, which a retried task repeats."""
-        if not self.hashes:
+        if not self:
             return rows
         return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), self._pieces(keys)).cast("int"))
 
@@ -51,23 +68,18 @@ class HotKeys:
         self, scattered: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Like :meth:`join`, for rows that are scattered once and joined many times."""
-        if self.hashes:
-            per_key = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces(keys) - 1)))
-        return scattered.join(per_key, self.join_keys(keys), how).drop(SALT)
-
-    def join_keys(self, keys: Sequence[str]) -> list[str]:
-        return [*keys, SALT] if self.hashes else list(keys)
+        if not self:
+            return scattered.join(per_key, list(keys), how)
+        copies = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces(keys) - 1)))
+        return scattered.join(copies, [*keys, SALT], how).drop(SALT)
 
     def _pieces(self, keys: Sequence[str]) -> Column:
-        quoted = ", ".join(f"`{key}`" for key in keys)
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"IF(xxhash64({quoted}) IN ({hashes}), {self.n_salts}, 1)")
+        return F.when(self.matches(keys), self.n_salts).otherwise(1)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table with one row per key, after a first pass over ``rows`` has found the hot keys."""
-    hot = HotKeys.find(rows.groupBy(*keys).count(), keys, F.col("count"))
-    return hot.join(rows, per_key, keys, how)
+    return HotKeys.probe(rows, keys).join(rows, per_key, keys, how)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:

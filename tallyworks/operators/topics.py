@@ -99,6 +99,7 @@ class TopicModels:
     def fit(
         cls, corpus: Corpus, n_topics: int = N_TOPICS, iterations: int = ITERATIONS, seed: int = SEED
     ) -> "TopicModels":
+        """Fit one model per group of the corpus."""
         return cls.fit_sizes(corpus, [n_topics], iterations, seed)[0]
 
     @classmethod

@@ -27,6 +27,13 @@ def archive_download_outcomes(spark: SparkSession, data_dir: str, output: str |
     return landing.report().select("download_id", "archive", "status", "landed")
 
 
+def extracted_archive_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Extract the current ZIP archives as plain files, one folder per archive, and list the files."""
+    landing = ArchiveLanding(spark, scratch_path(spark, "archives"))
+    landing.land(read_table(spark, data_dir, "downloads"))
+    return landing.export(output or scratch_path(spark, "extracted"))
+
+
 def decompressed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of the current version of every text, written as a table."""
     lines = current_lines(read_table(spark, data_dir, "downloads"))

@@ -4,26 +4,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Iterations and stream batches repeat their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the large side of a join its sort when the other side's partitions turn out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The work per byte is high here, so even files of a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Iterations and stream batches repeat their generated code, and describe their plan after every stage.
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Adaptive execution describes the whole plan after every stage, and iterations have long plans.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of every column costs several calls into the JVM each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "tallyworks", overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them.
+    """Start a session with the recommended settings. They affect speed only; any session will do.
 
-    The master, the executors and ``spark.checkpoint.dir`` are left to the cluster's configuration.
+    The master, the executors and ``spark.checkpoint.dir`` are left to the cluster's configuration, which
+    also wins over ``DEFAULT_SETTINGS``.
     """
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    spark = builder.getOrCreate()
+    supply_settings(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session leaves open, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,7 +11,7 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.python_rows import tuples_of
+from tallyworks.operators.python_rows import batches_of, ship_by_value, tuples_of
 from tallyworks.parallelism import shuffle_width
 from tallyworks.sources.filesystem import FileSystem
 from tallyworks.workspace import materialize
@@ -28,9 +28,11 @@ def confined_path(name: Column) -> Column:
     return F.regexp_replace(name, r"(?<![^/])(?=\.{0,2}(?![^/]))", "%")
 
 
-def write_files(parts: DataFrame, name: Column, folder: str) -> None:
+def write_files(parts: DataFrame, name: Column, folder: str) -> DataFrame:
     """Join rows of ``part_no`` and ``content`` into one file per ``name``, in a new folder.
 
+    Returns the relative ``path`` and the ``n_bytes`` of every file written.
+
     A file is streamed part by part and gets its name when it is complete, so a task can be repeated. The
     folder may be on any file system that PyArrow reaches from the executors.
     """
@@ -40,19 +42,22 @@ def write_files(parts: DataFrame, name: Column, folder: str) -> None:
     uri = files.uri_of(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = arrow_fs.FileSystem.from_uri(uri)
-        for path, rows in groupby(tuples_of(batches), key=itemgetter(0)):
-            draft = f"{root}/.{uuid.uuid4().hex}.draft"
-            with storage.open_output_stream(draft) as stream:
-                for _, content in rows:
-                    stream.write(content)
-            storage.create_dir(posixpath.dirname(f"{root}/{path}"))
-            storage.move(draft, f"{root}/{path}")
-        return iter(())
+        return batches_of(_write_each(tuples_of(batches), uri), pa.schema({"path": "string", "n_bytes": "int64"}))
 
     placed = _apart_from_folders(parts.select(confined_path(name).alias("path"), "part_no", "content"))
     ordered = placed.repartition(shuffle_width(spark), "path").sortWithinPartitions("path", "part_no")
-    ordered.drop("part_no").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    return materialize(ordered.drop("part_no").mapInArrow(write, "path string, n_bytes bigint"), "written-files")
+
+
+def _write_each(parts: Iterable[tuple[str, bytes]], uri: str) -> Iterator[tuple[str, int]]:
+    storage, root = arrow_fs.FileSystem.from_uri(uri)
+    for path, own_parts in groupby(parts, key=itemgetter(0)):
+        draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        with storage.open_output_stream(draft) as stream:
+            n_bytes = sum(stream.write(content) for _, content in own_parts)
+        storage.create_dir(posixpath.dirname(f"{root}/{path}"))
+        storage.move(draft, f"{root}/{path}")
+        yield path, n_bytes
 
 
 def _apart_from_folders(parts: DataFrame) -> DataFrame:
@@ -61,3 +66,6 @@ def _apart_from_folders(parts: DataFrame) -> DataFrame:
     folders = parts.selectExpr(f"explode({above}) AS path").distinct()
     clashes = materialize(folders.intersect(parts.select("path")).withColumn("mark", F.lit("%file")), "clashes")
     return parts.join(clashes, "path", "left").withColumn("path", F.concat_ws("", "path", "mark")).drop("mark")
+
+
+ship_by_value(__name__)

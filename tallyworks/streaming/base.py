@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.parallelism import SHUFFLE_PARTITIONS, shuffle_width
+from tallyworks.session import supply_settings
 from tallyworks.sources.stored_table import Load
 from tallyworks.workspace import cached, short_lived_scratch
 
@@ -87,12 +88,9 @@ def for_each_change(stateful: DataFrame, handle: BatchHandler) -> DataStreamWrit
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, for as long as a query takes to copy them."""
-    wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
-    missing = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
+    supplied = supply_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))})
     try:
         yield
     finally:
-        for key in missing:
+        for key in supplied:
             spark.conf.unset(key)

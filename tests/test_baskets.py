@@ -62,6 +62,11 @@ def test_a_sample_estimates_supports_within_its_bounds(spark):
     assert supports(mine_sample(bought.repartition(3))) == estimates
 
 
+@pytest.mark.usefixtures("everything_is_hot")
+def test_giant_orders_keep_all_their_names_and_lines(spark, odd_dir):
+    assert_matches_sql(plans.stream_basket_upsert(spark, odd_dir), odd_dir, baskets_sql.BASKETS_WITH_LINE_COUNTS)
+
+
 def test_few_orders_are_mined_exactly(spark, odd_dir):
     exact = f"SELECT names, support AS support_estimate FROM ({baskets_sql.FREQUENT_ITEMSETS})"
     assert_matches_sql(plans.frequent_itemsets_approx(spark, odd_dir), odd_dir, exact)

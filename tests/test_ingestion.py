@@ -142,6 +142,19 @@ def test_odd_archives_stay_inside_the_destination(spark, odd_dir, tmp_path):
     assert_rows(landing.contents.read().where("entry = 'd/x'").select("content"), [(b"2",)])
 
 
+def test_extracted_files_hold_the_bytes_of_their_entries(spark, medium_dir, unpacked, tmp_path):
+    folder = tmp_path / "extracted"
+    listed = plans.extracted_archive_files(spark, medium_dir, str(folder))
+    found = {str(path.relative_to(folder)): content for path, content in snapshot(tmp_path).items()}
+    assert_rows(listed, [(path, len(content)) for path, content in found.items()])
+    assert {path.replace("%", ""): content for path, content in found.items()} == {
+        f"{archive}/{name}": content
+        for archive, (_, entries) in unpacked[1].items()
+        for name, content in entries.items()
+        if not name.endswith("/")
+    }
+
+
 def test_every_odd_archive_gets_its_status(spark, odd_dir):
     report = plans.archive_download_outcomes(spark, odd_dir).orderBy("download_id").collect()
     assert [(row.archive, row.status, row.landed) for row in report] == [
