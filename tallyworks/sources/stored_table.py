@@ -45,6 +45,8 @@ class StoredTable:
     the table is small, that folder is the whole merged table. Large older folders are left alone until
     as much data has come after them, so a small load never rewrites a large table; :meth:`read` combines
     the few folders there are. ``combine`` must therefore be associative and ignore row order.
+
+    A DataFrame from :meth:`read` stays valid while its version is among the last ``versions_kept``.
     """
 
     def __init__(

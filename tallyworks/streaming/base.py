@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.parallelism import SHUFFLE_PARTITIONS, shuffle_width
 from tallyworks.session import supply_settings
+from tallyworks.sources.filesystem import FileSystem
 from tallyworks.sources.stored_table import Load
 from tallyworks.workspace import cached, short_lived_scratch
 
@@ -58,9 +59,18 @@ class StreamJob(ABC):
         return self
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer(stream).option("checkpointLocation", f"{self.destination}/checkpoint")
+        files = FileSystem(self.spark, self.destination)
+        checkpoint, marker = f"{self.destination}/checkpoint", f"{self.destination}/_STREAM"
+        has_run = files.exists(marker)
+        if has_run and not files.exists(checkpoint):
+            # Batches would be numbered from 0 again, and the tables would skip them as repeats.
+            raise FileNotFoundError(f"{checkpoint} is gone. Restore it, or start over in a new destination.")
+        writer = self.writer(stream).option("checkpointLocation", checkpoint)
         with _starting, _state_on_disk(stream.sparkSession):
-            return writer.trigger(**trigger).start()
+            query = writer.trigger(**trigger).start()
+        if not has_run:
+            files.publish_text(marker, query.id)
+        return query
 
 
 def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:

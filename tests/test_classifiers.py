@@ -14,9 +14,20 @@ from tallyworks.plans import classification as plans
 from tallyworks.plans import feed as feed_plans
 from tests import by_hand
 from tests.odd_rows import odd_tables, write_dataset
-from tests.support import assert_rows, frame, lines_in, rows_of, run_sql
+from tests.support import assert_rows, frame, lines_in, rows_of, run_sql, utc
 
 EXAMPLES = "label string, fold int, buckets array<string>"
+CLEAR_SENTENCES = {"What a good trip!": 5, "A bad trip again.": 0, "Just a usual trip?": 3}
+
+
+@pytest.fixture(scope="module")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    """The odd rows, and beside them made-up posts in which one word gives the label away."""
+    tables = odd_tables()
+    for number, (label, word) in enumerate(list(zip(LABELS, ("bad", "usual", "good"))) * 400, start=2000):
+        tables["airline_posts"].append((number, number, "Zed", label, f"A {word}  trip, no. {number % 50}!", None))
+    tables["live_posts"].append((-1, 1, utc(2024, 3, 4), utc(2024, 3, 4), "en", " ".join(CLEAR_SENTENCES)))
+    return write_dataset(tmp_path_factory.mktemp("learnable"), tables)
 
 
 def usable_texts(data_dir: str) -> dict[int, str]:
@@ -84,9 +95,11 @@ def test_metrics_agree_with_mllib(spark):
         (plans.tree_sentiment_predictions, 0.05),
     ],
 )
-def test_models_beat_the_commonest_label_on_held_out_posts(spark, medium_dir, plan, lead):
-    result = plan(spark, medium_dir)
-    predictions, texts = result.collect(), usable_texts(medium_dir)
+@pytest.mark.parametrize("data", ["medium_dir", "learnable_dir"])
+def test_models_beat_the_commonest_label_on_held_out_posts(spark, request, data, plan, lead):
+    data_dir = request.getfixturevalue(data)
+    result = plan(spark, data_dir)
+    predictions, texts = result.collect(), usable_texts(data_dir)
     assert sorted(row.label_id for row in predictions) == sorted(texts)
     assert lead_over_commonest_label(predictions) >= lead
     assert len({(texts[row.label_id], row.prediction) for row in predictions}) == len(set(texts.values()))
@@ -114,8 +127,9 @@ def test_test_rows_do_not_reach_the_model(spark, odd_dir, tmp_path, plan):
     assert_rows(after.where("split = 'train'"), rows_of(before.where("split = 'train'")))
 
 
-def test_cross_validation_chooses_the_best_setting_of_each_model(spark, medium_dir):
-    trials = plans.cross_validation_scores(spark, medium_dir).collect()
+@pytest.mark.parametrize("data", ["medium_dir", "learnable_dir"])
+def test_cross_validation_chooses_the_best_setting_of_each_model(spark, request, data):
+    trials = plans.cross_validation_scores(spark, request.getfixturevalue(data)).collect()
     expected = {
         "logistic_regression": (["0.1/0.2", "0.1/0.8", "0.01/0.2", "0.01/0.8"], 0.65),
         "decision_tree": (["2", "4"], 0.5),
@@ -181,3 +195,10 @@ def test_the_network_classes_every_sentence_much_as_the_word_lists_do(spark, med
     n_rows, n_classed, classes, correlation = summary.first()
     assert n_rows == n_classed == by_lists.count()
     assert sorted(classes) == [0, 1, 2, 3, 4] and correlation > 0.6
+
+
+def test_the_network_classes_odd_sentences_and_reads_the_clear_ones(spark, learnable_dir):
+    classed = feed_plans.neural_sentence_sentiment(spark, learnable_dir).collect()
+    expected = rows_of(run_sql(learnable_dir, feed_sql.SENTENCE_CLASSES))
+    assert sorted(row[:3] for row in classed) == sorted(row[:3] for row in expected)
+    assert {row.sentence: row.bucket for row in classed if row.post_id == -1} == CLEAR_SENTENCES

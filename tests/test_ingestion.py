@@ -130,6 +130,8 @@ def test_odd_line_endings_and_encodings(spark, odd_dir):
     }
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_rows(plans.decompressed_lines(spark, odd_dir), expected)
+    counts = Counter(word for *_, line in expected for word in by_hand.long_words(line))
+    assert_rows(plans.downloaded_top_words(spark, odd_dir), by_hand.ranked(counts))
 
 
 def test_odd_archives_stay_inside_the_destination(spark, odd_dir, tmp_path):

@@ -1,6 +1,7 @@
 """Every stream is fed shuffled rows in several batches, stopped in the middle of one and resumed."""
 
 import random
+import shutil
 import time
 from collections import defaultdict
 from collections.abc import Callable
@@ -162,6 +163,14 @@ def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_lost_checkpoint_is_refused_instead_of_skipping_rows(spark, odd_dir, tmp_path):
+    posts = stream_table(spark, odd_dir, "airline_posts")
+    DailyAirlineSentiment(spark, str(tmp_path / "whole")).catch_up(posts)
+    shutil.copytree(tmp_path / "whole", tmp_path / "tables", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        DailyAirlineSentiment(spark, str(tmp_path / "tables")).catch_up(posts)
+
+
 def test_the_archive_is_partitioned_by_day(spark, odd_dir, tmp_path):
     PostArchive(spark, str(tmp_path)).catch_up(stream_table(spark, odd_dir, "live_posts"))
     assert sorted(path.name for path in tmp_path.glob("posts/day=*")) == ["day=2024-03-04", "day=2024-03-05"]

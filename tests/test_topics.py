@@ -1,9 +1,20 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.operators import clauses, topics
+from tallyworks.operators.topic_blocks import (
+    ALL_TERMS,
+    MIXTURE_STEPS,
+    TERM_PRIOR,
+    TOPIC_PRIOR,
+    Block,
+    pack,
+    topic_columns,
+)
 from tallyworks.operators.topics import Corpus, TopicModels, compare_topic_counts
 from tallyworks.plans import airlines_sql
 from tallyworks.plans import airlines as plans
@@ -34,6 +45,26 @@ def topic_lists(rows, group: str) -> dict[tuple, list]:
     return lists
 
 
+def test_one_step_on_a_block_equals_the_formulas_written_out():
+    documents = [["a", "b", "a"], ["c"], ["b", "c"]]
+    model = {"a": [4.0, 0.0], "b": [1.0, 2.0], "c": [0.5, 3.0], ALL_TERMS: [9.0, 7.0]}
+    expected = {term: np.zeros(2) for term in model}
+    for terms in documents[:2]:
+        chances = [np.add(model[term], TERM_PRIOR) / np.add(model[ALL_TERMS], 5 * TERM_PRIOR) for term in terms]
+        mixture = np.ones(2)
+        for _ in range(MIXTURE_STEPS):
+            shares = [chance * mixture / chance.dot(mixture) for chance in chances]
+            mixture = TOPIC_PRIOR + sum(shares)
+        for term, share in zip(terms, shares):
+            expected[term] += share
+            expected[ALL_TERMS] += share
+
+    rows = pa.table({"id": [3, 1, 2], "terms": documents, "held_out": [False, False, True], "n_vocabulary": [5] * 3})
+    counts = pa.table({"term": list(model), **dict(zip(topic_columns(2), zip(*model.values())))})
+    found = Block(pa.table(pack(rows, ["id"])), 2).expected_counts(counts)
+    assert_rows(pa.table(found), [(term, *shares.tolist()) for term, shares in expected.items()])
+
+
 def test_planted_subjects_come_back_as_topics(planted):
     models = TopicModels.fit(Corpus.of(planted, "name"))
     lists = topic_lists(models.top_terms().collect(), "name")
@@ -80,6 +111,14 @@ def test_every_airline_gets_distinct_topics_of_its_own_vocabulary(spark, request
         assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
 
 
+def test_the_two_sides_get_the_topics_of_their_airlines(spark, odd_dir):
+    sides = plans.best_worst_airline_topics(spark, odd_dir)
+    described = sides.select("side", "airline", "mean_score").distinct()
+    assert_matches_sql(described, odd_dir, f"SELECT side, airline, mean_score FROM ({airlines_sql.BEST_AND_WORST})")
+    everyone = plans.topics_for_every_airline(spark, odd_dir)
+    assert_rows(sides.select(everyone.columns), rows_of(everyone.join(described, "airline", "left_semi")))
+
+
 def test_each_clause_with_vocabulary_terms_gets_a_mixture(spark, odd_dir):
     mixtures = plans.clause_topic_mixtures(spark, odd_dir)
     sizes = f"SELECT side, label_id, clause_no, sum(n)::INT FROM ({airlines_sql.CLAUSE_TERM_COUNTS}) GROUP BY ALL"
