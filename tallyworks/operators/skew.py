@@ -68,6 +68,8 @@ class HotKeys:
         self, scattered: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Like :meth:`join`, for rows that are scattered once and joined many times."""
+        if any(scattered.schema[key].dataType != per_key.schema[key].dataType for key in keys):
+            raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or they hash apart.")
         if not self:
             return scattered.join(per_key, list(keys), how)
         copies = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces(keys) - 1)))

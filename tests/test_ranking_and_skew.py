@@ -56,6 +56,11 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_rows(skew.salted_join(rows, names, ["key"], how), rows_of(rows.join(names, "key", how)))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew.salted_join(frame(spark, "id int", [(1,)]), spark.range(3), ["id"])
+
+
 @pytest.mark.usefixtures("everything_is_hot", "without_coalescing")
 def test_salted_join_spreads_a_hot_key(spark):
     rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
