@@ -18,6 +18,7 @@ HOT_FROM_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 20
 TILE_SIDE = 500
+BROADCAST_CELLS = 2_000_000
 SALT = "_salt"
 
 
@@ -59,16 +60,21 @@ class HotKeys:
         return self.join_scattered(self.scatter(rows, keys), per_key, keys, how)
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Deal the rows of each hot key out by a hash of their content, which a retried task repeats."""
+        """Deal the rows of each hot key out by their content and the partition that they come from.
+
+        A retried task repeats both. Exact copies meet only as far as one partition already held them.
+        """
         if not self:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), self._pieces(keys)).cast("int"))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        lot = F.xxhash64(F.spark_partition_id(), *hashable)
+        return rows.withColumn(SALT, F.pmod(lot, self._pieces(keys)).cast("int"))
 
     def join_scattered(
         self, scattered: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Like :meth:`join`, for rows that are scattered once and joined many times."""
-        if any(scattered.schema[key].dataType != per_key.schema[key].dataType for key in keys):
+        if any(dict(scattered.dtypes)[key] != dict(per_key.dtypes)[key] for key in keys):
             raise TypeError(f"The keys {list(keys)} must have the same types on both sides, or they hash apart.")
         if not self:
             return scattered.join(per_key, list(keys), how)
@@ -84,6 +90,13 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     return HotKeys.probe(rows, keys).join(rows, per_key, keys, how)
 
 
+def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a stored table of numbers: by broadcast if a count shows it to be small, and salted otherwise."""
+    if per_key.count() * len(per_key.columns) <= BROADCAST_CELLS:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, how)
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
     """A many-to-many join that shares out the matches of a large key in tiles of bounded size.
 
