@@ -7,11 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import read_documents, read_labels, store
+from tallyworks.llm.jaccard_join import similarity_classes
+from tallyworks.llm.language_model import LanguageModel
+from tallyworks.llm.license_templates import FAMILY_NAMES
+from tallyworks.llm.licenses import LicenseIndex
+from tallyworks.llm.line_dedup import line_report
 from tallyworks.llm.mixing import Mix, Pool
 from tallyworks.llm.packing import assign_sequences
 from tallyworks.llm.quality_classifier import RuleEnsemble, describe_documents
 from tallyworks.llm.quality_rules import QualityRules
 from tallyworks.llm.tokenizing import cut_into_pieces
+from tallyworks.llm.toxicity import ToxicityModel
 from tallyworks.operators.skew import lookup_join
 from tallyworks.workspace import small_frame
 
@@ -47,6 +53,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules_from_labels(docs, data_dir).judge(docs)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or nearly, and how many those were."""
+    return line_report(read_documents(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir)
@@ -73,6 +84,45 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(described, held_out, RuleEnsemble.fit(described.join(labels, "doc_id")).probability())
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and its three nearest examples as JSON. A fifth are held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(n_folds=5, fold=0)
+    model = ToxicityModel.fit(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    assessed = docs.select("doc_id", model.assess("text").alias("verdict"))
+    evidence = F.to_json(F.slice("verdict.evidence", 1, 3)).alias("evidence")
+    return _predictions(assessed, held_out, F.col("verdict.score"), evidence)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the n-gram model and the unigram baseline. A tenth are held out."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(n_folds=10, fold=0)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.baseline.n_tokens).cast("bigint").alias("train_tokens")
+    scored = model.score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, for five-word shingles and a similarity of 0.8 or more."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states. The ``base`` columns cover the bare names of four families."""
+    docs = read_documents(spark, data_dir)
+    scanned = docs.select("doc_id", LicenseIndex.build(docs).scan("text").alias("scan")).select("doc_id", "scan.*")
+    return scanned.withColumn("base", F.filter("matches", lambda match: match.template < len(FAMILY_NAMES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def _in_fold(n_folds: int, fold: int) -> Column:
     """Whether a checksum of the id puts a document in the given fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

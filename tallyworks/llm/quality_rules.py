@@ -5,7 +5,6 @@ Selection for Language Models via Importance Resampling" (2023). A document's sc
 per n-gram, and a fixed threshold decides. Only bucket counts are shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import sums
-from tallyworks.llm.batches import Columns, computed, map_slices
+from tallyworks.llm.batches import Columns, computed
 from tallyworks.llm.documents import document_id
+from tallyworks.llm.tallies import tally
 from tallyworks.llm.text_statistics import text_statistics
 from tallyworks.llm.texts import Texts, byte_classes
 
@@ -97,18 +97,4 @@ def _buckets(strings: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:
-    n_buckets = 1 << bucket_bits
-
-    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        in_partition = np.zeros(n_buckets, np.int64)
-        for part in slices:
-            unigrams, bigrams, _ = _buckets(part["text"], bucket_bits)
-            in_partition += np.bincount(np.concatenate([unigrams, bigrams]), minlength=n_buckets)
-        used = np.flatnonzero(in_partition)
-        yield {"bucket": used, "n": in_partition[used]}
-
-    partial = map_slices(docs.select("text"), count, "bucket bigint, n bigint")
-    totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_buckets, np.int64)
-    counts[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    return tally(docs, 1 << bucket_bits, lambda strings: np.concatenate(_buckets(strings, bucket_bits)[:2]))
