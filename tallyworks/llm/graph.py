@@ -26,7 +26,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while True:
         forest = store(_contract(pointers.groupBy("node").agg(F.collect_set("root").alias("roots"))), "forest")
         if _is_flat(forest):
-            return forest
+            return store(forest.distinct(), "groups")
         above = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
         pointers = salted_join(forest, above, ["root"], "left").selectExpr("node", "coalesce(above, root) AS root")
         pointers = pointers.where("node <> root")
