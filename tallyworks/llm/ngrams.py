@@ -10,7 +10,8 @@ from tallyworks.llm.arrays import chain, run_offsets
 from tallyworks.llm.batches import gather
 from tallyworks.llm.texts import Texts
 
-START, END = np.uint64(1), np.uint64(2)
+# No word hashes to 0. The numbers after it stand for the start of a text, one for each order.
+END = np.uint64(0)
 COUNTED_BYTES = 16 << 20
 
 
@@ -36,7 +37,7 @@ class Tokens:
         """For each order from 1, the n-gram that ends at each token. None reaches beyond the start of its text."""
         orders = [self.hashes]
         while len(orders) < max_order:
-            orders.append(chain(self.preceding(orders[-1], START), self.hashes))
+            orders.append(chain(self.preceding(orders[-1], len(orders)), self.hashes))
         return orders
 
 
