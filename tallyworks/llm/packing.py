@@ -17,7 +17,7 @@ from tallyworks.llm.arrays import as_lists, offsets_of
 from tallyworks.llm.batches import Columns, computed, map_groups
 from tallyworks.llm.documents import boxed, store
 from tallyworks.llm.tokenizing import TOKEN_ID
-from tallyworks.operators.skew import SALT, HotKeys
+from tallyworks.operators.skew import HotKeys
 
 # A token takes about 24 * width^2 operations in a layer's matrices, and 2 * width * n in causal attention.
 ATTENTION_COST = 1 / (12 * 1024)
@@ -43,8 +43,9 @@ def assign_sequences(
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length between 0 and {max_tokens}.")
     rows = boxed(pieces, *map(F.col, ("doc_id", "start", "length")))
-    repeated = HotKeys.probe(rows, ["doc_id", "start"])
-    lot = F.xxhash64(F.lit(seed), "doc_id", "start", *([SALT] if repeated else []))
+    # Countless repeats of a row are told apart by their place in the stored table, which a retried task repeats.
+    is_repeated = HotKeys.probe(rows, ["doc_id", "start"]).matches(["doc_id", "start"])
+    lot = F.xxhash64(F.lit(seed), "doc_id", "start", F.when(is_repeated, F.monotonically_increasing_id()))
     shard = F.pmod(lot, F.lit(max(math.ceil(n_pieces / shard_pieces), 1)))
 
     def pack(group: pa.Table) -> Columns:
@@ -56,8 +57,7 @@ def assign_sequences(
         return {"row": group["row"], "sequence_id": sequence_ids, "offset": offsets, "cost": costs}
 
     schema = f"row struct<{pieces.schema.toDDL()}>, sequence_id bigint, offset bigint, cost double"
-    sharded = repeated.scatter(rows, ["doc_id", "start"]).withColumn("shard", shard)
-    return map_groups(sharded, ["shard"], pack, schema).select("row.*", *PLACEMENT)
+    return map_groups(rows.withColumn("shard", shard), ["shard"], pack, schema).select("row.*", *PLACEMENT)
 
 
 def balance(lengths: list[int], costs: list[float], max_tokens: int) -> tuple[list[int], list[int]]:
