@@ -67,8 +67,9 @@ class Syncmers:
 
         The n-th occurrence of an anchor in one matches its n-th in the other, so repetitive texts cost no more.
         A passage ``(start, other_start, length)`` is two or more successive matches at one shift, or a single one
-        if a fingerprint has no more. Likeness is the share of all anchors that lie in passages: 1 for equal
-        texts, 0 for unrelated ones or a null fingerprint. Only texts shorter than ``k`` overstate the length.
+        if a fingerprint has no more. Likeness is the share of both texts, from first to last anchor, that the
+        passages span: 1 for equal texts, 0 for unrelated ones or a null fingerprint. The length of a passage is
+        nominal only for a text that is too short for a true anchor.
         """
 
         def compare(ones: pa.Array, others: pa.Array) -> Columns:
@@ -121,10 +122,10 @@ class Syncmers:
         found, places = locate(their_keys[order], _by_occurrence(ours["hash"]))
         here, there = ours["position"][found], theirs["position"][order[places]]
         runs = run_offsets(there - here)
-        sizes = runs[1:] - runs[:-1]
-        long = sizes >= min(2, len(ours), len(theirs))
+        long = np.diff(runs) >= min(2, len(ours), len(theirs))
         first, last = runs[:-1][long], runs[1:][long] - 1
-        likeness = 2 * int(sizes[long].sum()) / max(len(ours) + len(theirs), 1)
+        spanned = sum(int(np.ptp(anchors["position"])) + 1 for anchors in (ours, theirs) if len(anchors))
+        likeness = min(2 * int((here[last] - here[first] + 1).sum()) / max(spanned, 1), 1.0)
         return likeness, np.array([here[first], there[first], here[last] - here[first] + self.k])
 
 
