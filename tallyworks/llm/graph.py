@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import least_connected
 from tallyworks.llm.batches import Columns, gather, map_slices
 from tallyworks.llm.documents import store
-from tallyworks.operators.skew import salted_join
+from tallyworks.operators.skew import lookup_join
 
 CONTRACTED_BYTES = 16 << 20
 
@@ -25,11 +25,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     pointers = _contract(links.toDF("node", "root").select("node", F.array("root").alias("roots")))
     while True:
         forest = store(_contract(pointers.groupBy("node").agg(F.collect_set("root").alias("roots"))), "forest")
-        if _is_flat(forest):
-            return store(forest.distinct(), "groups")
-        above = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
-        pointers = salted_join(forest, above, ["root"], "left").selectExpr("node", "coalesce(above, root) AS root")
-        pointers = pointers.where("node <> root")
+        # A root claims to be its own. A node with several claims is torn, and pointers to it must move on.
+        claims = forest.union(forest.select("root", "root")).groupBy("node")
+        least = store(claims.agg(F.min("root").alias("least"), F.max("root").alias("greatest")), "groups")
+        torn = least.where("least < greatest").selectExpr("node AS root", "least")
+        if torn.count() == 0:
+            return least.selectExpr("node", "least AS root")
+        pointers = lookup_join(forest, torn, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _contract(neighbours: DataFrame) -> DataFrame:
@@ -43,9 +45,3 @@ def _contract(neighbours: DataFrame) -> DataFrame:
             yield {"node": ids, "root": ids[least_connected(len(ids), ends[: len(one)], ends[len(one) :])]}
 
     return map_slices(neighbours, contract, "node bigint, root bigint")
-
-
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether every node has a single root, and every root is its own."""
-    claims = forest.unionByName(forest.selectExpr("root AS node", "root"))
-    return claims.groupBy("node").agg((F.min("root") != F.max("root")).alias("torn")).where("torn").count() == 0
