@@ -1,16 +1,30 @@
 """Basket jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.formats import itemset_pattern, rule_pattern
 from tallyworks.operators import baskets
+from tallyworks.operators.column_profile import with_inferred_types
 from tallyworks.operators.itemsets import MIN_SUPPORT, mine
 from tallyworks.operators.rules import MIN_CONFIDENCE, derive_rules
-from tallyworks.sources.csv_files import read_csv, write_csv
-from tallyworks.sources.dataset import SCHEMAS
+from tallyworks.sources.csv_files import read_csv_as_text, write_csv
 from tallyworks.workspace import materialize
 
+# What each file must have. Its other columns, and their order, are free.
+LINE_COLUMNS = ("order_id", "product_id")
+PRODUCT_COLUMNS = ("product_id", "product_name")
+
+
+def load_named_lines(spark: SparkSession, lines_csv: str, products_csv: str) -> DataFrame:
+    """The order lines of known, named products, with ``product_name`` and whichever columns their files have.
+
+    Layouts come from the headers and types from the values. Names stay text, and an empty one is null.
+    """
+    lines = with_inferred_types(read_csv_as_text(spark, lines_csv, LINE_COLUMNS)).drop("product_name")
+    products = read_csv_as_text(spark, products_csv, PRODUCT_COLUMNS).select(_id("product_id"), "product_name")
+    return lines.join(materialize(products.dropna(), "catalogue"), "product_id")
+
 
 def write_patterns(
     spark: SparkSession,
@@ -21,8 +35,9 @@ def write_patterns(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Append frequent sets to ``itemsets`` and rules to ``rules``, strongest first, and return both."""
-    lines = read_csv(spark, lines_csv, SCHEMAS["order_products"], multi_line=False)
-    products = read_csv(spark, products_csv, SCHEMAS["products"], keep_empty=True)
+    lines = read_csv_as_text(spark, lines_csv, LINE_COLUMNS).select(*map(_id, LINE_COLUMNS))
+    products = read_csv_as_text(spark, products_csv, PRODUCT_COLUMNS, keep_empty=True)
+    products = products.select(_id("product_id"), "product_name")
     mined = mine(baskets.build_baskets(baskets.purchases(lines, products)), min_support)
 
     itemsets = mined.frequent.select(
@@ -52,3 +67,7 @@ def quarantine_lines(lines: DataFrame, products: DataFrame, output: str) -> Data
     checked = baskets.check_lines(lines, products)
     checked.where(F.col("reason").isNotNull()).drop("product_name").write.parquet(output)
     return baskets.audit_orders(checked)
+
+
+def _id(name: str) -> Column:
+    return F.nullif(F.col(name), F.lit("")).cast("bigint").alias(name)

@@ -8,13 +8,12 @@ plain files get them from ``export``.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import downloads as ops
-from tallyworks.parallelism import fill_cluster
 from tallyworks.sources.plain_files import write_files
-from tallyworks.sources.stored_table import Load, StoredTable
+from tallyworks.sources.stored_table import KEY_BUCKETS, Load, StoredTable, key_buckets
 from tallyworks.workspace import cached, materialize, short_lived_scratch
 
 VERSION_SCHEMA = "fetched_at timestamp, download_id bigint"
@@ -27,15 +26,16 @@ class Landing(ABC):
     content_columns: str
     outcome_columns: str
 
-    def __init__(self, spark: SparkSession, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, n_buckets: int = KEY_BUCKETS):
         self._identity = [self.name, *ops.VERSION]
-        identity = f"{self.name} string, {VERSION_SCHEMA}"
-        self.contents = StoredTable(
-            spark, f"{destination}/contents", f"{identity}, {self.content_columns}", self._drop_replaced
-        )
-        self.outcomes = StoredTable(
-            spark, f"{destination}/outcomes", f"{identity}, {self.outcome_columns}", lambda rows: rows.distinct()
-        )
+
+        def table(folder: str, columns: str) -> StoredTable:
+            schema = f"{self.name} string, {VERSION_SCHEMA}, {columns}"
+            buckets = key_buckets(self.name, n_buckets=n_buckets)
+            return StoredTable(spark, f"{destination}/{folder}", schema, lambda rows: rows.distinct(), buckets)
+
+        self.contents = table("contents", self.content_columns)
+        self.outcomes = table("outcomes", self.outcome_columns)
 
     def land(self, downloads: DataFrame, load: Load | None = None) -> None:
         """Store every name for which ``downloads`` has a newer good version, and record all outcomes."""
@@ -74,23 +74,16 @@ class Landing(ABC):
         """The rows for ``contents``."""
 
     def _store_newer(self, bodies: DataFrame, offered: DataFrame, load: Load) -> None:
-        """Unpack the offered versions that beat the stored ones. Only the offered names are looked up."""
-        stored = self.contents.read(keys=offered.select(self.name)).select(*self._identity).distinct()
-        challengers = offered.select(self.name, F.struct(*ops.VERSION).alias("challenger"))
-        contests = materialize(stored.join(challengers, self.name), "contested-names")
-        is_beaten = F.struct(*ops.VERSION) < F.col("challenger")
-
-        winners = offered.join(contests.where(~is_beaten), self.name, "left_anti")
-        chosen = fill_cluster(bodies, "download_id").join(winners, "download_id", "left_semi")
-        replaced = contests.where(is_beaten)
-        self.contents.merge(self._unpack(chosen), load, lambda rows: rows.join(replaced, self._identity, "left_anti"))
-
-    def _drop_replaced(self, contents: DataFrame) -> DataFrame:
-        """All rows of each name's newest version. Only the list of versions is shuffled, not the bytes."""
-        versions = contents.select(*self._identity).distinct()
-        newest_first = Window.partitionBy(self.name).orderBy(*map(F.desc, ops.VERSION))
-        replaced = versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") > 1)
-        return contents.join(materialize(replaced, "replaced"), self._identity, "left_anti")
+        """Unpack the offered versions that beat the stored ones, and rewrite the buckets that those fall into."""
+        stored = self.contents.read(self.contents.partitions_of(offered))
+        holders = stored.select(self.name, F.struct(*ops.VERSION).alias("holder")).distinct()
+        is_newer = F.col("holder").isNull() | (F.col("holder") < F.struct(*ops.VERSION))
+        winners = materialize(offered.join(holders, self.name, "left").where(is_newer), "winners")
+
+        touched = self.contents.partitions_of(winners)
+        staying = self.contents.read(touched).join(winners, self.name, "left_anti")
+        chosen = self.contents.clustered(bodies.join(winners, "download_id", "left_semi"))
+        self.contents.replace(touched, self._unpack(chosen).unionByName(staying), load)
 
     def _named_by_content(self, bodies: DataFrame) -> Load:
         n_downloads, checksum = bodies.agg(F.count("*"), F.bit_xor(F.xxhash64(*self._identity))).first()
@@ -126,15 +119,15 @@ class ArchiveLanding(Landing):
         return write_files(parts, F.concat_ws("/", "archive", "entry"), folder)
 
 
-def ingest_texts(downloads: DataFrame, destination: str) -> DataFrame:
+def ingest_texts(downloads: DataFrame, destination: str, n_buckets: int = KEY_BUCKETS) -> DataFrame:
     """Land the compressed texts among ``downloads`` and report every download. A rerun changes nothing."""
-    landing = TextLanding(downloads.sparkSession, destination)
+    landing = TextLanding(downloads.sparkSession, destination, n_buckets)
     landing.land(downloads)
     return landing.report().select("download_id", "file_name", "status", "n_bytes", "sha256", "landed")
 
 
-def ingest_archives(downloads: DataFrame, destination: str) -> DataFrame:
+def ingest_archives(downloads: DataFrame, destination: str, n_buckets: int = KEY_BUCKETS) -> DataFrame:
     """Land the ZIP archives among ``downloads`` and list the stored entries. A rerun changes nothing."""
-    landing = ArchiveLanding(downloads.sparkSession, destination)
+    landing = ArchiveLanding(downloads.sparkSession, destination, n_buckets)
     landing.land(downloads)
     return landing.listing().select("archive", "entry", "download_id", "n_bytes", "sha256")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import ratings
 from tallyworks.sources.filesystem import require_absent
-from tallyworks.sources.stored_table import Load, StoredTable
+from tallyworks.sources.stored_table import KEY_BUCKETS, FileSummaryTable, key_buckets
 from tallyworks.sources.text_files import read_lines, write_ranking
-from tallyworks.workspace import cached, pin
+from tallyworks.workspace import cached, materialize, pin
 
 
 def write_top_rated(spark: SparkSession, rating_files: str, output: str, min_votes: int = 1) -> DataFrame:
@@ -24,7 +24,8 @@ def write_top_rated(spark: SparkSession, rating_files: str, output: str, min_vot
 
 def sort_out_records(lines: DataFrame, output: str) -> DataFrame:
     """Write valid records to ``ratings`` and malformed ones, with line and reason, to ``quarantine``."""
-    records = ratings.parse_records(lines)
+    needed_line = F.when(ratings.is_malformed(), F.col("line"))
+    records = materialize(ratings.parse_records(lines).withColumn("line", needed_line), "records")
     source = ["file_name", "line_no", "record_no"]
     valid = records.where(F.col("status") == "ok").select(*source, "user_id", "movie_id", "rating", "rated_at")
     valid.write.parquet(f"{output}/ratings")
@@ -33,40 +34,38 @@ def sort_out_records(lines: DataFrame, output: str) -> DataFrame:
     return records.select(*source, "record", "status", "user_id", "movie_id", "rating")
 
 
-class RatingTotalsTable(StoredTable):
+class RatingTotalsTable(FileSummaryTable):
     """Running vote counts, sums and means per movie."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = "movie_id string, n bigint, rating_sum double, avg_rating double"
-        super().__init__(spark, path, schema, ratings.add_rating_totals)
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = KEY_BUCKETS):
+        buckets = key_buckets("movie_id", n_buckets=n_buckets)
+        super().__init__(spark, path, ratings.TOTALS_SCHEMA, ratings.add_rating_totals, buckets)
 
-    def add(self, lines: DataFrame, load_name: str) -> bool:
-        """Fold the votes of one load into the table. A known name changes nothing."""
-        return self.merge(ratings.rating_totals(ratings.parse_votes(lines)), Load(load_name))
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return ratings.rating_totals(ratings.parse_votes(rows))
 
 
-class CurrentRatingsTable(StoredTable):
+class CurrentRatingsTable(FileSummaryTable):
     """Each user's current rating of each movie. A late, older record never replaces a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = KEY_BUCKETS):
         schema = (
             "user_id string, movie_id string, rating double, rated_at bigint, file_name string, "
             "line_no bigint, record_no int"
         )
-        super().__init__(spark, path, schema, ratings.current_ratings)
+        buckets = key_buckets("user_id", "movie_id", n_buckets=n_buckets)
+        super().__init__(spark, path, schema, ratings.current_ratings, buckets)
 
-    def add(self, lines: DataFrame, load_name: str) -> bool:
-        """Upsert the records of one load. A known name changes nothing."""
-        return self.merge(ratings.current_ratings(ratings.parse_votes(lines)), Load(load_name))
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return ratings.current_ratings(ratings.parse_votes(rows))
 
 
-class RaterSketchTable(StoredTable):
+class RaterSketchTable(FileSummaryTable):
     """A sketch of the users behind each file and movie, from which any set of files can be summed up."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = KEY_BUCKETS):
         schema = "file_name string, movie_id string, n_votes bigint, raters binary"
-        super().__init__(spark, path, schema, ratings.add_rater_sketches)
+        super().__init__(spark, path, schema, ratings.add_rater_sketches, key_buckets("file_name", n_buckets=n_buckets))
 
-    def add(self, lines: DataFrame, load_name: str) -> bool:
-        """Sketch the files of one load. A known name changes nothing."""
-        return self.merge(ratings.rater_sketches(ratings.parse_votes(lines)), Load(load_name))
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return ratings.rater_sketches(ratings.parse_votes(rows))

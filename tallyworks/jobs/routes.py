@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import without_float_noise
+from tallyworks.functions.dates import month_label
 from tallyworks.operators import routes
 from tallyworks.operators.network import Network
 from tallyworks.operators.pagerank import pagerank
@@ -13,7 +14,8 @@ from tallyworks.operators.paths import connections
 from tallyworks.operators.ranking import top_k
 from tallyworks.operators.skew import salted_join
 from tallyworks.sources.csv_files import read_csv_as_text
-from tallyworks.sources.stored_table import Load, StoredTable
+from tallyworks.sources.dataset import SCHEMAS
+from tallyworks.sources.stored_table import KEY_BUCKETS, FileSummaryTable, key_buckets
 from tallyworks.workspace import materialize, pin, write_table
 
 # The cities that the report is about unless others are given.
@@ -37,15 +39,10 @@ CAPTIONS = {
 
 
 def report_route_graph(
-    spark: SparkSession,
-    flights_csv: str,
-    hub: str = HUB,
-    via: str = VIA,
-    end: str = END,
-    multi_line: bool = True,
+    spark: SparkSession, flights_csv: str, hub: str = HUB, via: str = VIA, end: str = END
 ) -> DataFrame:
     """Print the graph's size, one hub's routes and connections, and the leading cities; return the same."""
-    flights = read_csv_as_text(spark, flights_csv, multi_line, keep_empty=True).select(*FLIGHT_COLUMNS)
+    flights = read_csv_as_text(spark, flights_csv, FLIGHT_COLUMNS, keep_empty=True).select(*FLIGHT_COLUMNS)
     edges = materialize(routes.build_edges(flights), "edges")
     paths = connections(edges, hub, via, end)
     report = pin(_report_rows(edges, paths, hub))
@@ -70,16 +67,24 @@ def write_route_graph(flights: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-class RouteHistoryTable(StoredTable):
-    """Every route with the first and last day it was flown and its number of flights."""
+class RouteHistoryTable(FileSummaryTable):
+    """Every route with the first and last day it was flown and its number of flights.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Flights come with a ``file_name``, as :func:`read_flight_files` gives it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = KEY_BUCKETS):
         schema = f"{routes.EDGE_SCHEMA}, first_date date, last_date date, n_flights bigint"
-        super().__init__(spark, path, schema, routes.add_route_history)
+        super().__init__(spark, path, schema, routes.add_route_history, key_buckets("src", "dst", n_buckets=n_buckets))
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return routes.route_history(rows)
+
 
-    def add(self, flights: DataFrame, load_name: str) -> bool:
-        """Merge the flights of one load into the table. A known name changes nothing."""
-        return self.merge(routes.route_history(flights), Load(load_name))
+def read_flight_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet files of flights. Each month of a file has its own ``file_name``, so months can be merged apart."""
+    flights = spark.read.schema(SCHEMAS["flights"]).parquet(path)
+    return flights.withColumn("file_name", F.concat_ws("#", "_metadata.file_name", month_label(F.col("fl_date"))))
 
 
 def _report_rows(edges: DataFrame, paths: DataFrame, hub: str) -> DataFrame:

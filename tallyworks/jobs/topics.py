@@ -9,11 +9,13 @@ from tallyworks.operators.topics import Corpus, TopicModels
 from tallyworks.sources.csv_files import read_csv_as_text, write_csv
 from tallyworks.workspace import materialize, pin
 
+POST_COLUMNS = ("airline", "airline_sentiment", "text")
+
 
 def write_side_topics(spark: SparkSession, posts_csv: str, output: str) -> DataFrame:
     """Name both airlines, fit a topic model on the posts of each, and append their top terms as CSV."""
     # The files need no ids: rows are numbered as they are parsed, which happens only once.
-    posts = read_csv_as_text(spark, posts_csv).select("airline", "airline_sentiment", "text")
+    posts = read_csv_as_text(spark, posts_csv, POST_COLUMNS).select(*POST_COLUMNS)
     posts = materialize(posts.withColumn("label_id", F.monotonically_increasing_id()), "posts")
     sides = airlines.best_and_worst(posts)
     print("\n".join(airlines.describe_sides(sides)))

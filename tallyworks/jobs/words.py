@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import words
 from tallyworks.sources.filesystem import require_absent
-from tallyworks.sources.stored_table import Load, StoredTable
+from tallyworks.sources.stored_table import KEY_BUCKETS, FileSummaryTable, key_buckets
 from tallyworks.sources.text_files import read_lines, write_ranking
 from tallyworks.workspace import pin
 
@@ -17,12 +17,12 @@ def write_top_words(spark: SparkSession, books: str, output: str) -> DataFrame:
     return top
 
 
-class WordCountTable(StoredTable):
+class WordCountTable(FileSummaryTable):
     """Running word counts of a collection to which whole books are added."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "word string, n bigint, n_files bigint", words.add_word_totals)
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = KEY_BUCKETS):
+        schema = "word string, n bigint, n_files bigint"
+        super().__init__(spark, path, schema, words.add_word_totals, key_buckets("word", n_buckets=n_buckets))
 
-    def add(self, lines: DataFrame, load_name: str) -> bool:
-        """Count the books of one load, and no others, into the table. A known name changes nothing."""
-        return self.merge(words.word_totals(lines), Load(load_name))
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return words.word_totals(rows)

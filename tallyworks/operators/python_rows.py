@@ -28,13 +28,20 @@ def expand_rows(
     kept = [name for name in rows.columns if name not in arguments]
     n_kept = len(kept)
     result = StructType([*(rows.schema[name] for name in kept), *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(result)
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expanded = (row[:n_kept] + new for row in tuples_of(batches) for new in function(*row[n_kept:]))
-        return batches_of(expanded, arrow_schema)
+    def expand(tuples: Iterator[tuple]) -> Iterator[tuple]:
+        return (row[:n_kept] + new for row in tuples for new in function(*row[n_kept:]))
 
-    return rows.select(*kept, *arguments).mapInArrow(expand, result)
+    return map_tuples(rows.select(*kept, *arguments), expand, result)
+
+
+def map_tuples(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: StructType | str
+) -> DataFrame:
+    """Replace the rows of each partition by the tuples that ``function`` yields for them."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(struct)
+    return rows.mapInArrow(lambda batches: batches_of(function(tuples_of(batches)), arrow_schema), struct)
 
 
 def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import evaluated_once, without_float_noise
+from tallyworks.functions.columns import evaluated_once
 from tallyworks.functions.dates import day_of_epoch_seconds, month_label
 from tallyworks.functions.text import BLANKS, runs_without
 from tallyworks.operators.ranking import newest_per_key, top_k, top_k_per_group
@@ -16,6 +16,7 @@ EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 TOP_MOVIES = 20
 RATER_SKETCH_BITS = 12
 QUARTILE_ACCURACY = 1000
+TOTALS_SCHEMA = "movie_id string, n bigint, rating_sum double, avg_rating double, exact_sum decimal(38, 18)"
 
 # What decides which of a user's ratings of a movie is the current one.
 RECORD_VERSION = ("rated_at", "file_name", "line_no", "record_no")
@@ -67,16 +68,25 @@ def with_month(votes: DataFrame) -> DataFrame:
 
 
 def rating_totals(votes: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per movie, the number of votes ``n``, their ``rating_sum`` and their mean ``avg_rating``."""
-    return add_rating_totals(votes.withColumns({"n": F.lit(1), "rating_sum": F.col("rating")}), groups)
+    """Per movie, the number of votes ``n``, their ``rating_sum`` and their mean ``avg_rating``.
+
+    Ratings are added as decimals, in ``exact_sum``, so equal means tie and unequal ones do not, in whatever order
+    the votes come. Only a movie with a rating beyond ten digits has a null there and is added up in doubles.
+    """
+    single = {"n": F.lit(1), "rating_sum": F.col("rating"), "exact_sum": F.col("rating").try_cast("decimal(28, 18)")}
+    return add_rating_totals(votes.withColumns(single), groups)
 
 
 def add_rating_totals(totals: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add up :func:`rating_totals` of disjoint sets of votes."""
-    sums = totals.groupBy(*groups, "movie_id").agg(
-        F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")
+    n, rounded = F.sum("n"), F.sum("rating_sum")
+    exact = F.when(F.bool_and(F.col("exact_sum").isNotNull()), F.try_sum("exact_sum"))
+    return totals.groupBy(*groups, "movie_id").agg(
+        n.alias("n"),
+        F.coalesce(exact.cast("double"), rounded).alias("rating_sum"),
+        F.coalesce((exact / n).cast("double"), rounded / n).alias("avg_rating"),
+        exact.alias("exact_sum"),
     )
-    return sums.withColumn("avg_rating", F.col("rating_sum") / F.col("n"))
 
 
 def best_rated(
@@ -84,7 +94,7 @@ def best_rated(
 ) -> DataFrame:
     """The ``k`` highest means, overall or per group. Ties go to the smaller id as text."""
     eligible = totals.where(F.col("n") >= min_votes).select(*groups, "movie_id", "avg_rating", "n")
-    order = [without_float_noise(F.col("avg_rating")).desc(), "movie_id"]
+    order = [F.desc("avg_rating"), "movie_id"]
     return top_k_per_group(eligible, groups, order, k) if groups else top_k(eligible, order, k)
 
 

@@ -8,7 +8,9 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 from tallyworks.operators.python_rows import ship_by_value
 
@@ -16,7 +18,8 @@ READ_BYTES = 1 << 16
 PIECE_BYTES = 1 << 20
 PART_BYTES = 8 << 20
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
-ZIP_ENTRY_SIGNATURE = b"PK\x03\x04"
+ZIP_END_SIGNATURE = b"PK\x05\x06"
+ZIP_END_BYTES = 22
 
 STREAM_ERRORS = (EOFError, OSError, zlib.error)
 # Beside damage, these stand for encrypted entries, unknown methods and undecodable names.
@@ -24,10 +27,32 @@ ZIP_ERRORS = (
     *STREAM_ERRORS, zipfile.BadZipFile, lzma.LZMAError, struct.error, RuntimeError, ValueError, OverflowError,
 )
 
+# A body is in memory or, if it may be of any size, an open file.
+Body = bytes | BinaryIO
+# Gives the pieces of a file's content, afresh with each call.
+Content = Callable[[], Iterator[bytes]]
 
-def inflate(body: bytes, codec: str) -> Iterator[bytes]:
+
+def files_in(body: Body, codec: str) -> dict[str, Content]:
+    """The files of an intact body: the last entry of each name in a ``zip``, or else one with the empty name."""
+    if codec != "zip":
+        return {"": partial(inflate, body, codec)}
+    archive = zipfile.ZipFile(_rewound(body))
+    entries = (entry for entry in archive.infolist() if not entry.orig_filename.endswith("/"))
+    return {entry.orig_filename: partial(_entry_pieces, archive, entry) for entry in entries}
+
+
+def is_intact(body: Body, codec: str) -> bool:
+    """Whether a body is wholly complete streams, or one ZIP file, and all of it unpacks with the right checksums."""
+    try:
+        return _is_whole_archive(_rewound(body)) if codec == "zip" else all(inflate(body, codec))
+    except ZIP_ERRORS:
+        return False
+
+
+def inflate(body: Body, codec: str) -> Iterator[bytes]:
     """The content of one or more complete ``bz2`` or ``gz`` streams. Anything else in the body raises."""
-    source = io.BytesIO(body)
+    source = _rewound(body)
     pending = b""
     while True:
         stream = bz2.BZ2Decompressor() if codec == "bz2" else zlib.decompressobj(GZIP_WINDOW)
@@ -80,16 +105,14 @@ def line_blocks(body: bytes, codec: str, encoding: str) -> Iterator[tuple[int, s
 
 def inspect_archive(body: bytes | None) -> Iterator[tuple[bool]]:
     """``(intact,)``: whether the body is a complete ZIP file whose entries all extract."""
-    yield (body is not None and _is_intact(body),)
+    yield (body is not None and is_intact(body, "zip"),)
 
 
 def archive_parts(body: bytes) -> Iterator[tuple]:
     """``(entry, *part)`` for the last entry of each name, after one all-None row for the archive itself."""
     yield None, None, None, None, None
-    with zipfile.ZipFile(io.BytesIO(body)) as archive:
-        for name, entry in {entry.orig_filename: entry for entry in archive.infolist()}.items():
-            if not name.endswith("/"):
-                yield from ((name, *part) for part in _parts(_entry_pieces(archive, entry)))
+    for name, content in files_in(body, "zip").items():
+        yield from ((name, *part) for part in _parts(content()))
 
 
 def _parts(pieces: Iterable[bytes]) -> Iterator[tuple]:
@@ -113,16 +136,22 @@ def _decodes(decoder: codecs.IncrementalDecoder, piece: bytes) -> bool:
     return True
 
 
-def _is_intact(body: bytes) -> bool:
-    try:
-        with zipfile.ZipFile(io.BytesIO(body)) as archive:
-            entries = archive.infolist()
-            # In a cut-off archive, the directory that turns up may be that of an archive stored inside.
-            if body.startswith(ZIP_ENTRY_SIGNATURE) and all(entry.header_offset for entry in entries):
-                return False
-            return all(sum(map(len, _entry_pieces(archive, entry))) == entry.file_size for entry in entries)
-    except ZIP_ERRORS:
+def _rewound(body: Body) -> BinaryIO:
+    source = io.BytesIO(body) if isinstance(body, bytes) else body
+    source.seek(0)
+    return source
+
+
+def _is_whole_archive(source: BinaryIO) -> bool:
+    """ZIP readers accept anything before and after an archive, and so mistake a cut-off one for one stored in it."""
+    archive = zipfile.ZipFile(source)
+    entries = archive.infolist()
+    source.seek(-ZIP_END_BYTES - len(archive.comment), io.SEEK_END)
+    start = min((entry.header_offset for entry in entries), default=source.tell())
+    end = source.read(ZIP_END_BYTES)
+    if start or not end.startswith(ZIP_END_SIGNATURE) or int.from_bytes(end[-2:], "little") != len(archive.comment):
         return False
+    return all(sum(map(len, _entry_pieces(archive, entry))) == entry.file_size for entry in entries)
 
 
 def _entry_pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs.ingestion import ArchiveLanding, ingest_archives, ingest_texts
+from tallyworks.jobs.unpacked_files import PlainFolder
 from tallyworks.operators import words
 from tallyworks.operators.downloads import current_lines
 from tallyworks.sources.dataset import read_table, stream_table
@@ -34,6 +35,16 @@ def extracted_archive_files(spark: SparkSession, data_dir: str, output: str | No
     return landing.export(output or scratch_path(spark, "extracted"))
 
 
+def refresh_plain_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Unpack ``downloads`` and then ``later_downloads`` into one folder of ordinary files, and list what changed.
+
+    A ``removed`` entry is no longer current. Its file is left for the folder's owner to delete.
+    """
+    folder = PlainFolder(spark, output or scratch_path(spark, "plain-files"))
+    folder.refresh(read_table(spark, data_dir, "downloads"))
+    return folder.refresh(read_table(spark, data_dir, "later_downloads")).drop("path")
+
+
 def decompressed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numbered lines of the current version of every text, written as a table."""
     lines = current_lines(read_table(spark, data_dir, "downloads"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources.csv_files import write_csv
-from tallyworks.sources.dataset import read_table, table_path
+from tallyworks.sources.dataset import read_table
 from tallyworks.sources.filesystem import FileSystem
 from tallyworks.sources.text_files import write_lines
 from tallyworks.workspace import scratch_path
@@ -28,20 +28,16 @@ def as_csv_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     return path
 
 
-def as_loads(spark: SparkSession, data_dir: str, table: str, load: Column) -> Iterator[tuple[str, DataFrame]]:
-    """The whole table as one named load per value of ``load``.
-
-    It is cut in a single pass, so that reading one load touches no other. Names begin with the table's
-    path, which tells the loads of two datasets apart.
-    """
-    rows = read_table(spark, data_dir, table)
-    path = scratch_path(spark, table)
+def as_loads(rows: DataFrame, load: Column) -> Iterator[DataFrame]:
+    """All rows as one load per value of ``load``. They are cut in a single pass, so one load reads no other."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "loads")
     rows.withColumn("load", load).write.partitionBy("load").parquet(path)
     for name in sorted(FileSystem(spark, path).names_in(path)):
         if name.startswith("load="):
-            yield f"{table_path(data_dir, table)}/{name}", spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+            yield spark.read.schema(rows.schema).parquet(f"{path}/{name}")
 
 
-def as_loads_of_files(spark: SparkSession, data_dir: str, table: str) -> Iterator[tuple[str, DataFrame]]:
+def as_loads_of_files(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
     """All files of a table of lines, each of them whole in one of a few loads."""
-    return as_loads(spark, data_dir, table, F.pmod(F.xxhash64("file_name"), F.lit(FILE_LOADS)))
+    return as_loads(read_table(spark, data_dir, table), F.pmod(F.xxhash64("file_name"), F.lit(FILE_LOADS)))

@@ -32,7 +32,7 @@ def parse_rating_records(spark: SparkSession, data_dir: str, output: str | None
 
 def movie_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of votes and the mean rating of every movie."""
-    return ratings.rating_totals(_votes(spark, data_dir)).drop("rating_sum")
+    return ratings.rating_totals(_votes(spark, data_dir)).select("movie_id", "n", "avg_rating")
 
 
 def top_rated_min_votes(spark: SparkSession, data_dir: str, min_votes: int = ENOUGH_VOTES) -> DataFrame:
@@ -43,16 +43,16 @@ def top_rated_min_votes(spark: SparkSession, data_dir: str, min_votes: int = ENO
 def rating_totals_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored totals per movie after all files have been added, load by load."""
     table = RatingTotalsTable(spark, output or scratch_path(spark, "rating-totals"))
-    for name, lines in as_loads_of_files(spark, data_dir, "rating_lines"):
-        table.add(lines, name)
-    return table.read()
+    for lines in as_loads_of_files(spark, data_dir, "rating_lines"):
+        table.add(lines)
+    return table.read().drop("exact_sum")
 
 
 def latest_ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's current rating of each movie after all files have been upserted, load by load."""
     table = CurrentRatingsTable(spark, output or scratch_path(spark, "current-ratings"))
-    for name, lines in as_loads_of_files(spark, data_dir, "rating_lines"):
-        table.add(lines, name)
+    for lines in as_loads_of_files(spark, data_dir, "rating_lines"):
+        table.add(lines)
     return table.read().select("user_id", "movie_id", "rating", "rated_at")
 
 
@@ -65,7 +65,7 @@ def stream_monthly_top_rated(spark: SparkSession, data_dir: str, output: str | N
 def distinct_raters_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The estimated number of users who rated each movie, from sketches stored per file."""
     table = RaterSketchTable(spark, output or scratch_path(spark, "rater-sketches"))
-    table.add(read_table(spark, data_dir, "rating_lines"), data_dir)
+    table.add(read_table(spark, data_dir, "rating_lines"))
     return ratings.estimate_raters(table.read())
 
 

@@ -38,7 +38,7 @@ FROM votes GROUP BY movie_id
 
 RATING_MEANS = f"SELECT movie_id, n, avg_rating FROM ({RATING_TOTALS})"
 
-_BEST_FIRST = "ORDER BY round(avg_rating, 10) DESC, movie_id"
+_BEST_FIRST = "ORDER BY round(avg_rating, 13) DESC, movie_id"
 
 TOP_RATED = f"""
 SELECT (row_number() OVER ({_BEST_FIRST}))::INT AS rank, movie_id, avg_rating, n

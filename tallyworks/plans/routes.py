@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_label
-from tallyworks.jobs.routes import END, HUB, VIA, RouteHistoryTable, report_route_graph, write_route_graph
+from tallyworks.jobs.routes import (
+    END,
+    HUB,
+    VIA,
+    RouteHistoryTable,
+    read_flight_files,
+    report_route_graph,
+    write_route_graph,
+)
 from tallyworks.operators import paths, reach, routes
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.network import Network
 from tallyworks.operators.pagerank import pagerank, settled_pagerank
 from tallyworks.plans.inputs import as_csv_folder, as_loads
-from tallyworks.sources.dataset import read_table, stream_table
+from tallyworks.sources.dataset import read_table, stream_table, table_path
 from tallyworks.streaming.routes import CityDegrees
 from tallyworks.workspace import scratch_path
 
@@ -55,8 +63,8 @@ def three_leg_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_table_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """When each route was first and last flown, after the flights have been merged month by month."""
     table = RouteHistoryTable(spark, output or scratch_path(spark, "route-history"))
-    for name, flights in as_loads(spark, data_dir, "flights", F.trunc("fl_date", "month")):
-        table.add(flights, name)
+    for flights in as_loads(read_flight_files(spark, table_path(data_dir, "flights")), F.trunc("fl_date", "month")):
+        table.add(flights)
     return table.read()
 
 

@@ -38,8 +38,8 @@ def file_keywords_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_counts_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored word counts after all books have been added, load by load."""
     table = WordCountTable(spark, output or scratch_path(spark, "word-totals"))
-    for name, lines in as_loads_of_files(spark, data_dir, "book_lines"):
-        table.add(lines, name)
+    for lines in as_loads_of_files(spark, data_dir, "book_lines"):
+        table.add(lines)
     return table.read()
 
 

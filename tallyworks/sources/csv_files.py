@@ -1,15 +1,17 @@
 """CSV with a header, in the RFC 4180 dialect, so that free text survives a write and a read unchanged.
 
-All readers take two switches:
-
-``multi_line``
-    Whether a value may hold a line break. Such a file cannot be split and is read by one task, so keep
-    that input in many files, as :func:`write_csv` does, or turn this off.
-``keep_empty``
-    Whether ``""`` is the empty string. A field with nothing in it is null either way.
+A file in which a value holds a line break cannot be split and is read by one task. The readers find such files
+with a quick scan of their own, and split all others. With ``keep_empty``, ``""`` is the empty string; a field with
+nothing in it is null either way.
 """
 
+import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 DIALECT = {
     "header": True,
@@ -30,25 +32,44 @@ def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
     writer.mode("append" if append else "errorifexists").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str, multi_line: bool = True, keep_empty: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, keep_empty: bool = False) -> DataFrame:
     """Read files with exactly the declared columns. A wrong header or a mistyped value stops the job."""
-    reader = _reader(spark, multi_line, keep_empty).schema(schema)
-    return reader.options(enforceSchema=False, mode="FAILFAST").csv(path)
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    scans = (reader.schema(schema).options(**strict).csv(files) for reader, files in _layouts(spark, path, keep_empty))
+    return reduce(DataFrame.union, scans, spark.read.schema(schema).csv([]))
 
 
 def read_csv_as_text(
-    spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False
+    spark: SparkSession, path: str, required: Sequence[str] = (), keep_empty: bool = False
 ) -> DataFrame:
-    """Read the columns that the header names, all as strings. Files whose headers differ stop the job."""
-    reader = _reader(spark, multi_line, keep_empty)
-    strings = reader.csv(path)
-    # Spark calls a column without a name _c<place>, and would then find that name in no header.
-    if any(name == f"_c{place}" for place, name in enumerate(strings.columns)):
-        return strings
-    return reader.schema(strings.schema).option("enforceSchema", False).csv(path)
+    """Read the columns that each file's own header names, all as strings. One that a file lacks is null there.
+
+    A file that lacks a ``required`` column is refused. Names are compared without regard to case.
+    """
+    united = None
+    for reader, files in _layouts(spark, path, keep_empty):
+        strings = reader.csv(files)
+        if missing := [name for name in required if name.lower() not in map(str.lower, strings.columns)]:
+            raise ValueError(f"{files[0]} lacks the columns {missing}; its header names {strings.columns}.")
+        united = strings if united is None else united.unionByName(strings, allowMissingColumns=True)
+    nothing = spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in required))
+    return nothing if united is None else united
 
 
-def _reader(spark: SparkSession, multi_line: bool, keep_empty: bool) -> DataFrameReader:
-    return spark.read.options(**DIALECT, multiLine=multi_line, nullValue=UNUSED_NULL_MARK if keep_empty else "")
+def _layouts(spark: SparkSession, path: str, keep_empty: bool) -> Iterator[tuple[DataFrameReader, list[str]]]:
+    """The files that have a line, grouped by their header and by whether some line ends inside quotes."""
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start = 0 AS early", "value", "monotonically_increasing_id() AS at"
+    )
+    files = lines.where("trim(value) <> ''").groupBy("file_path").agg(
+        F.expr("min_by(xxhash64(value), at) FILTER (WHERE early) AS header"),
+        F.expr("""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1) AS multi_line"""),
+    )
+    # Spark holds the list of a scan's files in this process anyway.
+    layouts: dict[tuple[int, bool], list[str]] = {}
+    for file_path, header, multi_line in sorted(files.collect()):
+        without_globs = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_path))
+        layouts.setdefault((header, multi_line), []).append(without_globs)
+    for (_, multi_line), paths in layouts.items():
+        options = {**DIALECT, "multiLine": multi_line, "nullValue": UNUSED_NULL_MARK if keep_empty else ""}
+        yield spark.read.options(**options), paths if len(layouts) > 1 else [path]

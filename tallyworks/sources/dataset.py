@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+DOWNLOADS = "download_id bigint, url string, fetched_at timestamp, http_status int, body binary"
 SCHEMAS = {
     "airline_posts": (
         "label_id bigint, post_id bigint, airline string, airline_sentiment string, text string, "
         "created_at timestamp"
     ),
     "book_lines": "file_name string, line_no bigint, line string",
-    "downloads": "download_id bigint, url string, fetched_at timestamp, http_status int, body binary",
+    "downloads": DOWNLOADS,
     "flights": (
         "fl_date date, origin_airport_id string, origin_city_name string, dest_airport_id string, "
         "dest_city_name string"
     ),
+    "later_downloads": DOWNLOADS,
     "live_posts": (
         "post_id bigint, user_id bigint, created_at timestamp, received_at timestamp, lang string, "
         "text string"
     ),
+    "model_weights": "matrix string, row_no int, col_no int, weight double",
     "order_products": "order_id bigint, product_id bigint, add_to_cart_order int, reordered int",
     "products": "product_id bigint, product_name string, aisle_id bigint, department_id bigint",
     "rating_lines": "file_name string, line_no bigint, line string",
     "word_lists": "list_name string, word string",
+    "word_vectors": "word string, vector array<double>",
 }
 
 FILES_PER_BATCH = 10_000

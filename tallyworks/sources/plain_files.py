@@ -1,8 +1,13 @@
-"""Writing named contents as ordinary files, from the executors."""
+"""Writing contents as ordinary files, from the executors, under names that cannot be trusted.
 
+The folder may be on any file system that PyArrow reaches from the executors.
+"""
+
+import hashlib
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,61 +16,128 @@ import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.python_rows import batches_of, ship_by_value, tuples_of
+from tallyworks.operators.python_rows import map_tuples, ship_by_value
 from tallyworks.parallelism import shuffle_width
 from tallyworks.sources.filesystem import FileSystem
 from tallyworks.workspace import materialize
 
+MAX_SEGMENT_BYTES = 200
+MAX_PATH_BYTES = 700
+READ_BYTES = 1 << 20
+# Appended to a segment whose plain spelling is needed for something else. No escaped name can end like these.
+FILE_MARK, FOLDER_MARK = "%file", "%folder"
+
 
-def confined_path(name: Column) -> Column:
-    """A relative path that cannot leave its folder, and that differs for different names.
+def confined_path(name: str) -> str:
+    """A relative path that cannot leave its folder, that file systems accept, and that differs for different names.
 
-    ``%``, backslash and NUL are percent-encoded. A segment that is empty, ``.`` or ``..`` gets ``%`` in
-    front, so ``../x`` becomes ``%../x`` and ``/x`` becomes ``%/x``.
+    ``%``, ``:``, backslash and control characters are percent-encoded. A segment that is empty, ``.`` or ``..``
+    gets ``%`` in front, so ``../x`` becomes ``%../x``. An overlong segment or path keeps its start and gets a digest.
     """
-    for character in "%\\\0":
-        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.regexp_replace(name, r"(?<![^/])(?=\.{0,2}(?![^/]))", "%")
+    escaped = re.sub(r"[%:\\\x00-\x1F]", lambda found: f"%{ord(found[0]):02X}", name)
+    segments = (f"%{segment}" if segment in ("", ".", "..") else segment for segment in escaped.split("/"))
+    path = "/".join(_shortened(segment, MAX_SEGMENT_BYTES) for segment in segments)
+    return _shortened(path, MAX_PATH_BYTES)
+
+
+def entry_paths(names: Collection[str]) -> dict[str, str]:
+    """The :func:`confined_path` of each entry of an archive, marked where another entry needs it as a folder."""
+    paths = {name: confined_path(name) for name in names}
+    folders = {path[: slash.start()] for path in paths.values() for slash in re.finditer("/", path)}
+    return {name: path + FILE_MARK if path in folders else path for name, path in paths.items()}
+
+
+def describe(pieces: Iterable[bytes]) -> tuple[int, str]:
+    """The size and the SHA-256 of a content."""
+    digest, n_bytes = hashlib.sha256(), 0
+    for piece in pieces:
+        digest.update(piece)
+        n_bytes += len(piece)
+    return n_bytes, digest.hexdigest()
+
+
+class Folder:
+    """A folder as a task sees it. Paths are relative to it."""
+
+    def __init__(self, uri: str):
+        self._storage, self._root = arrow_fs.FileSystem.from_uri(uri)
+
+    def write(self, path: str, pieces: Iterable[bytes]) -> int:
+        """Stream a file, which gets its name only when it is complete, so a task can be repeated. Returns its size."""
+        draft, target = f"{self._root}/.{uuid.uuid4().hex}.draft", f"{self._root}/{path}"
+        self._storage.create_dir(posixpath.dirname(target))
+        stream = self._storage.open_output_stream(draft)
+        try:
+            with stream:
+                n_bytes = sum(map(stream.write, pieces))
+            self._storage.move(draft, target)
+        except BaseException:
+            self._storage.delete_file(draft)
+            raise
+        return n_bytes
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self._storage.open_input_file(f"{self._root}/{path}")
+
+    def holds(self, path: str, description: tuple[int, str]) -> bool:
+        """Whether the file at ``path`` has the given size and digest."""
+        found = self._storage.get_file_info(f"{self._root}/{path}")
+        if not found.is_file or found.size != description[0]:
+            return False
+        with self.open(path) as stream:
+            return describe(iter(lambda: stream.read(READ_BYTES), b"")) == description
+
+    def free_path(self, path: str, description: tuple[int, str]) -> str:
+        """``path``, marked wherever something else is in its way. A file with the described content is not."""
+        *segments, name = path.split("/")
+        above = ""
+        for segment in segments:
+            while self._type_of(above + segment) == arrow_fs.FileType.File:
+                segment += FOLDER_MARK
+            above += f"{segment}/"
+        while self._type_of(above + name) != arrow_fs.FileType.NotFound and not self.holds(above + name, description):
+            name += FILE_MARK
+        return above + name
+
+    def _type_of(self, path: str) -> arrow_fs.FileType:
+        return self._storage.get_file_info(f"{self._root}/{path}").type
 
 
 def write_files(parts: DataFrame, name: Column, folder: str) -> DataFrame:
     """Join rows of ``part_no`` and ``content`` into one file per ``name``, in a new folder.
 
     Returns the relative ``path`` and the ``n_bytes`` of every file written.
-
-    A file is streamed part by part and gets its name when it is complete, so a task can be repeated. The
-    folder may be on any file system that PyArrow reaches from the executors.
     """
     spark = parts.sparkSession
     files = FileSystem(spark, folder)
     files.create_folder(folder)
     uri = files.uri_of(folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(_write_each(tuples_of(batches), uri), pa.schema({"path": "string", "n_bytes": "int64"}))
+    def write(rows: Iterator[tuple]) -> Iterator[tuple[str, int]]:
+        destination = Folder(uri)
+        for (given, mark), own_parts in groupby(rows, key=itemgetter(0, 1)):
+            path = confined_path(given) + (mark or "")
+            yield path, destination.write(path, map(itemgetter(2), own_parts))
 
-    placed = _apart_from_folders(parts.select(confined_path(name).alias("path"), "part_no", "content"))
-    ordered = placed.repartition(shuffle_width(spark), "path").sortWithinPartitions("path", "part_no")
-    return materialize(ordered.drop("part_no").mapInArrow(write, "path string, n_bytes bigint"), "written-files")
+    marked = _mark_clashes(parts.select(name.alias("name"), "part_no", "content"))
+    ordered = marked.repartition(shuffle_width(spark), "name").sortWithinPartitions("name", "part_no")
+    written = map_tuples(ordered.select("name", "mark", "content"), write, "path string, n_bytes bigint")
+    return materialize(written, "written-files")
 
 
-def _write_each(parts: Iterable[tuple[str, bytes]], uri: str) -> Iterator[tuple[str, int]]:
-    storage, root = arrow_fs.FileSystem.from_uri(uri)
-    for path, own_parts in groupby(parts, key=itemgetter(0)):
-        draft = f"{root}/.{uuid.uuid4().hex}.draft"
-        with storage.open_output_stream(draft) as stream:
-            n_bytes = sum(stream.write(content) for _, content in own_parts)
-        storage.create_dir(posixpath.dirname(f"{root}/{path}"))
-        storage.move(draft, f"{root}/{path}")
-        yield path, n_bytes
+def _mark_clashes(parts: DataFrame) -> DataFrame:
+    """Add a ``mark`` to each ``name`` that another needs as a folder, as with ``a`` and ``a/b``."""
+    above = "transform(split(name, '/'), (segment, depth) -> substring_index(name, '/', depth))"
+    folders = parts.selectExpr(f"explode(slice({above}, 2, length(name))) AS name").distinct()
+    clashes = materialize(folders.intersect(parts.select("name")).withColumn("mark", F.lit(FILE_MARK)), "clashes")
+    return parts.join(clashes, "name", "left")
 
 
-def _apart_from_folders(parts: DataFrame) -> DataFrame:
-    """Append ``%file`` to a ``path`` that another path needs as a folder, as with ``a`` and ``a/b``."""
-    above = "transform(split(path, '/'), (segment, depth) -> substring_index(path, '/', depth))"
-    folders = parts.selectExpr(f"explode({above}) AS path").distinct()
-    clashes = materialize(folders.intersect(parts.select("path")).withColumn("mark", F.lit("%file")), "clashes")
-    return parts.join(clashes, "path", "left").withColumn("path", F.concat_ws("", "path", "mark")).drop("mark")
+def _shortened(text: str, max_bytes: int) -> str:
+    encoded = text.encode()
+    if len(encoded) <= max_bytes:
+        return text
+    return f"{encoded[: MAX_SEGMENT_BYTES // 2].decode(errors='ignore')}%~{hashlib.sha256(encoded).hexdigest()[:32]}"
 
 
 ship_by_value(__name__)

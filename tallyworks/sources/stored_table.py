@@ -6,20 +6,26 @@ expect one writer at a time. A reader sees a load whole or not at all, however t
 
 import json
 import uuid
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.dates import SECONDS_PER_DAY
 from tallyworks.sources.filesystem import FileSystem
-from tallyworks.workspace import write_table
+from tallyworks.workspace import PARQUET_OPTIONS, cached, materialize, short_lived_scratch
 
 Combine = Callable[[DataFrame], DataFrame]
 
-REWRITE_BELOW_BYTES = 64 << 20
+KEY_BUCKETS = 8
 VERSIONS_KEPT = 100
+PARTITION = "part"
+LEDGER = "ledger"
+LEDGER_SCHEMA = "file_name string, n_rows bigint, checksum decimal(30, 0)"
 
 
 class Load(NamedTuple):
@@ -30,21 +36,66 @@ class Load(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
-    """The Parquet folders of a table with their sizes, oldest first, and the loads that they hold."""
+class Version:
+    """The folder of each partition of a table, the rule that assigns rows to them, and the loads that they hold."""
 
     number: int = 0
-    parts: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    partitioning: str | None = None
+
+
+def key_buckets(*keys: str, n_buckets: int = KEY_BUCKETS) -> str:
+    """A partitioning by a hash of ``keys``. Allow a bucket for every few gigabytes that the table will reach."""
+    return f"pmod(xxhash64({', '.join(keys)}), {n_buckets})"
+
+
+def utc_days(instant: str) -> str:
+    """A partitioning by the day of a timestamp, whatever the session's time zone."""
+    return f"floor(unix_seconds({instant}) / {SECONDS_PER_DAY})"
+
+
+class Versions:
+    """The numbered files in ``_versions``, of which the last says which folders make up the table at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._files = FileSystem(spark, path)
+        self._known = Version()
+
+    def file_of(self, number: int) -> str:
+        return f"{self._path}/_versions/{number:010d}.json"
+
+    def current(self) -> Version:
+        """The folder is listed only if the version last seen is no longer the last."""
+        number = self._known.number
+        if not self._files.exists(self.file_of(number)) or self._files.exists(self.file_of(number + 1)):
+            names = [name for name in self._files.names_in(f"{self._path}/_versions") if name.endswith(".json")]
+            stated = json.loads(self._files.read_text(f"{self._path}/_versions/{max(names)}")) if names else {}
+            self._known = Version(**stated)
+        return self._known
+
+    def publish(self, version: Version) -> None:
+        self._files.publish_text(self.file_of(version.number), json.dumps(asdict(version)))
+        self._known = version
+
+    def live_folders(self) -> list[str]:
+        """The plain Parquet folders that together hold each current row once, for any tool to read."""
+        return [f"{self._path}/{folder}" for name, folder in self.current().folders.items() if name != LEDGER]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of older versions and of failed loads, which the owner may delete while no writer runs."""
+        writes = (name for name in self._files.names_in(self._path) if name.startswith("write-"))
+        folders = (f"{write}/{name}" for write in writes for name in self._files.names_in(f"{self._path}/{write}"))
+        return [f"{self._path}/{folder}" for folder in sorted({*folders} - {*self.current().folders.values()})]
 
 
 class StoredTable:
     """A keyed table in which ``combine`` says how rows with one key become one: a sum, the newest, a union.
 
-    A merge writes a new Parquet folder and then publishes a small version file that points to it. While
-    the table is small, that folder is the whole merged table. Large older folders are left alone until
-    as much data has come after them, so a small load never rewrites a large table; :meth:`read` combines
-    the few folders there are. ``combine`` must therefore be associative and ignore row order.
+    ``partitioning`` is an SQL expression over the key that gives a number, a day or a month. A merge reads and
+    rewrites the partitions that its rows fall into, and no others, and then publishes a small version file that
+    points to the new folders. What is stored is thus always the finished table.
 
     A DataFrame from :meth:`read` stays valid while its version is among the last ``versions_kept``.
     """
@@ -55,74 +106,87 @@ class StoredTable:
         path: str,
         schema: str,
         combine: Combine,
-        rewrite_below_bytes: int = REWRITE_BELOW_BYTES,
+        partitioning: str,
         versions_kept: int = VERSIONS_KEPT,
     ):
         self.path = path
+        self.versions = Versions(spark, path)
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._rewrite_below_bytes = rewrite_below_bytes
+        self._partitioning = partitioning
         self._versions_kept = versions_kept
         self._files = FileSystem(spark, path)
         self._last_use_of_own_paths: dict[str, int] = {}
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of its last complete load, or only its rows that match a row of ``keys``."""
-        parts = list(self._current().parts)
-        rows = self._scan(parts)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return (self._combine(rows) if len(parts) > 1 else rows).select(*self._schema.names)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as of its last complete load, or only some of its partitions. It is a plain scan."""
+        folders = self.versions.current().folders
+        return self._scan(folders.keys() - {LEDGER} if partitions is None else partitions, self._schema)
+
+    def partition(self) -> Column:
+        """The partition of a row. A table keeps the rule with which it was first written."""
+        return F.expr(self.versions.current().partitioning or self._partitioning).cast("string").alias(PARTITION)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
     def holds(self, load: Load) -> bool:
         """Whether this load, or a later batch of the same stream, has been merged."""
-        return self._current().loads.get(load.name, -1) >= load.sequence
+        return self.versions.current().loads.get(load.name, -1) >= load.sequence
 
-    def merge(self, rows: DataFrame, load: Load, combine: Combine | None = None) -> bool:
-        """Merge rows that are already combined among themselves. Returns False for a repeated load.
+    def next_load(self) -> Load:
+        """A load that the table does not hold, for callers that tell repeats by other means."""
+        return Load("next", self.versions.current().number)
 
-        A caller that knows a cheaper way to the same result for this load can pass it as ``combine``.
-        """
+    def merge(self, rows: DataFrame, load: Load, ledger: DataFrame | None = None) -> bool:
+        """Merge rows that are already combined among themselves. Returns False for a repeated load."""
         if self.holds(load):
             return False
-        current = self._current()
-        rewritten = self._due_for_rewrite(current)
         rows = rows.select(*self._schema.names)
-        if rewritten:
-            rows = (combine or self._combine)(rows.unionByName(self._scan(rewritten)))
-        part = f"part-{current.number + 1:010d}-{uuid.uuid4().hex}"
-        write_table(rows.to(self._schema), f"{self.path}/{part}")
-
-        parts = {name: size for name, size in current.parts.items() if name not in rewritten}
-        parts[part] = self._files.size_of(f"{self.path}/{part}")
-        version = _Version(current.number + 1, parts, {**current.loads, load.name: load.sequence})
-        version_file = f"{self.path}/_versions/{version.number:010d}.json"
-        self._files.publish_text(version_file, json.dumps(asdict(version)))
-        self._expire(version, made=[f"{self.path}/{part}", version_file])
+        if not self.versions.current().folders:
+            return self.replace([], self.clustered(rows), load, ledger)
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            merged = self._combine(rows.unionByName(self.read(touched)))
+            return self.replace(touched, self.clustered(merged), load, ledger)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a task writes to few partitions. A large partition gets several tasks."""
+        return rows.withColumn(PARTITION, self.partition()).hint("rebalance", PARTITION).drop(PARTITION)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, load: Load, ledger: DataFrame | None = None
+    ) -> bool:
+        """Put ``rows`` in the place of whole ``partitions``. Returns False for a repeated load."""
+        if self.holds(load):
+            return False
+        current = self.versions.current()
+        write = f"write-{current.number + 1:010d}-{uuid.uuid4().hex}"
+        writer = rows.to(self._schema).withColumn(PARTITION, self.partition()).write.partitionBy(PARTITION)
+        writer.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{write}")
+        if ledger is not None:
+            ledger.write.parquet(f"{self.path}/{write}/{PARTITION}={LEDGER}")
+
+        folders = {name: folder for name, folder in current.folders.items() if name not in partitions}
+        for name in self._files.names_in(f"{self.path}/{write}"):
+            if name.startswith(f"{PARTITION}="):
+                folders[name.removeprefix(f"{PARTITION}=")] = f"{write}/{name}"
+        loads = {**current.loads, load.name: load.sequence}
+        version = Version(current.number + 1, folders, loads, current.partitioning or self._partitioning)
+        self.versions.publish(version)
+        self._expire(version, made=[f"{self.path}/{write}", self.versions.file_of(version.number)])
         return True
 
-    def _current(self) -> _Version:
-        folder = f"{self.path}/_versions"
-        newest = max((name for name in self._files.names_in(folder) if name.endswith(".json")), default=None)
-        return _Version(**json.loads(self._files.read_text(f"{folder}/{newest}"))) if newest else _Version()
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}" for part in parts))
+    def _scan(self, partitions: Collection[str], schema: StructType | str) -> DataFrame:
+        folders = self.versions.current().folders
+        paths = (f"{self.path}/{folders[name]}" for name in sorted(partitions) if name in folders)
+        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _due_for_rewrite(self, version: _Version) -> list[str]:
-        """The oldest folder that is small, or no larger than the later ones together, and all after it."""
-        later_bytes = sum(version.parts.values())
-        for position, size in enumerate(version.parts.values()):
-            later_bytes -= size
-            if size <= max(later_bytes, self._rewrite_below_bytes):
-                return list(version.parts)[position:]
-        return []
-
-    def _expire(self, version: _Version, made: list[str]) -> None:
+    def _expire(self, version: Version, made: list[str]) -> None:
         """Remove what this object wrote and no recent version uses. Files of earlier runs always stay."""
         self._last_use_of_own_paths.update(dict.fromkeys(made, version.number))
-        in_use = {f"{self.path}/{part}" for part in version.parts}
+        in_use = {f"{self.path}/{folder.split('/')[0]}" for folder in version.folders.values()}
         for path, last_use in list(self._last_use_of_own_paths.items()):
             if path in in_use:
                 self._last_use_of_own_paths[path] = version.number
@@ -131,6 +195,30 @@ class StoredTable:
                 del self._last_use_of_own_paths[path]
 
 
+class FileSummaryTable(StoredTable, ABC):
+    """A table that sums up input files, each once.
+
+    A file is known by its ``file_name`` together with a checksum of its rows. The ledger of merged files is
+    committed with the table, so it does not matter where a file lies or which others it is offered with.
+    """
+
+    def add(self, rows: DataFrame) -> bool:
+        """Merge the files among ``rows`` that are new, and say whether there were any. Files must come whole."""
+        checksum = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(20, 0)")).alias("checksum")
+        offered = rows.groupBy("file_name").agg(F.count("*").alias("n_rows"), checksum)
+        known = self._scan([LEDGER], LEDGER_SCHEMA)
+        with short_lived_scratch():
+            new = materialize(offered.join(known, known.columns, "left_anti"), "new-files")
+            if new.isEmpty():
+                return False
+            summary = self.summarise(rows.join(new, "file_name", "left_semi"))
+            return self.merge(summary, self.next_load(), known.union(new))
+
+    @abstractmethod
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """What the rows of some files add to the table."""
+
+
 class AppendLog:
     """A plain Parquet table with one ``batch=<n>`` folder per batch of a stream."""
 

@@ -1,136 +1,170 @@
 """Fetching a table of URLs from the executors."""
 
+import hashlib
 import http.client
+import queue
 import threading
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyworks.operators.python_rows import batches_of, ship_by_value, tuples_of
+from tallyworks.operators.python_rows import map_tuples, ship_by_value
 from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import write_table
 
-REPLY_SCHEMA = "url string, fetched_at timestamp, http_status int, content binary, error string"
+REPLY_SCHEMA = (
+    "url string, status string, part_no int, content binary, n_bytes bigint, sha256 string, "
+    "fetched_at timestamp, http_status int, error string"
+)
 READ_BYTES = 1 << 20
+PIECES_AHEAD = 8
+
+
+class FetchError(Exception):
+    def __init__(self, reason: str, http_status: int | None = None):
+        super().__init__(reason)
+        self.http_status = http_status
 
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How one task reads addresses. ``file`` is left out of ``schemes`` unless the manifest is trusted."""
+    """How one task reads addresses. ``file`` is left out of ``schemes`` unless the manifest is trusted.
+
+    ``timeout_seconds`` holds for each megabyte, so a slow address fails and a large one does not.
+    """
 
     schemes: tuple[str, ...] = ("http", "https")
     timeout_seconds: float = 300.0
-    max_bytes: int = 1 << 30
+    part_bytes: int = 32 << 20
     connections: int = 4
     open_url: Callable = urllib.request.urlopen
 
-    def fetch_all(self, requests: Iterable[tuple[str, str]]) -> Iterator[tuple]:
-        """One reply row per ``(url, address)``, with a few requests under way at a time."""
-        under_way: deque[Callable[[], tuple]] = deque()
+    def bodies(self, requests: Iterable[tuple[str, str]]) -> Iterator[tuple[str, Iterator[bytes]]]:
+        """For each ``(url, address)`` the pieces of its body, which may end in a :class:`FetchError`.
+
+        A few requests are under way at a time, each a few pieces ahead of its reader.
+        """
+        under_way: deque[tuple[str, Iterator[bytes]]] = deque()
         for url, address in requests:
-            under_way.append(self._begin(url, address))
+            under_way.append((url, self._begin(address)))
             if len(under_way) >= self.connections:
-                yield under_way.popleft()()
-        yield from (finish() for finish in under_way)
+                yield under_way.popleft()
+        yield from under_way
 
-    def _begin(self, url: str, address: str) -> Callable[[], tuple]:
-        """Start a request on a thread of its own, which can be abandoned wherever it hangs."""
-        deadline = time.monotonic() + self.timeout_seconds
-        reply: Future = Future()
-        threading.Thread(target=lambda: reply.set_result(self._read(address, deadline)), daemon=True).start()
-
-        def finish() -> tuple:
+    def fetch_all(self, requests: Iterable[tuple[str, str]]) -> Iterator[tuple]:
+        """Rows of ``REPLY_SCHEMA``. A body leaves in parts as it arrives, and its last row says how it ended."""
+        for url, pieces in self.bodies(requests):
+            digest, n_bytes, part_no, part = hashlib.sha256(), 0, 0, bytearray()
             try:
-                outcome = reply.result(max(deadline - time.monotonic(), 0))
-            except TimeoutError:
-                outcome = (None, None, "timed out")
-            return url, datetime.now(UTC), *outcome
+                for piece in pieces:
+                    digest.update(piece)
+                    n_bytes += len(piece)
+                    part += piece
+                    while len(part) > self.part_bytes:
+                        yield url, "part", part_no, bytes(part[: self.part_bytes]), None, None, None, None, None
+                        part_no, part = part_no + 1, part[self.part_bytes :]
+            except FetchError as error:
+                yield url, "failed", None, None, None, None, datetime.now(UTC), error.http_status, str(error)
+            else:
+                yield url, "ok", part_no, bytes(part), n_bytes, digest.hexdigest(), datetime.now(UTC), 200, None
+
+    def _begin(self, address: str) -> Iterator[bytes]:
+        """Start a request on a thread of its own, which can be abandoned wherever it hangs."""
+        arrived: queue.Queue[bytes | FetchError] = queue.Queue(PIECES_AHEAD)
+        abandoned = threading.Event()
 
-        return finish
+        def receive() -> None:
+            for piece in self._read(address):
+                arrived.put(piece)
+                if abandoned.is_set():
+                    return
 
-    def _read(self, address: str, deadline: float) -> tuple[int | None, bytes | None, str | None]:
+        def hand_over() -> Iterator[bytes]:
+            try:
+                while piece := arrived.get(timeout=self.timeout_seconds):
+                    if isinstance(piece, FetchError):
+                        raise piece
+                    yield piece
+            except queue.Empty:
+                abandoned.set()
+                raise FetchError("timed out") from None
+
+        threading.Thread(target=receive, daemon=True).start()
+        return hand_over()
+
+    def _read(self, address: str) -> Iterator[bytes | FetchError]:
+        """The pieces of a body and then an empty one, or else an error at the point where it occurs."""
         try:
             if urllib.parse.urlsplit(address).scheme not in self.schemes:
-                return None, None, "scheme not allowed"
+                raise FetchError("scheme not allowed")
             with self.open_url(address, timeout=self.timeout_seconds) as response:
-                status = response.status or 200
-                if status != 200:
-                    return status, None, "unexpected reply"
-                return status, self._read_body(response, deadline), None
+                if response.status not in (None, 200):
+                    raise FetchError("unexpected reply", response.status)
+                n_missing = int(response.headers.get("Content-Length", 0))
+                while piece := response.read(READ_BYTES):
+                    n_missing -= len(piece)
+                    yield piece
+                yield FetchError("cut off") if n_missing > 0 else b""
+        except FetchError as error:
+            yield error
         except urllib.error.HTTPError as error:
-            return error.code, None, str(error)
+            yield FetchError(str(error), error.code)
         except (OSError, ValueError, http.client.HTTPException) as error:
-            return None, None, str(error)
+            yield FetchError(str(error))
 
-    def _read_body(self, response: http.client.HTTPResponse, deadline: float) -> bytes:
-        body = bytearray()
-        while piece := response.read1(READ_BYTES):
-            body += piece
-            if len(body) > self.max_bytes:
-                raise ValueError(f"larger than {self.max_bytes} bytes")
-            if time.monotonic() > deadline:
-                raise TimeoutError("timed out")
-        if len(body) < int(response.headers.get("Content-Length", 0)):
-            raise ConnectionError("cut off")
-        return bytes(body)
 
+def distinct_requests(manifest: DataFrame) -> DataFrame:
+    """``(url, address)`` for each distinct trimmed ``url``, spread over the cluster.
 
-def fetch_manifest(manifest: DataFrame, output: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
-    """Fetch each distinct ``url`` and land ``url, file_name, status, content`` in a new table.
-
-    An optional ``address`` column names a mirror to read in place of the URL. A failure gives the status
-    ``failed`` and an ``error``. The stored table is returned, so using the result fetches nothing again.
+    An optional ``address`` column names a mirror to read in place of the URL.
     """
     address = F.col("address") if "address" in manifest.columns else F.trim("url")
-    requests = (
+    return (
         manifest.where(F.col("url").isNotNull())
         .groupBy(F.trim("url").alias("url"))
         .agg(F.min(address).alias("address"))
         .repartition(shuffle_width(manifest.sparkSession), F.xxhash64("url"))
     )
-    arrow_schema = to_arrow_schema(StructType.fromDDL(REPLY_SCHEMA))
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(fetcher.fetch_all(tuples_of(batches)), arrow_schema)
-
-    replies = requests.mapInArrow(fetch, REPLY_SCHEMA).select(
-        "url",
-        F.substring_index("url", "/", -1).alias("file_name"),
-        F.when(F.col("content").isNull(), "failed").otherwise("ok").alias("status"),
-        "content",
-        F.length("content").cast("bigint").alias("n_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-        "fetched_at",
-        "http_status",
-        "error",
-    )
-    return write_table(replies, output)
+
+
+def fetch_manifest(manifest: DataFrame, output: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
+    """Fetch the :func:`distinct_requests` and land ``url, file_name, status, content`` in a new table.
+
+    Each URL ends in one row, ``ok`` with size and digest or ``failed`` with an ``error``; those rows are returned.
+    A body of any size is stored: all but its last part lie in further rows of status ``part``.
+    """
+    replies = map_tuples(distinct_requests(manifest), fetcher.fetch_all, REPLY_SCHEMA)
+    named = replies.select("url", F.substring_index("url", "/", -1).alias("file_name"), *replies.columns[1:])
+    return write_table(named, output).where("status <> 'part'")
 
 
 def as_downloads(fetched: DataFrame) -> DataFrame:
-    """A table of :func:`fetch_manifest` in the shape that the ingestion jobs read."""
-    download_id = F.xxhash64("url", "fetched_at").alias("download_id")
-    return fetched.select(download_id, "url", "fetched_at", "http_status", F.col("content").alias("body"))
+    """The stored table of :func:`fetch_manifest` in the shape that the ingestion jobs read, a row per body."""
+    in_order = F.sort_array(F.collect_list(F.struct("part_no", "content"))).getField("content")
+    joined = F.concat_ws("", in_order.cast("array<string>")).cast("binary")
+    beginnings = fetched.where("status = 'part'").groupBy("url").agg(joined.alias("beginning"))
+    ends = fetched.where("status <> 'part'").join(beginnings, "url", "left")
+    return _numbered(ends.withColumn("body", F.concat(F.coalesce("beginning", F.lit(b"")), "content")))
 
 
 def files_as_downloads(spark: SparkSession, path: str) -> DataFrame:
     """Files that are on storage already, as if each had been fetched when it was last changed."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return as_downloads(
-        files.selectExpr("path AS url", "modificationTime AS fetched_at", "200 AS http_status", "content")
+    return _numbered(
+        files.selectExpr("path AS url", "modificationTime AS fetched_at", "200 AS http_status", "content AS body")
     )
 
 
+def _numbered(bodies: DataFrame) -> DataFrame:
+    download_id = F.xxhash64("url", "fetched_at").alias("download_id")
+    return bodies.select(download_id, "url", "fetched_at", "http_status", "body")
+
+
 ship_by_value(__name__)

@@ -17,7 +17,7 @@ class DailyAirlineSentiment(StreamJob):
             "day date, airline string, n bigint, score_sum double, mean_score double, is_best boolean, "
             "is_worst boolean"
         )
-        self.days = StoredTable(spark, f"{destination}/days", schema, airlines.daily_standings)
+        self.days = StoredTable(spark, f"{destination}/days", schema, airlines.daily_standings, "day")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self._update)

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import baskets
-from tallyworks.sources.stored_table import Load, StoredTable
+from tallyworks.sources.stored_table import Load, StoredTable, key_buckets
 from tallyworks.streaming.base import StreamJob, for_each_batch
 
 
 class CurrentBaskets(StreamJob):
     """Keeps one basket per order. A late line extends the stored basket of its order."""
 
-    def __init__(self, spark: SparkSession, destination: str, products: DataFrame):
+    def __init__(self, spark: SparkSession, destination: str, products: DataFrame, n_buckets: int = 1024):
         super().__init__(spark, destination)
         self._products = products
         schema = "order_id bigint, items array<string>, n_lines bigint"
-        self.baskets = StoredTable(spark, f"{destination}/baskets", schema, baskets.unite_baskets)
+        # Orders that are close in number share a bucket, so a batch of recent ones touches few.
+        buckets = key_buckets("order_id >> 20", n_buckets=n_buckets)
+        self.baskets = StoredTable(spark, f"{destination}/baskets", schema, baskets.unite_baskets, buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream.select("order_id", "product_id"), self._update)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.jobs.ingestion import TextLanding
+from tallyworks.sources.stored_table import KEY_BUCKETS
 from tallyworks.streaming.base import StreamJob, for_each_batch
 
 
 class CurrentFiles(StreamJob):
     """Keeps the newest good version of every file, in the tables that the batch ingestion writes."""
 
-    def __init__(self, spark: SparkSession, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, n_buckets: int = KEY_BUCKETS):
         super().__init__(spark, destination)
-        self.landing = TextLanding(spark, destination)
+        self.landing = TextLanding(spark, destination, n_buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream, self.landing.land)

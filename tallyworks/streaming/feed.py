@@ -9,7 +9,7 @@ from tallyworks.functions.text import words_of
 from tallyworks.operators import feed
 from tallyworks.operators.word_lists import WordList
 from tallyworks.sources.dataset import SCHEMAS
-from tallyworks.sources.stored_table import AppendLog, Load, StoredTable
+from tallyworks.sources.stored_table import AppendLog, Load, StoredTable, utc_days
 from tallyworks.streaming.base import StreamJob, for_each_batch, for_each_change
 from tallyworks.streaming.deliveries import first_deliveries
 
@@ -65,7 +65,8 @@ class HourlyKeywordSentiment(StreamJob):
         self._scorer = scorer
         tallies = ", ".join(f"{name} bigint" for name in feed.SENTENCE_TALLIES)
         schema = f"hour_start timestamp, keyword string, {tallies}"
-        self.hours = StoredTable(spark, f"{destination}/hours", schema, feed.add_hourly_sentiment)
+        by_day = utc_days("hour_start")
+        self.hours = StoredTable(spark, f"{destination}/hours", schema, feed.add_hourly_sentiment, by_day)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         posts = first_deliveries(feed.english(stream).select("post_id", "created_at", "text"))
@@ -85,7 +86,7 @@ class KeywordAuthors(StreamJob):
         super().__init__(spark, destination)
         self._keywords = keywords
         schema = "day date, keyword string, n_deliveries bigint, n_authors bigint, authors binary"
-        self.days = StoredTable(spark, f"{destination}/days", schema, feed.add_keyword_authors)
+        self.days = StoredTable(spark, f"{destination}/days", schema, feed.add_keyword_authors, "day")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_batch(stream.select("user_id", "created_at", "text"), self._update)

@@ -25,14 +25,16 @@ class MonthlyTopRated(StreamJob):
         self.totals = StoredTable(
             spark,
             f"{destination}/totals",
-            "month string, movie_id string, n bigint, rating_sum double, avg_rating double",
+            f"month string, {ratings.TOTALS_SCHEMA}",
             partial(ratings.add_rating_totals, groups=["month"]),
+            "month",
         )
         self.rankings = StoredTable(
             spark,
             f"{destination}/rankings",
             "month string, rank int, movie_id string, avg_rating double, n bigint, batch bigint",
             partial(newest_per_key, keys=["month", "rank"], version=["batch"]),
+            "month",
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -46,6 +48,6 @@ class MonthlyTopRated(StreamJob):
         with cached(ratings.rating_totals(votes, ["month"])) as added:
             self.totals.merge(added, load)
             # Ten digits of epoch seconds span fewer than 4,000 months.
-            months = [row.month for row in added.select("month").distinct().collect()]
-        ranked = ratings.best_rated(self.totals.read().where(F.col("month").isin(months)), ["month"])
+            months = self.totals.partitions_of(added)
+        ranked = ratings.best_rated(self.totals.read(months), ["month"])
         self.rankings.merge(ranked.withColumn("batch", F.lit(load.sequence)), load)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators import routes
-from tallyworks.sources.stored_table import AppendLog, Load, StoredTable
+from tallyworks.sources.stored_table import KEY_BUCKETS, AppendLog, Load, StoredTable, key_buckets
 from tallyworks.streaming.base import StreamJob, for_each_change
 
 
@@ -16,11 +16,12 @@ class CityDegrees(StreamJob):
     stateful deduplication, lets the flights of a busy route collapse before they are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, destination: str):
+    def __init__(self, spark: SparkSession, destination: str, n_buckets: int = KEY_BUCKETS):
         super().__init__(spark, destination)
         self.edges = AppendLog(spark, f"{destination}/edges", f"{routes.EDGE_SCHEMA}, first_seen timestamp")
         schema = "city string, in_degree bigint, out_degree bigint"
-        self.degrees = StoredTable(spark, f"{destination}/degrees", schema, routes.add_degrees)
+        buckets = key_buckets("city", n_buckets=n_buckets)
+        self.degrees = StoredTable(spark, f"{destination}/degrees", schema, routes.add_degrees, buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # In a stream this is the start of the batch, which the checkpoint keeps for a repeat of it.

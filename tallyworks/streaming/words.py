@@ -14,7 +14,7 @@ from tallyworks.functions.columns import evaluated_once
 from tallyworks.functions.text import plain_words
 from tallyworks.operators import feed, words
 from tallyworks.operators.word_lists import words_in
-from tallyworks.sources.stored_table import Load, StoredTable
+from tallyworks.sources.stored_table import Load, StoredTable, utc_days
 from tallyworks.streaming.base import StreamJob, for_each_change
 from tallyworks.streaming.deliveries import first_deliveries
 
@@ -27,10 +27,13 @@ class _WordLeaders(StreamJob):
 
     groups: Sequence[str]
     schema: str
+    partitioning: str
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.leaders = StoredTable(spark, f"{destination}/leaders", self.schema, self._rank_latest_counts)
+        self.leaders = StoredTable(
+            spark, f"{destination}/leaders", self.schema, self._rank_latest_counts, self.partitioning
+        )
 
     def read(self) -> DataFrame:
         return self.leaders.read()
@@ -48,6 +51,7 @@ class TopWords(_WordLeaders):
 
     groups = ()
     schema = "rank int, word string, n bigint"
+    partitioning = "0"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return for_each_change(words.count_words(words.long_words(stream)), self._publish)
@@ -58,6 +62,7 @@ class TrendingWords(_WordLeaders):
 
     groups = ("window_start",)
     schema = "window_start timestamp, rank int, word string, n bigint"
+    partitioning = utc_days("window_start")
 
     def __init__(self, spark: SparkSession, destination: str, word_lists: DataFrame):
         super().__init__(spark, destination)

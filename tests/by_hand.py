@@ -1,7 +1,11 @@
 """Plain Python versions of what the jobs compute, written for clarity and only fit for small inputs."""
 
+import bz2
+import io
 import re
 import string
+import zipfile
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
@@ -77,3 +81,23 @@ def votes(lines: Iterable[tuple]) -> list[tuple[str, str, float]]:
         if len(fields) >= 3 and fields[0] != "userId" and fields[1]
         if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", fields[2])
     ]
+
+
+def unpacked(name: str, body: bytes) -> dict[str, bytes] | None:
+    """The entries of a ZIP file, or a text under the empty name. None unless the whole body is what its name says."""
+    try:
+        if name.endswith(".zip"):
+            archive = zipfile.ZipFile(io.BytesIO(body))
+            end = len(body) - 22 - len(archive.comment)
+            start = min((entry.header_offset for entry in archive.infolist()), default=end)
+            files = {entry.filename: archive.read(entry) for entry in archive.infolist() if not entry.is_dir()}
+            return files if start == 0 and body[end:].startswith(b"PK\x05\x06") else None
+        text = b""
+        while name.endswith((".bz2", ".gz")):
+            stream = bz2.BZ2Decompressor() if name.endswith(".bz2") else zlib.decompressobj(31)
+            text += stream.decompress(body)
+            if not (body := stream.unused_data):
+                return {"": text} if stream.eof else None
+    except (OSError, EOFError, ValueError, zlib.error, zipfile.BadZipFile):
+        pass
+    return None

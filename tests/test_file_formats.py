@@ -1,5 +1,6 @@
 import bz2
 import gzip
+import hashlib
 import random
 
 import pytest
@@ -37,6 +38,23 @@ def test_text_columns_are_picked_by_name_from_a_wider_file(spark, tmp_path, keep
     assert_rows(picked, [("007", "Las Vegas, NV"), (quoted_nothing, None)])
 
 
+def test_a_large_file_is_split_while_one_with_line_breaks_stays_whole(spark, tmp_path):
+    (tmp_path / "large [1] *.csv").write_text("id,city\n" + '1,"Las Vegas, NV ""x"""\n' * 200_000)
+    (tmp_path / "broken 100%.csv").write_text('id,city\n2,"two\nlines"\n')
+    rows = csv_files.read_csv_as_text(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    found = rows.groupBy("id", "city").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(found, [("1", 'Las Vegas, NV "x"', 200_000, True), ("2", "two\nlines", 1, False)])
+
+
+def test_each_file_is_read_by_its_own_header_and_must_have_the_required_columns(spark, tmp_path):
+    for name, content in {"one": "a,b\n1,2\n", "two": "\nC,A\n3,4\n", "bare": "a\n", "empty": ""}.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    rows = csv_files.read_csv_as_text(spark, str(tmp_path), ["a"])
+    assert_rows(rows.select("a", "b", "c"), [("1", "2", None), ("4", None, "3")])
+    with pytest.raises(ValueError, match="bare.csv lacks"):
+        csv_files.read_csv_as_text(spark, str(tmp_path), ["b"])
+
+
 def test_plain_files_stay_in_their_folder_whatever_their_names(spark, tmp_path):
     paths = {
         "a/b.txt.gz": "a/b.txt.gz",
@@ -47,6 +65,8 @@ def test_plain_files_stay_in_their_folder_whatever_their_names(spark, tmp_path):
         "": "%%file",
         "a": "a%file",
         "..\\é\0...": "..%5Cé%00...",
+        "c:[*]": "c%3A[*]",
+        f"{'é' * 150}/x": f"{'é' * 50}%~{hashlib.sha256('é'.encode() * 150).hexdigest()[:32]}/x",
     }
     rows = [(name, part_no, f"{name} {part_no};".encode()) for name in paths for part_no in (2, 0, 1)]
     folder = tmp_path / "plain files"

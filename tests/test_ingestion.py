@@ -12,7 +12,6 @@ import pytest
 from tallyworks.jobs.ingestion import ArchiveLanding, TextLanding, ingest_archives, ingest_texts
 from tallyworks.plans import downloads as plans
 from tallyworks.sources.dataset import read_table
-from tallyworks.sources.stored_table import StoredTable
 from tests import by_hand
 from tests.odd_rows import zip_of
 from tests.support import assert_rows, frame, rows_of, utc
@@ -50,13 +49,6 @@ def unpacked(medium_dir):
     return texts, archives
 
 
-@pytest.fixture(params=["rewritten", "kept apart"])
-def table_layout(request, monkeypatch):
-    """A small table is rewritten with each load. A large one keeps its old folders and is combined when read."""
-    if request.param == "kept apart":
-        monkeypatch.setattr(StoredTable, "_due_for_rewrite", lambda *_: [])
-
-
 def decoded(content: bytes) -> str:
     try:
         return content.decode()
@@ -179,7 +171,6 @@ def test_a_rerun_leaves_the_destination_as_it_is(spark, odd_dir, tmp_path, inges
     assert snapshot(tmp_path) == files
 
 
-@pytest.mark.usefixtures("table_layout")
 def test_only_a_newer_good_text_replaces_a_stored_one(spark, tmp_path):
     first = [(number, f"{name}.gz", 5, gzip.compress(b"first")) for number, name in enumerate("abcd")]
     later = [(5, "a.bz2", 6, bz2.compress(b"newer")), (6, "b.gz", 4, gzip.compress(b"older")), (7, "c.gz", 9, b"")]
@@ -191,7 +182,6 @@ def test_only_a_newer_good_text_replaces_a_stored_one(spark, tmp_path):
     assert_rows(stored, [("a", b"newer"), ("b", b"first"), ("c", b"first"), ("d", b"first")])
 
 
-@pytest.mark.usefixtures("table_layout")
 def test_a_new_archive_replaces_all_its_entries_and_no_others(spark, tmp_path):
     old = zip_of(("x", b"old"), ("y", b"old"))
     first = downloads_of(spark, (1, "a.zip", 1, old), (2, "b.zip", 1, old), (3, "c.zip", 1, old))

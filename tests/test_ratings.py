@@ -53,6 +53,20 @@ def test_equal_means_tie_despite_float_noise(spark):
     assert_rows(best.select("rank", "movie_id"), [(1, "a"), (2, "b"), (3, "c")])
 
 
+def test_means_that_differ_ever_so_little_do_not_tie(spark):
+    lines = frame(spark, "line string", [(f"1,a,4.00000000001 1,b,4.00000000004 1,c,{10**30} 1,c,1 1,d,-{10**12}",)])
+    best = ratings.best_rated(ratings.rating_totals(ratings.parse_votes(lines)))
+    assert_rows(best.drop("n"), [(1, "c", 5e29), (2, "b", 4.00000000004), (3, "a", 4.00000000001), (4, "d", -1e12)])
+
+
+def test_raters_are_estimated_well_for_tens_of_thousands_of_users_in_many_files(spark):
+    votes = spark.range(600_000).selectExpr(
+        "string(id % 7) AS file_name", "string(id % 3) AS movie_id", "string(id DIV 3 % shiftleft(30000, int(id % 3))) AS user_id"
+    )
+    for movie, n_votes, n_users in ratings.estimate_raters(ratings.rater_sketches(votes)).collect():
+        assert n_votes == 200_000 and n_users == pytest.approx(30_000 << int(movie), rel=0.05)
+
+
 def test_malformed_records_are_quarantined_with_their_line(spark, odd_dir, tmp_path):
     records = plans.parse_rating_records(spark, odd_dir, str(tmp_path)).collect()
     quarantined = spark.read.parquet(str(tmp_path / "quarantine")).collect()
@@ -66,7 +80,7 @@ def test_malformed_records_are_quarantined_with_their_line(spark, odd_dir, tmp_p
 @pytest.mark.parametrize(
     ("table", "sql", "hidden"),
     [
-        (RatingTotalsTable, ratings_sql.RATING_TOTALS, []),
+        (RatingTotalsTable, ratings_sql.RATING_TOTALS, ["exact_sum"]),
         (CurrentRatingsTable, ratings_sql.CURRENT_RATINGS, ["file_name", "line_no", "record_no"]),
     ],
     ids=["totals", "current"],
@@ -75,5 +89,5 @@ def test_stored_tables_ignore_the_order_and_repeats_of_loads(spark, odd_dir, tmp
     lines = by_hand.table_rows(odd_dir, "rating_lines")
     names = sorted({name for name, *_ in lines}, reverse=True)
     for name in [*names, names[0]]:
-        table(spark, str(tmp_path)).add(frame(spark, "rating_lines", [row for row in lines if row[0] == name]), name)
+        table(spark, str(tmp_path)).add(frame(spark, "rating_lines", [row for row in lines if row[0] == name]))
     assert_matches_sql(table(spark, str(tmp_path)).read().drop(*hidden), odd_dir, sql)

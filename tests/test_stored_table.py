@@ -1,4 +1,3 @@
-import json
 from pathlib import Path
 
 import pytest
@@ -6,8 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyworks.sources.filesystem import FileSystem
-from tallyworks.sources.stored_table import AppendLog, Load, StoredTable
-from tests.support import assert_rows, frame
+from tallyworks.sources.stored_table import AppendLog, Load, StoredTable, key_buckets
+from tests.support import assert_rows, frame, physical_plan
 
 SCHEMA = "key string, n bigint"
 
@@ -16,8 +15,8 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def live_parts(path: Path) -> list[str]:
-    return list(json.loads(max((path / "_versions").glob("*.json")).read_text())["parts"])
+def table_at(spark, path: Path, **options) -> StoredTable:
+    return StoredTable(spark, str(path), SCHEMA, add_up, **{"partitioning": key_buckets("key"), **options})
 
 
 def failing_rows(spark):
@@ -25,25 +24,25 @@ def failing_rows(spark):
 
 
 def test_a_new_table_is_empty(spark, tmp_path):
-    assert_rows(StoredTable(spark, str(tmp_path / "none"), SCHEMA, add_up).read(), [])
+    assert_rows(table_at(spark, tmp_path / "none").read(), [])
     assert_rows(AppendLog(spark, str(tmp_path / "none"), SCHEMA).read(), [])
 
 
 def test_loads_update_and_insert_and_count_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, add_up)
+    table = table_at(spark, tmp_path)
     assert table.merge(frame(spark, SCHEMA, [("a", 1), (None, 2)]), Load("first"))
     assert table.merge(frame(spark, SCHEMA, [("b", 5), (None, 1)]), Load("second"))
-    reopened = StoredTable(spark, str(tmp_path), SCHEMA, add_up)
+    reopened = table_at(spark, tmp_path)
     assert not reopened.merge(frame(spark, SCHEMA, [("a", 1)]), Load("first"))
 
     expected = [("a", 1), ("b", 5), (None, 3)]
     assert_rows(reopened.read(), expected)
-    [whole_table] = live_parts(tmp_path)
-    assert_rows(spark.read.parquet(str(tmp_path / whole_table)), expected)
+    assert "Exchange" not in physical_plan(reopened.read())
+    assert_rows(spark.read.parquet(*reopened.versions.live_folders(), recursiveFileLookup=True), expected)
 
 
 def test_a_failed_write_leaves_the_last_table_and_can_be_repeated(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, add_up)
+    table = table_at(spark, tmp_path)
     table.merge(frame(spark, SCHEMA, [("a", 1)]), Load("first"))
     with pytest.raises(PySparkException):
         table.merge(failing_rows(spark), Load("second"))
@@ -56,7 +55,7 @@ def test_a_stop_between_write_and_commit_changes_nothing(spark, tmp_path, monkey
     def stop(*_):
         raise KeyboardInterrupt
 
-    table = StoredTable(spark, str(tmp_path), SCHEMA, add_up)
+    table = table_at(spark, tmp_path)
     table.merge(frame(spark, SCHEMA, [("a", 1)]), Load("first"))
     monkeypatch.setattr(FileSystem, "publish", stop)
     with pytest.raises(KeyboardInterrupt):
@@ -65,26 +64,33 @@ def test_a_stop_between_write_and_commit_changes_nothing(spark, tmp_path, monkey
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_small_loads_leave_a_large_part_alone_and_parts_stay_few(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, add_up, rewrite_below_bytes=0)
-    table.merge(spark.range(50_000).selectExpr("string(id) AS key", "1L AS n"), Load("large"))
-    [large] = live_parts(tmp_path)
-    for number in range(8):
-        table.merge(frame(spark, SCHEMA, [("7", 1)]), Load("stream", number))
-        assert live_parts(tmp_path)[0] == large and len(live_parts(tmp_path)) <= 4
-    assert_rows(table.read().where("n > 1"), [("7", 9)])
-    assert table.read().count() == 50_000
+def test_a_load_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
+    table = table_at(spark, tmp_path)
+    table.merge(spark.range(5000).selectExpr("string(id) AS key", "1L AS n"), Load("large"))
+    before, late = table.versions.current().folders, frame(spark, SCHEMA, [("7", 1)])
+    [touched] = table.partitions_of(late)
+    others = {file: file.read_bytes() for name in before.keys() - {touched} for file in tmp_path.glob(f"{before[name]}/*")}
+    for file in others:
+        file.write_bytes(b"made up damage, which any read would trip over")
 
+    table_at(spark, tmp_path, partitioning=key_buckets("key", n_buckets=3)).merge(late, Load("late"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert [name for name, folder in table.versions.current().folders.items() if folder != before[name]] == [touched]
+    assert_rows(table.read().where("n > 1"), [("7", 2)])
+    assert table.read().count() == 5000
 
-def test_only_old_versions_of_the_same_run_are_removed(spark, tmp_path):
+
+def test_old_versions_of_the_same_run_are_removed_and_those_of_earlier_runs_listed(spark, tmp_path):
     rows = frame(spark, SCHEMA, [("a", 1)])
-    StoredTable(spark, str(tmp_path), SCHEMA, add_up).merge(rows, Load("earlier run"))
-    [earlier] = live_parts(tmp_path)
-    table = StoredTable(spark, str(tmp_path), SCHEMA, add_up, versions_kept=2)
+    table_at(spark, tmp_path).merge(rows, Load("earlier run"))
+    table = table_at(spark, tmp_path, versions_kept=2)
+    [earlier] = table.versions.live_folders()
     for number in range(5):
         table.merge(rows, Load("stream", number))
-    assert (tmp_path / earlier).exists()
-    assert len(list(tmp_path.glob("part-*"))) == 3
+    superseded = table.versions.superseded_folders()
+    assert Path(earlier).exists() and earlier in superseded and not {*superseded} & {*table.versions.live_folders()}
+    assert len(list(tmp_path.glob("write-*"))) == 3
     assert_rows(table.read(), [("a", 6)])
 
 

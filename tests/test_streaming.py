@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyworks.operators.features import caseless_stop_words
-from tallyworks.operators.feed import distinct_english, tracked_keywords
+from tallyworks.operators.feed import add_keyword_authors, daily_keyword_authors, distinct_english, tracked_keywords
 from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.sentiment_model import SentimentModel
 from tallyworks.plans import airlines_sql, baskets_sql, feed_sql, ratings_sql, routes_sql, words_sql
@@ -110,6 +110,13 @@ def test_authors_of_several_batches_count_once(spark, odd_dir, given, interrupte
     assert_rows(stream_keyword_authors_approx(spark, odd_dir), expected)
 
 
+def test_tens_of_thousands_of_authors_are_estimated_well_across_batches(spark, given):
+    posts = spark.range(200_000).selectExpr("id % 70000 AS user_id", "timestamp(0) AS created_at", "'flight' AS text")
+    halves = (daily_keyword_authors(posts.where(f"user_id % 5 <> {left_out}"), given["keywords"]) for left_out in (0, 1))
+    [merged] = add_keyword_authors(DataFrame.union(*halves)).collect()
+    assert merged.n_deliveries == 320_000 and merged.n_authors == pytest.approx(70_000, rel=0.03)
+
+
 def test_a_resumed_stream_keeps_its_model(spark, odd_dir, given, interrupted_run):
     trained = []
 

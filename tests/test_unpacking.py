@@ -71,3 +71,11 @@ def test_a_damaged_archive_is_either_refused_or_extracts(method):
         body[chance.randrange(len(body))] = chance.randrange(256)
         if list(unpacking.inspect_archive(bytes(body))) == [(True,)]:
             assert list(unpacking.archive_parts(bytes(body)))
+
+
+def test_nothing_but_its_own_comment_may_surround_an_archive():
+    plain = zip_of(("a", b"a"))
+    commented = plain[:-2] + b"\x04\x00note"
+    assert all(unpacking.is_intact(body, "zip") for body in (plain, commented, zip_of()))
+    for body in (plain + b"\0\0", plain + plain, b"junk" + plain, commented + b"!", commented[:-1], zip_of() * 2, b""):
+        assert not unpacking.is_intact(body, "zip")

@@ -1,11 +1,13 @@
 """Fetching is tested on local files and on made-up replies; no server is involved."""
 
+import hashlib
 import io
+import random
 import threading
 import time
 import urllib.error
 
-from tallyworks.sources.urls import Fetcher, fetch_manifest
+from tallyworks.sources.urls import Fetcher, as_downloads, fetch_manifest
 from tests.support import assert_rows, frame
 
 
@@ -35,8 +37,19 @@ def test_each_distinct_url_is_read_and_failures_are_rows(spark, tmp_path):
 
 def test_local_files_are_off_limits_by_default(tmp_path):
     (tmp_path / "private").write_bytes(b"private")
-    [(_, _, _, content, error)] = Fetcher().fetch_all([("url", (tmp_path / "private").as_uri())])
-    assert (content, error) == (None, "scheme not allowed")
+    [(_, status, _, content, *_, error)] = Fetcher().fetch_all([("url", (tmp_path / "private").as_uri())])
+    assert (status, content, error) == ("failed", None, "scheme not allowed")
+
+
+def test_a_body_larger_than_a_part_is_stored_in_parts_and_comes_back_whole(spark, tmp_path):
+    body = random.Random(1).randbytes(2500)
+    (tmp_path / "large").write_bytes(body)
+    manifest = frame(spark, "url string", [((tmp_path / "large").as_uri(),)])
+    fetched = fetch_manifest(manifest, str(tmp_path / "fetched"), Fetcher(schemes=("file",), part_bytes=100))
+    assert_rows(fetched.select("status", "n_bytes", "sha256"), [("ok", 2500, hashlib.sha256(body).hexdigest())])
+    stored = spark.read.parquet(str(tmp_path / "fetched"))
+    assert_rows(stored.selectExpr("count(*)", "max(length(content))"), [(25, 100)])
+    assert_rows(as_downloads(stored).select("http_status", "body"), [(200, body)])
 
 
 def test_no_bad_reply_stops_the_others():
@@ -52,16 +65,17 @@ def test_no_bad_reply_stops_the_others():
         return replies.get(name, Reply(b"fine"))
 
     names = ["hangs", "gone", "partial", "cut", "huge", "good"]
-    fetcher = Fetcher(timeout_seconds=1, max_bytes=50, open_url=open_url)
+    fetcher = Fetcher(timeout_seconds=1, part_bytes=50, open_url=open_url)
     started = time.monotonic()
     replies = list(fetcher.fetch_all((name, f"http://{name}") for name in names))
     released.set()
     assert time.monotonic() - started < 10
-    assert [(url, status, content) for url, _, status, content, _ in replies] == [
+    assert [(url, status, content) for url, _, _, content, _, _, _, status, _ in replies] == [
         ("hangs", None, None),
         ("gone", 404, None),
         ("partial", 206, None),
         ("cut", None, None),
-        ("huge", None, None),
+        ("huge", None, b"x" * 50),
+        ("huge", 200, b"x" * 49),
         ("good", 200, b"fine"),
     ]
