@@ -7,8 +7,6 @@ shuffles both scans and splits the partitions of best-selling products.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import HotKeys
-
 # Why a line does not reach a basket.
 LINE_PROBLEMS = ("no_product", "unknown", "unnamed")
 
@@ -22,14 +20,10 @@ def purchases(lines: DataFrame, products: DataFrame, item: str = "product_name")
 def build_baskets(bought: DataFrame) -> DataFrame:
     """Per order, its sorted distinct ``items`` and the number of its lines, ``n_lines``.
 
-    The lines of a giant order are first counted per item, by many tasks. What then reaches the order's own
-    task is at most one row per product of the catalogue.
+    Each task reduces the lines of an order to a set before the shuffle, so even a giant order travels and is held
+    as no more than the products of the catalogue.
     """
-    lines = bought.select("order_id", "item", F.lit(1).alias("n_lines"))
-    if giants := HotKeys.probe(lines, ["order_id"]):
-        is_giant = giants.matches(["order_id"])
-        lines = lines.where(~is_giant).union(lines.where(is_giant).groupBy("order_id", "item").count())
-    return lines.groupBy("order_id").agg(distinct_items(), F.sum("n_lines").alias("n_lines"))
+    return bought.groupBy("order_id").agg(distinct_items(), F.count("*").alias("n_lines"))
 
 
 def distinct_items() -> Column:

@@ -5,30 +5,25 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.baskets import build_baskets, distinct_items
-from tallyworks.operators.skew import HotKeys
-from tallyworks.parallelism import fill_cluster
+from tallyworks.functions.columns import evaluated_once
+from tallyworks.operators.baskets import build_baskets
+from tallyworks.operators.skew import salted_join
 from tallyworks.workspace import materialize
 
 MIN_SUPPORT = 0.01
-# FP-growth keeps prefix trees on the heap and serializes them recursively, so both size and depth count.
-MAX_TREE_NODES = 200_000
-MAX_TREE_DEPTH = 200
-# By Bernstein's inequality, this many baskets put a support within 0.0025 of the truth, or within a tenth
-# of it, except with a chance of about 1e-10 per set.
-SAMPLE_BASKETS = 200_000
+BROADCAST_BYTES = 32 << 20
 SAMPLE_SEED = 104729
 
 
 @dataclass(frozen=True)
 class Itemsets:
-    """``frequent`` has the sorted ``items`` of each set and ``freq``, how many of the baskets contain it."""
+    """``frequent`` has the sorted ``items`` of each set and ``freq``, how many of the stored ``baskets`` hold it."""
 
     frequent: DataFrame
+    baskets: DataFrame
     n_baskets: int
 
     def with_support(self) -> DataFrame:
@@ -51,11 +46,13 @@ class Itemsets:
         return marked.withColumns(flags).drop("above")
 
 
-def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: int = MAX_TREE_NODES) -> Itemsets:
+def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     """All sets, of any size, that at least ``min_support`` of the baskets contain.
 
-    MLlib's FP-growth does the work if its trees are sure to be small, which they are for few baskets or few
-    frequent items. Otherwise sets are grown level by level with joins and counts. Both ways are exact.
+    This is pattern growth with tables in the place of prefix trees. A row says that ``n`` baskets hold the set
+    ``items`` and, after it, the items ``rest``. Each level counts those, cuts the rests down to the items that
+    proved frequent, and moves each of them into the set in turn. Equal rows collapse, and only the survivors are
+    stored for the next level.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}.")
@@ -63,65 +60,52 @@ def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT, max_tree_nodes: i
     n_baskets = baskets.count()
     # As a fraction, because 0.01 * 700 exceeds 7 in floating point.
     min_freq = math.ceil(Fraction(str(min_support)) * n_baskets)
-    counts = _items_of(baskets).groupBy("item").agg(F.count("*").alias("freq"))
-    singles = materialize(counts.where(F.col("freq") >= min_freq), "itemsets")
 
-    n_items, n_occurrences = singles.agg(F.count("*"), F.sum("freq")).first()
-    if 0 < n_items <= MAX_TREE_DEPTH and min(n_occurrences, 2**n_items) <= max_tree_nodes:
-        frequent = _grow_in_trees(baskets, (min_freq - 0.5) / n_baskets)
-    else:
-        frequent = _grow_by_level(baskets, singles, min_freq)
-    return Itemsets(frequent, n_baskets)
+    levels, projected = [], baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS n")
+    while projected is not None:
+        counts = projected.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(F.sum("n").alias("freq"))
+        levels.append(materialize(counts.where(F.col("freq") >= min_freq), "itemsets"))
+        projected = _project(projected, levels[-1])
+    frequent = reduce(DataFrame.union, levels).select(F.array_append("items", F.col("item")).alias("items"), "freq")
+    return Itemsets(frequent, baskets, n_baskets)
 
 
-def mine_sample(
-    bought: DataFrame, min_support: float = MIN_SUPPORT, sample_baskets: int = SAMPLE_BASKETS
-) -> Itemsets:
-    """Mine about ``sample_baskets`` whole orders, picked by a hash of their id before anything is shuffled.
+def sample_size(min_support: float, slack: float = 0.25, relative_error: float = 0.1, risk: float = 1e-10) -> int:
+    """The baskets needed to estimate a support to ``slack * min_support`` or to ``relative_error`` of it.
 
-    The error depends on the size of the sample alone. With fewer orders than that, the result is exact.
+    By Bernstein's inequality a set misses both with a chance of ``risk`` at most. The hardest support to
+    estimate is that at which the two errors are equal.
     """
-    n_orders = bought.agg(F.approx_count_distinct("order_id")).first()[0]
-    if n_orders > sample_baskets:
-        draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "order_id"), F.lit(n_orders))
-        bought = bought.where(draw < sample_baskets)
-    return mine(build_baskets(bought), min_support)
-
-
-def _items_of(baskets: DataFrame) -> DataFrame:
-    return baskets.select("order_id", F.explode("items").alias("item"))
-
+    error = slack * min_support
+    hardest = min(error / relative_error, 0.5)
+    return math.ceil((2 * hardest * (1 - hardest) + 2 * error / 3) * math.log(2 / risk) / error**2)
 
-def _grow_in_trees(baskets: DataFrame, min_share: float) -> DataFrame:
-    model = FPGrowth(minSupport=min_share).fit(fill_cluster(baskets, "order_id"))
-    return materialize(model.freqItemsets.withColumn("items", F.sort_array("items")), "itemsets")
 
+def mine_sample(
+    bought: DataFrame, min_support: float = MIN_SUPPORT, slack: float = 0.25, relative_error: float = 0.1
+) -> Itemsets:
+    """Mine a :func:`sample_size` of whole orders, picked by a hash of their id before anything is shuffled.
 
-def _grow_by_level(baskets: DataFrame, singles: DataFrame, min_freq: int) -> DataFrame:
-    """Extend each frequent set inside a basket by each later item of it, count, and keep the frequent.
-
-    Baskets are first cut down to their frequent items, and equal ones are counted as one row. Only the
-    counts are shuffled after that; the extensions are derived again at each level and never stored.
+    The error depends on the size of the sample alone. With fewer orders than that, the result is exact.
     """
-    best_sellers = HotKeys.find(singles, ["item"], F.col("freq"))
-    kept = best_sellers.join(_items_of(baskets), singles, ["item"], "left_semi")
-    reduced = kept.groupBy("order_id").agg(distinct_items())
-    alike = reduced.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("n"))
-    alike = fill_cluster(materialize(alike, "baskets"), "rest")
-
-    levels = [singles.select(F.array("item").alias("items"), "freq")]
-    occurrences = _extend(alike.withColumn("items", F.slice("rest", 1, 0)))
-    while not levels[-1].isEmpty():
-        candidates = _extend(occurrences)
-        counts = candidates.groupBy("items").agg(F.sum("n").alias("freq"))
-        levels.append(materialize(counts.where(F.col("freq") >= min_freq), "itemsets"))
-        occurrences = candidates.join(levels[-1], "items", "left_semi")
-    return reduce(DataFrame.union, levels)
-
-
-def _extend(occurrences: DataFrame) -> DataFrame:
-    return occurrences.select("*", F.posexplode("rest").alias("place", "item")).select(
-        F.array_append("items", F.col("item")).alias("items"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        "n",
-    )
+    n_wanted = sample_size(min_support, slack, relative_error)
+    n_orders = bought.agg(F.approx_count_distinct("order_id")).first()[0]
+    draw = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "order_id"), F.lit(max(n_orders, 1)))
+    return mine(build_baskets(bought.where(draw < n_wanted)), min_support)
+
+
+def _project(projected: DataFrame, level: DataFrame) -> DataFrame | None:
+    """The rows of the next level, or None if no set has two frequent extensions that could go together."""
+    extensions = level.groupBy("items").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
+    extensions = extensions.where(F.size("frequent") > 1)
+    n_bytes = extensions.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("frequent"))).first()[0]
+    if not n_bytes:
+        return None
+    if n_bytes <= BROADCAST_BYTES:
+        beside = projected.join(F.broadcast(extensions), "items")
+    else:
+        beside = salted_join(projected, extensions, ["items"])
+    trimmed = beside.select("items", evaluated_once(F.array_intersect("frequent", "rest")).alias("rest"), "n")
+    heads = trimmed.where("size(rest) > 1").selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1))")
+    grown = heads.selectExpr("array_append(items, col) AS items", "slice(rest, pos + 2, size(rest)) AS rest", "n")
+    return materialize(grown.groupBy("items", "rest").agg(F.sum("n").alias("n")), "projected-baskets")

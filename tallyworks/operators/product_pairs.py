@@ -1,6 +1,6 @@
 """How often two products share a basket, down to the pairs that meet only twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import build_baskets, purchases
@@ -9,33 +9,32 @@ from tallyworks.workspace import materialize
 
 MIN_SHARED_BASKETS = 2
 ITEMS_PER_SLICE = 32
+GIANT_ITEMS = 1000
+# Any further large baskets are expanded like ordinary ones.
+MAX_GIANTS = 16
 
 
 def count_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     """``(name_a, name_b, n_both, n_a, n_b, lift)`` for the names that share two baskets or more.
 
-    Names are counted under a number, which is far cheaper to shuffle. The largest basket is never expanded:
-    a pair that it alone holds is not reported, and any other pair is found in a second basket and gets its
-    one extra count from a flag on its two names.
+    Names are counted under a number, which is far cheaper to shuffle. Giant baskets are never expanded. Each
+    has a bit in the ``giants`` of its names, and a pair gains one count per bit that both have. A pair that
+    no other basket holds matters only if two giants do, so it is found in their intersection.
     """
     names = products.groupBy("product_name").agg(F.min("product_id").alias("name_id")).dropna()
     catalogue = materialize(products.select("product_id", "product_name").join(names, "product_name"), "names")
     baskets = materialize(build_baskets(purchases(lines, catalogue, "name_id")), "baskets")
-    n_baskets, largest = baskets.agg(F.count("*"), F.max_by("order_id", F.size("items"))).first()
-    is_largest = F.col("order_id") == F.lit(largest)
-
-    items = (
-        baskets.select(F.explode("items").alias("product_id"), is_largest.alias("in_largest"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("n"), F.bool_or("in_largest").alias("in_largest"))
-        .join(catalogue.drop("name_id"), "product_id")
-    )
+    n_baskets = baskets.count()
+
+    held = baskets.select("order_id", F.explode("items").alias("product_id"), _giant_bit(baskets).alias("bit"))
+    items = held.groupBy("product_id").agg(F.count("*").alias("n"), F.bit_or("bit").alias("giants"))
+    items = items.where(F.col("n") >= MIN_SHARED_BASKETS).join(catalogue.drop("name_id"), "product_id")
     items = materialize(items, "pair-items")
-    pairs = _pairs_within(baskets.where(~is_largest)).groupBy("x", "y").count()
+    pairs = _pairs_within(_sets_to_expand(held, items)).groupBy("x", "y").agg(F.sum("weight").alias("count"))
     for end in "xy":
         pairs = pairs.join(items.select(F.col("product_id").alias(end), F.struct("*").alias(f"of_{end}")), end)
 
-    n_both = F.col("count") + (F.col("of_x.in_largest") & F.col("of_y.in_largest")).cast("int")
+    n_both = F.col("count") + F.bit_count(F.col("of_x.giants").bitwiseAND(F.col("of_y.giants")))
     ends = [F.struct(f"of_{end}.product_name", f"of_{end}.n") for end in "xy"]
     ordered = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), n_both.alias("n_both"))
     return ordered.where(F.col("n_both") >= MIN_SHARED_BASKETS).select(
@@ -48,13 +47,33 @@ def count_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_within(baskets: DataFrame) -> DataFrame:
-    """``(x, y)`` with ``x < y``. A long basket is cut into slices that different tasks expand."""
+def _giant_bit(baskets: DataFrame) -> Column:
+    """A bit of its own for each of the largest baskets beyond ``GIANT_ITEMS``, and 0 for all others."""
+    largest = baskets.where(F.size("items") > GIANT_ITEMS).orderBy(F.size("items").desc(), "order_id")
+    bit = F.lit(0).cast("bigint")
+    for place, (order_id,) in enumerate(largest.select("order_id").take(MAX_GIANTS)):
+        bit = F.when(F.col("order_id") == order_id, 1 << place).otherwise(bit)
+    return bit
+
+
+def _sets_to_expand(held: DataFrame, items: DataFrame) -> DataFrame:
+    """Distinct ``items`` with a ``weight``: the number of such ordinary baskets, or 0 for what two giants share."""
+    in_order = F.sort_array(F.collect_list("product_id")).alias("items")
+    ordinary = held.where("bit = 0").join(items, "product_id", "left_semi").groupBy("order_id").agg(in_order)
+    bits = f"explode(filter(sequence(0, {MAX_GIANTS - 1}), place -> bit_get(giants, place) = 1))"
+    in_two = items.selectExpr("*", f"{bits} AS one").selectExpr("*", f"{bits} AS other").where("one < other")
+    shared = in_two.groupBy("one", "other").agg(in_order)
+    weighted = ordinary.selectExpr("items", "1 AS weight").union(shared.selectExpr("items", "0"))
+    return weighted.groupBy("items").agg(F.sum("weight").alias("weight"))
+
+
+def _pairs_within(sets: DataFrame) -> DataFrame:
+    """``(x, y, weight)`` with ``x < y``. A long set is cut into slices that different tasks expand."""
     starts = F.sequence(F.lit(1), F.size("items"), F.lit(ITEMS_PER_SLICE))
     slices = (
-        baskets.select("order_id", "items", F.explode(starts).alias("start"))
-        .withColumn("items", F.slice("items", F.col("start"), F.size("items")))
-        .repartition(shuffle_width(baskets.sparkSession), "order_id", "start")
+        sets.withColumn("start", F.explode(starts))
+        .select(F.slice("items", F.col("start"), F.size("items")).alias("items"), "weight")
+        .repartition(shuffle_width(sets.sparkSession), "items")
     )
-    firsts = slices.select("items", F.posexplode(F.slice("items", 1, ITEMS_PER_SLICE)).alias("place", "x"))
-    return firsts.select("x", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("y"))
+    firsts = slices.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_SLICE)).alias("place", "x"))
+    return firsts.select("x", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("y"), "weight")

@@ -29,15 +29,16 @@ def with_lift(rules: DataFrame, itemsets: Itemsets) -> DataFrame:
     return rules.join(base_rates, "consequent").select(*rules.columns, lift.alias("lift"))
 
 
-def recommend(bought: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
+def recommend(baskets: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """Per order, the ``k`` missing items with the most confident rule whose antecedent the order holds.
 
     A basket meets only the rules whose first item it contains, and carries only items that rules mention.
     """
     rules = materialize(rules.select("antecedent", "consequent", "confidence"), "rules")
     mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    baskets = bought.join(mentioned, "item", "left_semi").groupBy("order_id").agg(distinct_items())
-    met = baskets.withColumn("first", F.explode("items")).join(
+    bought = baskets.select("order_id", F.explode("items").alias("item"))
+    trimmed = bought.join(mentioned, "item", "left_semi").groupBy("order_id").agg(distinct_items())
+    met = trimmed.withColumn("first", F.explode("items")).join(
         rules.withColumn("first", F.get("antecedent", 0)), "first"
     )
     holds_antecedent = F.size(F.array_except("antecedent", "items")) == 0

@@ -54,8 +54,8 @@ def department_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that each basket most likely lacks, by the mined rules."""
-    bought = _purchases(spark, data_dir)
-    suggestions = rules.recommend(bought, rules.derive_rules(mine(baskets.build_baskets(bought))))
+    mined = mine(baskets.build_baskets(_purchases(spark, data_dir)))
+    suggestions = rules.recommend(mined.baskets, rules.derive_rules(mined))
     return suggestions.withColumnRenamed("consequent", "product_name")
 
 

@@ -5,15 +5,19 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import itemsets
 from tallyworks.operators.baskets import build_baskets
-from tallyworks.operators.itemsets import MAX_TREE_NODES, mine, mine_sample
+from tallyworks.operators.itemsets import mine, mine_sample, sample_size
 from tallyworks.operators.product_pairs import count_pairs
 from tallyworks.operators.rules import derive_rules
 from tallyworks.plans import baskets_sql
 from tallyworks.plans import baskets as plans
 from tests.support import assert_matches_sql, assert_rows, frame
 
-BOTH_WAYS = pytest.mark.parametrize("max_tree_nodes", [MAX_TREE_NODES, 0], ids=["trees", "levels"])
+
+@pytest.fixture(params=[itemsets.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(itemsets, "BROADCAST_BYTES", request.param)
 
 
 def baskets_of(spark, contents):
@@ -21,20 +25,19 @@ def baskets_of(spark, contents):
     return frame(spark, "order_id bigint, items array<string>", rows)
 
 
-@pytest.mark.usefixtures("everything_is_hot")
-@BOTH_WAYS
-def test_mining_equals_counting_all_subsets(spark, max_tree_nodes):
+@pytest.mark.usefixtures("everything_is_hot", "either_join")
+def test_mining_equals_counting_all_subsets(spark):
     chance = random.Random(4)
     contents = [set(chance.choices(["", *"aaabbcdefg"], k=chance.randint(1, 7))) for _ in range(300)]
     subsets = Counter(s for items in contents for size in range(1, 8) for s in combinations(sorted(items), size))
-    mined = mine(baskets_of(spark, contents), 0.03, max_tree_nodes)
+    mined = mine(baskets_of(spark, contents), 0.03)
     assert_rows(mined.frequent, [(list(items), freq) for items, freq in subsets.items() if freq >= 9])
 
 
-@BOTH_WAYS
-def test_both_thresholds_are_inclusive(spark, max_tree_nodes):
+@pytest.mark.usefixtures("either_join")
+def test_both_thresholds_are_inclusive(spark):
     contents = ["ab"] * 11 + ["a"] * 39 + ["c"] * 7 + ["d"] * 6 + ["e"] * 637
-    mined = mine(baskets_of(spark, contents), max_tree_nodes=max_tree_nodes)
+    mined = mine(baskets_of(spark, contents))
     assert_rows(mined.frequent, [(["a"], 50), (["b"], 11), (["a", "b"], 11), (["c"], 7), (["e"], 637)])
     assert_rows(derive_rules(mined).drop("support"), [(["a"], "b", 11, 0.22), (["b"], "a", 11, 1.0)])
 
@@ -72,13 +75,23 @@ def test_few_orders_are_mined_exactly(spark, odd_dir):
     assert_matches_sql(plans.frequent_itemsets_approx(spark, odd_dir), odd_dir, exact)
 
 
-def test_pairs_of_long_baskets_and_of_one_far_too_large_to_expand(spark):
-    contents = [range(100_000), range(70), range(30, 100), [3, 99], [100_000, 100_001]]
+def test_the_sample_grows_as_the_support_and_the_allowed_error_shrink():
+    assert sample_size(0.01) == pytest.approx(191_300, abs=100)
+    assert sample_size(0.05) < sample_size(0.01) < sample_size(0.01, slack=0.1) < sample_size(0.001)
+
+
+@pytest.mark.parametrize(
+    "further",
+    [[], [[*range(90, 120), *range(200_000, 300_000)], range(70), *([n, n + 200_000] for n in range(1000, 9000))]],
+    ids=["one giant", "two giants"],
+)
+def test_pairs_of_long_baskets_and_of_those_far_too_large_to_expand(spark, further):
+    contents = [*map(set, [range(100_000), range(70), range(30, 100), [3, 99], [100_000, 100_001], *further])]
     lines = frame(spark, "order_id int, product_id int", [(n, p) for n, items in enumerate(contents) for p in items])
-    products = spark.range(100_002).selectExpr("id AS product_id", "string(id) AS product_name")
-    holders = {str(p): {n for n, items in enumerate(contents) if p in items} for p in range(100)}
+    products = spark.range(300_000).selectExpr("id AS product_id", "string(id) AS product_name")
+    holders = {str(p): {n for n, items in enumerate(contents) if p in items} for p in range(120)}
     expected = [
-        (a, b, both, len(holders[a]), len(holders[b]), both * 5 / (len(holders[a]) * len(holders[b])))
+        (a, b, both, len(holders[a]), len(holders[b]), both * len(contents) / (len(holders[a]) * len(holders[b])))
         for a, b in combinations(sorted(holders), 2)
         if (both := len(holders[a] & holders[b])) >= 2
     ]
