@@ -96,15 +96,17 @@ class Relay:
         self._hubs = HotKeys.find(network.cities, ["id"], F.expr(DEGREE)) if network.hubs else network.hubs
         self.arcs = materialize(self._hubs.scatter(arcs, ["id"]), "arcs")
 
-    def run(self, values: DataFrame, gather: Sequence[Column], steps: int, senders: str = "true") -> DataFrame:
+    def run(self, values: DataFrame, gather: Sequence[Column], steps: int) -> DataFrame:
         """Take ``steps`` steps from one row per ``id`` and store the outcome, which cuts the lineage.
 
-        ``gather`` aggregates what a city receives: the senders' columns and the arcs' ``weight``. Only cities
-        that meet the SQL condition ``senders`` are heard by others. The arcs are broadcast or shuffled once
-        for all the steps.
+        ``gather`` aggregates what a city receives: the senders' columns and the arcs' ``weight``. The arcs are
+        broadcast or shuffled once for all the steps.
         """
         receiver = F.col("receiver").alias("id")
         for _ in range(steps):
-            sent = self._hubs.join_scattered(self.arcs, values, ["id"]).where(f"weight = 0 OR {senders}")
-            values = sent.groupBy(receiver).agg(*gather)
+            values = self._hubs.join_scattered(self.arcs, values, ["id"]).groupBy(receiver).agg(*gather)
         return materialize(values, "relayed")
+
+    def neighbours(self, cities: DataFrame) -> DataFrame:
+        """The ``id`` of each of ``cities`` and of every city that one of them links to."""
+        return self._hubs.join_scattered(self.arcs, cities, ["id"], "left_semi").selectExpr("receiver AS id").distinct()

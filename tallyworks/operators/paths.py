@@ -1,14 +1,14 @@
 """Journeys of two and three legs, and shortest journeys of any length."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.network import Network, Relay
 from tallyworks.operators.skew import join_in_tiles
 from tallyworks.parallelism import fill_cluster
-from tallyworks.workspace import materialize
-
-LEGS_PER_CHECKPOINT = 10
+from tallyworks.workspace import materialize, scratch_path, write_table
 
 
 def two_leg_paths(network: Network) -> DataFrame:
@@ -67,18 +67,18 @@ def count_three_leg_cycles(network: Network) -> DataFrame:
 def fewest_legs(network: Network, start: str) -> DataFrame:
     """``(city, legs, previous_city)`` by breadth-first search from ``start``; nulls where no path leads.
 
-    Of the cities that are one leg closer, ``previous_city`` is the one with the smallest name.
+    Of the cities that are one leg closer, ``previous_city`` is the one with the smallest name. Each leg
+    joins only the cities that the last one reached first, and stores only those that it adds.
     """
-    relay = Relay(network)
+    spark, relay = network.cities.sparkSession, Relay(network)
     is_start = F.col("city") == start
-    reached = network.cities.where(is_start).selectExpr("id", "0 AS legs", "true AS is_new")
-    # A city is new, and part of the frontier, in the one step in which it does not hear from itself.
-    gather = [F.expr("min(legs + IF(weight > 0, 1, 0)) AS legs"), F.expr("min(weight) > 0 AS is_new")]
-    searched = farthest = 0
-    while farthest == searched:
-        reached = relay.run(reached, gather, LEGS_PER_CHECKPOINT, senders="is_new")
-        searched += LEGS_PER_CHECKPOINT
-        farthest = reached.agg(F.max("legs")).first()[0]
+    frontier, levels = network.cities.where(is_start).select("id"), scratch_path(spark, "levels")
+    for legs in count():
+        frontier = write_table(frontier, f"{levels}/legs={legs}")
+        reached = spark.read.schema("id bigint, legs int").parquet(levels)
+        if frontier.isEmpty():
+            break
+        frontier = relay.neighbours(frontier).join(reached, "id", "left_anti")
 
     distances = network.cities.join(reached, "id").select("city", "legs")
     arrivals = network.attach(network.hops(), "src", distances).selectExpr(

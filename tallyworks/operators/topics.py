@@ -6,7 +6,7 @@ for the most probable model (Asuncion et al., "On Smoothing and Inference for To
 
 1. Documents are dealt into blocks of bounded size. A large group simply has more blocks.
 2. Each block meets the counts of just the terms that it holds and reports its own expected counts.
-3. A window adds these up per term, which leaves the new counts addressed to the blocks that need them.
+3. These are summed per term, inside each task first, which gives the next model.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tallyworks.operators.clauses import drop_common_terms
 from tallyworks.operators.python_rows import ship_by_value
 from tallyworks.operators.ranking import top_k_per_group
+from tallyworks.operators.skew import HotKeys
 from tallyworks.operators.topic_blocks import ALL_TERMS, PACKED_SCHEMA, TERM_PRIOR, Block, pack, topic_columns
 from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import materialize
@@ -42,10 +43,12 @@ DOCUMENT_SCHEMA = "label_id bigint, clause_no int"
 
 @dataclass(frozen=True)
 class Corpus:
-    """The non-empty documents of every group, stored as one packed row per block."""
+    """The non-empty documents of every group, stored as one packed row per block, and the terms of each block."""
 
     blocks: DataFrame
     group: str
+    block_terms: DataFrame
+    common_terms: HotKeys
 
     @classmethod
     def of(cls, clauses: DataFrame, group: str, held_out: Column | None = None) -> "Corpus":
@@ -68,7 +71,11 @@ class Corpus:
         blocks = documents.groupBy(*keys).applyInArrow(
             lambda key, rows: _keyed(keys, key, pack(rows, DOCUMENT)), schema
         )
-        return cls(materialize(blocks, "corpus"), group)
+        blocks = materialize(blocks, "corpus")
+        block_terms = blocks.select(*keys, F.explode("terms").alias("term"))
+        common_terms = HotKeys.probe(block_terms, [group, "term"])
+        block_terms = materialize(common_terms.scatter(block_terms, [group, "term"]), "block-terms")
+        return cls(blocks, group, block_terms, common_terms)
 
     def per_block(
         self,
@@ -77,19 +84,20 @@ class Corpus:
         counts: DataFrame | None = None,
         with_documents: bool = False,
     ) -> DataFrame:
-        """Apply ``compute(packed[, counts])`` to each block. Its columns follow those of the block's key."""
+        """Apply ``compute(packed[, the counts of its terms])`` to each block. Its columns follow the block's key."""
         keys = ["block", self.group]
         result = _keyed_schema(self.blocks, keys, schema)
         blocks = (self.blocks if with_documents else self.blocks.drop(*DOCUMENT)).groupBy(*keys)
         if counts is None:
             return blocks.applyInArrow(lambda key, left: _keyed(keys, key, compute(left)), result)
-        both = blocks.cogroup(counts.groupBy(*keys))
+        addressed = self.common_terms.join_scattered(self.block_terms, counts, [self.group, "term"])
+        both = blocks.cogroup(addressed.select(*keys, *counts.drop(self.group).columns).groupBy(*keys))
         return both.applyInArrow(lambda key, left, right: _keyed(keys, key, compute(left, right)), result)
 
 
 @dataclass(frozen=True)
 class TopicModels:
-    """The models of all groups: how often each topic accounts for each term, listed per block."""
+    """The models of all groups: how often each topic accounts for each term, in one row per term."""
 
     corpus: Corpus
     counts: DataFrame
@@ -109,8 +117,9 @@ class TopicModels:
         """Fit several numbers of topics side by side, in the same passes over the corpus."""
         columns = [name for size in sizes for name in topic_columns(size)]
         schema = ", ".join(["term string", *(f"{name} double" for name in columns)])
-        same_term = Window.partitionBy("term", corpus.group)
-        over_blocks = {name: F.sum(name).over(same_term) for name in columns}
+
+        def over_blocks(partial: DataFrame) -> DataFrame:
+            return partial.groupBy(corpus.group, "term").agg(*(F.sum(name).alias(name) for name in columns))
 
         def start(packed: pa.Table) -> dict:
             return reduce(or_, (Block(packed, size).random_counts(seed) for size in sizes))
@@ -118,20 +127,18 @@ class TopicModels:
         def improve(packed: pa.Table, counts: pa.Table) -> dict:
             return reduce(or_, (Block(packed, size).expected_counts(counts) for size in sizes))
 
-        counts = corpus.per_block(start, schema).withColumns(over_blocks)
+        counts = over_blocks(corpus.per_block(start, schema))
         for iteration in range(1, iterations + 1):
-            counts = corpus.per_block(improve, schema, counts).withColumns(over_blocks)
+            counts = over_blocks(corpus.per_block(improve, schema, counts))
             if iteration == iterations or iteration % ITERATIONS_PER_CHECKPOINT == 0:
                 counts = materialize(counts, "topic-counts")
-        keys = ["block", corpus.group, "term"]
-        return [cls(corpus, counts.select(*keys, *topic_columns(size)), size) for size in sizes]
+        return [cls(corpus, counts.select(corpus.group, "term", *topic_columns(size)), size) for size in sizes]
 
     def top_terms(self, n_terms: int = TERMS_PER_TOPIC) -> DataFrame:
         """``(group, topic, rank, term, weight)``: the likeliest terms of each topic and their probability."""
         group, columns = self.corpus.group, topic_columns(self.n_topics)
-        per_term = self.counts.where(F.col("term") != ALL_TERMS).groupBy(group, "term")
-        smoothed = per_term.agg(F.array(*(F.max(name) + TERM_PRIOR for name in columns)).alias("counts"))
-        cells = smoothed.select(group, "term", F.posexplode("counts").alias("topic", "count"))
+        smoothed = F.posexplode(F.array(*(F.col(name) + TERM_PRIOR for name in columns))).alias("topic", "count")
+        cells = self.counts.where(F.col("term") != ALL_TERMS).select(group, "term", smoothed)
         # Rounded, so that the order of summation cannot break a tie between terms.
         cells = cells.withColumn("count", F.rint(F.col("count") * 1e6))
         totals = cells.groupBy(group, "topic").agg(F.sum("count").alias("total"))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tallyworks.operators.topics import Corpus, TopicModels, compare_topic_count
 from tallyworks.plans import airlines_sql
 from tallyworks.plans import airlines as plans
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows_of, run_sql
 
 SUBJECTS = {"three subjects": "abc", "six subjects": "uvwxyz"}
 
@@ -85,6 +86,14 @@ def test_a_model_depends_neither_on_its_blocks_nor_on_other_groups(planted, monk
     assert_rows(together.where("name = 'six subjects'"), rows_of(alone))
 
 
+def test_counts_are_summed_before_the_shuffle_into_one_row_per_term(planted, monkeypatch):
+    corpus = Corpus.of(planted, "name")
+    monkeypatch.setattr(topics, "materialize", lambda rows, _: rows)
+    counts = TopicModels.fit(corpus, iterations=2).counts
+    assert "partial_sum" in physical_plan(counts) and "Window" not in physical_plan(counts)
+    assert counts.columns == ["name", "term", *topic_columns(3)]
+
+
 def test_the_chosen_number_of_topics_follows_the_subjects(planted):
     scores = compare_topic_counts(planted, "name", sizes=(1, 3, 8))
     assert_rows(scores.where("chosen").select("name", "n_topics"), [("three subjects", 3), ("six subjects", 8)])
@@ -109,6 +118,9 @@ def test_every_airline_gets_distinct_topics_of_its_own_vocabulary(spark, request
         assert [row.rank for row in rows] == list(range(1, min(10, len(vocabularies[name])) + 1))
         assert len({row.term for row in rows} & set(vocabularies[name])) == len(rows)
         assert weights == sorted(weights, reverse=True) and weights[-1] > 0 and sum(weights) <= 1
+    for name in {name for name, _ in lists if data == "medium_dir"}:
+        listed = {row.term for topic in range(3) for row in lists[name, topic]}
+        assert fmean(map(vocabularies[name].get, listed)) > fmean(vocabularies[name].values())
 
 
 def test_the_two_sides_get_the_topics_of_their_airlines(spark, odd_dir):
