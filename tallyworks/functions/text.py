@@ -64,6 +64,11 @@ def letter_terms(text: Column, min_length: int = 4) -> Column:
     return _matches(F.lower(text), rf"(?<!\S)\p{{L}}{{{min_length},}}+(?!\S)")
 
 
+def letter_runs(text: Column) -> Column:
+    """The lower-case runs of letters, so that ``Don't`` gives ``don`` and ``t``."""
+    return _matches(F.lower(text), r"\p{L}+")
+
+
 def alphanumeric_runs(text: Column) -> Column:
     """The lower-case runs of letters and digits, so that ``#Flight`` gives ``flight``."""
     return _matches(F.lower(text), r"[\p{L}\p{Nd}]+")

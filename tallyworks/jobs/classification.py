@@ -21,6 +21,7 @@ REPORT_SCHEMA = (
     "reg_param double, elastic_net double, max_depth int, accuracy double, weighted_f1 double, "
     "weighted_precision double, weighted_recall double"
 )
+POST_COLUMNS = ("airline_sentiment", "text")
 GRIDS = (classifiers.REGRESSION_GRID, classifiers.TREE_GRID)
 
 
@@ -38,9 +39,9 @@ def training_rows(examples: DataFrame) -> DataFrame:
 def report_classifiers(spark: SparkSession, posts_csv: str, output: str, word_lists: DataFrame) -> DataFrame:
     """Tune a regression and a tree on one split of the posts and write their quality on the test rows."""
     require_absent(spark, output)
-    posts = materialize(_read_posts(spark, posts_csv), "posts")
-    examples = prepare_examples(posts, word_lists)
-    counts = _count_rows(posts)
+    flagged = with_buckets(_flagged(fill_cluster(_read_posts(spark, posts_csv))), caseless_stop_words(word_lists))
+    posts = materialize(flagged, "posts")
+    examples, counts = posts.where(F.col("label").isNotNull()), _count_rows(posts)
 
     def assess(grid: Sequence[classifiers.Setting]) -> dict:
         setting, model = classifiers.tune(training_rows(examples), grid)
@@ -66,7 +67,8 @@ def store_model(
 ) -> None:
     """Train one setting on all usable posts and store it in a new folder, for scoring other posts."""
     require_absent(spark, output)
-    SentimentModel.train(read_csv_as_text(spark, posts_csv), caseless_stop_words(word_lists), setting).save(output)
+    posts = read_csv_as_text(spark, posts_csv, POST_COLUMNS)
+    SentimentModel.train(posts, caseless_stop_words(word_lists), setting).save(output)
 
 
 def report_lexicon(posts: DataFrame, word_lists: DataFrame, output: str) -> DataFrame:
@@ -80,18 +82,29 @@ def report_lexicon(posts: DataFrame, word_lists: DataFrame, output: str) -> Data
 
 def _read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Where a post has no numeric id, a hash of its text keeps its copies on one side of the split."""
-    posts = read_csv_as_text(spark, path)
+    posts = read_csv_as_text(spark, path, POST_COLUMNS)
     given = [F.col(name).try_cast("bigint") for name in posts.columns if name.lower() == "post_id"]
     return posts.select(F.coalesce(*given, F.xxhash64("text")).alias("post_id"), "airline_sentiment", "text")
 
 
-def _count_rows(posts: DataFrame) -> Row:
+def _flagged(posts: DataFrame) -> DataFrame:
+    """Every row with ``has_text``, its split and its fold. Only usable ones keep their ``label`` and ``text``."""
     usable = labelled_posts.has_text() & labelled_posts.has_known_label()
-    counts = labelled_posts.assign_splits(posts).agg(
-        F.count("*").alias("n_raw"),
-        F.count_if(labelled_posts.has_text()).alias("n_with_text"),
-        F.count_if(usable).alias("n_usable"),
-        *(F.count_if(usable & (F.col("split") == split)).alias(f"n_{split}") for split in ("train", "test")),
+    return labelled_posts.assign_splits(posts).select(
+        labelled_posts.has_text().alias("has_text"),
+        F.when(usable, F.col("airline_sentiment")).alias("label"),
+        F.when(usable, F.col("text")).alias("text"),
+        "split",
+        "fold",
+    )
+
+
+def _count_rows(posts: DataFrame) -> Row:
+    counts = posts.selectExpr(
+        "count(*) AS n_raw",
+        "count_if(has_text) AS n_with_text",
+        "count(label) AS n_usable",
+        *(f"count(label) FILTER (WHERE split = '{split}') AS n_{split}" for split in ("train", "test")),
     )
     return counts.first()
 

@@ -1,8 +1,11 @@
 """Training, tuning and applying sentiment classifiers with MLlib.
 
-Examples have a ``label`` and the hash ``buckets`` of their tokens. Vectors get one dimension per bucket
-that occurs in training. A regression gives an unused bucket no weight anyway, so this is the model of the
-full hash space, but each task returns a gradient only as wide as the data makes it.
+Examples have a ``label`` and the hash ``buckets`` of their tokens, and every token counts in every model.
+
+A regression's vectors get one dimension per bucket that occurs in training. An unused bucket would get no weight
+anyway, so this is the model of the full hash space, but each task returns a gradient only as wide as the data
+makes it. Trees and networks hold every example as a dense row, so their buckets are hashed once more, into
+``width`` dimensions.
 """
 
 import math
@@ -20,21 +23,20 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sentiment import LABELS, label_number, label_of_number
-from tallyworks.operators.features import HASH_BUCKETS
 from tallyworks.operators.labelled_posts import N_FOLDS, SEED
 from tallyworks.parallelism import concurrently
 from tallyworks.workspace import cached
 
 REGRESSION_ITERATIONS = 10
-# Trees and networks hold every example as a dense row, so they see only the commonest buckets.
-TREE_FEATURES = 256
-NEURAL_FEATURES = 512
+DENSE_WIDTH = 1024
+# The greatest vocabulary that MLlib accepts. It is the hashing that bounds the buckets.
+ALL_BUCKETS = 2**31 - 1
 # Every task of every iteration returns a dense gradient, which must stay small beside the rows it read.
 MIN_ROWS_PER_TASK = 10_000
 # Summed over this many levels, the gradients of a million tasks leave the executors as about thirty.
@@ -51,7 +53,7 @@ class Regression:
     elastic_net: float
     use_idf: bool = False
     model: ClassVar[str] = "logistic_regression"
-    max_features: ClassVar[int] = HASH_BUCKETS
+    width: ClassVar[None] = None
 
     def __str__(self) -> str:
         return f"{self.reg_param}/{self.elastic_net}"
@@ -74,8 +76,8 @@ class Tree:
     """A Gini decision tree. Its predictions name the ``leaf`` that a row falls into."""
 
     max_depth: int
+    width: int = DENSE_WIDTH
     model: ClassVar[str] = "decision_tree"
-    max_features: ClassVar[int] = TREE_FEATURES
 
     def __str__(self) -> str:
         return str(self.max_depth)
@@ -90,8 +92,8 @@ class NeuralNet:
 
     hidden_units: int = 16
     iterations: int = 25
+    width: int = DENSE_WIDTH
     model: ClassVar[str] = "neural_network"
-    max_features: ClassVar[int] = NEURAL_FEATURES
 
     def __str__(self) -> str:
         return f"{self.hidden_units}/{self.iterations}"
@@ -114,35 +116,39 @@ TF_IDF_REGRESSION = Regression(0.01, 0.2, use_idf=True)
 
 @dataclass(frozen=True)
 class Trial:
-    """The weighted F1 of one setting on each fold, after fitting on the other folds."""
+    """The weighted F1 of one setting on each fold, after fitting on the other folds.
+
+    A fold that is empty, or that leaves nothing to fit on, has no score.
+    """
 
     setting: Setting
-    fold_f1: list[float]
+    fold_f1: list[float | None]
 
     @property
-    def mean_f1(self) -> float:
-        return fmean(self.fold_f1)
+    def mean_f1(self) -> float | None:
+        scores = [f1 for f1 in self.fold_f1 if f1 is not None]
+        return fmean(scores) if scores else None
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
-    return max(trials, key=lambda trial: trial.mean_f1)
+    return max(trials, key=lambda trial: trial.mean_f1 or 0.0)
 
 
 def fit(training: DataFrame, setting: Setting) -> PipelineModel:
     """Fit one setting on all of ``training``."""
-    with _vectorized(training, setting.max_features) as examples:
+    with _vectorized(training, setting.width) as examples:
         return examples.fit_pipeline(setting)
 
 
 def cross_validate(training: DataFrame, grid: Sequence[Setting]) -> list[Trial]:
     """Score the settings of one kind of model on the folds that the ``fold`` column defines."""
-    with _vectorized(training, grid[0].max_features) as examples:
+    with _vectorized(training, grid[0].width) as examples:
         return examples.cross_validate(grid)
 
 
 def tune(training: DataFrame, grid: Sequence[Setting]) -> tuple[Setting, PipelineModel]:
     """Choose the setting with the best cross-validated F1 and fit it again on all of ``training``."""
-    with _vectorized(training, grid[0].max_features) as examples:
+    with _vectorized(training, grid[0].width) as examples:
         setting = best_trial(examples.cross_validate(grid)).setting
         return setting, examples.fit_pipeline(setting)
 
@@ -163,7 +169,7 @@ def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
 class _Examples:
     """Training vectors that are computed once and shared by every fit of a search."""
 
-    vectorizer: CountVectorizerModel
+    vectorizer: CountVectorizerModel | HashingTF
     n_features: int
     vectors: DataFrame
 
@@ -174,10 +180,10 @@ class _Examples:
         """MLlib's ``CrossValidator`` hides the score of each fold and runs the folds one after another."""
         filled_folds = {row.fold for row in self.vectors.select("fold").distinct().collect()}
 
-        def score(run: tuple[Setting, int]) -> float:
+        def score(run: tuple[Setting, int]) -> float | None:
             setting, fold = run
             if fold not in filled_folds or len(filled_folds) == 1:
-                return 0.0
+                return None
             held_out = F.col("fold") == fold
             scored = self._fit(setting, self.vectors.where(~held_out)).transform(self.vectors.where(held_out))
             return MulticlassClassificationEvaluator(labelCol="target", metricName="f1").evaluate(scored)
@@ -191,23 +197,22 @@ class _Examples:
 
 
 @contextmanager
-def _vectorized(training: DataFrame, max_features: int) -> Iterator[_Examples]:
-    vectorizer = _fit_vectorizer(training, max_features)
-    n_features = len(vectorizer.vocabulary)
-    if not n_features:
+def _vectorized(training: DataFrame, width: int | None) -> Iterator[_Examples]:
+    columns = {"inputCol": "buckets", "outputCol": "features"}
+    if width:
+        vectorizer, n_features = HashingTF(numFeatures=width, **columns), width
+    else:
+        used = training.select(F.explode("buckets").alias("bucket")).distinct().selectExpr("array(bucket) AS buckets")
+        vectorizer = CountVectorizer(vocabSize=ALL_BUCKETS, **columns).fit(used)
+        n_features = len(vectorizer.vocabulary)
+    n_rows = training.count()
+    if not n_rows or not n_features:
         raise ValueError("There are no training rows with any token to learn from.")
     vectors = vectorizer.transform(training).select(
         F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": n_features}}),
         label_number(F.col("label")).cast("double").alias("target", metadata=TARGET_METADATA),
         *(["fold"] if "fold" in training.columns else []),
     )
-    n_tasks = math.ceil(training.count() / max(n_features, MIN_ROWS_PER_TASK))
+    n_tasks = math.ceil(n_rows / max(n_features, MIN_ROWS_PER_TASK))
     with cached(vectors.coalesce(n_tasks)) as shared:
         yield _Examples(vectorizer, n_features, shared)
-
-
-def _fit_vectorizer(training: DataFrame, max_features: int) -> CountVectorizerModel:
-    """The commonest buckets are picked here, because MLlib would break their ties by the partitioning."""
-    counts = training.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
-    commonest = counts.orderBy(F.desc("count"), "bucket").limit(max_features).selectExpr("array(bucket) AS buckets")
-    return CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=max_features).fit(commonest)

@@ -62,9 +62,10 @@ class SentimentModel:
         """Add ``classes`` for the array ``sentences``: a stand-in for the word-list scorer.
 
         The lead of positive over negative probability, from -1 to 1, is spread over the classes 0 to 4.
-        Equal texts are scored once.
+        Equal texts are scored once. Deliveries are numbered, so that the copies of a hot one are salted apart.
         """
-        keyed = materialize(posts.withColumn("_text", F.sha2(F.to_json("sentences"), 256)), "sentences")
+        marks = {"_text": F.sha2(F.to_json("sentences"), 256), "_delivery": F.monotonically_increasing_id()}
+        keyed = materialize(posts.withColumns(marks), "sentences")
         sentences = keyed.select("_text", F.posexplode("sentences").alias("place", "text")).distinct()
         chance = {label: F.get("probabilities", number) for number, label in enumerate(LABELS)}
         lead = chance["positive"] - chance["negative"]

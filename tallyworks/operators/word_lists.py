@@ -15,20 +15,20 @@ from tallyworks.workspace import small_frame
 Lookup = Callable[[Column], Column]
 
 MAX_INLINE_WORDS = 50_000
-MAX_INLINE_WORD_LENGTH = 100
+MAX_INLINE_BYTES = 4 << 20
 
 
 class WordList:
     """Words with a number each, for lookups inside the array of words of a row.
 
     A short list travels with the tasks as a literal hash table, so rows are annotated where they lie. A
-    list beyond ``max_inline_words`` stays distributed and is joined to the words of the rows.
+    list beyond ``max_inline_words`` or a few megabytes stays distributed and is joined to the words of the rows.
     """
 
     def __init__(self, entries: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
         """``entries`` has ``word`` and optionally ``value``. Of several values for a word, the greatest wins."""
         value = F.col("value") if "value" in entries.columns else F.lit(1)
-        self.entries = entries.groupBy("word").agg(F.max(value).alias("value"))
+        self.entries = entries.dropna(subset="word").groupBy("word").agg(F.max(value).alias("value"))
         self._inline = self._inline_lookup(max_inline_words)
 
     def annotate(self, rows: DataFrame, name: str, words: Column, build: Callable[[Lookup], Column]) -> DataFrame:
@@ -56,10 +56,10 @@ class WordList:
 
     def _inline_lookup(self, max_words: int) -> Lookup | None:
         """Spark scans a map literal from the start, so the words are dealt into many maps by checksum."""
-        short_word = F.when(F.length("word") <= MAX_INLINE_WORD_LENGTH, F.col("word"))
-        entries = self.entries.select(short_word, "value").limit(max_words + 1).collect()
-        if len(entries) > max_words or any(word is None for word, _ in entries):
+        n_words, n_bytes = self.entries.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
+        if n_words > max_words or (n_bytes or 0) > MAX_INLINE_BYTES:
             return None
+        entries = self.entries.collect()
         slots: list[dict[str, int]] = [{} for _ in range(len(entries) + 1)]
         for word, value in entries:
             slots[zlib.crc32(word.encode()) % len(slots)][word] = value

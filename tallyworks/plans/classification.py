@@ -10,6 +10,7 @@ from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.metrics import confusion
 from tallyworks.operators.tf_idf import with_tf_idf
 from tallyworks.operators.word_lists import WordList
+from tallyworks.operators.word_weights import weightiest_words
 from tallyworks.parallelism import concurrently
 from tallyworks.plans.inputs import as_csv_folder
 from tallyworks.sources.dataset import read_table
@@ -103,6 +104,11 @@ def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, TRIAL_SCHEMA)
 
 
+def sentiment_model_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that weigh most for each label in a regression on all usable rows."""
+    return weightiest_words(_posts(spark, data_dir), _stop_words(spark, data_dir))
+
+
 def lexicon_classifier_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How well word-list sentiment matches the human labels, also written as a report."""
     path = output or scratch_path(spark, "lexicon-report")

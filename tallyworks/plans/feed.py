@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators import classifiers, feed
+from tallyworks.operators import feed
 from tallyworks.operators.features import caseless_stop_words
 from tallyworks.operators.lexicon import Lexicon
+from tallyworks.operators.recursive_network import RecursiveNetwork
 from tallyworks.operators.sentiment_model import SentimentModel
 from tallyworks.operators.word_lists import WordList, words_in
 from tallyworks.sources.dataset import read_table, stream_table
@@ -47,21 +48,17 @@ def sentence_sentiment_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.sentence_rows(_english_posts(spark, data_dir), lexicon.classify_sentences)
 
 
-def neural_sentence_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The class and bucket that a stored neural network gives each sentence of the English posts.
-
-    If there is no network at ``output`` yet, one is first trained on ``airline_posts``. It reads
-    a sentence as a bag of words and does not parse it.
-    """
-    path = output or scratch_path(spark, "network")
-    network = SentimentModel.load_or_train(spark, path, lambda: _train(spark, data_dir, classifiers.NeuralNet()))
-    return feed.sentence_rows(_english_posts(spark, data_dir), network.classify_sentences)
+def neural_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class and bucket that the pretrained recursive network gives each sentence of every post."""
+    network = RecursiveNetwork.load(*(read_table(spark, data_dir, name) for name in ("word_vectors", "model_weights")))
+    posts = read_table(spark, data_dir, "live_posts").select("post_id", "text").dropna().distinct()
+    return feed.sentence_rows(posts, network.classify_sentences)
 
 
 def stream_model_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What a regression, trained on ``airline_posts`` and stored, says of each English post of the stream."""
     destination = output or scratch_path(spark, "model-sentiment")
-    job = ModelSentiment(spark, destination, lambda: _train(spark, data_dir, classifiers.UNTUNED_REGRESSION))
+    job = ModelSentiment(spark, destination, lambda: _train(spark, data_dir))
     return _result_of(job, data_dir)
 
 
@@ -111,9 +108,9 @@ def _english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.distinct_english(read_table(spark, data_dir, "live_posts"))
 
 
-def _train(spark: SparkSession, data_dir: str, setting: classifiers.Setting) -> SentimentModel:
+def _train(spark: SparkSession, data_dir: str) -> SentimentModel:
     stop_words = caseless_stop_words(_word_lists(spark, data_dir))
-    return SentimentModel.train(read_table(spark, data_dir, "airline_posts"), stop_words, setting)
+    return SentimentModel.train(read_table(spark, data_dir, "airline_posts"), stop_words)
 
 
 def _result_of(job: StreamJob, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tallyworks.functions.sentiment import LABELS
-from tallyworks.operators import classifiers, features
+from tallyworks.operators import classifiers, features, feed
 from tallyworks.operators.labelled_posts import assign_splits
 from tallyworks.operators.metrics import quality
+from tallyworks.operators.sentiment_model import SentimentModel
 from tallyworks.plans import classification_sql, feed_sql
 from tallyworks.plans import classification as plans
 from tallyworks.plans import feed as feed_plans
+from tallyworks.sources.dataset import read_table
 from tests import by_hand
 from tests.odd_rows import odd_tables, write_dataset
 from tests.support import assert_rows, frame, lines_in, rows_of, run_sql, utc
@@ -113,7 +115,9 @@ def test_models_beat_the_commonest_label_on_held_out_posts(spark, request, data,
         assert all(labels[row.leaf][row.prediction] == max(labels[row.leaf].values()) for row in predictions)
 
 
-@pytest.mark.parametrize("plan", [plans.tf_idf_logistic_predictions, plans.tree_sentiment_predictions])
+@pytest.mark.parametrize(
+    "plan", [plans.logistic_sentiment_predictions, plans.tf_idf_logistic_predictions, plans.tree_sentiment_predictions]
+)
 def test_test_rows_do_not_reach_the_model(spark, odd_dir, tmp_path, plan):
     before = plan(spark, odd_dir)
     held_out = {row.label_id for row in before.where("split = 'test'").collect()}
@@ -127,6 +131,18 @@ def test_test_rows_do_not_reach_the_model(spark, odd_dir, tmp_path, plan):
     assert_rows(after.where("split = 'train'"), rows_of(before.where("split = 'train'")))
 
 
+def test_the_report_tunes_on_the_training_rows_alone(spark, odd_dir, monkeypatch):
+    offered = []
+
+    def tune(training, grid):
+        offered.append(rows_of(training.groupBy("split").count()))
+        return grid[0], classifiers.fit(training, grid[0])
+
+    monkeypatch.setattr(classifiers, "tune", tune)
+    plans.sentiment_classifier_report(spark, odd_dir)
+    assert offered == [[("train", plans.split_train_test(spark, odd_dir).where("split = 'train'").count())]] * 2
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "learnable_dir"])
 def test_cross_validation_chooses_the_best_setting_of_each_model(spark, request, data):
     trials = plans.cross_validation_scores(spark, request.getfixturevalue(data)).collect()
@@ -187,9 +203,29 @@ def test_the_streamed_model_agrees_with_clear_word_list_verdicts(spark, medium_d
         assert clear.count(label) >= 0.8 * len(clear) > 0
 
 
-def test_the_network_classes_every_sentence_much_as_the_word_lists_do(spark, medium_dir):
+@pytest.mark.parametrize("setting", [classifiers.Tree(2, width=16), classifiers.NeuralNet(iterations=1, width=16)])
+def test_every_token_counts_in_a_narrow_vector(spark, setting):
+    rows = [(LABELS[number % 3], 0, [str(7 * number + step) for step in range(number)]) for number in range(60)]
+    examples = frame(spark, EXAMPLES, rows)
+    vectors = classifiers.fit(examples, setting).stages[0].transform(examples).collect()
+    assert all(len(row.features) == 16 and row.features.toArray().sum() == len(row.buckets) for row in vectors)
+
+
+def test_a_fold_that_was_not_run_has_no_score(spark):
+    examples = frame(spark, EXAMPLES, [("neutral", 0, ["1"]), ("neutral", 1, ["1"])])
+    [trial] = classifiers.cross_validate(examples, classifiers.TREE_GRID[:1])
+    assert (trial.fold_f1, trial.mean_f1) == ([1.0, 1.0, None], 1.0)
+
+
+def trained_network(spark, data_dir: str):
+    stop_words = features.caseless_stop_words(read_table(spark, data_dir, "word_lists"))
+    model = SentimentModel.train(read_table(spark, data_dir, "airline_posts"), stop_words, classifiers.NeuralNet())
+    return feed.sentence_rows(feed.distinct_english(read_table(spark, data_dir, "live_posts")), model.classify_sentences)
+
+
+def test_a_trained_network_classes_every_sentence_much_as_the_word_lists_do(spark, medium_dir):
     by_lists = spark.createDataFrame(run_sql(medium_dir, feed_sql.SENTENCE_CLASSES))
-    by_network = feed_plans.neural_sentence_sentiment(spark, medium_dir).toDF(*by_lists.columns[:3], "neural", "_")
+    by_network = trained_network(spark, medium_dir).toDF(*by_lists.columns[:3], "neural", "_")
     both = by_lists.join(by_network, by_lists.columns[:3], "full")
     summary = both.agg(F.count("*"), F.count("neural"), F.collect_set("neural"), F.corr("neural", "sentiment_class"))
     n_rows, n_classed, classes, correlation = summary.first()
@@ -197,8 +233,35 @@ def test_the_network_classes_every_sentence_much_as_the_word_lists_do(spark, med
     assert sorted(classes) == [0, 1, 2, 3, 4] and correlation > 0.6
 
 
-def test_the_network_classes_odd_sentences_and_reads_the_clear_ones(spark, learnable_dir):
-    classed = feed_plans.neural_sentence_sentiment(spark, learnable_dir).collect()
+def test_a_trained_network_classes_odd_sentences_and_reads_the_clear_ones(spark, learnable_dir):
+    classed = trained_network(spark, learnable_dir).collect()
     expected = rows_of(run_sql(learnable_dir, feed_sql.SENTENCE_CLASSES))
     assert sorted(row[:3] for row in classed) == sorted(row[:3] for row in expected)
     assert {row.sentence: row.bucket for row in classed if row.post_id == -1} == CLEAR_SENTENCES
+
+
+def test_the_weightiest_words_of_a_label_are_mostly_on_its_list(spark, medium_dir):
+    lists = by_hand.word_sets(medium_dir)
+    stop_words = {word.lower() for word in lists["stop"]} | {""}
+    texts = (by_hand.without_punctuation(text).lower() for text in usable_texts(medium_dir).values())
+    n_rows = Counter(word for text in texts for word in {*by_hand.split_at(text, by_hand.WHITE_SPACE)} - stop_words)
+    top = plans.sentiment_model_top_words(spark, medium_dir).orderBy("rank").collect()
+    assert all(row.n_rows == n_rows[row.word] >= 10 for row in top)
+    for label, opposite in zip(LABELS, reversed(LABELS)):
+        own = [row for row in top if row.label == label]
+        assert [row.rank for row in sorted(own, key=lambda row: (-row.weight, row.word))] == list(range(1, 21))
+        n_listed, n_opposed = (sum(row.word in lists[name] for row in own) for name in (label, opposite))
+        assert label == "neutral" or n_listed >= max(5, n_opposed + 1)
+
+
+def test_one_label_explains_nothing(spark, tmp_path):
+    tables = odd_tables()
+    tables["airline_posts"] = [row for row in tables["airline_posts"] if row[3] not in LABELS[:2]]
+    assert plans.sentiment_model_top_words(spark, write_dataset(tmp_path, tables)).collect() == []
+
+
+def test_the_preview_prints_twenty_rows_without_cutting_them(spark, medium_dir, capsys):
+    subset = plans.limit_labelled_posts(spark, medium_dir).orderBy("row_no").collect()
+    printed = capsys.readouterr().out
+    assert "\n|20 " in printed and "\n|21 " not in printed
+    assert all(row.text in printed for row in subset[:20] if row.text.isprintable())

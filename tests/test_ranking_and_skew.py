@@ -1,10 +1,15 @@
 import random
+from string import digits
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import skew
+from tallyworks.operators.features import caseless_stop_words
+from tallyworks.operators.lexicon import Lexicon
 from tallyworks.operators.ranking import newest_per_key, number_rows, top_k, top_k_per_group
+from tallyworks.operators.sentiment_model import SentimentModel
+from tallyworks.sources.dataset import read_table
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
 
@@ -68,6 +73,29 @@ def test_salted_join_spreads_a_hot_key(spark):
     assert largest_partition(joined) < 6_000
 
 
+@pytest.mark.usefixtures("everything_is_hot", "without_coalescing")
+@pytest.mark.parametrize("scorer", ["model", "joined word list"])
+def test_a_post_redelivered_as_a_third_of_the_rows_is_spread(spark, odd_dir, scorer):
+    lists = read_table(spark, odd_dir, "word_lists")
+    if scorer == "model":
+        judge = SentimentModel.train(read_table(spark, odd_dir, "airline_posts"), caseless_stop_words(lists))
+    else:
+        judge = Lexicon(lists, max_inline_words=0)
+    ids = spark.range(9000, numPartitions=24).selectExpr("IF(id % 3 = 0, 0, id) AS post_id")
+    posts = ids.withColumn("sentences", F.array(F.translate(F.format_string("good %d", "post_id"), digits, "abcdefghij")))
+    scored = judge.classify_sentences(posts)
+    assert largest_partition(scored.where("size(classes) = 1")) < 2700
+
+
+@pytest.mark.parametrize(("n_cells", "broadcast"), [(6, True), (5, False)])
+@pytest.mark.usefixtures("everything_is_hot")
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch, n_cells, broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_CELLS", n_cells)
+    joined = skew.lookup_join(spark.range(2, 5), spark.range(3).withColumn("twice", 2 * F.col("id")), ["id"], "left")
+    assert ("Broadcast" in physical_plan(joined)) == broadcast
+    assert_rows(joined, [(2, 4), (3, None), (4, None)])
+
+
 @pytest.mark.usefixtures("everything_is_hot")
 def test_tiles_hold_each_pair_once_and_spread_a_large_key(spark):
     left = frame(spark, "key int, a int", [(1, a) for a in range(40)] + [(2, 0), (3, 0)])

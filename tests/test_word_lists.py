@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import feed
 from tallyworks.operators.lexicon import Lexicon
-from tallyworks.operators.word_lists import MAX_INLINE_WORDS, WordList, words_in
+from tallyworks.operators.word_lists import MAX_INLINE_BYTES, MAX_INLINE_WORDS, WordList, words_in
 from tallyworks.plans import feed_sql
 from tallyworks.sources.dataset import read_table
 from tests.support import assert_matches_sql, assert_rows, frame, physical_plan
@@ -29,6 +29,13 @@ def test_only_a_list_within_the_bound_travels_with_the_tasks(spark, n_words, shu
     assert_rows(kept, [(0, ["0"] if n_words else [])])
 
 
+@pytest.mark.parametrize(("n_characters", "shuffles"), [(5000, False), (MAX_INLINE_BYTES + 1, True)])
+def test_a_long_line_matters_only_by_the_bytes_of_the_whole_list(spark, n_characters, shuffles):
+    word_list = WordList(spark.range(1).select(F.repeat(F.lit(";"), n_characters).alias("word")))
+    kept = word_list.keep(spark.range(1), "kept", F.array(F.col("id").cast("string")))
+    assert ("Exchange" in physical_plan(kept)) == shuffles
+
+
 @pytest.mark.usefixtures("everything_is_hot")
 def test_messages_are_the_same_with_lists_too_long_to_inline(spark, odd_dir):
     lists = read_table(spark, odd_dir, "word_lists")
