@@ -6,17 +6,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.jobs import baskets, classification, ingestion, ratings, routes, topics, words
+from tallyworks.jobs import baskets, classification, ingestion, ratings, routes, topics, unpacked_files, words
 from tallyworks.operators import classifiers
 from tallyworks.operators.feed import tracked_keywords
 from tallyworks.operators.itemsets import MIN_SUPPORT
 from tallyworks.operators.lexicon import Lexicon
+from tallyworks.operators.recursive_network import RecursiveNetwork
 from tallyworks.operators.rules import MIN_CONFIDENCE
 from tallyworks.operators.sentiment_model import SentimentModel
 from tallyworks.operators.word_lists import english_stop_words, given_words
 from tallyworks.plans.catalogue import all_plans
 from tallyworks.session import build_session
-from tallyworks.sources.dataset import SCHEMAS, stream_folder
+from tallyworks.sources.dataset import SCHEMAS, read_table, stream_folder
+from tallyworks.sources.filesystem import require_absent
+from tallyworks.sources.stored_table import KEY_BUCKETS, Versions
 from tallyworks.sources.text_files import read_lines, read_word_lists
 from tallyworks.sources.urls import Fetcher, as_downloads, fetch_manifest, files_as_downloads
 from tallyworks.streaming.base import BATCH_INTERVAL
@@ -25,6 +28,8 @@ from tallyworks.streaming.sentiment import SentimentMessages
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 WORD_LISTS_HELP = "folder with one list_name=<name> folder of text files per list"
+MANIFEST_HELP = "text files with one URL per line"
+BUCKETS_HELP = "the partitions of a new table; a load rewrites only those that it touches"
 MODEL_KINDS = {
     "regression": classifiers.UNTUNED_REGRESSION,
     "tf-idf": classifiers.TF_IDF_REGRESSION,
@@ -56,19 +61,26 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    sub = command("fetch", _fetch, manifest="text files with one URL per line", output="new table")
-    sub.add_argument("--timeout", type=float, default=Fetcher.timeout_seconds, help="seconds per URL")
-    sub.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="the URL schemes to allow")
+    for sub in (
+        command("fetch", _fetch, manifest=MANIFEST_HELP, output="new table"),
+        command("fetch-unpack", _fetch_unpack, manifest=MANIFEST_HELP, destination="folder", report="new table"),
+    ):
+        sub.add_argument("--timeout", type=float, default=Fetcher.timeout_seconds, help="seconds per megabyte")
+        sub.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="the URL schemes to allow")
 
-    for name, run in (("ingest-texts", _ingest_texts), ("ingest-archives", _ingest_archives)):
-        sub = command(name, run, downloads="the input, see --source", destination="folder of the tables")
+    for name, run in (("ingest-texts", _ingest_texts), ("ingest-archives", _ingest_archives), ("refresh", _refresh)):
+        sub = command(name, run, downloads="the input, see --source", destination="folder to keep current")
         sub.add_argument(
             "--source",
             choices=("downloads", "fetched", "files"),
             default="downloads",
             help="a downloads table, the output of fetch, or a folder of compressed files",
         )
-        sub.add_argument("--export", metavar="FOLDER", help="also write plain files into this new folder")
+        sub.add_argument("--buckets", type=int, default=KEY_BUCKETS, help=BUCKETS_HELP)
+        if run is _refresh:
+            sub.add_argument("--obsolete", metavar="FOLDER", help="list the files to delete in this new folder")
+        else:
+            sub.add_argument("--export", metavar="FOLDER", help="also write plain files into this new folder")
 
     command("top-words", _top_words, books="folder of text files", output="new folder")
 
@@ -92,7 +104,6 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument(
         "--cities", nargs=3, default=(routes.HUB, routes.VIA, routes.END), metavar=("HUB", "VIA", "END")
     )
-    sub.add_argument("--single-line", action="store_true", help="no value has a line break, so split large files")
 
     sub = command("live-sentiment", _live_sentiment, topic="the topic to publish to")
     sub.add_argument("keywords", nargs="+", help="a post must mention one of these")
@@ -102,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
     scorer = sub.add_mutually_exclusive_group(required=True)
     scorer.add_argument("--word-lists", help=f"score with word lists: {WORD_LISTS_HELP}")
     scorer.add_argument("--model", help="score with the model stored in this folder")
+    scorer.add_argument("--network", help="score with the word_vectors and model_weights of this dataset folder")
     sub.add_argument("--brokers", help="Kafka bootstrap servers; default: publish to a folder")
     sub.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches")
     sub.add_argument("--catch-up", action="store_true", help="stop once all landed posts are published")
@@ -110,7 +122,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("kind", choices=MERGED_TABLES)
     sub.add_argument("load", help="Parquet table with the new rows")
     sub.add_argument("table", help="folder of the stored table")
-    sub.add_argument("--name", help="what identifies the load; default: its path")
+    sub.add_argument("--buckets", type=int, default=KEY_BUCKETS, help=BUCKETS_HELP)
+
+    sub = command("folders", _folders, table="folder of a stored table")
+    sub.add_argument("--superseded", action="store_true", help="list instead what only older versions use")
 
     sub = command("plan", _plan)
     sub.add_argument("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
@@ -122,14 +137,30 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch a list of URLs across the cluster."""
-    manifest = read_lines(spark, args.manifest).selectExpr("line AS url").where("trim(url) <> ''")
-    fetched = fetch_manifest(manifest, args.output, Fetcher(tuple(args.schemes), args.timeout))
+    fetched = fetch_manifest(_manifest(spark, args), args.output, Fetcher(tuple(args.schemes), args.timeout))
     fetched.groupBy("status").count().show()
 
 
+def _fetch_unpack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch a list of URLs and unpack their bodies, of any size, as ordinary files."""
+    require_absent(spark, args.report)
+    fetcher = Fetcher(tuple(args.schemes), args.timeout)
+    report = unpacked_files.fetch_and_unpack(_manifest(spark, args), args.destination, fetcher)
+    report.write.parquet(args.report)
+    report.groupBy("status").count().show()
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a folder of decompressed texts and extracted archives up to date."""
+    folder = unpacked_files.PlainFolder(spark, args.destination, args.buckets)
+    folder.refresh(_downloads(spark, args)).groupBy("kind", "change").count().show()
+    if args.obsolete:
+        folder.obsolete().write.text(args.obsolete)
+
+
 def _ingest_texts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the current version of every .bz2 and .gz download, decompressed."""
-    report = ingestion.ingest_texts(_downloads(spark, args), args.destination)
+    report = ingestion.ingest_texts(_downloads(spark, args), args.destination, args.buckets)
     report.groupBy("status", "landed").count().show()
     if args.export:
         ingestion.TextLanding(spark, args.destination).export(args.export)
@@ -137,7 +168,7 @@ def _ingest_texts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_archives(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the entries of the current version of every ZIP download."""
-    entries = ingestion.ingest_archives(_downloads(spark, args), args.destination)
+    entries = ingestion.ingest_archives(_downloads(spark, args), args.destination, args.buckets)
     print(f"Stored entries: {entries.count()}")
     if args.export:
         ingestion.ArchiveLanding(spark, args.destination).export(args.export)
@@ -175,7 +206,7 @@ def _baskets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _routes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a report on the route graph."""
-    routes.report_route_graph(spark, args.flights, *args.cities, multi_line=not args.single_line)
+    routes.report_route_graph(spark, args.flights, *args.cities)
 
 
 def _live_sentiment(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,6 +214,9 @@ def _live_sentiment(spark: SparkSession, args: argparse.Namespace) -> None:
     keywords = tracked_keywords(given_words(spark, "keyword", args.keywords))
     if args.model:
         scorer = SentimentModel.load(spark, args.model).classify_sentences
+    elif args.network:
+        tables = (read_table(spark, args.network, name) for name in ("word_vectors", "model_weights"))
+        scorer = RecursiveNetwork.load(*tables).classify_sentences
     else:
         scorer = Lexicon(read_word_lists(spark, args.word_lists)).classify_sentences
     job = SentimentMessages(spark, args.destination, args.topic, keywords, scorer, args.brokers)
@@ -194,11 +228,20 @@ def _live_sentiment(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge one load into a stored table."""
+    """Merge the files of one load into a stored table, unless it holds them already."""
     table_class, source = MERGED_TABLES[args.kind]
-    rows = spark.read.schema(SCHEMAS[source]).parquet(args.load)
-    merged = table_class(spark, args.table).add(rows, args.name or args.load)
-    print("Merged the load." if merged else "The table holds this load already.")
+    if source == "flights":
+        rows = routes.read_flight_files(spark, args.load)
+    else:
+        rows = spark.read.schema(SCHEMAS[source]).parquet(args.load)
+    merged = table_class(spark, args.table, args.buckets).add(rows)
+    print("Merged the new files." if merged else "The table holds all these files already.")
+
+
+def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the Parquet folders that make up a stored table, for other tools to read."""
+    versions = Versions(spark, args.table)
+    print("\n".join(versions.superseded_folders() if args.superseded else versions.live_folders()))
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -217,6 +260,10 @@ def _stop_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_word_lists(spark, args.word_lists) if args.word_lists else english_stop_words(spark)
 
 
+def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_lines(spark, args.manifest).selectExpr("line AS url").where("trim(url) <> ''")
+
+
 def _downloads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.source == "files":
         return files_as_downloads(spark, args.downloads)

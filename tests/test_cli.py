@@ -12,7 +12,8 @@ from tallyworks.jobs.ingestion import TextLanding
 from tallyworks.jobs.words import WordCountTable
 from tallyworks.plans import airlines_sql, routes_sql, words_sql
 from tallyworks.plans.inputs import as_csv_folder
-from tests.odd_rows import zip_of
+from tests import by_hand
+from tests.odd_rows import write_rows, zip_of
 from tests.support import assert_matches_sql, assert_rows, lines_in, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -77,6 +78,16 @@ def test_baskets_are_appended_strongest_first(tmp_path):
     assert lines_in(tmp_path / "out/rules") == rules * 2
 
 
+def test_baskets_need_only_the_ids_and_the_names(tmp_path):
+    file_with(tmp_path / "lines/1.csv", "order_id,product_id\n1,1\n")
+    file_with(tmp_path / "lines/2.csv", "note,PRODUCT_ID,order_id\nx,1,2\n")
+    products = file_with(tmp_path / "products.csv", "product_name,product_id\nmilk,1\n")
+    run("baskets", tmp_path / "lines", products, tmp_path / "out")
+    assert lines_in(tmp_path / "out/itemsets") == ["pattern,freq", "[milk],2"]
+    with pytest.raises(ValueError, match="order_id"):
+        run("baskets", products, products, tmp_path / "out")
+
+
 def test_routes(tmp_path, capsys):
     header = "ORIGIN_AIRPORT_ID,ORIGIN_CITY_NAME,DEST_AIRPORT_ID,DEST_CITY_NAME\n"
     rows = '01,"A, X",2,B\n01,"A, X",2,B\n5,"A, X",2,B\n01,"A, X",3,C\n2,B,3,C\n3,C,01,"A, X"\n3,C,4,D\n'
@@ -149,10 +160,26 @@ def test_fetch_then_ingest(spark, tmp_path, capsys):
     assert "Stored entries: 2" in capsys.readouterr().out
 
 
-def test_merge_recognises_a_load_by_its_path(spark, odd_dir, tmp_path):
-    for _ in range(2):
-        run("merge", "word-counts", f"{odd_dir}/book_lines.parquet", tmp_path)
-    assert_matches_sql(WordCountTable(spark, str(tmp_path)).read(), odd_dir, words_sql.WORD_TOTALS)
+def test_fetch_unpack_and_refresh(spark, tmp_path):
+    archive = file_with(tmp_path / "files/b.zip", zip_of(("x", b"x"), ("y", b"y")))
+    manifest = file_with(tmp_path / "urls.txt", archive.as_uri())
+    run("fetch-unpack", manifest, tmp_path / "unpacked", tmp_path / "report", "--schemes", "file")
+    assert (tmp_path / "unpacked" / spark.read.parquet(str(tmp_path / "report")).first().folder / "b/y").exists()
+
+    run("refresh", archive, tmp_path / "plain", "--source", "files")
+    archive.write_bytes(zip_of(("x", b"new")))
+    run("refresh", archive, tmp_path / "plain", "--source", "files", "--obsolete", tmp_path / "obsolete")
+    assert (tmp_path / "plain/archives/b/x").read_text() == "new" and lines_in(tmp_path / "obsolete") == ["archives/b/y"]
+
+
+def test_merge_recognises_files_by_their_content_in_a_reused_landing_path(spark, odd_dir, tmp_path, capsys):
+    lines = by_hand.table_rows(odd_dir, "book_lines")
+    for landed in ([row for row in lines if row[0] == "book 1.txt"], lines, lines):
+        write_rows(tmp_path / "landing.parquet", "book_lines", landed)
+        run("merge", "word-counts", tmp_path / "landing.parquet", tmp_path / "table", "--buckets", 2)
+    assert_matches_sql(WordCountTable(spark, str(tmp_path / "table")).read(), odd_dir, words_sql.WORD_TOTALS)
+    run("folders", tmp_path / "table")
+    assert capsys.readouterr().out.count("/part=") == 2
 
 
 def test_plan(spark, odd_dir, tmp_path):
