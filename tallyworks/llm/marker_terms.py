@@ -22,6 +22,7 @@ from tallyworks.llm.texts import ALPHANUMERIC, LEADING_BYTES, Texts
 # Beginnings of words are terms too: a stemmer that needs no knowledge of the language.
 STEM_BYTES = (4, 5, 6, 7)
 MIN_ODDS_RATIO = 8
+MAX_TERMS = 100_000
 COUNTED_BYTES = 4 << 20
 
 
@@ -36,14 +37,21 @@ class MarkerTerms:
     def fit(cls, corpus: DataFrame, examples: DataFrame, min_evidence: float, max_postings: int) -> "MarkerTerms":
         """Select terms on the ``examples`` that are not ``reserved``, and weigh them by all of ``corpus``."""
         hashes = _select(examples, min_evidence, max_postings)
-        idf = inverse_document_frequencies(corpus, len(hashes), lambda strings: _frequencies(strings, hashes).terms)
-        return cls(hashes, idf)
 
-    def vectors(self, strings: pa.Array) -> SparseVectors:
-        """Unit vectors of ``(1 + ln tf) * idf``. A text without any of the terms has an empty one."""
-        terms, frequencies, offsets = _frequencies(strings, self.hashes)
+        def held_terms(strings: pa.Array) -> np.ndarray:
+            return _frequencies(strings, hashes)[0].terms
+
+        return cls(hashes, inverse_document_frequencies(corpus, len(hashes), held_terms))
+
+    def vectors(self, strings: pa.Array) -> tuple[SparseVectors, np.ndarray]:
+        """Unit vectors of ``(1 + ln tf) * idf``, and the share of each text's terms that its vector covers.
+
+        A text without any of the terms has an empty vector.
+        """
+        (terms, frequencies, offsets), n_terms = _frequencies(strings, self.hashes)
         weights = (1 + np.log(frequencies)) * self.idf[terms]
-        return SparseVectors(terms, weights / np.sqrt(sums(weights**2, offsets))[owners(offsets)], offsets)
+        units = weights / np.sqrt(sums(weights**2, offsets))[owners(offsets)]
+        return SparseVectors(terms, units, offsets), sums(frequencies, offsets) / np.maximum(n_terms, 1)
 
 
 def _terms(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,18 +65,20 @@ def _terms(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.hashes, *stems]), np.concatenate([owner, *(owner[chosen] for chosen in longer)])
 
 
-def _frequencies(strings: pa.Array, vocabulary: np.ndarray) -> SparseVectors:
+def _frequencies(strings: pa.Array, vocabulary: np.ndarray) -> tuple[SparseVectors, np.ndarray]:
+    """How often each text holds each term of the vocabulary, and how many terms of any kind it has."""
     hashes, owner = _terms(strings)
     found, terms = locate_rare(vocabulary, hashes)
     cells, counts = np.unique(owner[found] << 32 | terms, return_counts=True)
-    return SparseVectors(cells & 0xFFFFFFFF, counts, np.searchsorted(cells >> 32, np.arange(len(strings) + 1)))
+    offsets = np.searchsorted(cells >> 32, np.arange(len(strings) + 1))
+    return SparseVectors(cells & 0xFFFFFFFF, counts, offsets), np.bincount(owner, minlength=len(strings))
 
 
 def _select(examples: DataFrame, min_evidence: float, max_postings: int) -> np.ndarray:
     """The terms whose examples have label 1 far more often than that label's share of the text would explain.
 
     ``min_evidence`` is the least log-likelihood ratio against that explanation. The strongest terms come first,
-    for as long as the examples hold them at most ``max_postings`` times in all.
+    up to ``MAX_TERMS`` and for as long as the examples hold them at most ``max_postings`` times in all.
     """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -96,6 +106,6 @@ def _select(examples: DataFrame, min_evidence: float, max_postings: int) -> np.n
         for seen, expected in ((positive, share), (negative, 1 - share))
     )
     marking = totals.where((positive * (1 - share) > MIN_ODDS_RATIO * negative * share) & (evidence >= min_evidence))
-    strongest = marking.orderBy(evidence.desc(), "term").limit(max_postings // 16).select("term", "n").toArrow()
+    strongest = marking.orderBy(evidence.desc(), "term").limit(MAX_TERMS).select("term", "n").toArrow()
     affordable = np.cumsum(strongest["n"].to_numpy()) <= max_postings
     return np.sort(strongest["term"].to_numpy().view(np.uint64)[affordable])
