@@ -2,7 +2,7 @@
 
 With attention confined to each document, a piece of ``n`` tokens costs ``n`` in the dense layers and a multiple
 of ``n * n`` in attention. Pieces are dealt at random into shards of bounded size. In each shard the longest piece
-goes first, always to the cheapest sequence that still has room for it.
+goes first, always to the cheapest sequence that still has room for it. Only lengths take part in this, not ids.
 """
 
 import heapq
@@ -38,14 +38,13 @@ def assign_sequences(
     each time. Other columns pass through, except that those three names are replaced. A piece whose length
     is null, negative or above ``max_tokens`` is refused.
     """
-    pieces = store(pieces.drop(*PLACEMENT), "pieces")
-    n_pieces, n_fitting = pieces.selectExpr("count(*)", f"count_if(length BETWEEN 0 AND {max_tokens})").first()
+    measures = [*map(F.col, ("doc_id", "start", "length")), F.monotonically_increasing_id().alias("piece")]
+    rows = store(boxed(pieces.drop(*PLACEMENT), *measures), "pieces")
+    n_pieces, n_fitting = rows.selectExpr("count(*)", f"count_if(length BETWEEN 0 AND {max_tokens})").first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length between 0 and {max_tokens}.")
-    rows = boxed(pieces, *map(F.col, ("doc_id", "start", "length")))
-    # Countless repeats of a row are told apart by their place in the stored table, which a retried task repeats.
     is_repeated = HotKeys.probe(rows, ["doc_id", "start"]).matches(["doc_id", "start"])
-    lot = F.xxhash64(F.lit(seed), "doc_id", "start", F.when(is_repeated, F.monotonically_increasing_id()))
+    lot = F.xxhash64(F.lit(seed), "doc_id", "start", F.when(is_repeated, F.col("piece")))
     shard = F.pmod(lot, F.lit(max(math.ceil(n_pieces / shard_pieces), 1)))
 
     def pack(group: pa.Table) -> Columns:
@@ -54,10 +53,11 @@ def assign_sequences(
         costs = lengths + attention_cost * lengths**2
         sequences, offsets = balance(lengths.tolist(), costs.tolist(), max_tokens)
         sequence_ids = (group["shard"][0].as_py() << 32) + np.array(sequences)
-        return {"row": group["row"], "sequence_id": sequence_ids, "offset": offsets, "cost": costs}
+        return {"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets, "cost": costs}
 
-    schema = f"row struct<{pieces.schema.toDDL()}>, sequence_id bigint, offset bigint, cost double"
-    return map_groups(rows.withColumn("shard", shard), ["shard"], pack, schema).select("row.*", *PLACEMENT)
+    schema = "piece bigint, sequence_id bigint, offset bigint, cost double"
+    layout = store(map_groups(rows.drop("row").withColumn("shard", shard), ["shard"], pack, schema), "layout")
+    return lookup_join(rows, layout, ["piece"]).select("row.*", *PLACEMENT)
 
 
 def balance(lengths: list[int], costs: list[float], max_tokens: int) -> tuple[list[int], list[int]]:
