@@ -41,7 +41,8 @@ class BlockMaxIndex:
         n_blocks = int(blocks.max(initial=0)) + 1
         offsets = run_offsets(terms * n_blocks + blocks)
         firsts = offsets[:-1]
-        return cls(vectors, weights, offsets, terms[firsts], blocks[firsts], np.maximum.reduceat(weights, firsts), n_blocks)
+        maxima = np.maximum.reduceat(weights, firsts)
+        return cls(vectors, weights, offsets, terms[firsts], blocks[firsts], maxima, n_blocks)
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the ``k`` best vectors and their scores; ties go to the earlier one. Spare places score 0.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import as_lists, offsets_of, random_hashes, run_offsets, scramble, totals_by_key
+from tallyworks.llm.arrays import as_lists, random_hashes, run_offsets, scramble, totals_by_key
 from tallyworks.llm.batches import Columns, map_groups, map_slices
 from tallyworks.llm.documents import store
 from tallyworks.llm.ngrams import partial_counts
@@ -68,7 +68,8 @@ class CountFilter:
             for grams, counts in partial_counts(slices, order):
                 shard = _scaled(grams, n_shards)
                 cuts = run_offsets(shard)
-                yield {"shard": shard[cuts[:-1]], "grams": as_lists(grams.view(np.int64), cuts), "n": as_lists(counts, cuts)}
+                signed = grams.view(np.int64)
+                yield {"shard": shard[cuts[:-1]], "grams": as_lists(signed, cuts), "n": as_lists(counts, cuts)}
 
         def fill(partials: pa.Table) -> Columns:
             grams, counts = (partials[name].combine_chunks().flatten().to_numpy() for name in ("grams", "n"))

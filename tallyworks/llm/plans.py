@@ -98,8 +98,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), _in_fold(n_folds=10, fold=0)
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.baseline.n_tokens).cast("bigint").alias("train_tokens")
-    scored = model.score(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = model.score(docs).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(spark, tmp_pat
     chance = random.Random(9)
     rows = as_documents(prose(chance, chance.randint(1, 14)) for _ in range(400)) + odd_documents()
     placed = plans.packed_pieces(spark, write_corpus(tmp_path, rows))
-    expected = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in plain_pieces(rows, plans.TOKENIZER_FILE, 2048)]
+    pieces = plain_pieces(rows, plans.TOKENIZER_FILE, 2048)
+    expected = [(*place, zlib.crc32(ids), doc_tokens) for *place, doc_tokens, ids in pieces]
     assert_rows(placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), expected)
     used = filled_sequences(placed.collect()).values()
     assert max(used) <= 2048 and sum(used) >= 0.98 * 2048 * len(used)

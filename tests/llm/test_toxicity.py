@@ -40,7 +40,8 @@ def test_the_index_finds_exactly_the_best_with_ties_in_order(k):
     nearest, scores = BlockMaxIndex.build(sparse(indexed)).nearest(sparse(queries), k)
     for found, found_scores, products in zip(nearest, scores, queries @ indexed.T):
         best = [number for number in np.argsort(-products, kind="stable")[:k] if products[number]]
-        assert found[found_scores > 0].tolist() == best and found_scores[: len(best)].tolist() == products[best].tolist()
+        assert found[found_scores > 0].tolist() == best
+        assert found_scores[: len(best)].tolist() == products[best].tolist()
 
 
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
