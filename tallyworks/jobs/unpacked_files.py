@@ -45,7 +45,9 @@ class PlainFolder:
             buckets,
         )
         schema = "kind string, target string, fetched_at timestamp, download_id bigint, status string"
-        self.outcomes = StoredTable(spark, f"{destination}/_state/outcomes", schema, lambda rows: rows.distinct(), buckets)
+        self.outcomes = StoredTable(
+            spark, f"{destination}/_state/outcomes", schema, lambda rows: rows.distinct(), buckets
+        )
 
     def refresh(self, downloads: DataFrame) -> DataFrame:
         """Unpack the latest intact download of each text and archive over what the folder has of it.
@@ -68,7 +70,8 @@ class PlainFolder:
             return (row[:2] + file for row in rows for file in _refresh_target(folder, *row))
 
         schema = f"kind string, target string, {FILE_SCHEMA}"
-        changes = materialize(map_tuples(work.select(*TARGET, "body", "codec", "known"), refresh_all, schema), "changes")
+        written = map_tuples(work.select(*TARGET, "body", "codec", "known"), refresh_all, schema)
+        changes = materialize(written, "changes")
         self.files.merge(changes.withColumn("run", F.lit(load.sequence)), load)
         self.outcomes.merge(checked, self.outcomes.next_load())
         untouched = before.where("change <> 'removed'").join(winners, TARGET, "left_anti")

@@ -21,9 +21,6 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
 
-    def size_of(self, path: str) -> int:
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

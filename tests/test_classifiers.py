@@ -220,7 +220,8 @@ def test_a_fold_that_was_not_run_has_no_score(spark):
 def trained_network(spark, data_dir: str):
     stop_words = features.caseless_stop_words(read_table(spark, data_dir, "word_lists"))
     model = SentimentModel.train(read_table(spark, data_dir, "airline_posts"), stop_words, classifiers.NeuralNet())
-    return feed.sentence_rows(feed.distinct_english(read_table(spark, data_dir, "live_posts")), model.classify_sentences)
+    posts = feed.distinct_english(read_table(spark, data_dir, "live_posts"))
+    return feed.sentence_rows(posts, model.classify_sentences)
 
 
 def test_a_trained_network_classes_every_sentence_much_as_the_word_lists_do(spark, medium_dir):

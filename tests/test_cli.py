@@ -169,7 +169,8 @@ def test_fetch_unpack_and_refresh(spark, tmp_path):
     run("refresh", archive, tmp_path / "plain", "--source", "files")
     archive.write_bytes(zip_of(("x", b"new")))
     run("refresh", archive, tmp_path / "plain", "--source", "files", "--obsolete", tmp_path / "obsolete")
-    assert (tmp_path / "plain/archives/b/x").read_text() == "new" and lines_in(tmp_path / "obsolete") == ["archives/b/y"]
+    assert (tmp_path / "plain/archives/b/x").read_text() == "new"
+    assert lines_in(tmp_path / "obsolete") == ["archives/b/y"]
 
 
 def test_merge_recognises_files_by_their_content_in_a_reused_landing_path(spark, odd_dir, tmp_path, capsys):

@@ -82,8 +82,8 @@ def test_a_post_redelivered_as_a_third_of_the_rows_is_spread(spark, odd_dir, sco
     else:
         judge = Lexicon(lists, max_inline_words=0)
     ids = spark.range(9000, numPartitions=24).selectExpr("IF(id % 3 = 0, 0, id) AS post_id")
-    posts = ids.withColumn("sentences", F.array(F.translate(F.format_string("good %d", "post_id"), digits, "abcdefghij")))
-    scored = judge.classify_sentences(posts)
+    text = F.translate(F.format_string("good %d", "post_id"), digits, "abcdefghij")
+    scored = judge.classify_sentences(ids.withColumn("sentences", F.array(text)))
     assert largest_partition(scored.where("size(classes) = 1")) < 2700
 
 

@@ -61,7 +61,9 @@ def test_means_that_differ_ever_so_little_do_not_tie(spark):
 
 def test_raters_are_estimated_well_for_tens_of_thousands_of_users_in_many_files(spark):
     votes = spark.range(600_000).selectExpr(
-        "string(id % 7) AS file_name", "string(id % 3) AS movie_id", "string(id DIV 3 % shiftleft(30000, int(id % 3))) AS user_id"
+        "string(id % 7) AS file_name",
+        "string(id % 3) AS movie_id",
+        "string(id DIV 3 % shiftleft(30000, int(id % 3))) AS user_id",
     )
     for movie, n_votes, n_users in ratings.estimate_raters(ratings.rater_sketches(votes)).collect():
         assert n_votes == 200_000 and n_users == pytest.approx(30_000 << int(movie), rel=0.05)

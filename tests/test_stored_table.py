@@ -69,7 +69,8 @@ def test_a_load_reads_and_rewrites_only_its_own_partitions(spark, tmp_path):
     table.merge(spark.range(5000).selectExpr("string(id) AS key", "1L AS n"), Load("large"))
     before, late = table.versions.current().folders, frame(spark, SCHEMA, [("7", 1)])
     [touched] = table.partitions_of(late)
-    others = {file: file.read_bytes() for name in before.keys() - {touched} for file in tmp_path.glob(f"{before[name]}/*")}
+    other_folders = (tmp_path / before[name] for name in before.keys() - {touched})
+    others = {file: file.read_bytes() for folder in other_folders for file in folder.iterdir()}
     for file in others:
         file.write_bytes(b"made up damage, which any read would trip over")
 

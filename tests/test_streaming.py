@@ -112,8 +112,9 @@ def test_authors_of_several_batches_count_once(spark, odd_dir, given, interrupte
 
 def test_tens_of_thousands_of_authors_are_estimated_well_across_batches(spark, given):
     posts = spark.range(200_000).selectExpr("id % 70000 AS user_id", "timestamp(0) AS created_at", "'flight' AS text")
-    halves = (daily_keyword_authors(posts.where(f"user_id % 5 <> {left_out}"), given["keywords"]) for left_out in (0, 1))
-    [merged] = add_keyword_authors(DataFrame.union(*halves)).collect()
+    batches = (posts.where(f"user_id % 5 <> {left_out}") for left_out in (0, 1))
+    sketches = (daily_keyword_authors(batch, given["keywords"]) for batch in batches)
+    [merged] = add_keyword_authors(DataFrame.union(*sketches)).collect()
     assert merged.n_deliveries == 320_000 and merged.n_authors == pytest.approx(70_000, rel=0.03)
 
 

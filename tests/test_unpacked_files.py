@@ -51,7 +51,8 @@ def test_a_refresh_rewrites_only_its_own_changed_files_and_deletes_none(spark, t
     untouched = (tmp_path / "archives/a/same").stat().st_ino
 
     new = zip_of(("same", b"1"), ("changed", b"2"), ("notes/first", b"2"))
-    folder, later = PlainFolder(spark, str(tmp_path)), downloads_of(spark, (3, "a.zip", 1, new), (4, "mine.gz", 9, b"x"))
+    folder = PlainFolder(spark, str(tmp_path))
+    later = downloads_of(spark, (3, "a.zip", 1, new), (4, "mine.gz", 9, b"x"))
     changes = folder.refresh(later).select("entry", "change")
     expected = {"same": "unchanged", "changed": "replaced", "notes": "removed", "notes/first": "added", "": "unchanged"}
     assert_rows(changes, expected.items())
