@@ -17,7 +17,7 @@ from tallyworks.llm.arrays import as_lists, offsets_of
 from tallyworks.llm.batches import Columns, computed, map_groups
 from tallyworks.llm.documents import boxed, store
 from tallyworks.llm.tokenizing import TOKEN_ID
-from tallyworks.operators.skew import HotKeys
+from tallyworks.operators.skew import HotKeys, lookup_join
 
 # A token takes about 24 * width^2 operations in a layer's matrices, and 2 * width * n in causal attention.
 ATTENTION_COST = 1 / (12 * 1024)

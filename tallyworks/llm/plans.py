@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import read_documents, read_labels, store
+from tallyworks.llm.fingerprints import Syncmers
 from tallyworks.llm.jaccard_join import similarity_classes
 from tallyworks.llm.language_model import LanguageModel
 from tallyworks.llm.license_templates import FAMILY_NAMES
 from tallyworks.llm.licenses import LicenseIndex
 from tallyworks.llm.line_dedup import line_report
 from tallyworks.llm.mixing import Mix, Pool
-from tallyworks.llm.packing import assign_sequences
+from tallyworks.llm.packing import assemble_sequences, assign_sequences
 from tallyworks.llm.quality_classifier import RuleEnsemble, describe_documents
 from tallyworks.llm.quality_rules import QualityRules
 from tallyworks.llm.tokenizing import cut_into_pieces
@@ -64,6 +65,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return assign_sequences(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves: padded token ids, and the lengths of their pieces for the attention mask."""
+    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return assemble_sequences(assign_sequences(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, the size and target of its source, and the words that the mix takes from it."""
     mix = mix_by_source(read_documents(spark, data_dir))
@@ -84,6 +91,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(described, held_out, RuleEnsemble.fit(described.join(labels, "doc_id")).probability())
 
 
+def document_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position and hash of every closed syncmer of every document, as an index for finding shared passages."""
+    return Syncmers().anchors(read_documents(spark, data_dir))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and its three nearest examples as JSON. A fifth are held out."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(n_folds=5, fold=0)

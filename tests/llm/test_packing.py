@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyworks.llm import plans
+from tallyworks.llm.__main__ import main
 from tallyworks.llm.packing import assemble_sequences, assign_sequences, balance
 from tallyworks.llm.tokenizing import cut_into_pieces
 from tests.llm.made_up import as_documents, documents, odd_documents, prose, write_corpus
@@ -98,3 +99,14 @@ def test_sequences_hold_their_pieces_in_order_and_are_padded(spark):
     placed = frame(spark, "sequence_id int, offset int, doc_id int, length int, ids binary, cost double", rows)
     expected = [(7, [9, 1, 5, 6, 1, 0, 0, 0], [2, 1], [2, 3], 2.0), (8, [4, 4, 4, 1], [3], [4], 1.0)]
     assert_rows(assemble_sequences(placed, 8), expected)
+
+
+def test_the_command_writes_sequences_that_decode_to_the_texts(spark, tmp_path):
+    chance = random.Random(23)
+    rows = as_documents(prose(chance) for _ in range(30))
+    main(["training_sequences", write_corpus(tmp_path, rows), str(tmp_path / "sequences")])
+    tokenizer, decoded = Tokenizer.from_file(tokenizer_file()), []
+    for sequence in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        pieces = np.split(sequence.input_ids, np.cumsum(sequence.lengths))
+        decoded += [(doc_id, tokenizer.decode(ids[:-1].tolist())) for doc_id, ids in zip(sequence.doc_ids, pieces)]
+    assert sorted(decoded) == [row[:2] for row in rows]
