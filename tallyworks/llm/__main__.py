@@ -16,7 +16,7 @@ PLANS = (
     plans.training_sequences,
     plans.source_mix,
     plans.quality_scores,
-    plans.document_anchors,
+    plans.borrowed_passages,
     plans.toxicity_scores,
     plans.language_model_scores,
     plans.near_duplicate_classes,

@@ -24,8 +24,9 @@ from tallyworks.llm.arrays import (
     scramble,
 )
 from tallyworks.llm.batches import Columns, computed
-from tallyworks.llm.documents import document_id
+from tallyworks.llm.documents import document_id, store
 from tallyworks.llm.texts import STARTS_CHARACTER, Texts
+from tallyworks.operators.skew import salted_join
 
 ANCHOR = np.dtype([("position", "<i4"), ("hash", "<i8")])
 PASSAGE = ("start", "other_start", "length")
@@ -62,6 +63,26 @@ class Syncmers:
         listed = computed(unpack, "anchors array<struct<position int, hash bigint>>", "text")["anchors"]
         return docs.select(document_id(), F.inline(listed))
 
+    def borrowed_passages(self, docs: DataFrame, min_anchors: int = 3) -> DataFrame:
+        """``(doc_id, start, length, source_id, source_start, n_anchors)``: what documents repeat of earlier ones.
+
+        An anchor is matched with its first occurrence in the corpus, by ``doc_id`` and position, and not with all,
+        so a passage that a million documents share gives a million rows. A row sums up the matches of a document
+        with one source at one shift. Rows that share an id count as one document.
+        """
+        anchors = store(self.anchors(docs), "anchors")
+        first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("position").alias("source_position")))
+        repeated = anchors.groupBy("hash").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+        matches = salted_join(anchors, repeated.select("hash", "first.*"), ["hash"]).where("NOT doc_id <=> source_id")
+        diagonals = matches.groupBy("doc_id", "source_id", F.col("source_position") - F.col("position")).agg(
+            F.min("position").alias("start"),
+            (F.max("position") - F.min("position") + self.k).alias("length"),
+            F.min("source_position").alias("source_start"),
+            F.count_distinct("position").alias("n_anchors"),
+        )
+        columns = "doc_id", "start", "length", "source_id", "source_start", "n_anchors"
+        return diagonals.where(F.col("n_anchors") >= min_anchors).select(*columns)
+
     def compare(self, one: Column | str, other: Column | str) -> Column:
         """A struct of the ``likeness`` of two fingerprints and the ``passages`` that their texts share.
 

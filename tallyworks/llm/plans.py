@@ -91,9 +91,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(described, held_out, RuleEnsemble.fit(described.join(labels, "doc_id")).probability())
 
 
-def document_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position and hash of every closed syncmer of every document, as an index for finding shared passages."""
-    return Syncmers().anchors(read_documents(spark, data_dir))
+def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each document shares with an earlier one, found by the positions of their closed syncmers."""
+    return Syncmers().borrowed_passages(read_documents(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

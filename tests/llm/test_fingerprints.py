@@ -52,6 +52,18 @@ def test_moved_passages_are_found_at_their_places(spark):
         assert length == pytest.approx(len(passage), abs=64)
 
 
+@pytest.mark.usefixtures("everything_is_hot")
+def test_a_passage_in_many_documents_is_traced_to_the_first(spark):
+    chance = random.Random(24)
+    passage = prose(chance)
+    texts = [prose(chance, 2) + passage * (number % 2) + prose(chance, 1) for number in range(60)]
+    found = Syncmers().borrowed_passages(documents(spark, as_documents(texts) + odd_documents()[-7:])).collect()
+    assert sorted((row.doc_id, row.source_id) for row in found) == [(number, 1) for number in range(3, 60, 2)]
+    for doc_id, start, length, _, source_start, _ in found:
+        assert texts[doc_id][start : start + length] == texts[1][source_start : source_start + length]
+        assert length == pytest.approx(len(passage), abs=64)
+
+
 def test_equal_texts_are_wholly_alike_and_unrelated_ones_not_at_all(spark):
     texts = [text for _, text, *_ in odd_documents()]
     unrelated = prose(random.Random(13))
