@@ -1,21 +1,32 @@
 """Whether two strings are within a number of insertions, deletions and substitutions of each other."""
 
+import numpy as np
+
 ANCHOR = 12
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
-    """Whether ``1 - Levenshtein distance / longer length`` reaches ``min_similarity``. The answer is exact."""
+    """Whether ``1 - Levenshtein distance / longer length`` reaches ``min_similarity``. The answer is exact.
+
+    Near copies take linear time. Others take quadratic time, most of which is spared by trying their beginnings
+    first: cutting equally much off the end of each never raises the distance.
+    """
     allowed = int((1 - min_similarity) * max(len(one), len(other)) + 1e-9)
     if abs(len(one) - len(other)) > allowed:
         return False
-    return _upper_bound(one, other) <= allowed or levenshtein(one, other) <= allowed
+    if _upper_bound(one, other) <= allowed:
+        return True
+    cuts = (max(len(one) - 3 * allowed // 2, 0), 0)
+    return all(levenshtein(one[: len(one) - cut], other[: len(other) - cut]) <= allowed for cut in cuts)
 
 
 def levenshtein(one: str, other: str) -> int:
     """The bit-parallel algorithm of Myers (1999), with a whole column of the table in one integer."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(one):
-        places[character] = places.get(character, 0) | 1 << place
+    codes = np.frombuffer(one.encode("utf-32-le"), "<u4")
+    places = {
+        character: int.from_bytes(np.packbits(codes == ord(character), bitorder="little"), "little")
+        for character in set(one)
+    }
     column = (1 << len(one)) - 1
     rises, falls = column, 0
     for character in other:
