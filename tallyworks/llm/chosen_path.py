@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,24 @@ from tallyworks.llm.documents import store
 from tallyworks.llm.shingles import SIGNATURE_TOKENS, TOKEN
 from tallyworks.operators.skew import lookup_join
 
-# The first batch of runs is sized for paths of this depth. If they get deeper, further runs follow.
 EXPECTED_DEPTH = 4
 
 
+class Level(NamedTuple):
+    """The sets that reach a depth, the members of its small buckets, and its dense buckets as cells."""
+
+    sets: DataFrame
+    small: DataFrame
+    dense: DataFrame
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """A search that finds a pair of similarity ``threshold`` with probability ``recall``, and closer ones likelier."""
 
     threshold: float = 0.8
     recall: float = 0.999
-    small_bucket: int = 256
+    small_bucket: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -42,20 +50,25 @@ class ChosenPaths:
             raise ValueError("The threshold must lie between 0.2 and 1, and the recall between 0 and 0.999999.")
 
     def cells(self, sets: DataFrame) -> DataFrame:
-        """``(leader, set_id)`` from a stored table with one ``set_id`` and ``signature`` per distinct set."""
-        depths, small, dense = [], [], []
+        """``(leader, set_id)`` from a stored table with one ``set_id`` and ``signature`` per distinct set.
+
+        The first runs see to it that a pair is found or is still together below ``EXPECTED_DEPTH``. Only the
+        sets that got so deep need further runs, which repeat until they make up for the depths reached.
+        """
+        searched, depths, levels = sets.select("set_id", "signature"), [], []
         while n_runs := self.runs_needed(depths):
-            levels = list(self._descend(sets, range(len(depths), len(depths) + n_runs)))
-            depths += [len(levels)] * n_runs
-            small += [leaves for leaves, _ in levels]
-            dense += [cells for _, cells in levels]
-        searched = self._brute_force(reduce(DataFrame.union, small).join(sets, "set_id"))
-        return reduce(DataFrame.union, dense, searched).distinct()
+            descent = list(self._descend(searched, range(len(depths), len(depths) + n_runs)))
+            if not depths and len(descent) > EXPECTED_DEPTH:
+                searched = store(descent[EXPECTED_DEPTH].sets, "deep-sets")
+            depths += [len(descent)] * n_runs
+            levels += descent
+        small = reduce(DataFrame.union, (level.small for level in levels)).join(sets, "set_id")
+        return reduce(DataFrame.union, (level.dense for level in levels), self._brute_force(small)).distinct()
 
     def runs_needed(self, depths: list[int]) -> int:
-        """How many runs must follow those of the given depths to reach the recall."""
+        """How many runs must follow those of the given depths. The first and the further ones share the misses."""
         n_runs, depth = 0, max(depths, default=EXPECTED_DEPTH)
-        while self.expected_recall(depths + [depth] * n_runs) < self.recall:
+        while self.expected_recall(depths + [depth] * n_runs) < (1 + self.recall) / 2:
             n_runs += 1
         return n_runs
 
@@ -79,29 +92,31 @@ class ChosenPaths:
         """The shared tokens that a pair needs to count as alike. It spends a quarter of the allowed misses."""
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 4))
 
-    def _descend(self, sets: DataFrame, runs: range) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """For each depth of all ``runs`` together, the members of its small buckets and its dense cells."""
-        signatures = sets.select("set_id", "signature")
+    def _descend(self, sets: DataFrame, runs: range) -> Iterator[Level]:
+        """The levels of all ``runs`` together, until no bucket is both large and sparse."""
         roots = F.transform(F.lit(list(runs)), lambda run: F.xxhash64(F.lit(self.seed), run))
-        nodes = signatures.withColumn("bucket", F.explode(roots))
+        nodes, lot = sets.withColumn("bucket", F.explode(roots)), F.xxhash64("set_id", "bucket")
         while True:
             children = self._split(nodes)
             sizes = children.groupBy("bucket").agg(
-                F.count("*").alias("size"), F.min("set_id").alias("leader"), F.max("set_id").alias("last")
+                F.count("*").alias("size"),
+                F.min("set_id").alias("leader"),
+                F.min_by("set_id", lot).alias("one_probe"),
+                F.max_by("set_id", lot).alias("other_probe"),
             )
             shared = store(lookup_join(children, store(sizes.where("size > 1"), "sizes"), ["bucket"]), "buckets")
             is_small = F.col("size") <= self.small_bucket
             small, large = shared.where(is_small).select("bucket", "set_id"), shared.where(~is_small)
             if large.count() == 0:
-                yield small, large.select("leader", "set_id")
+                yield Level(sets, small, large.select("leader", "set_id"))
                 return
-            large = store(large.join(signatures, "set_id"), "large-buckets")
+            large = store(lookup_join(sets, large, ["set_id"]), "large-buckets")
             judged = lookup_join(large, store(self._density(large), "density"), ["bucket"])
-            yield small, judged.where("dense").select("leader", "set_id")
+            yield Level(sets, small, judged.where("dense").select("leader", "set_id"))
             nodes = judged.where("NOT dense")
             if nodes.count() == 0:
                 return
-            signatures = nodes.select("set_id", "signature").distinct()
+            sets = nodes.select("set_id", "signature").distinct()
 
     def _split(self, nodes: DataFrame) -> DataFrame:
         """``(set_id, bucket)`` one level down. The places to split on follow from the bucket's own hash."""
@@ -111,8 +126,8 @@ class ChosenPaths:
         return branches.selectExpr("set_id", f"xxhash64(bucket, branch, {_token('signature', place)}) AS bucket")
 
     def _density(self, large: DataFrame) -> DataFrame:
-        """``(bucket, dense)``, judged by two random members: those with the least and the greatest hash."""
-        probes = large.where("set_id IN (leader, last)").groupBy("bucket")
+        """``(bucket, dense)``, judged by two members that were drawn by lot."""
+        probes = large.where("set_id IN (one_probe, other_probe)").groupBy("bucket")
         pairs = probes.agg(F.min("signature").alias("one"), F.max("signature").alias("other"))
         equal = f"{_token('one', 'place')} = {_token('other', 'place')}"
         agreement = f"size(filter(sequence(0, {SIGNATURE_TOKENS - 1}), place -> {equal}))"
@@ -127,11 +142,7 @@ class ChosenPaths:
                 ids, signatures = part["members"].flatten().flatten()
                 tokens = np.frombuffer(b"".join(signatures.to_pylist()), TOKEN).reshape(-1, SIGNATURE_TOKENS)
                 offsets = offsets_of(part["members"].value_lengths().to_numpy())
-                alike = [
-                    start + np.argwhere((tokens[start:end, None] == tokens[start:end]).sum(2) >= min_agreement)
-                    for start, end in zip(offsets, offsets[1:])
-                ]
-                leaders = least_connected(len(ids), *np.concatenate(alike).T)
+                leaders = _join_alike(tokens, offsets, min_agreement)
                 paired = np.flatnonzero(np.bincount(leaders)[leaders] > 1)
                 yield {"leader": ids.take(leaders[paired]), "set_id": ids.take(paired)}
 
@@ -140,5 +151,19 @@ class ChosenPaths:
         return map_slices(buckets, search, "leader bigint, set_id bigint")
 
 
+def _join_alike(tokens: np.ndarray, offsets: np.ndarray, min_agreement: int) -> np.ndarray:
+    """The first row of each row's cell. In all buckets at once, each row meets the next, the next but one, ..."""
+    sizes = np.diff(offsets)
+    ends, rows = np.repeat(offsets[1:], sizes), np.arange(len(tokens))
+    leaders = rows
+    for shift in range(1, sizes.max()):
+        rows = rows[rows + shift < ends[rows]]
+        apart = rows[leaders[rows] != leaders[rows + shift]]
+        alike = apart[np.count_nonzero(tokens[apart] == tokens[apart + shift], axis=1) >= min_agreement]
+        if len(alike):
+            leaders = least_connected(len(tokens), leaders[alike], leaders[alike + shift])[leaders]
+    return leaders
+
+
 def _token(signature: str, place: str) -> str:
     return f"substring({signature}, {TOKEN.itemsize} * {place} + 1, {TOKEN.itemsize})"

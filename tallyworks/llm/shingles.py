@@ -31,14 +31,15 @@ def sketch(text: Column | str, width: int, seed: int) -> Column:
     Each token of the signature is a shingle drawn at random, in such a way that two sets draw the same one
     with a probability equal to their Jaccard similarity.
     """
-    multipliers = random_hashes(SIGNATURE_TOKENS, seed).astype(TOKEN) | 1
+    multipliers = random_hashes(SIGNATURE_TOKENS, seed) | 1
 
     def describe(strings: pa.Array) -> Columns:
         shingles, offsets = shingle_sets(strings, width)
-        sizes, short = np.diff(offsets), shingles.astype(TOKEN)
+        sizes = np.diff(offsets)
         starts = offsets[:-1][sizes > 0]
         signatures = np.zeros((len(sizes), SIGNATURE_TOKENS), TOKEN)
-        signatures[sizes > 0] = np.transpose([np.minimum.reduceat(short * factor, starts) for factor in multipliers])
+        least = [np.minimum.reduceat(shingles * factor, starts) for factor in multipliers]
+        signatures[sizes > 0] = np.transpose(least).astype(TOKEN)
         return {
             "set_id": sums(shingles, offsets),
             "n_shingles": sizes,
