@@ -22,7 +22,6 @@ from tallyworks.llm.texts import ALPHANUMERIC, LEADING_BYTES, Texts
 # Beginnings of words are terms too: a stemmer that needs no knowledge of the language.
 STEM_BYTES = (4, 5, 6, 7)
 MIN_ODDS_RATIO = 8
-MAX_TERMS = 100_000
 COUNTED_BYTES = 4 << 20
 
 
@@ -34,9 +33,9 @@ class MarkerTerms:
     idf: np.ndarray
 
     @classmethod
-    def fit(cls, corpus: DataFrame, examples: DataFrame, min_evidence: float, max_postings: int) -> "MarkerTerms":
-        """Select terms on the ``examples`` that are not ``reserved``, and weigh them by all of ``corpus``."""
-        hashes = _select(examples, min_evidence, max_postings)
+    def fit(cls, corpus: DataFrame, selected: DataFrame) -> "MarkerTerms":
+        """Weigh each ``term`` by all of ``corpus``. The caller sees to it that ``selected`` is of bounded size."""
+        hashes = np.sort(selected.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
         def held_terms(strings: pa.Array) -> np.ndarray:
             return _frequencies(strings, hashes)[0].terms
@@ -74,11 +73,11 @@ def _frequencies(strings: pa.Array, vocabulary: np.ndarray) -> tuple[SparseVecto
     return SparseVectors(cells & 0xFFFFFFFF, counts, offsets), np.bincount(owner, minlength=len(strings))
 
 
-def _select(examples: DataFrame, min_evidence: float, max_postings: int) -> np.ndarray:
-    """The terms whose examples have label 1 far more often than that label's share of the text would explain.
+def select_terms(examples: DataFrame, min_evidence: float) -> DataFrame:
+    """Every ``term`` whose examples have label 1 far more often than that label's share of the text would explain.
 
-    ``min_evidence`` is the least log-likelihood ratio against that explanation. The strongest terms come first,
-    up to ``MAX_TERMS`` and for as long as the examples hold them at most ``max_postings`` times in all.
+    ``min_evidence`` is the least log-likelihood ratio against that explanation. Examples that are ``reserved``
+    have no say in it, but count in ``n``, the number of examples that hold the term.
     """
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -106,6 +105,4 @@ def _select(examples: DataFrame, min_evidence: float, max_postings: int) -> np.n
         for seen, expected in ((positive, share), (negative, 1 - share))
     )
     marking = totals.where((positive * (1 - share) > MIN_ODDS_RATIO * negative * share) & (evidence >= min_evidence))
-    strongest = marking.orderBy(evidence.desc(), "term").limit(MAX_TERMS).select("term", "n").toArrow()
-    affordable = np.cumsum(strongest["n"].to_numpy()) <= max_postings
-    return np.sort(strongest["term"].to_numpy().view(np.uint64)[affordable])
+    return marking.select("term", "n")

@@ -4,6 +4,7 @@ Documents and examples are TF-IDF vectors over :mod:`marker_terms`. The examples
 inverted index is broadcast, and every document finds its exact nearest ones without a shuffle.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from tallyworks.llm.arrays import as_lists, offsets_of
 from tallyworks.llm.batches import Columns, computed
 from tallyworks.llm.block_max import BlockMaxIndex, SparseVectors
 from tallyworks.llm.documents import document_id, store
-from tallyworks.llm.marker_terms import MarkerTerms
+from tallyworks.llm.marker_terms import MarkerTerms, select_terms
 from tallyworks.workspace import short_lived_scratch
 
 RESERVED_EVERY = 5
@@ -50,14 +51,16 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the documents that ``labels``, ``(doc_id, label)``, marks as toxic (1) or not (0).
 
-        A seeded sample of at most ``max_examples`` labelled documents is indexed, with at most ``max_postings``
-        postings. Document frequencies cover the whole corpus. A fifth of the examples has no say in the choice
-        of terms and calibrates the votes. Equal texts are one example, toxic if any of them is. Null labels
-        and ids are ignored. Without toxic examples every document gets the same low score.
+        A seeded sample of at most ``max_examples`` labelled documents is indexed, with all its marker terms. It is
+        halved for as long as it has more than ``max_postings`` postings, which bounds the broadcast. Document
+        frequencies cover the whole corpus. A fifth of the examples has no say in the choice of terms and
+        calibrates the votes. Equal texts are one example, toxic if any of them is. Null labels and ids are
+        ignored. Without toxic examples, as with an empty table, every document gets the same low score.
         """
         with short_lived_scratch():
-            examples = store(_sample(corpus, labels, max_examples, seed), "toxicity-examples")
-            terms = MarkerTerms.fit(corpus, examples, min_evidence, max_postings)
+            sample = store(_sample(corpus, labels, max_examples, seed), "toxicity-examples")
+            examples, selected = _affordable(sample, min_evidence, max_postings, seed)
+            terms = MarkerTerms.fit(corpus, selected)
             indexed = _vectorised(examples, terms)
             offsets = offsets_of(indexed["terms"].value_lengths().to_numpy())
             vectors = SparseVectors(*(indexed[name].flatten().to_numpy() for name in ("terms", "weights")), offsets)
@@ -112,6 +115,15 @@ def _sample(corpus: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     return examples.withColumn("reserved", F.xxhash64(F.lit(seed), "text") % RESERVED_EVERY == 0)
 
 
+def _affordable(sample: DataFrame, min_evidence: float, max_postings: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The sample, or the largest half, quarter and so on of it whose postings fit, and its marker terms."""
+    for n_halvings in itertools.count():
+        examples = sample.where(F.xxhash64("doc_id", F.lit(seed)) % 2**n_halvings == 0)
+        selected = store(select_terms(examples, min_evidence), "marker-terms")
+        if selected.selectExpr("coalesce(sum(n), 0)").first()[0] <= max_postings:
+            return examples, selected
+
+
 def _vectorised(examples: DataFrame, terms: MarkerTerms) -> dict[str, pa.Array]:
     """The examples that hold a term, ordered by their weightiest one so that a block's members are alike."""
 

@@ -84,5 +84,12 @@ def test_the_evidence_is_the_nearest_examples_by_cosine_and_explains_the_vote(sp
         assert vote == pytest.approx(toxic and toxic / (sum(np.square(best)) + ABSTENTION / covered[doc_id]))
 
 
+def test_a_small_budget_of_postings_costs_examples_and_no_terms(spark, corpus):
+    docs, labels = documents(spark, corpus[0][:900]), frame(spark, "doc_id int, quality int, label int", corpus[1])
+    model = ToxicityModel.fit(docs, labels, max_postings=600)
+    assert 0 < len(model.index.vectors) <= 600 and len(model.doc_ids) < 100
+    assert np.diff(model.terms.vectors(pa.array(INSULTS))[0].offsets).all()
+
+
 def test_an_empty_table_gives_no_rows(spark, empty_dir):
     assert plans.toxicity_scores(spark, empty_dir).collect() == []
