@@ -122,3 +122,8 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the segments as an Arrow column."""
     ends = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(values.tobytes())])
+
+
+def from_binaries(binaries: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    """The values that :func:`as_binaries` packed, those of all rows end to end."""
+    return np.frombuffer(b"".join(binaries.to_pylist()), kind)

@@ -56,6 +56,22 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
     return rows.groupBy(*keys).applyInArrow(transform, struct)
 
 
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """:func:`map_groups` for the rows that two tables have under each key. Either side may be empty."""
+    struct, arrow_schema = _prepare(schema)
+
+    def transform(one: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(function(one, other), arrow_schema)])
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(transform, struct)
+
+
 def gather(slices: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
     """Runs of slices of about ``n_bytes``, for work that pays off only over more rows than one slice has."""
     pending, size = [], 0

@@ -16,16 +16,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import as_lists, random_hashes, run_offsets, scramble, totals_by_key
-from tallyworks.llm.batches import Columns, map_groups, map_slices
+from tallyworks.llm.arrays import (
+    as_binaries,
+    as_lists,
+    from_binaries,
+    offsets_of,
+    random_hashes,
+    run_offsets,
+    scramble,
+    totals_by_key,
+)
+from tallyworks.llm.batches import Columns, map_group_pairs, map_groups, map_slices
 from tallyworks.llm.documents import store
 from tallyworks.llm.ngrams import partial_counts
 
 GRAMS_PER_SHARD = 1 << 20
+GRAMS_PER_VISIT = 1 << 23
+QUESTIONS = "block bigint, shard bigint, grams array<bigint>"
 # An entry sets four bits in each of two 64-bit words, so that a probe costs two memory reads at most.
 MASK_BITS = 12
 MASKS = np.bitwise_or.reduce(np.uint64(1) << (random_hashes(4 << MASK_BITS, 0) >> 58).reshape(4, -1))
 
+Loaded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Scale:
@@ -42,6 +55,11 @@ class Scale:
             floors.append(math.ceil(floors[-1] * base))
         return cls(np.array(floors, np.float64))
 
+    @property
+    def level_type(self) -> np.dtype:
+        """The narrowest integer type that holds every level."""
+        return np.min_scalar_type(len(self.floors))
+
     def levels(self, counts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.floors, counts, side="right")
 
@@ -66,10 +84,7 @@ class CountFilter:
 
         def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for grams, counts in partial_counts(slices, order):
-                shard = _scaled(grams, n_shards)
-                cuts = run_offsets(shard)
-                signed = grams.view(np.int64)
-                yield {"shard": shard[cuts[:-1]], "grams": as_lists(signed, cuts), "n": as_lists(counts, cuts)}
+                yield by_shard(n_shards, grams, n=counts)
 
         def fill(partials: pa.Table) -> Columns:
             grams, counts = (partials[name].combine_chunks().flatten().to_numpy() for name in ("grams", "n"))
@@ -86,7 +101,7 @@ class CountFilter:
         shards = store(map_groups(partial, ["shard"], fill, "shard bigint, bits binary"), "count-filter")
         return cls(shards, n_shards, shards.selectExpr("coalesce(sum(length(bits)), 0)").first()[0], scale)
 
-    def load(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def load(self) -> Loaded:
         """All bits, and each shard's start and size among them. A shard without entries is the empty first word."""
         words, end = np.zeros(1 + self.n_bytes // 8, np.uint64), 1
         starts, sizes = np.zeros(self.n_shards, np.int64), np.ones(self.n_shards, np.uint64)
@@ -96,25 +111,40 @@ class CountFilter:
             end += len(part)
         return words, starts, sizes
 
-    def look_up(self, grams: DataFrame) -> DataFrame:
-        """``(gram, n)`` for a column of distinct n-grams, which are sent to their shards in bounded chunks."""
-        scale, grams = self.scale, store(grams.toDF("gram"), "probes")
-        n_chunks = max(math.ceil(grams.count() / self.n_shards / GRAMS_PER_SHARD), 1)
+    def answer(self, questions: DataFrame, max_grams: int) -> DataFrame:
+        """``(block, shard, levels)`` for rows of ``QUESTIONS``, which hold at most ``max_grams`` n-grams in all.
+
+        The blocks visit a shard in as many parties as it takes to keep each of bounded size.
+        """
+        scale, n_parties = self.scale, max(math.ceil(max_grams / self.n_shards / GRAMS_PER_VISIT), 1)
+
+        def probe(asked: pa.Table, shard: pa.Table) -> Columns:
+            grams = asked["grams"].combine_chunks()
+            words = from_binaries(shard["bits"], np.uint64) if len(shard) else np.zeros(1, np.uint64)
+            whole = words, np.zeros(1, np.int64), np.array([len(words)], np.uint64)
+            levels = read_levels(whole, scale, grams.flatten().to_numpy().view(np.uint64))
+            packed = as_binaries(levels.astype(scale.level_type), offsets_of(grams.value_lengths().to_numpy()))
+            return {"block": asked["block"], "shard": asked["shard"], "levels": packed}
 
-        def answer(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for part in slices:
-                for asked, bits in zip(part["grams"], part["bits"]):
-                    hashes, words = asked.values.to_numpy(), np.frombuffer(bits.as_py(), np.uint64)
-                    whole = words, np.zeros(1, np.int64), np.array([len(words)], np.uint64)
-                    yield {"gram": hashes, "n": read_counts(whole, scale, hashes.view(np.uint64))}
+        visitors = questions.withColumn("party", F.pmod("block", F.lit(n_parties)).cast("int"))
+        hosts = self.shards.withColumn("party", F.explode(F.sequence(F.lit(0), F.lit(n_parties - 1))))
+        return map_group_pairs(visitors, hosts, ["shard", "party"], probe, "block bigint, shard bigint, levels binary")
 
-        shard = F.expr(f"shiftrightunsigned(gram, 32) * {self.n_shards} >> 32").alias("shard")
-        chunks = grams.groupBy(shard, F.pmod("gram", F.lit(n_chunks))).agg(F.collect_list("gram").alias("grams"))
-        return map_slices(chunks.join(self.shards, "shard").select("grams", "bits"), answer, "gram bigint, n double")
 
+def by_shard(n_shards: int, grams: np.ndarray, **beside: np.ndarray) -> Columns:
+    """Ascending n-grams, and any values ``beside`` them, as one row of arrays per ``shard``."""
+    shard = _scaled(grams, n_shards)
+    cuts = run_offsets(shard)
+    lists = {name: as_lists(values, cuts) for name, values in {"grams": grams.view(np.int64), **beside}.items()}
+    return {"shard": shard[cuts[:-1]], **lists}
 
-def read_counts(loaded: tuple[np.ndarray, np.ndarray, np.ndarray], scale: Scale, grams: np.ndarray) -> np.ndarray:
+
+def read_counts(loaded: Loaded, scale: Scale, grams: np.ndarray) -> np.ndarray:
     """The count that a loaded filter holds for each n-gram."""
+    return scale.counts(read_levels(loaded, scale, grams))
+
+
+def read_levels(loaded: Loaded, scale: Scale, grams: np.ndarray) -> np.ndarray:
     words, starts, sizes = loaded
     levels, present = np.zeros(len(grams), np.int64), np.arange(len(grams))
     shard = _scaled(grams, len(starts))
@@ -126,7 +156,7 @@ def read_counts(loaded: tuple[np.ndarray, np.ndarray, np.ndarray], scale: Scale,
         if not len(present):
             break
         levels[present] = level
-    return scale.counts(levels)
+    return levels
 
 
 def _salts(n_levels: int) -> np.ndarray:

@@ -7,6 +7,7 @@ Each order is interpolated with the one below it. With ``c`` for the filter's co
 This is Jelinek-Mercer smoothing in which a rare context counts for less. Unigrams are smoothed like the baseline.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,17 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import as_lists, locate, sums
-from tallyworks.llm.batches import Columns, computed
-from tallyworks.llm.count_filter import CountFilter, read_counts
+from tallyworks.llm.arrays import distinct, from_binaries, sums
+from tallyworks.llm.batches import BYTES_PER_ROW, Columns, computed, map_group_pairs, map_groups
+from tallyworks.llm.count_filter import QUESTIONS, CountFilter, by_shard, read_counts
 from tallyworks.llm.documents import document_id, store
 from tallyworks.llm.ngrams import END, Tokens
 from tallyworks.llm.unigram_baseline import PSEUDO_COUNT, UnigramBaseline
-from tallyworks.operators.skew import salted_join
+from tallyworks.operators.skew import HotKeys
 
 WEIGHT = 0.3
 DOUBT = 2.0
 BROADCAST_BYTES = 256 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,11 @@ class LanguageModel:
 
         A null or empty text is its end token alone. A model of no texts knows only the unknown token and gives
         every text a score of 0. A filter of up to ``broadcast_bytes`` goes to the workers. A larger one stays
-        in its shards and the n-grams go to it, at the cost of shuffles and with the same scores.
+        in its shards and blocks of texts send their n-grams there, which gives the same scores.
         """
         rows = docs.select(document_id(), "text")
         fits = self.counts.n_bytes <= broadcast_bytes
-        return self.baseline.score(self._score_in_place(rows) if fits else self._score_by_joins(rows))
+        return self.baseline.score(self._score_in_place(rows) if fits else self._score_in_blocks(rows))
 
     def _score_in_place(self, rows: DataFrame) -> DataFrame:
         smoothing, scale = self.smoothing, self.counts.scale
@@ -84,28 +86,33 @@ class LanguageModel:
 
         return rows.withColumn("score", computed(score, "score double", "text")["score"])
 
-    def _score_by_joins(self, rows: DataFrame) -> DataFrame:
-        smoothing = self.smoothing
+    def _score_in_blocks(self, rows: DataFrame) -> DataFrame:
+        """A block asks for each of its n-grams once, in ascending order, so an answer needs no more than its level."""
+        smoothing, scale, n_shards = self.smoothing, self.counts.scale, self.counts.n_shards
 
-        def list_grams(strings: pa.Array) -> Columns:
-            tokens = Tokens.of(strings)
-            grams = np.column_stack(tokens.ngrams(smoothing.order)).ravel().view(np.int64)
-            return {"grams": as_lists(grams, smoothing.order * tokens.offsets)}
+        def grams_of(block: pa.Table) -> np.ndarray:
+            return distinct(np.concatenate(Tokens.of(block["text"].combine_chunks()).ngrams(smoothing.order)))
 
-        def score(strings: pa.Array, answers: pa.Array) -> Columns:
-            known, counts = (field.to_numpy() for field in answers.flatten().sort(by="gram").flatten())
+        def ask(block: pa.Table) -> Columns:
+            questions = by_shard(n_shards, grams_of(block))
+            return {"block": pa.repeat(block["block"][0], len(questions["shard"])), **questions}
 
-            def count(grams: np.ndarray) -> np.ndarray:
-                found, places = locate(known, grams.view(np.int64))
-                return np.bincount(found, counts[places], len(grams)).astype(np.float64)
+        def score(block: pa.Table, answers: pa.Table) -> Columns:
+            asked = grams_of(block)
+            counts = scale.counts(from_binaries(answers.sort_by("shard")["levels"], scale.level_type))
+            strings = block["text"].combine_chunks()
+            scores = smoothing.log10_probabilities(strings, lambda grams: counts[np.searchsorted(asked, grams)])
+            return {"doc_id": block["doc_id"], "text": strings, **scores}
 
-            return smoothing.log10_probabilities(strings, count)
+        n_bytes = rows.selectExpr(f"coalesce(sum(octet_length(text)), 0) + {BYTES_PER_ROW} * count(*)").first()[0]
+        blocks = _deal(rows, max(math.ceil(n_bytes / BLOCK_BYTES), 1))
+        answers = self.counts.answer(map_groups(blocks, ["block"], ask, QUESTIONS), smoothing.order * n_bytes // 2)
+        return map_group_pairs(blocks, answers, ["block"], score, "doc_id bigint, text string, score double")
 
-        keyed = rows.withColumn("digest", F.xxhash64("text"))
-        grams = F.array_distinct(computed(list_grams, "grams array<bigint>", "text")["grams"])
-        asked = store(keyed.dropDuplicates(["digest"]).select("digest", F.explode(grams).alias("gram")), "asked")
-        known = self.counts.look_up(asked.select("gram").distinct()).where("n > 0")
-        answered = salted_join(asked, known, ["gram"]).groupBy("digest")
-        answers = answered.agg(F.collect_list(F.struct("gram", "n")).alias("answers"))
-        beside = salted_join(keyed, answers, ["digest"], "left")
-        return beside.select(*rows.columns, computed(score, "score double", "text", "answers")["score"].alias("score"))
+
+def _deal(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """The rows with their ``block``. Where a much repeated row has to be salted, storing fixes the outcome."""
+    hot = HotKeys.probe(rows, ["doc_id"])
+    salted = hot.scatter(rows, ["doc_id"])
+    dealt = salted.select(*rows.columns, F.pmod(F.xxhash64(*salted.columns), F.lit(n_blocks)).alias("block"))
+    return store(dealt, "blocks") if hot else dealt

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyworks.llm import count_filter, plans, unigram_baseline
+from tallyworks.llm import count_filter, language_model, plans, unigram_baseline
 from tallyworks.llm.arrays import random_hashes
 from tallyworks.llm.count_filter import CountFilter, Scale, read_counts
 from tallyworks.llm.language_model import DOUBT, WEIGHT, LanguageModel
@@ -84,10 +84,13 @@ def test_the_filter_never_understates_and_seldom_overstates(spark, rows, monkeyp
 
 
 @pytest.mark.usefixtures("everything_is_hot")
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, rows, monkeypatch):
+@pytest.mark.parametrize("n_learned", [0, 60])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, rows, monkeypatch, n_learned):
     monkeypatch.setattr(count_filter, "GRAMS_PER_SHARD", 3000)
-    model, docs = LanguageModel.fit(documents(spark, rows[::3])), documents(spark, rows)
-    assert_rows(model.score(docs, broadcast_bytes=0), rows_of(model.score(docs)))
+    monkeypatch.setattr(count_filter, "GRAMS_PER_VISIT", 10_000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    model, docs = LanguageModel.fit(documents(spark, rows[:n_learned])), documents(spark, rows + rows[:1] * n_learned)
+    assert_rows(model.score(docs, broadcast_bytes=-1), rows_of(model.score(docs)))
 
 
 def test_held_out_documents_are_likelier_than_under_the_baseline(spark, medium_dir):
