@@ -1,22 +1,22 @@
 """Turning a stream of deliveries into a stream of posts."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(posts: DataFrame) -> DataFrame:
     """Each ``post_id`` once, however far apart its copies arrive. The state holds only the ids.
 
     Spark's stateful deduplication sends all copies of a post to one task. Copies are therefore thinned out
-    inside each Arrow batch first, so that a storm of redeliveries does not reach the shuffle.
+    inside each Arrow batch first, so that a storm of redeliveries does not reach the shuffle. That takes the
+    ids alone; the rest of a row stays in the JVM.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["post_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return posts.mapInArrow(thin_out, posts.schema).dropDuplicates(["post_id"])
+    is_first = F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()
+    return posts.where(is_first("post_id")).dropDuplicates(["post_id"])

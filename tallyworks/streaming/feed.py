@@ -46,11 +46,19 @@ class EnglishWords(StreamJob):
 
 
 class PostArchive(StreamJob):
-    """Archives every post exactly once, in a table partitioned by the UTC day on which it was written."""
+    """Archives every post exactly once, in a table partitioned by the UTC day on which it was written.
+
+    A batch adds at most ``files_per_day`` files to a day, and as many tasks write them.
+    """
+
+    def __init__(self, spark: SparkSession, destination: str, files_per_day: int = 16):
+        super().__init__(spark, destination)
+        self._files_per_day = files_per_day
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = first_deliveries(stream).withColumn("day", utc_day(F.col("created_at")))
-        return rows.writeStream.format("parquet").partitionBy("day").option("path", f"{self.destination}/posts")
+        dealt = rows.repartition("day", F.pmod(F.xxhash64("post_id"), F.lit(self._files_per_day)))
+        return dealt.writeStream.format("parquet").partitionBy("day").option("path", f"{self.destination}/posts")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(f"{SCHEMAS['live_posts']}, day date").parquet(f"{self.destination}/posts")

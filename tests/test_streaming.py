@@ -23,6 +23,7 @@ from tallyworks.sources.dataset import read_table, stream_folder, stream_table
 from tallyworks.streaming.airlines import DailyAirlineSentiment
 from tallyworks.streaming.base import STATE_SETTINGS, StreamJob
 from tallyworks.streaming.baskets import CurrentBaskets
+from tallyworks.streaming.deliveries import first_deliveries
 from tallyworks.streaming.downloads import CurrentFiles
 from tallyworks.streaming.feed import EnglishWords, HourlyKeywordSentiment, KeywordAuthors, KeywordPosts, PostArchive
 from tallyworks.streaming.ratings import MonthlyTopRated
@@ -31,7 +32,7 @@ from tallyworks.streaming.sentiment import ModelSentiment, SentimentMessages
 from tallyworks.streaming.words import TopWords, TrendingWords
 from tests import by_hand
 from tests.odd_rows import write_rows
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of, run_sql
 
 # The job, its source, the names of its further arguments, and the SQL for its final result.
 JOBS = [
@@ -184,6 +185,17 @@ def test_the_archive_is_partitioned_by_day(spark, odd_dir, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("posts/day=*")) == ["day=2024-03-04", "day=2024-03-05"]
 
 
+def test_a_batch_adds_few_files_to_each_day_of_the_archive(spark, small_dir, tmp_path):
+    PostArchive(spark, str(tmp_path), files_per_day=2).catch_up(stream_table(spark, small_dir, "live_posts"))
+    assert max(len(list(day.glob("*.parquet"))) for day in tmp_path.glob("posts/day=*")) == 2
+
+
+def test_only_the_ids_of_deliveries_pass_through_python(spark, small_dir):
+    plan = physical_plan(first_deliveries(read_table(spark, small_dir, "live_posts")))
+    [python_step] = [line for line in plan.splitlines() if "Arrow" in line]
+    assert "post_id" in python_step and "text" not in python_step
+
+
 def test_another_scorer_and_a_broker_can_be_plugged_in(spark, odd_dir, given, tmp_path, monkeypatch):
     """No broker runs here, so this checks what is handed to Spark's Kafka sink."""
     sent = []
