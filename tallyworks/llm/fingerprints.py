@@ -50,13 +50,19 @@ class Syncmers:
 
         A text that has none, being too short, gets one for its whole content. Null is the same as empty.
         """
-        return computed(self._find_anchors, "anchors binary", text)["anchors"]
+        k, s = self.k, self.s
+
+        def pack(strings: pa.Array) -> Columns:
+            return {"anchors": as_binaries(*_anchor_records(Texts.of(strings), k, s))}
+
+        return computed(pack, "anchors binary", text)["anchors"]
 
     def anchors(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, position, hash)`` for the anchors of every row, to be stored or joined on ``hash``."""
+        k, s = self.k, self.s
 
         def unpack(strings: pa.Array) -> Columns:
-            records, offsets = self._anchor_records(Texts.of(strings))
+            records, offsets = _anchor_records(Texts.of(strings), k, s)
             fields = pa.StructArray.from_arrays([records[name].copy() for name in ANCHOR.names], ANCHOR.names)
             return {"anchors": as_lists(fields, offsets)}
 
@@ -92,9 +98,10 @@ class Syncmers:
         passages span: 1 for equal texts, 0 for unrelated ones or a null fingerprint. The length of a passage is
         nominal only for a text that is too short for a true anchor.
         """
+        k = self.k
 
         def compare(ones: pa.Array, others: pa.Array) -> Columns:
-            pairs = [self._match(*pair) for pair in zip(ones.to_pylist(), others.to_pylist())]
+            pairs = [_match(*pair, k) for pair in zip(ones.to_pylist(), others.to_pylist())]
             passages = pa.StructArray.from_arrays(list(np.hstack([spans for _, spans in pairs])), PASSAGE)
             offsets = offsets_of([spans.shape[1] for _, spans in pairs])
             return {"likeness": [likeness for likeness, _ in pairs], "passages": as_lists(passages, offsets)}
@@ -102,52 +109,52 @@ class Syncmers:
         schema = "likeness double, passages array<struct<start int, other_start int, length int>>"
         return computed(compare, schema, one, other)
 
-    def _find_anchors(self, strings: pa.Array) -> Columns:
-        return {"anchors": as_binaries(*self._anchor_records(Texts.of(strings)))}
-
-    def _anchor_records(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        byte_of = np.append(np.flatnonzero(texts.flags(STARTS_CHARACTER)), len(texts.raw))
-        bounds = np.searchsorted(byte_of, texts.offsets)
-        starts = self._closed_runs(np.frombuffer(texts.raw.decode().encode("utf-32-le"), "<u4"))
-        starts = starts[starts + self.k < bounds[1:][owners(np.searchsorted(starts, bounds))]]
-        offsets = np.searchsorted(starts, bounds)
-
-        bare = np.flatnonzero(np.diff(offsets) == 0)
-        ends = np.insert(starts + self.k, offsets[bare], bounds[bare + 1] - 1)
-        starts = np.insert(starts, offsets[bare], bounds[bare])
-        offsets = np.searchsorted(starts, bounds)
-        records = np.empty(len(starts), ANCHOR)
-        records["position"] = starts - bounds[owners(offsets)]
-        records["hash"] = texts.hash_spans(byte_of[starts], byte_of[ends]).view(np.int64)
-        return records, offsets
-
-    def _closed_runs(self, characters: np.ndarray) -> np.ndarray:
-        """The positions of the runs of ``k`` whose least inner run lies at an edge."""
-        n_inner, window = len(characters) - self.s + 1, self.k - self.s + 1
-        if n_inner < window:
-            return np.zeros(0, np.int64)
-        inner = np.zeros(n_inner, np.uint32)
-        for step in range(self.s):
-            inner *= BASE
-            inner += characters[step : step + n_inner]
-        least = inner = scramble(inner).astype(np.uint32)
-        covered = 1
-        while step := min(covered, window - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return np.flatnonzero((inner[: len(least)] == least) | (inner[window - 1 :] == least))
-
-    def _match(self, one: bytes | None, other: bytes | None) -> tuple[float, np.ndarray]:
-        ours, theirs = np.frombuffer(one or b"", ANCHOR), np.frombuffer(other or b"", ANCHOR)
-        their_keys = _by_occurrence(theirs["hash"])
-        order = np.argsort(their_keys)
-        found, places = locate(their_keys[order], _by_occurrence(ours["hash"]))
-        here, there = ours["position"][found], theirs["position"][order[places]]
-        runs = run_offsets(there - here)
-        long = np.diff(runs) >= min(2, len(ours), len(theirs))
-        first, last = runs[:-1][long], runs[1:][long] - 1
-        spanned = sum(int(np.ptp(anchors["position"])) + 1 for anchors in (ours, theirs) if len(anchors))
-        likeness = min(2 * int((here[last] - here[first] + 1).sum()) / max(spanned, 1), 1.0)
-        return likeness, np.array([here[first], there[first], here[last] - here[first] + self.k])
+
+def _anchor_records(texts: Texts, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
+    byte_of = np.append(np.flatnonzero(texts.flags(STARTS_CHARACTER)), len(texts.raw))
+    bounds = np.searchsorted(byte_of, texts.offsets)
+    starts = _closed_runs(np.frombuffer(texts.raw.decode().encode("utf-32-le"), "<u4"), k, s)
+    starts = starts[starts + k < bounds[1:][owners(np.searchsorted(starts, bounds))]]
+    offsets = np.searchsorted(starts, bounds)
+
+    bare = np.flatnonzero(np.diff(offsets) == 0)
+    ends = np.insert(starts + k, offsets[bare], bounds[bare + 1] - 1)
+    starts = np.insert(starts, offsets[bare], bounds[bare])
+    offsets = np.searchsorted(starts, bounds)
+    records = np.empty(len(starts), ANCHOR)
+    records["position"] = starts - bounds[owners(offsets)]
+    records["hash"] = texts.hash_spans(byte_of[starts], byte_of[ends]).view(np.int64)
+    return records, offsets
+
+
+def _closed_runs(characters: np.ndarray, k: int, s: int) -> np.ndarray:
+    """The positions of the runs of ``k`` whose least inner run lies at an edge."""
+    n_inner, window = len(characters) - s + 1, k - s + 1
+    if n_inner < window:
+        return np.zeros(0, np.int64)
+    inner = np.zeros(n_inner, np.uint32)
+    for step in range(s):
+        inner *= BASE
+        inner += characters[step : step + n_inner]
+    least = inner = scramble(inner).astype(np.uint32)
+    covered = 1
+    while step := min(covered, window - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return np.flatnonzero((inner[: len(least)] == least) | (inner[window - 1 :] == least))
+
+
+def _match(one: bytes | None, other: bytes | None, k: int) -> tuple[float, np.ndarray]:
+    ours, theirs = np.frombuffer(one or b"", ANCHOR), np.frombuffer(other or b"", ANCHOR)
+    their_keys = _by_occurrence(theirs["hash"])
+    order = np.argsort(their_keys)
+    found, places = locate(their_keys[order], _by_occurrence(ours["hash"]))
+    here, there = ours["position"][found], theirs["position"][order[places]]
+    runs = run_offsets(there - here)
+    long = np.diff(runs) >= min(2, len(ours), len(theirs))
+    first, last = runs[:-1][long], runs[1:][long] - 1
+    spanned = sum(int(np.ptp(anchors["position"])) + 1 for anchors in (ours, theirs) if len(anchors))
+    likeness = min(2 * int((here[last] - here[first] + 1).sum()) / max(spanned, 1), 1.0)
+    return likeness, np.array([here[first], there[first], here[last] - here[first] + k])
 
 
 def _by_occurrence(hashes: np.ndarray) -> np.ndarray:

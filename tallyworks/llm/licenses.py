@@ -6,82 +6,34 @@ postings by relative position, verifies the phrases that remain word for word, a
 key phrases stand at about the right distances. The index grows with the templates and not with the corpus.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tallyworks.llm.arrays import distinct, locate_rare, ranges
-from tallyworks.llm.batches import Columns, computed
+from tallyworks.llm.arrays import distinct, locate_rare
+from tallyworks.llm.batches import computed
 from tallyworks.llm.license_templates import FAMILY_NAMES, NOTICES, Template
+from tallyworks.llm.positional_index import PositionalIndex, words_of
 from tallyworks.llm.tallies import inverse_document_frequencies
-from tallyworks.llm.texts import ALPHANUMERIC, Texts, Words
 
-POSTED_WORDS = 2
-# How many words a file may add or omit between the parts of a wording, such as a holder's name.
-SLACK = 8
-# A wording of fewer words than this may occur by chance, and scores less in proportion.
-TELLING_WORDS = 6
 SCAN = "n_words bigint, matches array<struct<label string, template int, start bigint, score double>>"
 
 
-class KeyPhrase(NamedTuple):
-    template: int
-    position: int
-    words: np.ndarray
-
-
-class Sightings(NamedTuple):
-    """Where the words of the vocabulary stand in a slice of texts: sorted keys of word number and position."""
-
-    keys: np.ndarray
-    text_offsets: np.ndarray
-
-    def text_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.text_offsets, positions, side="right") - 1
-
-    def near(self, words: np.ndarray, anchors: np.ndarray, first: int, slack: int) -> np.ndarray:
-        """Per anchor, whether its text has each of ``words``, due from ``first`` words after it, within ``slack``."""
-        text, due = self.text_at(anchors)[:, None], anchors[:, None] + first + np.arange(len(words))
-        return _any_between(self.keys, words << 32, *self.clip(text, due - slack, due + slack + 1))
-
-    def clip(self, text: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.maximum(low, self.text_offsets[text]), np.minimum(high, self.text_offsets[text + 1])
-
-
 @dataclass(frozen=True)
 class LicenseIndex:
-    """Words are numbered by their place in ``vocabulary``. A row of ``postings`` is word, phrase and position."""
-
-    labels: tuple[str, ...]
-    vocabulary: np.ndarray
-    idf: np.ndarray
-    wordings: tuple[np.ndarray, ...]
-    phrases: tuple[KeyPhrase, ...]
-    postings: np.ndarray
+    templates: PositionalIndex
 
     @classmethod
     def build(cls, corpus: DataFrame, templates: Sequence[Template] = FAMILY_NAMES + NOTICES) -> "LicenseIndex":
-        """Index the templates, with document frequencies from every ``text`` of ``corpus``."""
-        parsed = [_words(pa.array(template.parts())) for template in templates]
-        vocabulary = distinct(np.concatenate([words.hashes for words in parsed]))
-        idf = _inverse_frequencies(corpus, vocabulary)
-        wordings, phrases = [np.searchsorted(vocabulary, words.hashes) for words in parsed], []
-        for number, words in enumerate(parsed):
-            spans = list(zip(words.offsets[1::2], words.offsets[2::2]))
-            if not spans or any(start == end for start, end in spans):
-                raise ValueError(f"A template needs key phrases, each with a word: {templates[number]}")
-            phrases += [KeyPhrase(number, start, wordings[number][start:end]) for start, end in spans]
-        postings = sorted(
-            (phrase.words[position], number, position)
-            for number, phrase in enumerate(phrases)
-            for position in np.argsort(-idf[phrase.words], kind="stable")[:POSTED_WORDS]
-        )
-        labels = tuple(template.label for template in templates)
-        return cls(labels, vocabulary, idf, tuple(wordings), tuple(phrases), np.array(postings))
+        """Index the templates, with document frequencies from every ``text`` of ``corpus``.
+
+        A repeated row counts each time. Of equally rare words, as all are in an empty corpus, the first are posted.
+        """
+        return cls(PositionalIndex.build(templates, partial(_inverse_frequencies, corpus)))
 
     def scan(self, text: Column | str) -> Column:
         """A struct of a text's ``n_words`` and all its ``matches``, by position and then by template.
@@ -90,62 +42,12 @@ class LicenseIndex:
         A match has the template's ``label`` and number, the ``start`` of its first key phrase in words from 0,
         and a ``score`` up to 1: the IDF-weighted share of the wording that is there. A null text has no words.
         """
-        return computed(self._scan, SCAN, text)
-
-    def _scan(self, strings: pa.Array) -> Columns:
-        words = _words(strings)
-        positions, numbers = locate_rare(self.vocabulary, words.hashes)
-        seen = Sightings(np.sort(numbers << 32 | positions), words.offsets)
-        places = dict(self._phrase_places(positions, numbers, seen))
-        matches = [[] for _ in range(len(strings))]
-        for template in {self.phrases[phrase].template for phrase in places}:
-            starts, scores = self._template_places(template, places, seen)
-            for text, start, score in zip(seen.text_at(starts), starts, scores):
-                matches[text].append((self.labels[template], template, start - words.offsets[text], score))
-        in_order = [sorted(found, key=lambda match: (match[2], match[1])) for found in matches]
-        return {"n_words": np.diff(words.offsets), "matches": in_order}
-
-    def _phrase_places(
-        self, positions: np.ndarray, numbers: np.ndarray, seen: Sightings
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """The starts of each key phrase. Every posting implies one; those on which all agree are verified."""
-        bounds = np.searchsorted(self.postings[:, 0], np.arange(len(self.vocabulary) + 1))
-        n_postings = np.diff(bounds)[numbers]
-        _, phrase, position = self.postings[ranges(bounds[numbers], n_postings)].T
-        implied = np.repeat(positions, n_postings) - position
-        claims, votes = np.unique((phrase << 32 | implied)[implied >= 0], return_counts=True)
-        agreed = claims[votes == np.bincount(self.postings[:, 1])[claims >> 32]]
-        for number in distinct(agreed >> 32).tolist():
-            starts = agreed[agreed >> 32 == number] & 0xFFFFFFFF
-            yield number, starts[seen.near(self.phrases[number].words, starts, first=0, slack=0).all(axis=1)]
-
-    def _template_places(
-        self, template: int, places: dict[int, np.ndarray], seen: Sightings
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The starts of a template's first key phrase that all its others follow, and their scores."""
-        nowhere = np.zeros(0, np.int64)
-        lead, *others = (number for number, phrase in enumerate(self.phrases) if phrase.template == template)
-        starts, origin = places.get(lead, nowhere), self.phrases[lead].position
-        for other in others:
-            due = starts + self.phrases[other].position - origin
-            window = seen.clip(seen.text_at(starts), np.maximum(due - SLACK, starts), due + SLACK + 1)
-            starts = starts[_any_between(places.get(other, nowhere), 0, *window)]
-        wording = self.wordings[template]
-        share = np.average(seen.near(wording, starts, -origin, SLACK), axis=1, weights=self.idf[wording])
-        return starts, np.minimum(share, 1) * min(len(wording) / TELLING_WORDS, 1)
-
-
-def _words(strings: pa.Array) -> Words:
-    return Texts.of(strings).lower().words(ALPHANUMERIC)
-
-
-def _any_between(ascending: np.ndarray, base: np.ndarray | int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return np.searchsorted(ascending, base + low) < np.searchsorted(ascending, base + high)
+        return computed(self.templates.scan, SCAN, text)
 
 
 def _inverse_frequencies(corpus: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     def held_words(strings: pa.Array) -> np.ndarray:
-        words = _words(strings)
+        words = words_of(strings)
         positions, numbers = locate_rare(vocabulary, words.hashes)
         return distinct(np.searchsorted(words.offsets, positions, side="right") << 32 | numbers) & 0xFFFFFFFF
 

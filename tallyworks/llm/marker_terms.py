@@ -32,16 +32,6 @@ class MarkerTerms:
     hashes: np.ndarray
     idf: np.ndarray
 
-    @classmethod
-    def fit(cls, corpus: DataFrame, selected: DataFrame) -> "MarkerTerms":
-        """Weigh each ``term`` by all of ``corpus``. The caller sees to it that ``selected`` is of bounded size."""
-        hashes = np.sort(selected.select("term").toArrow()["term"].to_numpy().view(np.uint64))
-
-        def held_terms(strings: pa.Array) -> np.ndarray:
-            return _frequencies(strings, hashes)[0].terms
-
-        return cls(hashes, inverse_document_frequencies(corpus, len(hashes), held_terms))
-
     def vectors(self, strings: pa.Array) -> tuple[SparseVectors, np.ndarray]:
         """Unit vectors of ``(1 + ln tf) * idf``, and the share of each text's terms that its vector covers.
 
@@ -53,6 +43,16 @@ class MarkerTerms:
         return SparseVectors(terms, units, offsets), sums(frequencies, offsets) / np.maximum(n_terms, 1)
 
 
+def weigh_terms(corpus: DataFrame, selected: DataFrame) -> MarkerTerms:
+    """Weigh each ``term`` by all of ``corpus``. The caller sees to it that ``selected`` is of bounded size."""
+    hashes = np.sort(selected.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+
+    def held_terms(strings: pa.Array) -> np.ndarray:
+        return _frequencies(strings, hashes)[0].terms
+
+    return MarkerTerms(hashes, inverse_document_frequencies(corpus, len(hashes), held_terms))
+
+
 def _terms(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each lower-case word and of each of its stems, and the text that it stands in."""
     texts = Texts.of(pc.utf8_lower(strings))

@@ -16,7 +16,7 @@ from tallyworks.llm.arrays import as_lists, offsets_of
 from tallyworks.llm.batches import Columns, computed
 from tallyworks.llm.block_max import BlockMaxIndex, SparseVectors
 from tallyworks.llm.documents import document_id, store
-from tallyworks.llm.marker_terms import MarkerTerms, select_terms
+from tallyworks.llm.marker_terms import MarkerTerms, select_terms, weigh_terms
 from tallyworks.workspace import short_lived_scratch
 
 RESERVED_EVERY = 5
@@ -60,7 +60,7 @@ class ToxicityModel:
         with short_lived_scratch():
             sample = store(_sample(corpus, labels, max_examples, seed), "toxicity-examples")
             examples, selected = _affordable(sample, min_evidence, max_postings, seed)
-            terms = MarkerTerms.fit(corpus, selected)
+            terms = weigh_terms(corpus, selected)
             indexed = _vectorised(examples, terms)
             offsets = offsets_of(indexed["terms"].value_lengths().to_numpy())
             vectors = SparseVectors(*(indexed[name].flatten().to_numpy() for name in ("terms", "weights")), offsets)

@@ -71,7 +71,7 @@ def test_key_phrases_are_mandatory_and_other_words_only_count_in_the_score(spark
 def test_phrases_are_posted_under_their_rarest_words(spark):
     docs = documents(spark, as_documents(["the common and usual words", "the usual odd ones", "common"]))
     index = LicenseIndex.build(docs, [Template("demo", "[the rare common odd usual]")])
-    assert sorted(index.postings[:, 2]) == [1, 3]
+    assert sorted(index.templates.postings[:, 2]) == [1, 3]
     with pytest.raises(ValueError, match="key phrases"):
         LicenseIndex.build(docs, [Template("demo", "no brackets")])
 
