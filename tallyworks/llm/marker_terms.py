@@ -32,15 +32,16 @@ class MarkerTerms:
     hashes: np.ndarray
     idf: np.ndarray
 
-    def vectors(self, strings: pa.Array) -> tuple[SparseVectors, np.ndarray]:
-        """Unit vectors of ``(1 + ln tf) * idf``, and the share of each text's terms that its vector covers.
+    def vectors(self, strings: pa.Array) -> SparseVectors:
+        """The weights ``(1 + ln tf) * idf`` of each text's marker terms, divided by the length of its whole vector.
 
-        A text without any of the terms has an empty vector.
+        Every other term adds a weight of 1 to that length and matches nothing. So a stray marker in a long text
+        makes it near to no other, and a text without any has an empty vector.
         """
         (terms, frequencies, offsets), n_terms = _frequencies(strings, self.hashes)
         weights = (1 + np.log(frequencies)) * self.idf[terms]
-        units = weights / np.sqrt(sums(weights**2, offsets))[owners(offsets)]
-        return SparseVectors(terms, units, offsets), sums(frequencies, offsets) / np.maximum(n_terms, 1)
+        lengths = np.sqrt(sums(weights**2, offsets) + n_terms - sums(frequencies, offsets))
+        return SparseVectors(terms, weights / lengths[owners(offsets)], offsets)
 
 
 def weigh_terms(corpus: DataFrame, selected: DataFrame) -> MarkerTerms:

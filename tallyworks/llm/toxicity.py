@@ -20,9 +20,8 @@ from tallyworks.llm.marker_terms import MarkerTerms, select_terms, weigh_terms
 from tallyworks.workspace import short_lived_scratch
 
 RESERVED_EVERY = 5
-# A standing vote for "not toxic", divided by the share of the text that the vector covers. With it neither a few
-# distant neighbours nor one stray word in a long text can decide.
-ABSTENTION = 0.02
+# A standing vote for "not toxic", half as weighty as an identical example. A few distant neighbours cannot outvote it.
+ABSTENTION = 0.5
 # Slope and intercept from vote to log-odds without calibration data, and how firmly that guess is held.
 UNCALIBRATED = (8.0, -4.0)
 FIRMNESS = 0.05
@@ -83,15 +82,14 @@ class ToxicityModel:
 
         def assess(strings: pa.Array, own_ids: pa.Array | None = None) -> Columns:
             terms, index, doc_ids, labels = shared.value
-            vectors, covered = MarkerTerms(**terms).vectors(strings)
-            nearest, cosines = BlockMaxIndex(**index).nearest(vectors, k + 1)
+            nearest, cosines = BlockMaxIndex(**index).nearest(MarkerTerms(**terms).vectors(strings), k + 1)
             voting = cosines > 0
             if own_ids is not None:
                 voting[voting] = doc_ids[nearest[voting]] != own_ids.to_numpy()[np.nonzero(voting)[0]]
             voting &= np.cumsum(voting, axis=1) <= k
             row, voter, cosine = np.nonzero(voting)[0], nearest[voting], np.minimum(cosines[voting], 1)
             toxic, total = (np.bincount(row, cosine**2 * side, len(strings)) for side in (labels[voter], 1))
-            vote = covered * toxic / (covered * total + ABSTENTION)
+            vote = toxic / (total + ABSTENTION)
             evidence = pa.StructArray.from_arrays(
                 [doc_ids[voter], labels[voter], cosine], ["doc_id", "label", "similarity"]
             )
@@ -128,7 +126,7 @@ def _vectorised(examples: DataFrame, terms: MarkerTerms) -> dict[str, pa.Array]:
     """The examples that hold a term, ordered by their weightiest one so that a block's members are alike."""
 
     def vectorise(strings: pa.Array) -> Columns:
-        held, weights, offsets = terms.vectors(strings)[0]
+        held, weights, offsets = terms.vectors(strings)
         return {"terms": as_lists(held, offsets), "weights": as_lists(weights, offsets)}
 
     vector = computed(vectorise, "terms array<bigint>, weights array<double>", "text").alias("vector")

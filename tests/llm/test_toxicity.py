@@ -71,7 +71,7 @@ def test_the_evidence_is_the_nearest_examples_by_cosine_and_explains_the_vote(sp
     rows = corpus[0][:900]
     docs = documents(spark, rows)
     model = ToxicityModel.fit(docs, frame(spark, "doc_id int, quality int, label int", corpus[1][:600]), k=5)
-    (terms, weights, offsets), covered = model.terms.vectors(pa.array(row[1] for row in rows))
+    terms, weights, offsets = model.terms.vectors(pa.array(row[1] for row in rows))
     vectors = np.zeros((len(rows), len(model.terms.hashes)))
     vectors[owners(offsets), terms] = weights
     assert model.terms.idf == pytest.approx(1 + np.log(901 / (1 + (vectors > 0).sum(axis=0))))
@@ -81,14 +81,14 @@ def test_the_evidence_is_the_nearest_examples_by_cosine_and_explains_the_vote(sp
         assert [found.similarity for found in evidence] == pytest.approx(best)
         assert [cosines[doc_id, found.doc_id] for found in evidence] == pytest.approx(best)
         toxic = sum(found.label * found.similarity**2 for found in evidence)
-        assert vote == pytest.approx(toxic and toxic / (sum(np.square(best)) + ABSTENTION / covered[doc_id]))
+        assert vote == pytest.approx(toxic / (sum(np.square(best)) + ABSTENTION))
 
 
 def test_a_small_budget_of_postings_costs_examples_and_no_terms(spark, corpus):
     docs, labels = documents(spark, corpus[0][:900]), frame(spark, "doc_id int, quality int, label int", corpus[1])
     model = ToxicityModel.fit(docs, labels, max_postings=600)
     assert 0 < len(model.index.vectors) <= 600 and len(model.doc_ids) < 100
-    assert np.diff(model.terms.vectors(pa.array(INSULTS))[0].offsets).all()
+    assert np.diff(model.terms.vectors(pa.array(INSULTS)).offsets).all()
 
 
 def test_an_empty_table_gives_no_rows(spark, empty_dir):
