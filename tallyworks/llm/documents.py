@@ -39,6 +39,16 @@ def boxed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """At most ``max_rows`` of the distinct rows, drawn by their hash.
+
+    A threshold comes first. The limit alone would have every partition send ``max_rows`` to a single task.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2**53
+    n_rows = rows.agg(F.approx_count_distinct(lot)).first()[0]
+    return rows.where(lot * n_rows < 2 * max_rows + 100).distinct().orderBy(lot).limit(max_rows)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a scratch table of the shared folder, which outlives any executor."""
     return store_at(rows, scratch_path(rows.sparkSession, purpose))

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import document_id, store
+from tallyworks.llm.documents import bounded_sample, document_id, store
 from tallyworks.llm.text_statistics import text_statistics
 
 # Each statistic is one count over another.
@@ -45,7 +45,10 @@ Rule = tuple[Condition, ...]
 
 
 def describe_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``STATISTICS`` of each row's text. All are 0 for a null or blank text."""
+    """``doc_id`` and the ``STATISTICS`` of each row's whole text. All are 0 for a null or blank one.
+
+    A repeated row is described each time, other columns are ignored, and no rows give no rows.
+    """
     counts = docs.select(document_id(), text_statistics("text", style=True).alias("counts"))
     ratios = (f"counts.{part} / greatest(counts.{whole}, 1) AS {name}" for name, (part, whole) in RATIOS.items())
     return counts.selectExpr("doc_id", "double(counts.n_words) AS n_words", *ratios)
@@ -74,9 +77,8 @@ class RuleEnsemble:
         Equal rows count once, and a seeded sample of at most ``max_examples`` is used. If a class is missing,
         as in an empty table, there are no rules and every score is the smoothed share of label 1.
         """
-        usable = labelled.where(F.col("label").isin(0, 1)).select("label", *statistics).dropna().distinct()
-        sample = usable.orderBy(F.xxhash64(F.lit(seed), *usable.columns)).limit(max_examples)
-        examples = store(sample, "quality-examples")
+        usable = labelled.where(F.col("label").isin(0, 1)).select("label", *statistics).dropna()
+        examples = store(bounded_sample(usable, max_examples, seed), "quality-examples")
         n_rows, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         constant = cls(math.log((n_positive + 1) / (n_rows - n_positive + 1)), {})
         if n_positive in (0, n_rows):

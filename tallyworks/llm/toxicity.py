@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import as_lists, offsets_of
 from tallyworks.llm.batches import Columns, computed
 from tallyworks.llm.block_max import BlockMaxIndex, SparseVectors
-from tallyworks.llm.documents import document_id, store
+from tallyworks.llm.documents import bounded_sample, document_id, store
 from tallyworks.llm.marker_terms import MarkerTerms, select_terms, weigh_terms
 from tallyworks.workspace import short_lived_scratch
 
@@ -106,7 +106,7 @@ def _sample(corpus: DataFrame, labels: DataFrame, max_examples: int, seed: int)
     """``(text, doc_id, label, reserved)`` for at most ``max_examples`` distinct texts."""
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").groupBy(document_id())
     per_id = usable.agg(F.max("label").cast("int").alias("label"))
-    chosen = store(per_id.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples), "toxicity-labels")
+    chosen = store(bounded_sample(per_id, max_examples, seed), "toxicity-labels")
     labelled = corpus.select(document_id(), "text").join(F.broadcast(chosen), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     examples = one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))

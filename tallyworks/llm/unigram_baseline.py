@@ -15,7 +15,7 @@ from tallyworks.llm.ngrams import Tokens, partial_counts
 from tallyworks.operators.skew import salted_join
 
 PSEUDO_COUNT = 0.1
-BROADCAST_TOKENS = 1 << 18
+BROADCAST_TOKENS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -43,10 +43,11 @@ class UnigramBaseline:
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and ``base_score``, its log10 probability.
 
-        The counts of the commonest tokens are broadcast. The others are joined, and none of them can be hot.
+        A token that makes up one in ``BROADCAST_TOKENS`` of all has its count broadcast, and no more than that many
+        can. The others are joined, and none of them is hot among the training tokens.
         """
         carried = [name for name in rows.columns if name != "text"]
-        head = self.counts.orderBy(F.desc("n"), "token").limit(BROADCAST_TOKENS).toArrow().sort_by("token")
+        head = self.counts.where(F.col("n") >= self.n_tokens / BROADCAST_TOKENS).toArrow().sort_by("token")
         shared = rows.sparkSession.sparkContext.broadcast((head["token"].to_numpy(), head["n"].to_numpy()))
 
         def score_common(strings: pa.Array) -> Columns:

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from tallyworks.llm import graph
 from tallyworks.llm.arrays import least_connected
+from tallyworks.llm.documents import bounded_sample
 from tallyworks.llm.texts import Texts
 from tests.llm.made_up import groups_of, words_of
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=150)
 
@@ -44,3 +45,10 @@ def test_chains_and_stars_are_joined_up_across_many_chunks(spark, monkeypatch):
     chance.shuffle(links)
     found = graph.connected_groups(frame(spark, "a bigint, b bigint", [*links, *links[:9], (ids[0], ids[0])]))
     assert_rows(found, [(node, min(group)) for node, group in groups_of(ids, links).items()])
+
+
+def test_a_sample_is_full_distinct_and_independent_of_the_partitioning(spark):
+    rows = spark.range(60_000).selectExpr("least(id, 5000) AS id")
+    sample = rows_of(bounded_sample(rows, 300, seed=1))
+    assert len({*sample}) == len(sample) == 300 and sample == rows_of(bounded_sample(rows.repartition(3), 300, seed=1))
+    assert bounded_sample(rows, 6000, seed=1).count() == 5001
