@@ -1,6 +1,10 @@
+import io
 from collections.abc import Iterator
+from types import FunctionType, ModuleType
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import SparkSession
 
 from tallyworks.operators import skew
@@ -9,6 +13,25 @@ from tests.odd_rows import odd_tables, write_dataset
 from tests.support import dataset
 
 
+class SelfContainedPickler(cloudpickle.Pickler):
+    """Refuses code of the library that is pickled by name, because a task would have to import it."""
+
+    def persistent_id(self, value: object) -> None:
+        if isinstance(value, type | FunctionType | ModuleType) and "<locals>" not in getattr(value, "__qualname__", ""):
+            module = str(getattr(value, "__module__", value.__name__))
+            shipped = module.startswith(tuple(cloudpickle.list_registry_pickle_by_value()))
+            assert shipped or not module.startswith("tallyworks"), f"executors would have to import {value}"
+
+
+@pytest.fixture(autouse=True)
+def executors_lack_the_package(monkeypatch: pytest.MonkeyPatch) -> None:
+    def dumps(_: CloudPickleSerializer, value: object) -> bytes:
+        SelfContainedPickler(stream := io.BytesIO()).dump(value)
+        return stream.getvalue()
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dumps)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session, in a time zone far from UTC so that a dependence on it shows."""
