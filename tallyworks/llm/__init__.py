@@ -4,8 +4,9 @@ They take a DataFrame with an integer ``doc_id`` and a ``text``. Spark does the
 NumPy does the arithmetic on slices of text inside the tasks. Nothing else in the library imports this package.
 
 Unless a docstring says otherwise, a null text is treated as an empty one, a null ``doc_id`` is an id like any
-other and the least of all, and further columns are ignored or passed through whatever they are called. Texts
-are always read whole, so a task needs memory in proportion to its longest text.
+other and the least of all, a repeated row gets its result each time, an empty table gives an empty result, and
+further columns are ignored or passed through whatever they are called. Texts are always read whole, so a task
+needs memory in proportion to its longest text.
 """
 
 from tallyworks.operators.python_rows import ship_by_value

@@ -58,7 +58,11 @@ class Syncmers:
         return computed(pack, "anchors binary", text)["anchors"]
 
     def anchors(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, position, hash)`` for the anchors of every row, to be stored or joined on ``hash``."""
+        """``(doc_id, position, hash)`` for the anchors of every row, to be stored or joined on ``hash``.
+
+        Where inner runs tie for the least, any at an edge makes an anchor. A null or short text gets the one
+        of :meth:`fingerprint`. A repeated row counts each time, other columns are ignored, and no rows give none.
+        """
         k, s = self.k, self.s
 
         def unpack(strings: pa.Array) -> Columns:

@@ -24,7 +24,8 @@ def similarity_classes(docs: DataFrame, search: ChosenPaths = ChosenPaths(), wid
     Two rows are linked if their sets of ``width``-word shingles reach the search's threshold, and a class is a
     connected group, named after its least ``doc_id``. ``n_links`` counts the rows linked to this one, of which
     ``n_copies`` have the very same set; a repeated row is such a copy. A text of fewer words is one shingle.
-    A null or blank text has none: it is linked to nothing and is a class of its own.
+    A null or blank text has none: it is linked to nothing and is a class of its own. Texts of any length are
+    compared whole. A null id is the least, other columns are ignored, and no rows give no rows.
     """
     classes = _classify(docs, search, width)
     return classes.selectExpr("doc.doc_id", "first.doc_id AS class_id", "n_links", "n_copies")

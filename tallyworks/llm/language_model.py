@@ -71,7 +71,8 @@ class LanguageModel:
 
         A null or empty text is its end token alone. A model of no texts knows only the unknown token and gives
         every text a score of 0. A filter of up to ``broadcast_bytes`` goes to the workers. A larger one stays
-        in its shards and blocks of texts send their n-grams there, which gives the same scores.
+        in its shards and blocks of texts send their n-grams there, which gives the same scores. A repeated row is
+        scored each time, other columns are ignored, and no rows give no rows.
         """
         rows = docs.select(document_id(), "text")
         fits = self.counts.n_bytes <= broadcast_bytes

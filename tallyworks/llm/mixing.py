@@ -43,6 +43,7 @@ class Pool:
         """Total the ``size`` of the documents, by default their words, by ``membership``, an array of sources.
 
         Null is a source like any other. A document whose array is null or empty is in none and is never taken.
+        A null or empty text has no words, a repeated row counts each time, and no rows give an empty pool and mix.
         The flow is solved in this process, so more than ``max_patterns`` patterns are refused.
         """
         size = F.greatest((word_count("text") if size is None else size).cast("bigint"), F.lit(0))

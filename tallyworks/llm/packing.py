@@ -36,7 +36,7 @@ def assign_sequences(
     A piece costs ``length + attention_cost * length ** 2``; the default suits a model of width 1024. Offsets
     run from 0 without gaps. Ties go to the smaller ``doc_id``, ``start`` and sequence. A repeated row is placed
     each time. Other columns pass through, except that those three names are replaced. A piece whose length
-    is null, negative or above ``max_tokens`` is refused.
+    is null, negative or above ``max_tokens`` is refused. No pieces give no sequences.
     """
     measures = [*map(F.col, ("doc_id", "start", "length")), F.monotonically_increasing_id().alias("piece")]
     rows = store(boxed(pieces.drop(*PLACEMENT), *measures), "pieces")

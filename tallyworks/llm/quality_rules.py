@@ -64,7 +64,8 @@ class QualityRules:
         """One row per row of ``docs``: ``doc_id``, the base counts, ``base_failed``, ``kept`` and ``log_ratio``.
 
         The base rules fail a text of under ten words, so every null or empty one, and a text with more than a
-        fifth of its words in repeated windows. A score equal to the threshold is kept.
+        fifth of its words in repeated windows. A score equal to the threshold is kept. Texts of any length are
+        judged whole, a repeated row is judged each time, other columns are ignored, and no rows give no rows.
         """
         counts, log_ratio = text_statistics("text").alias("counts"), self.log_ratio("text").alias("log_ratio")
         return docs.select(document_id(), counts, log_ratio).select(

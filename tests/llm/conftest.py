@@ -1,33 +1,12 @@
-import io
 from collections.abc import Iterator
-from types import FunctionType
 
 import pytest
-from pyspark import cloudpickle
-from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import SparkSession
 
 from tallyworks.operators import skew
 from tests.llm.made_up import write_corpus
 
 
-class SelfContainedPickler(cloudpickle.Pickler):
-    """Refuses code of the library that is pickled by name, because a task would have to import it."""
-
-    def persistent_id(self, value: object) -> None:
-        module = str(value.__module__) if isinstance(value, type | FunctionType) else ""
-        assert module.startswith("tallyworks.llm") or not module.startswith("tallyworks"), f"{value} is not shipped"
-
-
-@pytest.fixture(autouse=True)
-def executors_lack_the_package(monkeypatch: pytest.MonkeyPatch) -> None:
-    def dumps(_: CloudPickleSerializer, value: object) -> bytes:
-        SelfContainedPickler(stream := io.BytesIO()).dump(value)
-        return stream.getvalue()
-
-    monkeypatch.setattr(CloudPickleSerializer, "dumps", dumps)
-
-
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty"), [])

@@ -110,3 +110,7 @@ def test_the_command_writes_sequences_that_decode_to_the_texts(spark, tmp_path):
         pieces = np.split(sequence.input_ids, np.cumsum(sequence.lengths))
         decoded += [(doc_id, tokenizer.decode(ids[:-1].tolist())) for doc_id, ids in zip(sequence.doc_ids, pieces)]
     assert sorted(decoded) == [row[:2] for row in rows]
+
+
+def test_an_empty_table_gives_no_rows(spark, empty_dir):
+    assert plans.packed_pieces(spark, empty_dir).collect() == []
