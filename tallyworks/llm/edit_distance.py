@@ -1,8 +1,7 @@
 """Whether two strings are within a number of insertions, deletions and substitutions of each other."""
 
-import numpy as np
-
-ANCHOR = 12
+import itertools
+from collections import defaultdict
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -22,15 +21,13 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
 
 def levenshtein(one: str, other: str) -> int:
     """The bit-parallel algorithm of Myers (1999), with a whole column of the table in one integer."""
-    codes = np.frombuffer(one.encode("utf-32-le"), "<u4")
-    places = {
-        character: int.from_bytes(np.packbits(codes == ord(character), bitorder="little"), "little")
-        for character in set(one)
-    }
+    places = defaultdict(int)
+    for place, character in enumerate(one):
+        places[character] |= 1 << place
     column = (1 << len(one)) - 1
     rises, falls = column, 0
     for character in other:
-        matches = places.get(character, 0) | falls
+        matches = places[character] | falls
         level = (((matches & rises) + rises) ^ rises) | matches
         grew, shrank = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
         rises, falls = (shrank | ~(level | grew)) & column, level & grew & column
@@ -38,14 +35,26 @@ def levenshtein(one: str, other: str) -> int:
 
 
 def _upper_bound(one: str, other: str) -> int:
-    """The cost of a quick alignment, found by halving both at a shared stretch. It settles most near copies."""
-    if one == other:
-        return 0
-    if min(len(one), len(other)) < ANCHOR // 2:
-        return max(len(one), len(other))
-    middle, facing = len(one) // 2, len(other) // 2
-    reach = abs(middle - facing) + ANCHOR + len(one) // 64
-    anchor = one[middle : middle + min(ANCHOR, middle // 2 + 1)]
-    found = other.find(anchor, max(facing - reach, 0), facing + reach + ANCHOR)
-    cut = facing if found < 0 else found
-    return _upper_bound(one[:middle], other[:cut]) + _upper_bound(one[middle:], other[cut:])
+    """The cost of rewriting each stretch of words in which the two differ. It settles most near copies."""
+    ours, theirs = tuple(one.split(" ")), tuple(other.split(" "))
+    here = there = cost = 0
+    while here < len(ours) and there < len(theirs):
+        n_ours = n_theirs = 1
+        if ours[here] != theirs[there]:
+            n_ours, n_theirs = _until_they_agree(ours, here, theirs, there)
+            stretches = ours[here : here + n_ours], theirs[there : there + n_theirs]
+            cost += max(len(" ".join(stretch)) for stretch in stretches) + (not all(stretches))
+        here, there = here + n_ours, there + n_theirs
+    return cost + sum(len(word) + 1 for word in ours[here:] + theirs[there:])
+
+
+def _until_they_agree(ours: tuple[str, ...], here: int, theirs: tuple[str, ...], there: int) -> tuple[int, int]:
+    """How many words each must skip until both go on with the same two, or both have ended."""
+    our_pairs, their_pairs = {}, {}
+    for step in itertools.count():
+        our_pair, their_pair = ours[here + step : here + step + 2], theirs[there + step : there + step + 2]
+        our_pairs.setdefault(our_pair, step)
+        their_pairs.setdefault(their_pair, step)
+        for pair in (our_pair, their_pair):
+            if pair in our_pairs and pair in their_pairs:
+                return our_pairs[pair], their_pairs[pair]

@@ -2,7 +2,7 @@
 
 1. Every line is normalised, and equal normal forms collapse into one row without their text.
 2. A line's SimHash is cut into blocks, and lines that agree on a block share a *bucket*. By the pigeonhole
-   principle that holds for all lines that differ in fewer bits than there are blocks, and for many more.
+   principle there is such a block if they differ in one word, or in fewer bits than there are blocks.
 3. Lines of a bucket are linked if their edit similarity is high enough. Each is first compared with the
    bucket's leader, and after that only with lines that are still in another group. The groups are those that
    comparing all pairs would give, but a family of near copies costs one comparison per line and bucket.
@@ -14,21 +14,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import as_binaries, as_lists, owners
+from tallyworks.llm.arrays import as_binaries, as_lists, offsets_of, owners
 from tallyworks.llm.batches import Columns, computed, map_slices
 from tallyworks.llm.documents import boxed, document_key, store, store_at
 from tallyworks.llm.edit_distance import is_similar
 from tallyworks.llm.graph import connected_groups
-from tallyworks.llm.simhash import as_numbers, hyperplanes, normalise, simhash_bits
+from tallyworks.llm.line_buckets import promising_members
+from tallyworks.llm.simhash import SimHash, normalise
 from tallyworks.llm.texts import ALPHANUMERIC, Texts
-from tallyworks.operators.skew import SALT, HotKeys, join_in_tiles, lookup_join, salted_join
+from tallyworks.operators.skew import HotKeys, join_in_tiles, lookup_join, salted_join
 from tallyworks.workspace import scratch_path, short_lived_scratch
 
-CHECK_BITS = 64
-LINES_PER_PRODUCT = 2048
+LINES_PER_PRODUCT = 600
 
 
 @dataclass(frozen=True)
@@ -36,16 +36,26 @@ class LineMatching:
     """When two lines count as near copies.
 
     More blocks find more pairs. Wider blocks keep unrelated lines apart: allow a few bits more than the binary
-    logarithm of the number of lines. The SimHash has 64 further bits, of which at most ``max_check_distance``
-    may differ; they dismiss chance meetings in a bucket before any text is fetched.
+    logarithm of the number of lines. So does ``min_block_words``, of which each is worth about eight bits. A block
+    on which fewer words have a say is no bucket, so a line of so few words matches only its equals. The SimHash
+    has 64 further bits, of which at most ``max_check_distance`` may differ; they dismiss chance meetings in a
+    bucket before any text is fetched.
     """
 
     min_similarity: float = 0.8
     n_blocks: int = 16
     block_bits: int = 32
-    max_check_distance: int = 16
+    min_block_words: int = 4
+    max_check_distance: int = 20
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if self.n_blocks < 1 or not 1 <= self.block_bits <= 64:
+            raise ValueError("There must be at least one block, of 1 to 64 bits.")
+
+    def simhash(self) -> SimHash:
+        return SimHash.draw(self.n_blocks, self.block_bits, self.seed)
+
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_emptied: bool = False) -> DataFrame:
     """The rows of ``docs`` with all their columns, and repeated lines removed from ``text``.
@@ -63,7 +73,9 @@ def line_report(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
     Lines end at line feeds. Of a connected group the occurrence with the least ``doc_id`` and line number stays,
     as it was written. Lines without a letter or digit always stay. A null text stays null and has no lines.
-    Rows equal in ``doc_id`` and ``text`` are one document and get the same result.
+    Rows equal in ``doc_id`` and ``text`` are one document and get the same result. A null id comes first, and
+    texts under one id are ordered by a digest. Lines of any length are compared whole. Other columns are ignored,
+    and no rows give no rows.
     """
     return _cleaned(docs, matching).select("doc.doc_id", "cleaned.*")
 
@@ -71,96 +83,97 @@ def line_report(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     decided = boxed(docs, document_key()).join(kept_lines(docs, matching), "doc", "left")
     schema = "text string, n_lines bigint, n_removed bigint"
-    return decided.withColumn("cleaned", computed(_without_dropped_lines, schema, "row.text", "kept"))
+    cleaned = computed(_without_dropped_lines, schema, "row.text", "kept.start", "kept.bits")
+    return decided.withColumn("cleaned", cleaned)
 
 
 def kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(doc, kept)``: the numbers of a document's lines that are the first of their group."""
+    """``(doc, kept)``: the lines that are the first of their group, as ``bits`` for the 64 from a ``start`` on."""
     path = scratch_path(docs.sparkSession, "kept-lines")
     with short_lived_scratch():
         lines = store(_distinct_lines(docs, matching), "lines")
-        groups = _group_lines(docs, lines, matching)
-        firsts = _with_group(lines.select("line", "first"), groups).groupBy("group").agg(F.min("first").alias("first"))
-        per_document = firsts.select("first.*").groupBy("doc").agg(F.collect_list("line_no").alias("kept"))
-        return store_at(per_document, path)
+        later = store(_later_in_group(docs, lines, matching), "later-lines")
+        firsts = lookup_join(lines.select("line", "first"), later, ["line"], "left_anti").select("first.*")
+        pages = firsts.groupBy("doc", F.expr("line_no - line_no % 64 AS start"))
+        masks = pages.agg(F.expr("bit_or(shiftleft(1L, line_no % 64)) AS bits")).groupBy("doc")
+        return store_at(masks.agg(F.collect_list(F.struct("start", "bits")).alias("kept")), path)
 
 
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(line, first, blocks, check)``: the hash of a normal form, where it first stands, and its SimHash."""
+    """``(line, first, copies, buckets, check)``: the hash of a normal form, its occurrences and its SimHash."""
+    simhash, min_block_words = matching.simhash(), matching.min_block_words
 
     def sign(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        planes = hyperplanes(CHECK_BITS + matching.n_blocks * matching.block_bits, matching.seed)
         for part in slices:
             lines, offsets = _split_lines(part["text"])
             owner = owners(offsets)
             for skipped in range(0, len(lines), LINES_PER_PRODUCT):
                 forms = normalise(lines[skipped : skipped + LINES_PER_PRODUCT])
                 worded = np.flatnonzero(np.diff(forms.offsets))
-                bits, doc = simhash_bits(forms, planes)[worded], owner[skipped + worded]
-                blocks = as_numbers(bits[:, CHECK_BITS:], matching.block_bits)
+                line, blocks, n_voters, check = (column[worded] for column in simhash.sign(forms))
+                doc, telling = owner[skipped + worded], n_voters >= min_block_words
                 yield {
                     "doc": part["doc"].take(doc),
                     "line_no": skipped + worded - offsets[doc],
-                    "line": forms.hash_spans(forms.offsets[worded], forms.offsets[worded + 1]),
-                    "blocks": as_lists(blocks.ravel(), matching.n_blocks * np.arange(len(worded) + 1)),
-                    "check": as_numbers(bits[:, :CHECK_BITS], CHECK_BITS).ravel(),
+                    "line": line,
+                    "buckets": as_binaries(blocks[telling], offsets_of(telling.sum(axis=1))),
+                    "check": check,
                 }
 
     keyed = docs.select(document_key(), "text")
-    schema = f"doc {dict(keyed.dtypes)['doc']}, line_no int, line bigint, blocks array<bigint>, check bigint"
+    schema = f"doc {dict(keyed.dtypes)['doc']}, line_no int, line bigint, buckets binary, check bigint"
     return map_slices(keyed, sign, schema).groupBy("line").agg(
         F.min(F.struct("doc", "line_no")).alias("first"),
-        F.first("blocks").alias("blocks"),
+        F.count("*").alias("copies"),
+        F.first("buckets").alias("buckets"),
         F.first("check").alias("check"),
     )
 
 
-def _group_lines(docs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(node, root)`` for the lines that have a near copy."""
-    members = store(_shared_buckets(lines), "line-buckets")
-    texts = store(_line_texts(docs, lines.join(members.select("line").distinct(), "line")), "line-texts")
+def _later_in_group(docs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each ``line`` that is connected to an earlier one."""
+    members = store(promising_members(lines, matching.max_check_distance), "line-buckets")
+    candidates = lookup_join(lines.select("line", "first"), members.select("line").distinct(), ["line"], "left_semi")
+    texts = store(_line_texts(docs, candidates), "line-texts")
     close = F.bit_count(F.col("check").bitwiseXOR(F.col("other_check"))) <= matching.max_check_distance
 
     groups = connected_groups(_verified(_pairs_with_leader(members).where(close), texts, matching))
     late_links = _verified(_pairs_across_groups(members, groups).where(close), texts, matching)
-    return groups if late_links.isEmpty() else connected_groups(groups.union(late_links))
-
-
-def _shared_buckets(lines: DataFrame) -> DataFrame:
-    """``(bucket, line, check)`` for the buckets with more than one line. Hot ones are known to be such."""
-    blocks = lines.select("line", "check", F.posexplode("blocks"))
-    rows = blocks.select(F.xxhash64("pos", "col").alias("bucket"), "line", "check")
-    hot = HotKeys.probe(rows, ["bucket"])
-    size = F.count("*").over(Window.partitionBy("bucket", *([SALT] if hot else [])))
-    counted = hot.scatter(rows, ["bucket"]).withColumn("size", size)
-    return counted.where((F.col("size") > 1) | hot.matches(["bucket"])).select(*rows.columns)
+    if not late_links.isEmpty():
+        groups = connected_groups(groups.union(late_links))
+    grouped = groups.toDF("line", "group")
+    firsts = grouped.join(texts, "line").groupBy("group").agg(F.min_by("line", "first").alias("line"))
+    return grouped.select("line").join(firsts, "line", "left_anti")
 
 
 def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(line, text)``, read from the document in which each of ``lines`` first stands."""
-    places = lines.select("line", "first.*").groupBy("doc")
-    wanted = places.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
-    holders = docs.select(document_key(), "text").join(wanted, "doc")
+    """``(line, first, text)``, read from the document in which each of ``lines`` first stands."""
+    places = lines.select("line", "first", "first.doc").groupBy("doc")
+    wanted = store(places.agg(F.collect_list(F.struct("line", "first")).alias("wanted")), "wanted-lines")
+    keyed = docs.select(document_key(), "text")
+    holders = lookup_join(keyed, wanted.select("doc"), ["doc"], "left_semi").dropDuplicates(["doc"])
 
     def pick(texts: pa.Array, numbers: pa.Array) -> Columns:
         all_lines, offsets = _split_lines(texts)
         bounds = numbers.offsets.to_numpy()
         return {"picked": as_lists(all_lines.take(_line_indices(numbers, offsets)), bounds - bounds[0])}
 
-    picked = computed(pick, "picked array<string>", "text", "wanted.line_no")["picked"]
-    return holders.select(F.inline(F.arrays_zip("wanted.line", picked))).toDF("line", "text")
+    picked = computed(pick, "picked array<string>", "text", "wanted.first.line_no")["picked"]
+    zipped = F.arrays_zip("wanted.line", "wanted.first", picked)
+    return holders.join(wanted, "doc").select(F.inline(zipped)).toDF("line", "first", "text")
 
 
 def _pairs_with_leader(members: DataFrame) -> DataFrame:
-    leaders = members.groupBy("bucket").agg(
-        F.min("line").alias("other_line"), F.min_by("check", "line").alias("other_check")
-    )
+    """The leader is the most copied line, which tends to be the original and the same in all buckets of a family."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "line", "check")).alias("leader"))
+    leaders = leaders.selectExpr("bucket", "leader.line AS other_line", "leader.check AS other_check")
     return salted_join(members, leaders, ["bucket"]).where("line <> other_line")
 
 
 def _pairs_across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs of a bucket that are in different groups. Those inside its largest group are never formed."""
-    grouped = _with_group(members, groups)
+    labelled = lookup_join(members.drop("copies"), groups.toDF("line", "group"), ["line"], "left")
+    grouped = labelled.withColumn("group", F.coalesce("group", "line"))
     sizes = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(
         F.max_by("group", "count").alias("largest"),
         (F.sum("count") - F.max("count")).alias("n_left"),
@@ -182,16 +195,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     ordered = pairs.selectExpr("least(line, other_line) AS one", "greatest(line, other_line) AS other")
     fetched = candidates = store(ordered.distinct(), "line-pairs")
     for end in ("other", "one"):
-        fetched = HotKeys.probe(candidates, [end]).join(fetched, texts.toDF(end, f"{end}_text"), [end])
+        of_end = texts.select("line", "text").toDF(end, f"{end}_text")
+        fetched = HotKeys.probe(candidates, [end]).join(fetched, of_end, [end])
     similar: Column = computed(compare, "similar boolean", "one_text", "other_text")["similar"]
     return store(fetched.where(similar).select("one", "other"), "line-links")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = lookup_join(rows, groups.toDF("line", "group"), ["line"], "left")
-    return labelled.withColumn("group", F.coalesce("group", "line"))
-
-
 def _normal_forms(lines: pa.Array) -> list[str]:
     forms = normalise(lines)
     return [form[:-1].decode() for form in as_binaries(forms.codes, forms.offsets).to_pylist()]
@@ -208,11 +217,12 @@ def _line_indices(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return np.repeat(offsets[:-1], numbers.value_lengths().fill_null(0).to_numpy()) + numbers.flatten().to_numpy()
 
 
-def _without_dropped_lines(texts: pa.Array, kept: pa.Array) -> Columns:
+def _without_dropped_lines(texts: pa.Array, starts: pa.Array, bits: pa.Array) -> Columns:
     lines, offsets = _split_lines(texts)
     each = Texts.of(lines)
     stays = each.count(each.flags(ALPHANUMERIC)) == 0
-    stays[_line_indices(kept, offsets)] = True
+    page, place = np.nonzero(bits.flatten().to_numpy()[:, None] >> np.arange(64) & 1)
+    stays[_line_indices(starts, offsets)[page] + place] = True
     staying = np.flatnonzero(stays)
     bounds = np.searchsorted(staying, offsets)
     joined = pc.binary_join(as_lists(lines.take(staying), bounds), "\n")

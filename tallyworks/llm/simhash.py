@@ -1,50 +1,109 @@
-"""The normal form of a line, and its SimHash (Charikar, 2002)."""
+"""The normal form of a line, and its SimHash (Charikar, 2002) in blocks.
+
+Each word hashes to one of a few hundred axes, and each bit of a SimHash says on which side of a random hyperplane
+the sum of a line's words lies. The hyperplanes of a block are sparse: a word has a say in fewer than half of the
+blocks. Replacing one word therefore leaves at least one block just as it was, however short the line is.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyworks.llm.arrays import GOLDEN, distinct, offsets_of, random_hashes
-from tallyworks.llm.texts import ALPHANUMERIC, Texts
+from tallyworks.llm.arrays import chain, owners, random_hashes, run_offsets, sums
+from tallyworks.llm.texts import ALPHANUMERIC, Texts, Words
+
+AXIS_BITS = 8
+CHECK_BITS = 64
+# A word weighs the square root of its length, up to this many bytes, in halves so that all sums are exact.
+LENGTH_BITS = 4
+WEIGHTS = np.round(2 * np.sqrt(np.arange(1 << LENGTH_BITS)))
+# The first byte of characters from U+0800 on. The scripts without spaces lie there, so each starts a word.
+WIDE_CHARACTER = 0xE0
+SPACED = bytes(code if ALPHANUMERIC[code] else ord(" ") for code in range(256))
+
+
+class Signatures(NamedTuple):
+    """A row per line: a hash of its normal form, a hash of each block, the axes in use there, and the check bits."""
+
+    line: np.ndarray
+    blocks: np.ndarray
+    n_voters: np.ndarray
+    check: np.ndarray
 
-GRAM_BYTES = 4
-DIRECTION_BITS = 8
+
+@dataclass(frozen=True)
+class SimHash:
+    """Block ``i`` applies ``planes[i]`` to the axes that ``has_say[i]`` flags. The check bits see all axes."""
+
+    has_say: np.ndarray
+    planes: list[np.ndarray]
+    check_planes: np.ndarray
+
+    @classmethod
+    def draw(cls, n_blocks: int, block_bits: int, seed: int) -> "SimHash":
+        n_rows = n_blocks + n_blocks * block_bits + CHECK_BITS
+        lots, signs = np.split(random_hashes(n_rows << AXIS_BITS, seed).reshape(n_rows, -1), [n_blocks])
+        has_say = lots.argsort(axis=0) < max((n_blocks - 1) // 2, 1)
+        *dense, check = np.split(1 - 2 * (signs >> 63).astype(np.float32), block_bits * np.arange(1, n_blocks + 1))
+        return cls(has_say, [planes[:, axes] for planes, axes in zip(dense, has_say)], check)
+
+    def sign(self, forms: Texts) -> Signatures:
+        """The signatures of lines that :func:`normalise` made."""
+        words = _words(forms)
+        owner = owners(words.offsets)
+        vectors = _vectors(words, owner)
+        bits = np.array([planes @ vectors[axes] > 0 for planes, axes in zip(self.planes, self.has_say)])
+        return Signatures(
+            line=sums(chain(np.arange(len(owner)) - words.offsets[owner], words.hashes), words.offsets),
+            blocks=_as_numbers(bits).T ^ random_hashes(len(bits), 0),
+            n_voters=np.matmul(self.has_say, vectors != 0, dtype=np.float32).T,
+            check=_as_numbers(self.check_planes[None] @ vectors > 0)[0],
+        )
 
 
 def normalise(lines: pa.Array) -> Texts:
     """Each line as its lower-case words, every one followed by a space. ASCII punctuation separates words."""
     texts = Texts.of(pc.utf8_lower(lines))
-    in_word = texts.flags(ALPHANUMERIC)
-    kept = in_word.copy()
-    kept[1:] |= in_word[:-1]
-    spaced = texts.raw.translate(bytes(code if ALPHANUMERIC[code] else ord(" ") for code in range(256)))
-    return Texts(np.frombuffer(spaced, np.uint8)[kept].tobytes(), offsets_of(texts.count(kept)))
+    spaced = np.frombuffer(texts.raw.translate(SPACED), np.uint8)
+    spare = spaced == ord(" ")
+    spare[1:] &= spare[:-1]
+    return Texts(spaced[~spare].tobytes(), texts.offsets - np.searchsorted(np.flatnonzero(spare), texts.offsets))
 
 
-def hyperplanes(n_bits: int, seed: int) -> np.ndarray:
-    """The vectors of plus and minus ones that a feature can hash to, as they are or negated."""
-    signs = (random_hashes(n_bits << DIRECTION_BITS, seed) >> 63).astype(np.float32)
-    return (2 * signs - 1).reshape(-1, n_bits)
+def _words(forms: Texts) -> Words:
+    codes = forms.codes
+    cuts = np.ones(len(codes) + 1, bool)
+    cuts[1:-1] = (codes[:-1] == ord(" ")) | (codes[1:] >= WIDE_CHARACTER)
+    bounds = np.flatnonzero(cuts)
+    starts, ends = bounds[:-1], bounds[1:]
+    return Words(starts, ends, forms.hash_spans(starts, ends), np.searchsorted(bounds, forms.offsets))
 
 
-def simhash_bits(lines: Texts, planes: np.ndarray) -> np.ndarray:
-    """A row of bits per line: the signs of the summed vectors of its distinct 4-byte substrings.
+def _vectors(words: Words, owner: np.ndarray) -> np.ndarray:
+    """A column per line: the sum of its distinct words, each a weight along its own axis.
 
-    Features are first tallied by vector, which makes the sum one matrix product. That of integers is exact.
+    A word changes its sign whenever it recurs. Otherwise the common words would make all long lines alike.
     """
-    sizes = np.diff(lines.offsets)
-    grams = np.ndarray(len(lines.raw), "<u4", lines.raw + bytes(GRAM_BYTES), strides=(1,)).astype(np.uint64)
-    for n_left in range(1, GRAM_BYTES):
-        grams[lines.offsets[1:][sizes >= n_left] - n_left] &= (1 << 8 * n_left) - 1
-    features = distinct(np.repeat(np.arange(len(lines), dtype=np.uint64) << 32, sizes) | grams)
-    signed_direction = (features & 0xFFFFFFFF) * GOLDEN >> 63 - DIRECTION_BITS
-    cells = (features >> 32 << DIRECTION_BITS + 1 | signed_direction).view(np.int64)
-    tallies = np.bincount(cells, minlength=len(lines) << DIRECTION_BITS + 1).reshape(len(lines), 2, -1)
-    return (tallies[:, 0] - tallies[:, 1]).astype(np.float32) @ planes > 0
-
-
-def as_numbers(bits: np.ndarray, width: int) -> np.ndarray:
-    """Each row of bits cut into numbers of ``width`` bits, 64 at most."""
-    octets = np.zeros((len(bits), bits.shape[1] // width, 8), np.uint8)
-    octets[:, :, : (width + 7) // 8] = np.packbits(bits.reshape(*octets.shape[:2], width), axis=2, bitorder="little")
-    return octets.view("<i8")[:, :, 0]
+    lengths = np.minimum(words.ends - words.starts, len(WEIGHTS) - 1)
+    keys = np.sort((owner << 32 | (words.hashes >> 32).view(np.int64)) << LENGTH_BITS | lengths)
+    runs = run_offsets(keys)
+    keys = keys[runs[:-1]]
+    word, line = keys >> LENGTH_BITS, keys >> LENGTH_BITS + 32
+    signs = 1 - 2 * ((word >> AXIS_BITS) + np.diff(runs) & 1)
+    n_axes, n_lines = 1 << AXIS_BITS, len(words.offsets) - 1
+    cells = (word & n_axes - 1) * n_lines + line
+    totals = np.bincount(cells, signs * WEIGHTS[keys & len(WEIGHTS) - 1], n_axes * n_lines)
+    return totals.astype(np.float32).reshape(n_axes, n_lines)
+
+
+def _as_numbers(bits: np.ndarray) -> np.ndarray:
+    """An integer per block and line, from up to 64 bits that lie along the middle axis."""
+    n_blocks, n_bits, n_lines = bits.shape
+    octets = np.zeros((n_blocks, 8, n_lines), np.uint8)
+    for place in range(min(n_bits, 8)):
+        digits = bits[:, place::8].view(np.uint8)
+        octets[:, : digits.shape[1]] += digits * (1 << place)
+    return octets.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]

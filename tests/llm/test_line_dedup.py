@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyworks.llm import line_buckets
 from tallyworks.llm.edit_distance import is_similar, levenshtein
-from tallyworks.llm.line_dedup import CHECK_BITS, LineMatching, dedup_lines, line_report
-from tallyworks.llm.simhash import as_numbers, hyperplanes, normalise, simhash_bits
+from tallyworks.llm.line_dedup import LineMatching, dedup_lines, line_report
+from tallyworks.llm.simhash import normalise
 from tests.llm.made_up import ODD_TEXTS, as_documents, documents, edited, groups_of, prose, sentence
 from tests.support import assert_rows
 
@@ -31,14 +32,13 @@ def normal_form(line: str) -> str:
 
 def by_all_pairs(rows: list[tuple], matching: LineMatching) -> list[tuple]:
     forms = sorted({normal_form(line) for _, text, *_ in rows for line in (text or "").split("\n")} - {""})
-    planes = hyperplanes(CHECK_BITS + matching.n_blocks * matching.block_bits, matching.seed)
-    bits = simhash_bits(normalise(pa.array(forms)), planes)
-    checks, blocks = bits[:, :CHECK_BITS], as_numbers(bits[:, CHECK_BITS:], matching.block_bits).tolist()
+    _, blocks, n_voters, checks = matching.simhash().sign(normalise(pa.array(forms)))
+    buckets = [{*own[voters >= matching.min_block_words]} for own, voters in zip(blocks, n_voters)]
     links = [
         (forms[one], forms[other])
         for one, other in combinations(range(len(forms)), 2)
-        if any(map(int.__eq__, blocks[one], blocks[other]))
-        and np.count_nonzero(checks[one] != checks[other]) <= matching.max_check_distance
+        if buckets[one] & buckets[other]
+        and int(checks[one] ^ checks[other]).bit_count() <= matching.max_check_distance
         and is_similar(forms[one], forms[other], matching.min_similarity)
     ]
     groups, seen, report = groups_of(forms, links), set(), []
@@ -53,7 +53,7 @@ def by_all_pairs(rows: list[tuple], matching: LineMatching) -> list[tuple]:
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(st.text("ab🙂", max_size=40), st.text("ab🙂", max_size=8), st.integers(0, 40), st.integers(0, 8))
+@given(st.text("ab 🙂", max_size=40), st.text("ab 🙂", max_size=8), st.integers(0, 40), st.integers(0, 8))
 def test_edit_similarity_equals_the_textbook_table(one, inserted, place, n_deleted):
     other = one[:place] + inserted + one[place + n_deleted :]
     distance = edit_distance(one, other)
@@ -68,13 +68,32 @@ def test_very_long_lines_with_a_few_edits_are_compared_quickly():
 
 
 def test_a_simhash_does_not_depend_on_the_neighbouring_lines():
-    lines, planes = ["Ab", "", "A longer, longer line!", "é"], hyperplanes(128, 0)
-    alone = [simhash_bits(normalise(pa.array([line])), planes)[0] for line in lines]
-    assert np.array_equal(simhash_bits(normalise(pa.array(lines)), planes), alone)
+    lines, simhash = ["", "Ab", " ", "A longer, longer line!", "é 日本語", "!"], LineMatching().simhash()
+    alone = zip(*(simhash.sign(normalise(pa.array([line]))) for line in lines))
+    assert all(map(np.array_equal, simhash.sign(normalise(pa.array(lines))), map(np.concatenate, alone)))
+
+
+@pytest.mark.parametrize(("n_words", "recall"), [(8, 0.8), (12, 0.95), (20, 0.99), (200, 0.99)])
+def test_one_replaced_word_always_leaves_a_block_and_mostly_a_bucket(n_words, recall):
+    chance, matching = random.Random(n_words), LineMatching()
+    lines = [sentence(chance, n_words) for _ in range(500)]
+    changed = [edited(chance, line) for line in lines]
+    one, other = (matching.simhash().sign(normalise(pa.array(side))) for side in (lines, changed))
+    assert (one.blocks == other.blocks).any(axis=1).all()
+    shares_bucket = ((one.blocks == other.blocks) & (one.n_voters >= matching.min_block_words)).any(axis=1)
+    assert np.mean(shares_bucket & (np.bitwise_count(one.check ^ other.check) <= matching.max_check_distance)) >= recall
+
+
+def test_a_script_without_spaces_is_matched_by_its_characters(spark):
+    line = "".join(random.Random(25).choices([chr(code) for code in range(0x4E00, 0x5000)], k=40))
+    rows = as_documents([line, line[:9] + line[10:], line[::-1]])
+    expected = [(0, line, 1, 0), (1, "", 1, 1), (2, line[::-1], 1, 0)]
+    assert_rows(line_report(documents(spark, rows * 2)), expected * 2)
 
 
 @pytest.mark.parametrize("crowded", [False, True], ids=["default", "crowded buckets"])
-def test_groups_are_those_of_comparing_all_pairs(spark, request, crowded):
+def test_groups_are_those_of_comparing_all_pairs(spark, request, monkeypatch, crowded):
+    monkeypatch.setattr(line_buckets, "SCREENED_SIZE", 6)
     chance = random.Random(5)
     originals = [sentence(chance, n_words) for n_words in (8, 12, 20, 30, 60, 90)]
     lines = [edited(chance, chance.choice(originals), chance.randrange(4)) for _ in range(150)]
