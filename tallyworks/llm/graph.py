@@ -1,5 +1,6 @@
 """Connected groups of 64-bit ids, for graphs too large for any one task."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,18 +14,20 @@ from tallyworks.llm.documents import store
 from tallyworks.operators.skew import lookup_join
 
 CONTRACTED_BYTES = 16 << 20
+LINK_BYTES = 24
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for each id in the two columns of ``links``; the root is the least id of its group.
+    """``(node, root)`` for each id in the two columns of the stored ``links``; the root is the least of its group.
 
     Every node points at smaller ones. In each pass the pointers jump to where their targets point, and the
     targets of one node merge. Paths halve, so the passes grow with the logarithm of a group's diameter.
-    A node has at most one pointer per chunk of links, however many links it has.
+    A node has at most one pointer per chunk of links, however many links it has. Full chunks save passes.
     """
-    pointers = _contract(links.toDF("node", "root").select("node", F.array("root").alias("roots")))
+    chunks = links.toDF("node", "root").coalesce(max(math.ceil(links.count() * LINK_BYTES / CONTRACTED_BYTES), 1))
+    neighbours = chunks.select("node", F.array("root").alias("roots"))
     while True:
-        forest = store(_contract(pointers.groupBy("node").agg(F.collect_set("root").alias("roots"))), "forest")
+        forest = store(_contract(neighbours), "forest")
         # A root claims to be its own. A node with several claims is torn, and pointers to it must move on.
         claims = forest.union(forest.select("root", "root")).groupBy("node")
         least = store(claims.agg(F.min("root").alias("least"), F.max("root").alias("greatest")), "groups")
@@ -32,6 +35,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         if torn.count() == 0:
             return least.selectExpr("node", "least AS root")
         pointers = lookup_join(forest, torn, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
+        neighbours = pointers.groupBy("node").agg(F.collect_set("root").alias("roots"))
 
 
 def _contract(neighbours: DataFrame) -> DataFrame:
