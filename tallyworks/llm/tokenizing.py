@@ -6,10 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyworks.llm.arrays import as_binaries, offsets_of, owners, ranges
+from tallyworks.llm.arrays import as_binaries, as_lists, offsets_of, owners, ranges
 from tallyworks.llm.batches import Columns, gather, map_slices
 from tallyworks.llm.documents import document_id
 from tallyworks.llm.texts import Texts, byte_classes
@@ -21,7 +22,9 @@ SHARED_BYTES = 24 << 20
 WORDS_PER_CALL = 500
 # The bytes with which no white space character of Unicode begins.
 OPENS_WORD = byte_classes(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
-END_OF_TEXT = b"\xff"
+LETTER = byte_classes(rb"[A-Za-z]")
+MARK = byte_classes(rb"[\n!-/:-@]")
+END_OF_TEXT = 0xFF
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -31,6 +34,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is just the end id. The file is
     one of the ``tokenizers`` library; it is read here and sent to the executors. No special tokens are added.
+    A very long text simply has more pieces. A repeated row is cut each time, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encode = _encode_by_words if _splits_before_spaces(json.loads(definition)) else _encode_whole
@@ -73,13 +77,13 @@ def _splits_before_spaces(definition: dict) -> bool:
 
 def _encode_whole(tokenizer: Tokenizer, columns: list[pa.Array], end_id: int) -> Iterator[Encoded]:
     for strings in columns:
-        ids, offsets = _encode_each(tokenizer, strings.fill_null("").to_pylist())
+        ids, offsets = _encode_each(tokenizer, strings.fill_null(""))
         yield np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def _encode_by_words(tokenizer: Tokenizer, columns: list[pa.Array], end_id: int) -> Iterator[Encoded]:
     """The same as :func:`_encode_whole`, but the tokenizer sees each distinct word only once."""
-    words, text_offsets = zip(*map(_cut_before_spaces, columns))
+    words, text_offsets = zip(*map(_cut_into_words, columns))
     numbered = pa.chunked_array(words).dictionary_encode()
     ids, starts, sizes = _encode_words(tokenizer, numbered.chunk(0).dictionary, end_id)
     for chunk, offsets in zip(numbered.chunks, text_offsets, strict=True):
@@ -87,13 +91,17 @@ def _encode_by_words(tokenizer: Tokenizer, columns: list[pa.Array], end_id: int)
         yield ids[ranges(starts[word], sizes[word])], offsets_of(sizes[word])[offsets]
 
 
-def _cut_before_spaces(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of the texts, each with the space before it, and after each text a byte that UTF-8 never uses."""
+def _cut_into_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, each with the space before it, and after each text a byte that UTF-8 never uses.
+
+    No token holds a letter and a mark after it. Cutting there too makes for far fewer distinct words.
+    """
     texts = Texts.of(strings)
     codes, closers = texts.codes.copy(), texts.offsets[1:] - 1
     cuts = np.append((codes[:-1] == ord(" ")) & texts.flags(OPENS_WORD)[1:], [False, False])
+    cuts[1:-1] |= texts.flags(LETTER)[:-1] & texts.flags(MARK)[1:]
     cuts[closers] = cuts[texts.offsets] = True
-    codes[closers] = ord(END_OF_TEXT)
+    codes[closers] = END_OF_TEXT
     offsets = np.flatnonzero(cuts)
     return as_binaries(codes, offsets), np.searchsorted(offsets, texts.offsets)
 
@@ -101,35 +109,32 @@ def _cut_before_spaces(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encode_words(tokenizer: Tokenizer, words: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of all ``words``, and where those of each begin and how many they are.
 
-    Calls are costly, so words that begin at a cut are strung together. A token of byte-level BPE has one
+    Calls are costly, so words that begin with their space are strung together. A token of byte-level BPE has one
     character per byte, which tells where the ids of one word end.
     """
     vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-    parts, n_ids = [np.array([end_id], TOKEN_ID)], 1
+    spelled = Texts.of(words)
+    first_byte = spelled.codes[spelled.offsets[:-1]]
+    is_spaced = (first_byte == ord(" ")) & spelled.flags(OPENS_WORD)[spelled.offsets[:-1] + 1]
+    is_bare = ~is_spaced & (first_byte != END_OF_TEXT)
+
+    spaced = words.filter(is_spaced)
+    calls = as_lists(spaced, np.append(np.arange(0, len(spaced), WORDS_PER_CALL), len(spaced)))
+    spaced_ids, _ = _encode_each(tokenizer, pc.binary_join(calls, b""))
+    word_ends = offsets_of(pc.binary_length(spaced).to_numpy())
+    spaced_offsets = np.searchsorted(offsets_of(token_bytes[spaced_ids]), word_ends)
+    bare_ids, bare_offsets = _encode_each(tokenizer, words.filter(is_bare))
+
     starts, sizes = np.zeros(len(words), np.int64), np.ones(len(words), np.int64)
+    starts[is_spaced], sizes[is_spaced] = 1 + spaced_offsets[:-1], np.diff(spaced_offsets)
+    starts[is_bare], sizes[is_bare] = 1 + len(spaced_ids) + bare_offsets[:-1], np.diff(bare_offsets)
+    return np.concatenate([np.array([end_id], TOKEN_ID), spaced_ids, bare_ids]), starts, sizes
+
 
-    def record(numbers: list[int], ids: np.ndarray, offsets: np.ndarray) -> None:
-        nonlocal n_ids
-        starts[numbers], sizes[numbers] = n_ids + offsets[:-1], np.diff(offsets)
-        parts.append(ids)
-        n_ids += len(ids)
-
-    for first in range(0, len(words), WORDS_PER_CALL):
-        inner, opening = {}, {}
-        for number, word in enumerate(words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False), first):
-            if word != END_OF_TEXT:
-                begins_at_cut = len(word) > 1 and word.startswith(b" ") and OPENS_WORD[word[1]]
-                (inner if begins_at_cut else opening)[number] = word
-        ids, _ = _encode_each(tokenizer, [b"".join(inner.values()).decode()])
-        word_ends = offsets_of([len(word) for word in inner.values()])
-        record(list(inner), ids, np.searchsorted(offsets_of(token_bytes[ids]), word_ends))
-        record(list(opening), *_encode_each(tokenizer, [word.decode() for word in opening.values()]))
-    return np.concatenate(parts), starts, sizes
-
-
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Encoded:
-    encoded = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-    ids = np.concatenate([np.array(part, TOKEN_ID) for part in [[], *encoded]])
-    return ids, offsets_of([len(part) for part in encoded])
+def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> Encoded:
+    texts = strings.cast(pa.large_string()).to_pylist()
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    encoded = [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
+    return np.concatenate([np.zeros(0, TOKEN_ID), *encoded]), offsets_of([len(ids) for ids in encoded])
