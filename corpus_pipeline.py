@@ -25,7 +25,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies. Texts without words all stay."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    A text without words is like no other and stays. Of rows equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -48,7 +48,8 @@ def assign_sequences(
     shard = F.pmod(lot, F.lit(max(math.ceil(n_pieces / shard_pieces), 1)))
 
     def pack(group: pa.Table) -> Columns:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+        group = group.sort_by(order, null_placement="at_start")
         lengths = group["length"].to_numpy().astype(np.int64)
         costs = lengths + attention_cost * lengths**2
         sequences, offsets = balance(lengths.tolist(), costs.tolist(), max_tokens)

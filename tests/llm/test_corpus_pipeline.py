@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from tallyworks.llm.documents import store
 from tests.llm.made_up import as_documents, documents, junk, odd_documents, prose, words_of, write_corpus
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -37,13 +37,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_copes_with_rows_of_nothing_but_nulls_and_blanks(spark, empty_dir, name, stage):
-    docs = documents(spark, [(None,) * 5, (None,) * 5, (1, "", None, None, 0), (2, " \n", "xx", "s", None)])
-    result = stage(spark, docs, empty_dir)
+    rows = [(None,) * 5, (None,) * 5, (1, "", None, None, 0), (2, " \n", "xx", "s", None)]
+    result = stage(spark, documents(spark, rows), empty_dir)
     if name == "packing":
-        assert rows_of(result.select("sequence_id", "offset", "length")) == [(0, offset, 1) for offset in range(4)]
+        assert_rows(result.select("doc_id", "offset", "length"), [(2, 0, 3), (None, 3, 1), (None, 4, 1), (1, 5, 1)])
     else:
-        staying = docs.limit(0) if name in ("quality_rules", "source_mix") else docs
-        assert result.dtypes == docs.dtypes and rows_of(result.drop("n_chars")) == rows_of(staying.drop("n_chars"))
+        staying = documents(spark, {"line_dedup": rows, "near_duplicates": rows[1:]}.get(name, []))
+        assert result.dtypes == staying.dtypes
+        assert_rows(result.drop("n_chars"), rows_of(staying.drop("n_chars")))
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_dir):
