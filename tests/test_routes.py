@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.jobs.routes import HUB, RouteHistoryTable
 from tallyworks.operators import components, paths, reach
@@ -149,5 +150,5 @@ def test_route_history_ignores_the_order_and_repeats_of_loads(spark, odd_dir, tm
         months[f"{flight[0]:%Y-%m}"].append(flight)
     table = RouteHistoryTable(spark, str(tmp_path))
     for month in sorted(months, reverse=True) * 2:
-        table.add(frame(spark, "flights", months[month]), month)
+        table.add(frame(spark, "flights", months[month]).withColumn("file_name", F.lit(month)))
     assert_matches_sql(table.read(), odd_dir, routes_sql.ROUTE_HISTORY)

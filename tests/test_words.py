@@ -62,5 +62,5 @@ def test_stored_counts_ignore_the_grouping_order_and_repeats_of_loads(spark, odd
     names = sorted({name for name, *_ in lines}, reverse=True)
     for name in [*names, names[0]]:
         load = frame(spark, "book_lines", [line for line in lines if line[0] == name])
-        WordCountTable(spark, str(tmp_path)).add(load, name)
+        WordCountTable(spark, str(tmp_path)).add(load)
     assert_matches_sql(WordCountTable(spark, str(tmp_path)).read(), odd_dir, words_sql.WORD_TOTALS)
