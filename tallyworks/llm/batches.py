@@ -40,8 +40,10 @@ def map_slices(
     struct, arrow_schema = _prepare(schema)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for columns in function(part for batch in batches for part in _slices(batch)):
             yield _as_batch(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(transform, struct)
 
@@ -73,18 +75,28 @@ def map_group_pairs(
 
 
 def gather(slices: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """Runs of slices of about ``n_bytes``, for work that pays off only over more rows than one slice has."""
+    """Runs of slices of about ``n_bytes``, for work that pays off only over more rows than one slice has.
+
+    A run is emptied when the next is asked for, so that a task never holds two.
+    """
     pending, size = [], 0
     for part in slices:
         pending.append(part)
         size += part.nbytes
         if size >= n_bytes:
             yield pending
-            pending, size = [], 0
+            pending.clear()
+            size = 0
     if pending:
         yield pending
 
 
+def _release_memory() -> None:
+    """Workers are reused, and each allocator would otherwise keep the most that any earlier task took from it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prepare(schema: str) -> tuple[StructType, pa.Schema]:
     supply_settings(SparkSession.active(), ARROW_SETTINGS)
     struct = StructType.fromDDL(schema)

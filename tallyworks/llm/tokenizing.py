@@ -1,6 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from tallyworks.llm.texts import Texts, byte_classes
 TOKEN_ID = np.dtype("<u4")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 # Texts of this many bytes share one pass of the tokenizer over their distinct words.
-SHARED_BYTES = 24 << 20
+SHARED_BYTES = 16 << 20
 WORDS_PER_CALL = 500
 # The bytes with which no white space character of Unicode begins.
 OPENS_WORD = byte_classes(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
@@ -41,10 +42,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # Spark gives a task one core. A pool of threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         for run in gather(slices, SHARED_BYTES):
-            tokenizer = Tokenizer.from_str(shared.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
             for part, (ids, offsets) in zip(run, encode(tokenizer, [part["text"] for part in run], end_id)):
                 doc_tokens = np.diff(offsets)
                 n_pieces = -(-doc_tokens // max_tokens)
