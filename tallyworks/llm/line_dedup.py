@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import evaluated_once
 from tallyworks.llm.arrays import as_binaries, as_lists, offsets_of, owners
 from tallyworks.llm.batches import Columns, computed, map_slices
 from tallyworks.llm.documents import boxed, document_key, store, store_at
@@ -84,7 +85,7 @@ def _cleaned(docs: DataFrame, matching: LineMatching) -> DataFrame:
     decided = boxed(docs, document_key()).join(kept_lines(docs, matching), "doc", "left")
     schema = "text string, n_lines bigint, n_removed bigint"
     cleaned = computed(_without_dropped_lines, schema, "row.text", "kept.start", "kept.bits")
-    return decided.withColumn("cleaned", cleaned)
+    return decided.withColumn("cleaned", evaluated_once(cleaned))
 
 
 def kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyworks.llm.edit_distance import is_similar, levenshtein
 from tallyworks.llm.line_dedup import LineMatching, dedup_lines, line_report
 from tallyworks.llm.simhash import normalise
 from tests.llm.made_up import ODD_TEXTS, as_documents, documents, edited, groups_of, prose, sentence
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -122,5 +122,5 @@ def test_the_first_of_a_large_family_stays_and_odd_rows_keep_their_columns(spark
     ]
     docs = documents(spark, [(doc_id, text, None, None, None) for doc_id, text, _ in cases] + family[1:])
     cleaned = dedup_lines(docs, drop_emptied=True)
-    assert cleaned.dtypes == docs.dtypes
+    assert cleaned.dtypes == docs.dtypes and physical_plan(cleaned).count("ArrowEvalPython") == 1
     assert_rows(cleaned.select("doc_id", "text", "kept"), [(doc_id, text, "extra") for doc_id, _, text in cases])
