@@ -1,6 +1,7 @@
 """Frequent itemsets of baskets, which are rows with a sorted array ``items`` that has no repeats."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -15,6 +16,8 @@ from tallyworks.workspace import materialize
 
 MIN_SUPPORT = 0.01
 BROADCAST_BYTES = 32 << 20
+# The distinct rests over k items have 3^k subsets at most, however many baskets there are.
+LAST_PASS_SUBSETS = 2_000_000
 SAMPLE_SEED = 104729
 
 
@@ -52,7 +55,7 @@ def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     This is pattern growth with tables in the place of prefix trees. A row says that ``n`` baskets hold the set
     ``items`` and, after it, the items ``rest``. Each level counts those, cuts the rests down to the items that
     proved frequent, and moves each of them into the set in turn. Equal rows collapse, and only the survivors are
-    stored for the next level.
+    stored for the next level. Once the rests can have but few subsets, one pass counts all remaining levels.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}.")
@@ -60,14 +63,7 @@ def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     n_baskets = baskets.count()
     # As a fraction, because 0.01 * 700 exceeds 7 in floating point.
     min_freq = math.ceil(Fraction(str(min_support)) * n_baskets)
-
-    levels, projected = [], baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS n")
-    while projected is not None:
-        counts = projected.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(F.sum("n").alias("freq"))
-        levels.append(materialize(counts.where(F.col("freq") >= min_freq), "itemsets"))
-        projected = _project(projected, levels[-1])
-    frequent = reduce(DataFrame.union, levels).select(F.array_append("items", F.col("item")).alias("items"), "freq")
-    return Itemsets(frequent, baskets, n_baskets)
+    return Itemsets(reduce(DataFrame.union, _grow(baskets, min_freq)), baskets, n_baskets)
 
 
 def sample_size(min_support: float, slack: float = 0.25, relative_error: float = 0.1, risk: float = 1e-10) -> int:
@@ -94,18 +90,52 @@ def mine_sample(
     return mine(build_baskets(bought.where(draw < n_wanted)), min_support)
 
 
-def _project(projected: DataFrame, level: DataFrame) -> DataFrame | None:
-    """The rows of the next level, or None if no set has two frequent extensions that could go together."""
-    extensions = level.groupBy("items").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
-    extensions = extensions.where(F.size("frequent") > 1)
-    n_bytes = extensions.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16 * F.size("frequent"))).first()[0]
-    if not n_bytes:
-        return None
+def _grow(baskets: DataFrame, min_freq: int) -> Iterator[DataFrame]:
+    """Stored tables of ``(items, freq)`` that together hold every frequent set once."""
+    is_frequent = F.col("freq") >= min_freq
+    projected = baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS n")
+    while True:
+        counts = projected.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(F.sum("n").alias("freq"))
+        level = materialize(counts.where(is_frequent), "itemsets")
+        yield level.select(F.array_append("items", F.col("item")).alias("items"), "freq")
+
+        extensions = level.groupBy("items").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
+        extensions = extensions.where(F.size("frequent") > 1)
+        n_bytes, n_subsets = extensions.selectExpr(
+            "sum(octet_length(to_json(struct(*))) + 16 * size(frequent))", "sum(pow(3, size(frequent)))"
+        ).first()
+        if not n_bytes:
+            return
+        trimmed = _trim(projected, extensions, n_bytes)
+        if n_subsets <= LAST_PASS_SUBSETS:
+            yield materialize(_count_subsets(trimmed).where(is_frequent), "itemsets")
+            return
+        projected = materialize(_project(trimmed), "projected-baskets")
+
+
+def _trim(projected: DataFrame, extensions: DataFrame, n_bytes: int) -> DataFrame:
+    """The rows whose ``rest`` holds two or more ``frequent`` extensions of their set, and of it only those."""
     if n_bytes <= BROADCAST_BYTES:
         beside = projected.join(F.broadcast(extensions), "items")
     else:
         beside = salted_join(projected, extensions, ["items"])
-    trimmed = beside.select("items", evaluated_once(F.array_intersect("frequent", "rest")).alias("rest"), "n")
-    heads = trimmed.where("size(rest) > 1").selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1))")
+    rest = evaluated_once(F.array_intersect("frequent", "rest"))
+    return beside.select("items", rest.alias("rest"), "n").where("size(rest) > 1")
+
+
+def _project(trimmed: DataFrame) -> DataFrame:
+    """The rows of the next level."""
+    heads = trimmed.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1))")
     grown = heads.selectExpr("array_append(items, col) AS items", "slice(rest, pos + 2, size(rest)) AS rest", "n")
-    return materialize(grown.groupBy("items", "rest").agg(F.sum("n").alias("n")), "projected-baskets")
+    return _collapse(grown)
+
+
+def _count_subsets(trimmed: DataFrame) -> DataFrame:
+    """``(items, freq)`` for each set with every two or more items of its rest, which the bits of ``choice`` pick."""
+    choices = _collapse(trimmed).withColumn("choice", F.expr("explode(sequence(3, shiftleft(1, size(rest)) - 1))"))
+    grown = F.expr("concat(items, filter(rest, (item, place) -> getbit(choice, place) = 1))")
+    return choices.where("bit_count(choice) > 1").groupBy(grown.alias("items")).agg(F.sum("n").alias("freq"))
+
+
+def _collapse(projected: DataFrame) -> DataFrame:
+    return projected.groupBy("items", "rest").agg(F.sum("n").alias("n"))

@@ -26,7 +26,9 @@ def baskets_of(spark, contents):
 
 
 @pytest.mark.usefixtures("everything_is_hot", "either_join")
-def test_mining_equals_counting_all_subsets(spark):
+@pytest.mark.parametrize("last_pass", [0, 3**8 - 1, 3**8], ids=["level by level", "late last pass", "early last pass"])
+def test_mining_equals_counting_all_subsets(spark, monkeypatch, last_pass):
+    monkeypatch.setattr(itemsets, "LAST_PASS_SUBSETS", last_pass)
     chance = random.Random(4)
     contents = [set(chance.choices(["", *"aaabbcdefg"], k=chance.randint(1, 7))) for _ in range(300)]
     subsets = Counter(s for items in contents for size in range(1, 8) for s in combinations(sorted(items), size))
