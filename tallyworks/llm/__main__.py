@@ -15,6 +15,7 @@ PLANS = (
     plans.packed_pieces,
     plans.training_sequences,
     plans.source_mix,
+    plans.balanced_corpus,
     plans.quality_scores,
     plans.borrowed_passages,
     plans.toxicity_scores,

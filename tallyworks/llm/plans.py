@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ def mix_by_source(docs: DataFrame) -> Mix:
     return Mix.plan(pool, dict(zip(pool.source_sizes(), itertools.cycle(SOURCE_WEIGHTS))))
 
 
+def mix_by_source_and_language(docs: DataFrame) -> Mix:
+    """A mix as large as ``docs``: the sources share one half equally, and the languages the other.
+
+    Every document can serve two quotas, so the flow decides which, and repeats as little as they allow.
+    """
+    kinds = ("source", "lang")
+    pool = Pool.measure(docs, F.array(*(F.concat_ws("=", F.lit(kind), kind) for kind in kinds)))
+    kind_of = {name: name.partition("=")[0] for name in pool.source_sizes()}
+    n_of_kind = Counter(kind_of.values())
+    return Mix.plan(pool, {name: 1 / n_of_kind[kind] for name, kind in kind_of.items()})
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of byte-level BPE ids. The folder defaults to the variable ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -83,6 +96,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def balanced_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, each up to three times, mixed towards equal quotas for the sources and for the languages."""
+    docs = read_documents(spark, data_dir)
+    return mix_by_source_and_language(docs).apply(docs)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A third of the documents are held out of the training."""
     described = store(describe_documents(read_documents(spark, data_dir)), "statistics")

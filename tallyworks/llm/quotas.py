@@ -1,6 +1,6 @@
 """How many words each source is to give, and from which of the overlapping groups of documents."""
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -30,40 +30,68 @@ def cheapest_routes(capacities: Mapping[Pattern, int], quotas: Mapping[Source, i
     so that repetition has a convex cost. No other arc costs anything. Successive shortest paths therefore come
     down to opening the arcs in order of cost and augmenting from each as far as possible.
     """
-    routes: Routes = {source: defaultdict(int) for source in quotas}
-    lacking, given = dict(quotas), dict.fromkeys(capacities, 0)
+    flow, given = _Flow(quotas), dict.fromkeys(capacities, 0)
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
         for pattern in list(given):
             opened = capacities[pattern] * step // STEPS_PER_EPOCH
-            while given[pattern] < opened and (sent := _augment(routes, lacking, pattern, opened - given[pattern])):
+            while given[pattern] < opened and (sent := flow.augment(pattern, opened - given[pattern])):
                 given[pattern] += sent
             if given[pattern] < opened:
                 del given[pattern]
-    return {source: {pattern: n for pattern, n in drawn.items() if n} for source, drawn in routes.items()}
+    return {source: dict(+drawn) for source, drawn in flow.routes.items()}
 
 
-def _augment(routes: Routes, lacking: dict[Source, int], pattern: Pattern, most: int) -> int:
-    """Send words from ``pattern`` to a source that lacks some, and return how many.
+class _Flow:
+    """The words routed so far. A search for a path visits sources only, so the number of patterns does not slow it.
 
-    A source that is full may take them all the same, if it frees words of another pattern for a further source.
+    ``bridges[a][b]`` lists the patterns from which ``a`` has drawn and ``b`` could draw. From the ``saturated``
+    sources no path leads to one that lacks words, and none ever will, because no later path passes through them.
     """
-    paths = {source: [(pattern, source)] for source in pattern}
-    pending = deque(pattern)
-    while pending:
-        source = pending.popleft()
-        path = paths[source]
-        if lacking[source]:
-            freed = [(via, full) for (_, full), (via, _) in zip(path, path[1:])]
-            sent = min(most, lacking[source], *(routes[full][via] for via, full in freed))
-            for via, full in freed:
-                routes[full][via] -= sent
-            for via, taker in path:
-                routes[taker][via] += sent
-            lacking[source] -= sent
-            return sent
-        for via, drawn in routes[source].items():
-            for further in via if drawn else ():
-                if further not in paths:
-                    paths[further] = [*path, (via, further)]
+
+    def __init__(self, quotas: Mapping[Source, int]):
+        self.lacking = dict(quotas)
+        self.routes = {source: Counter() for source in quotas}
+        self.bridges = {source: defaultdict(list) for source in quotas}
+        self.saturated: set[Source] = set()
+
+    def augment(self, pattern: Pattern, most: int) -> int:
+        """Send words from ``pattern`` to a source that lacks some, and return how many.
+
+        A source that is full may take them all the same, if it frees words of another pattern for a further source.
+        """
+        path = self._shortest_path(pattern)
+        if not path:
+            return 0
+        _, last = path[-1]
+        freed = [(via, full) for (_, full), (via, _) in zip(path, path[1:])]
+        sent = min(most, self.lacking[last], *(self.routes[full][via] for via, full in freed))
+        for via, full in freed:
+            self.routes[full][via] -= sent
+        for via, taker in path:
+            for further in () if self.routes[taker][via] else via:
+                self.bridges[taker][further].append(via)
+            self.routes[taker][via] += sent
+        self.lacking[last] -= sent
+        return sent
+
+    def _shortest_path(self, pattern: Pattern) -> list[tuple[Pattern, Source]]:
+        """Each step is a pattern and the source that is to draw more from it. There are none if no path is left."""
+        paths = {source: [(pattern, source)] for source in pattern if source not in self.saturated}
+        pending = deque(paths)
+        for source in paths:
+            if self.lacking[source]:
+                return paths[source]
+        while pending:
+            source = pending.popleft()
+            for further, vias in self.bridges[source].items():
+                if further in paths or further in self.saturated:
+                    continue
+                while vias and not self.routes[source][vias[-1]]:
+                    vias.pop()
+                if vias:
+                    paths[further] = [*paths[source], (vias[-1], further)]
+                    if self.lacking[further]:
+                        return paths[further]
                     pending.append(further)
-    return 0
+        self.saturated.update(paths)
+        return []
