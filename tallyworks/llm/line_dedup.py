@@ -1,9 +1,10 @@
 """Fuzzy line dedup: of all lines that are equal or nearly so, across the whole corpus, the first one stays.
 
-1. Every line is normalised, and equal normal forms collapse into one row without their text.
-2. A line's SimHash is cut into blocks, and lines that agree on a block share a *bucket*. By the pigeonhole
+1. Every line is normalised, and equal normal forms collapse into one row, long ones without their text.
+2. A line of up to 64 characters is linked with every line similar to it, by an exact join on character segments.
+3. A longer line's SimHash is cut into blocks, and lines that agree on a block share a *bucket*. By the pigeonhole
    principle there is such a block if they differ in one word, or in fewer bits than there are blocks.
-3. Lines of a bucket are linked if their edit similarity is high enough. Each is first compared with the
+4. Lines of a bucket are linked if their edit similarity is high enough. Each is first compared with the
    bucket's leader, and after that only with lines that are still in another group. The groups are those that
    comparing all pairs would give, but a family of near copies costs one comparison per line and bucket.
 """
@@ -24,6 +25,7 @@ from tallyworks.llm.documents import boxed, document_key, store, store_at
 from tallyworks.llm.edit_distance import is_similar
 from tallyworks.llm.graph import connected_groups
 from tallyworks.llm.line_buckets import promising_members
+from tallyworks.llm.short_lines import forms_in_reach, short_links
 from tallyworks.llm.simhash import SimHash, normalise
 from tallyworks.llm.texts import ALPHANUMERIC, Texts
 from tallyworks.operators.skew import HotKeys, join_in_tiles, lookup_join, salted_join
@@ -36,17 +38,15 @@ LINES_PER_PRODUCT = 600
 class LineMatching:
     """When two lines count as near copies.
 
+    If either has at most 64 characters, ``min_similarity`` alone decides. Longer lines must also share a bucket.
     More blocks find more pairs. Wider blocks keep unrelated lines apart: allow a few bits more than the binary
-    logarithm of the number of lines. So does ``min_block_words``, of which each is worth about eight bits. A block
-    on which fewer words have a say is no bucket, so a line of so few words matches only its equals. The SimHash
-    has 64 further bits, of which at most ``max_check_distance`` may differ; they dismiss chance meetings in a
-    bucket before any text is fetched.
+    logarithm of the number of lines. The SimHash has 64 further bits, of which at most ``max_check_distance`` may
+    differ; they dismiss chance meetings in a bucket before any text is fetched.
     """
 
     min_similarity: float = 0.8
     n_blocks: int = 16
     block_bits: int = 32
-    min_block_words: int = 4
     max_check_distance: int = 20
     seed: int = 0
 
@@ -101,8 +101,11 @@ def kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """``(line, first, copies, buckets, check)``: the hash of a normal form, its occurrences and its SimHash."""
-    simhash, min_block_words = matching.simhash(), matching.min_block_words
+    """``(line, first, copies, buckets, check, form)``: the hash of a normal form, its occurrences and its SimHash.
+
+    A short line needs no buckets. It has its ``form``, as has every line that can be similar to a short one.
+    """
+    simhash, min_similarity = matching.simhash(), matching.min_similarity
 
     def sign(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices:
@@ -111,23 +114,26 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
             for skipped in range(0, len(lines), LINES_PER_PRODUCT):
                 forms = normalise(lines[skipped : skipped + LINES_PER_PRODUCT])
                 worded = np.flatnonzero(np.diff(forms.offsets))
-                line, blocks, n_voters, check = (column[worded] for column in simhash.sign(forms))
-                doc, telling = owner[skipped + worded], n_voters >= min_block_words
+                line, blocks, check = (column[worded] for column in simhash.sign(forms))
+                short, strings = forms_in_reach(forms, min_similarity)
+                doc, long = owner[skipped + worded], ~short[worded]
                 yield {
                     "doc": part["doc"].take(doc),
                     "line_no": skipped + worded - offsets[doc],
                     "line": line,
-                    "buckets": as_binaries(blocks[telling], offsets_of(telling.sum(axis=1))),
+                    "buckets": as_binaries(blocks[long].ravel(), offsets_of(long * blocks.shape[1])),
                     "check": check,
+                    "form": strings.take(worded),
                 }
 
     keyed = docs.select(document_key(), "text")
-    schema = f"doc {dict(keyed.dtypes)['doc']}, line_no int, line bigint, buckets binary, check bigint"
+    schema = f"doc {dict(keyed.dtypes)['doc']}, line_no int, line bigint, buckets binary, check bigint, form string"
     return map_slices(keyed, sign, schema).groupBy("line").agg(
         F.min(F.struct("doc", "line_no")).alias("first"),
         F.count("*").alias("copies"),
         F.first("buckets").alias("buckets"),
         F.first("check").alias("check"),
+        F.first("form").alias("form"),
     )
 
 
@@ -138,12 +144,14 @@ def _later_in_group(docs: DataFrame, lines: DataFrame, matching: LineMatching) -
     texts = store(_line_texts(docs, candidates), "line-texts")
     close = F.bit_count(F.col("check").bitwiseXOR(F.col("other_check"))) <= matching.max_check_distance
 
-    groups = connected_groups(_verified(_pairs_with_leader(members).where(close), texts, matching))
+    links = store(short_links(lines, matching.min_similarity), "short-line-links")
+    groups = connected_groups(links.union(_verified(_pairs_with_leader(members).where(close), texts, matching)))
     late_links = _verified(_pairs_across_groups(members, groups).where(close), texts, matching)
     if not late_links.isEmpty():
         groups = connected_groups(groups.union(late_links))
     grouped = groups.toDF("line", "group")
-    firsts = grouped.join(texts, "line").groupBy("group").agg(F.min_by("line", "first").alias("line"))
+    placed = lookup_join(lines.select("line", "first"), grouped, ["line"])
+    firsts = placed.groupBy("group").agg(F.min_by("line", "first").alias("line"))
     return grouped.select("line").join(firsts, "line", "left_anti")
 
 

@@ -26,11 +26,10 @@ SPACED = bytes(code if ALPHANUMERIC[code] else ord(" ") for code in range(256))
 
 
 class Signatures(NamedTuple):
-    """A row per line: a hash of its normal form, a hash of each block, the axes in use there, and the check bits."""
+    """A row per line: a hash of its normal form, a hash of each block, and the check bits."""
 
     line: np.ndarray
     blocks: np.ndarray
-    n_voters: np.ndarray
     check: np.ndarray
 
 
@@ -59,7 +58,6 @@ class SimHash:
         return Signatures(
             line=sums(chain(np.arange(len(owner)) - words.offsets[owner], words.hashes), words.offsets),
             blocks=_as_numbers(bits).T ^ random_hashes(len(bits), 0),
-            n_voters=np.matmul(self.has_say, vectors != 0, dtype=np.float32).T,
             check=_as_numbers(self.check_planes[None] @ vectors > 0)[0],
         )
 

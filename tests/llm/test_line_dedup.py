@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm import line_buckets
+from tallyworks.llm import line_buckets, short_lines
 from tallyworks.llm.edit_distance import is_similar, levenshtein
 from tallyworks.llm.line_dedup import LineMatching, dedup_lines, line_report
 from tallyworks.llm.simhash import normalise
@@ -32,13 +32,16 @@ def normal_form(line: str) -> str:
 
 def by_all_pairs(rows: list[tuple], matching: LineMatching) -> list[tuple]:
     forms = sorted({normal_form(line) for _, text, *_ in rows for line in (text or "").split("\n")} - {""})
-    _, blocks, n_voters, checks = matching.simhash().sign(normalise(pa.array(forms)))
-    buckets = [{*own[voters >= matching.min_block_words]} for own, voters in zip(blocks, n_voters)]
+    _, blocks, checks = matching.simhash().sign(normalise(pa.array(forms)))
+    buckets = [{*own} for own in blocks]
     links = [
         (forms[one], forms[other])
         for one, other in combinations(range(len(forms)), 2)
-        if buckets[one] & buckets[other]
-        and int(checks[one] ^ checks[other]).bit_count() <= matching.max_check_distance
+        if (
+            min(len(forms[one]), len(forms[other])) <= 64
+            or buckets[one] & buckets[other]
+            and int(checks[one] ^ checks[other]).bit_count() <= matching.max_check_distance
+        )
         and is_similar(forms[one], forms[other], matching.min_similarity)
     ]
     groups, seen, report = groups_of(forms, links), set(), []
@@ -80,8 +83,37 @@ def test_one_replaced_word_always_leaves_a_block_and_mostly_a_bucket(n_words, re
     changed = [edited(chance, line) for line in lines]
     one, other = (matching.simhash().sign(normalise(pa.array(side))) for side in (lines, changed))
     assert (one.blocks == other.blocks).any(axis=1).all()
-    shares_bucket = ((one.blocks == other.blocks) & (one.n_voters >= matching.min_block_words)).any(axis=1)
-    assert np.mean(shares_bucket & (np.bitwise_count(one.check ^ other.check) <= matching.max_check_distance)) >= recall
+    assert np.mean(np.bitwise_count(one.check ^ other.check) <= matching.max_check_distance) >= recall
+
+
+def test_a_mistyped_line_of_few_words_is_removed(spark):
+    # The lines and their typos are made up for the test.
+    long = " ".join(["kabelu" * 5, "dofami" * 5, "ruzote" * 5])
+    rows = as_documents(["aton thonat and", "atin thonat and", long, long[:-1] + "a"])
+    expected = [(0, "aton thonat and", 1, 0), (1, "", 1, 1), (2, long, 1, 0), (3, "", 1, 1)]
+    assert_rows(line_report(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize(("percent", "lines_per_side"), [(80, 1000), (45, 8)])
+def test_short_lines_are_grouped_by_edit_similarity_alone(spark, monkeypatch, percent, lines_per_side):
+    monkeypatch.setattr(short_lines, "LINES_PER_SIDE", lines_per_side)
+    monkeypatch.setattr(short_lines, "PAIRS_PER_STEP", 50)
+    # The lines and their typos are made up for the test.
+    chance, lines = random.Random(percent), ["q" * 64, "q" * 80, *(f"page {number} of it" for number in range(60))]
+    for _ in range(120):
+        line = typed = normal_form(sentence(chance, chance.randint(1, 14)))[:64]
+        for _ in range(len(line) * (100 - percent) // 100 + chance.randrange(3)):
+            place = chance.randint(0, len(typed))
+            typed = typed[:place] + chance.choice(["", *"a éš日🙂"]) + typed[place + chance.randrange(2) :]
+        lines += [line, typed or line]
+    forms = [normal_form(line) for line in lines]
+    pairs = combinations(set(forms) - {""}, 2)
+    links = [pair for pair in pairs if 100 * levenshtein(*pair) <= (100 - percent) * max(map(len, pair))]
+    groups, expected = groups_of(forms, links), []
+    for number, (line, form) in enumerate(zip(lines, forms)):
+        stays = not form or groups[form].isdisjoint(forms[:number])
+        expected.append((number, line if stays else "", 1, int(not stays)))
+    assert_rows(line_report(documents(spark, as_documents(lines)), LineMatching(percent / 100)), expected)
 
 
 def test_a_script_without_spaces_is_matched_by_its_characters(spark):
