@@ -3,12 +3,14 @@
 A run of ``k`` characters is an *anchor* if the least of its runs of ``s`` characters, by hash, is its first or its
 last. That depends on the run alone, so a passage has the same anchors in every document that holds it, and any
 ``k - s`` runs in a row include one. Anchors keep their position, which lets matches be chained into passages.
+A short text has too few of them for that, so its fingerprint also holds the anchors of shorter runs.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,10 @@ ANCHOR = np.dtype([("position", "<i4"), ("hash", "<i8")])
 PASSAGE = ("start", "other_start", "length")
 # The 32-bit FNV prime, as the base of the polynomial that orders the inner runs.
 BASE = np.uint32(16777619)
+# The ``(k, s)`` for ever shorter texts. In the last, every character is an anchor.
+FINER_SCALES = ((12, 8), (4, 3), (1, 0))
+
+Scales = list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -45,15 +51,21 @@ class Syncmers:
         if not 0 < self.s < self.k:
             raise ValueError("The inner length s must lie between 0 and k.")
 
+    @property
+    def scales(self) -> Scales:
+        return [(self.k, self.s), *(scale for scale in FINER_SCALES if scale[0] < self.k)]
+
     def fingerprint(self, text: Column | str) -> Column:
         """A text's anchors in order, packed as ``ANCHOR`` records into a binary column.
 
         A text that has none, being too short, gets one for its whole content. Null is the same as empty.
+        Half of a text is sure to hold two anchors from ``6k - 4s`` characters on, 208 by default. A shorter text
+        also gets those of the next of the ``scales``, and so on. Their positions are coded as negative numbers.
         """
-        k, s = self.k, self.s
+        scales = self.scales
 
         def pack(strings: pa.Array) -> Columns:
-            return {"anchors": as_binaries(*_anchor_records(Texts.of(strings), k, s))}
+            return {"anchors": as_binaries(*_records_at_scales(strings, scales))}
 
         return computed(pack, "anchors binary", text)["anchors"]
 
@@ -100,12 +112,13 @@ class Syncmers:
         A passage ``(start, other_start, length)`` is two or more successive matches at one shift, or a single one
         if a fingerprint has no more. Likeness is the share of both texts, from first to last anchor, that the
         passages span: 1 for equal texts, 0 for unrelated ones or a null fingerprint. The length of a passage is
-        nominal only for a text that is too short for a true anchor.
+        nominal only for a text that is too short for a true anchor. Two texts are compared at the finest scale
+        that both have, so unrelated ones of a few words can share a little by chance.
         """
-        k = self.k
+        scales = self.scales
 
         def compare(ones: pa.Array, others: pa.Array) -> Columns:
-            pairs = [_match(*pair, k) for pair in zip(ones.to_pylist(), others.to_pylist())]
+            pairs = [_match(*pair, scales) for pair in zip(ones.to_pylist(), others.to_pylist())]
             passages = pa.StructArray.from_arrays(list(np.hstack([spans for _, spans in pairs])), PASSAGE)
             offsets = offsets_of([spans.shape[1] for _, spans in pairs])
             return {"likeness": [likeness for likeness, _ in pairs], "passages": as_lists(passages, offsets)}
@@ -114,6 +127,30 @@ class Syncmers:
         return computed(compare, schema, one, other)
 
 
+def _records_at_scales(strings: pa.Array, scales: Scales) -> tuple[np.ndarray, np.ndarray]:
+    records, offsets = _anchor_records(Texts.of(strings), *scales[0])
+    lengths = pc.utf8_length(strings).fill_null(0).to_numpy()
+    for level, ((k, s), finer) in enumerate(zip(scales, scales[1:]), 1):
+        short = np.flatnonzero(lengths < 6 * k - 4 * s)
+        if len(short):
+            added, bounds = _anchor_records(Texts.of(strings.take(short)), *finer)
+            added["position"] = ~(added["position"] * len(scales) + level)
+            owner = short[owners(bounds)]
+            records = np.insert(records, offsets[owner + 1], added)
+            offsets = offsets + np.searchsorted(owner, np.arange(len(offsets)))
+    return records, offsets
+
+
+def _by_level(fingerprint: bytes | None, n_scales: int) -> dict[int, np.ndarray]:
+    """The anchors of each scale that a fingerprint has, with their true positions."""
+    records = np.frombuffer(fingerprint or b"", ANCHOR)
+    if not len(records) or records["position"][-1] >= 0:
+        return {0: records}
+    finer = records[records["position"] < 0]
+    finer["position"], levels = np.divmod(~finer["position"], n_scales)
+    return {0: records[: -len(finer)]} | {level: finer[levels == level] for level in set(levels.tolist())}
+
+
 def _anchor_records(texts: Texts, k: int, s: int) -> tuple[np.ndarray, np.ndarray]:
     byte_of = np.append(np.flatnonzero(texts.flags(STARTS_CHARACTER)), len(texts.raw))
     bounds = np.searchsorted(byte_of, texts.offsets)
@@ -147,13 +184,18 @@ def _closed_runs(characters: np.ndarray, k: int, s: int) -> np.ndarray:
     return np.flatnonzero((inner[: len(least)] == least) | (inner[window - 1 :] == least))
 
 
-def _match(one: bytes | None, other: bytes | None, k: int) -> tuple[float, np.ndarray]:
-    ours, theirs = np.frombuffer(one or b"", ANCHOR), np.frombuffer(other or b"", ANCHOR)
+def _match(one: bytes | None, other: bytes | None, scales: Scales) -> tuple[float, np.ndarray]:
+    our_levels, their_levels = _by_level(one, len(scales)), _by_level(other, len(scales))
+    level = max(our_levels.keys() & their_levels.keys())
+    ours, theirs, (k, s) = our_levels[level], their_levels[level], scales[level]
     their_keys = _by_occurrence(theirs["hash"])
     order = np.argsort(their_keys)
     found, places = locate(their_keys[order], _by_occurrence(ours["hash"]))
     here, there = ours["position"][found], theirs["position"][order[places]]
     runs = run_offsets(there - here)
+    if level:
+        # Short runs also match by chance, so a gap too wide for a shared passage is not bridged.
+        runs = np.union1d(runs, np.flatnonzero(np.diff(here) > k - s) + 1)
     long = np.diff(runs) >= min(2, len(ours), len(theirs))
     first, last = runs[:-1][long], runs[1:][long] - 1
     spanned = sum(int(np.ptp(anchors["position"])) + 1 for anchors in (ours, theirs) if len(anchors))

@@ -71,6 +71,20 @@ def test_equal_texts_are_wholly_alike_and_unrelated_ones_not_at_all(spark):
     assert [match.likeness for match in matches] == [1.0] * (len(texts) + 1) + [0.0] * len(texts)
 
 
+def test_short_texts_are_partly_like_their_edited_copies(spark):
+    chance = random.Random(14)
+    texts = [prose(chance, 8)[:length] for length in range(3, 260)]
+    # The damage to the last third is made up for the test.
+    pairs = [(text, text[: -(len(text) // 3)].ljust(len(text), "#")) for text in texts]
+    unrelated = [(text, prose(chance, 8)[: len(text)]) for text in texts if len(text) >= 40]
+    matches = compared(spark, pairs + unrelated)
+    for (one, other), match in zip(pairs, matches):
+        assert (0.3 if len(one) < 208 else 0) < match.likeness <= 1
+        [(start, other_start, length)] = match.passages
+        assert one[start : start + length] == other[other_start : other_start + length]
+    assert {match.likeness for match in matches[len(pairs) :]} == {0.0}
+
+
 def test_repetitive_texts_match_in_proportion(spark):
     [match] = compared(spark, [("x" * 300_000, "x" * 100_000)])
     assert match.likeness == pytest.approx(0.5, abs=0.001) and match.passages == [(0, 0, 100_000)]
