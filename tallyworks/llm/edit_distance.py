@@ -2,7 +2,6 @@
 
 import itertools
 from collections import defaultdict
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -44,36 +43,19 @@ def levenshtein(one: str, other: str) -> int:
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
-@dataclass(frozen=True)
-class ShortStrings:
-    """Strings of one length, ``WORD_BITS`` at most. Per byte of a code point, bits say where each has which value."""
-
-    length: int
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, codes: np.ndarray) -> "ShortStrings":
-        """From a row of code points per string."""
-        n_bytes = max((int(codes.max()).bit_length() + 7) // 8, 1)
-        places, cells = np.zeros((n_bytes, len(codes) << 8), np.uint64), np.arange(len(codes)) << 8
-        for byte, table in enumerate(places):
-            for place, values in enumerate(codes.T >> 8 * byte & 255):
-                table[cells + values] |= np.uint64(1 << place)
-        return cls(codes.shape[1], places)
-
-    def levenshtein(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """:func:`levenshtein` for all pairs at once of string ``rows[i]`` and the code points ``others[i]``."""
-        column, cells = np.uint64((1 << self.length) - 1), rows << 8
-        rises, falls = np.full(len(rows), column), np.zeros(len(rows), np.uint64)
-        for characters in others.T.copy():
-            matches = column * (characters >> 8 * len(self.places) == 0)
-            for byte, table in enumerate(self.places):
-                matches &= table.take(cells + (characters >> 8 * byte & 255))
-            matches |= falls
-            level = (((matches & rises) + rises) ^ rises) | matches
-            grew, shrank = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
-            rises, falls = shrank | ~(level | grew), level & grew
-        return others.shape[1] + np.bitwise_count(rises & column).astype(np.int64) - np.bitwise_count(falls & column)
+def short_levenshtein(ones: np.ndarray, lengths: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """:func:`levenshtein` for many pairs at once, each a row of code points in ``ones`` and in ``others``.
+
+    The rows of ``ones`` are padded from their ``lengths``, which are at least 1, to ``WORD_BITS``.
+    """
+    column = ~np.uint64(0) >> (WORD_BITS - lengths).astype(np.uint64)
+    rises, falls = column, np.zeros_like(column)
+    for characters in others.T:
+        matches = np.packbits(ones == characters[:, None], bitorder="little").view("<u8") | falls
+        level = (((matches & rises) + rises) ^ rises) | matches
+        grew, shrank = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
+        rises, falls = shrank | ~(level | grew), level & grew
+    return others.shape[1] + np.bitwise_count(rises & column).astype(np.int64) - np.bitwise_count(falls & column)
 
 
 def _upper_bound(one: str, other: str) -> int:

@@ -1,12 +1,14 @@
 """An exact similarity join for short lines, whose few words give a SimHash too little to go by.
 
-It is Pass-Join (Li, Deng, Wang and Feng, 2011). A short line is cut into one segment more than edits are allowed,
-so a similar line holds one of them unchanged, at nearly the same place. Lines meet by length in tiles of bounded
-size. The work grows with the square of the number of unrelated lines that share a segment.
+It is Pass-Join (Li, Deng, Wang and Feng, 2011) with keys of two segments. A line is cut into two segments more than
+edits are allowed, so a similar line holds two of them unchanged, at nearly the same places. Lines meet by length in
+tiles of bounded size. Looking keys up is linear work within a tile; only the unrelated lines that share two segments
+cost quadratic work, and their bigrams dismiss nearly all of them before any edit distance is computed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +16,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import GOLDEN, as_binaries, distinct, least_connected, locate, ranges, run_offsets
+from tallyworks.llm.arrays import as_binaries, distinct, least_connected, locate, ranges, run_offsets
 from tallyworks.llm.batches import Columns, map_group_pairs
-from tallyworks.llm.edit_distance import WORD_BITS, ShortStrings, allowed_edits
+from tallyworks.llm.edit_distance import WORD_BITS, allowed_edits, short_levenshtein
 from tallyworks.llm.texts import Texts
 from tallyworks.parallelism import shuffle_width
 
 SHORT_LENGTH = WORD_BITS
+# A band is one packed row of about this many lines of one length. Each side of a tile has several bands.
 LINES_PER_SIDE = 1 << 14
-PAIRS_PER_STEP = 1 << 13
+BANDS_PER_SIDE = 16
+LINES_PER_PASS = 1 << 16
+PROBES_PER_STEP = 1 << 15
+PAIRS_PER_STEP = 1 << 11
 CROWDED_SIZE = 16
-TALLIES = np.array([(1 << count) - 1 for count in range(9)], np.uint8)
-# The 32-bit golden ratio and FNV prime, which hash two neighbouring characters.
-BIGRAM_MIXERS = np.uint32(0x9E3779B1), np.uint32(16777619)
-
+# Comparing the bigrams of a pair costs about as much as looking up this many keys.
+PROBES_PER_PAIR = 4
+ROW_BITS = 31
+# Odd 32-bit multipliers: the golden ratio hashes characters, and one of MurmurHash3 combines two hashes.
+MIXERS = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
+BIGRAM_MIXERS = np.uint16(0x9E37), np.uint16(0x6A09)
+
+Band = tuple[int, int, int]
 Pairs = tuple[np.ndarray, np.ndarray]
+Probes = Iterable[tuple[int, np.ndarray]]
 
 
 def forms_in_reach(forms: Texts, min_similarity: float) -> tuple[np.ndarray, pa.Array]:
@@ -44,56 +55,73 @@ def short_links(lines: DataFrame, min_similarity: float) -> DataFrame:
 
     ``lines`` is a stored table with ``line`` and the ``form`` of :func:`forms_in_reach`.
     """
+    spark = lines.sparkSession
     forms = lines.where("form IS NOT NULL").select("line", "form", F.length("form").alias("length"))
-    counts = dict(forms.groupBy("length").count().collect())
-    tiles = _tiles(counts, min_similarity)
-
-    def side(bands: list[tuple[int, int, int, int]]) -> DataFrame:
-        seats = lines.sparkSession.createDataFrame(
-            pa.table(list(np.array(bands, np.int64).reshape(-1, 4).T), names=["tile", "length", "band", "n_bands"])
-        )
-        cut = forms.join(F.broadcast(seats.select("length", "n_bands").distinct()), "length")
+    n_bands = {length: math.ceil(count / LINES_PER_SIDE) for length, count in forms.groupBy("length").count().collect()}
+    tiles = _tiles(n_bands, min_similarity)
+
+    def numbers(rows: list[tuple], *names: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names))
+
+    def side(bands: list[tuple[int, int, int]]) -> DataFrame:
+        seats = numbers(bands, "tile", "length", "band")
+        cut = forms.join(F.broadcast(numbers(list(n_bands.items()), "length", "n_bands")), "length")
         banded = cut.select("line", "form", "length", F.pmod("line", "n_bands").alias("band"))
         packed = banded.groupBy("length", "band").agg(F.collect_list(F.struct("line", "form")).alias("members"))
         packed = packed.select("length", "band", "members.line", F.array_join("members.form", "").alias("forms"))
-        placed = packed.join(F.broadcast(seats), ["length", "band"]).select("tile", "line", "forms")
-        return placed.repartition(shuffle_width(lines.sparkSession), "tile")
+        placed = F.broadcast(seats).join(packed, ["length", "band"]).select("tile", "length", "line", "forms")
+        return placed.repartition(shuffle_width(spark), "tile")
 
     def link(shorter: pa.Table, longer: pa.Table) -> Columns:
         if not len(shorter) or not len(longer):
             return {"one": [], "other": []}
-        return _Tile(shorter, longer, min_similarity).links()
+        shorter = shorter.sort_by("length")
+        passes = _steps(pc.list_value_length(shorter["line"]).to_numpy(), LINES_PER_PASS)
+        one, other = np.concatenate([_Tile(shorter[bands], longer, min_similarity).links() for bands in passes], axis=1)
+        return {"one": one, "other": other}
+
+    sides = (side([(number, *band) for number, tile in enumerate(tiles) for band in tile[end]]) for end in (0, 1))
+    return map_group_pairs(*sides, ["tile"], link, "one bigint, other bigint")
 
-    shorter, longer = (side([(number, *tile[end]) for number, tile in enumerate(tiles)]) for end in (0, 1))
-    return map_group_pairs(shorter, longer, ["tile"], link, "one bigint, other bigint")
 
+def _tiles(n_bands: dict[int, int], min_similarity: float) -> list[tuple[list[Band], list[Band]]]:
+    """The shorter and the longer bands ``(length, band)`` that must meet, given the number of bands of each length."""
 
-def _tiles(counts: dict[int, int], min_similarity: float) -> list[tuple[tuple[int, int, int], tuple[int, int, int]]]:
-    """The pairs of bands ``(length, band, n_bands)`` that must meet, given the number of lines of each length."""
-    n_bands = {length: math.ceil(count / LINES_PER_SIDE) for length, count in sorted(counts.items())}
-    bands = [(length, band, n) for length, n in n_bands.items() for band in range(n)]
+    def sides(lengths: Iterable[int]) -> list[list[Band]]:
+        bands = [(length, band) for length in lengths for band in range(n_bands.get(length, 0))]
+        n_sides = math.ceil(len(bands) / BANDS_PER_SIDE)
+        return [bands[len(bands) * side // n_sides : len(bands) * (side + 1) // n_sides] for side in range(n_sides)]
+
+    allowed = {length: int(allowed_edits(length, min_similarity)) for length in sorted(n_bands)}
     return [
-        (shorter, longer)
-        for place, longer in enumerate(bands)
-        for shorter in bands[: place + 1]
-        if longer[0] - allowed_edits(longer[0], min_similarity) <= shorter[0] <= SHORT_LENGTH
+        tile
+        for length, n_edits in allowed.items()
+        if n_edits > 0
+        for tile in product(sides(range(length - n_edits, min(length, SHORT_LENGTH) + 1)), sides([length]))
     ]
 
 
 class _Tile:
-    """Short lines of one length against lines of one length that is no less, and their groups as known so far."""
+    """Our short lines, by ascending length, against theirs of one length that is no less, and the groups so far."""
 
     def __init__(self, shorter: pa.Table, longer: pa.Table, min_similarity: float) -> None:
-        (our_ids, self.ours), (their_ids, self.theirs) = _unpack(shorter), _unpack(longer)
+        (our_ids, ours), (their_ids, theirs) = _unpack(shorter), _unpack(longer)
         self.ids, nodes = np.unique(np.concatenate([our_ids, their_ids]), return_inverse=True)
         self.our_nodes, self.their_nodes = np.split(nodes, [len(our_ids)])
         self.groups = np.arange(len(self.ids))
-        self.allowed = int(allowed_edits(self.theirs.shape[1], min_similarity))
-        self.strings = ShortStrings.of(self.ours)
-        self.extra = self.theirs.shape[1] - self.ours.shape[1]
-        self.grams = [(bits(self.ours), ~bits(self.theirs)) for bits in (_character_bits, _bigram_bits)]
-
-    def links(self) -> Columns:
+        self.length = theirs[0].shape[1]
+        self.allowed = int(allowed_edits(self.length, min_similarity))
+        self.our_lengths = np.concatenate([np.full(*band.shape) for band in ours])
+        self.ours = np.concatenate([np.pad(band, [(0, 0), (0, SHORT_LENGTH - band.shape[1])]) for band in ours])
+        self.theirs = np.concatenate(theirs)
+        # A line ``extra`` characters shorter can stray ``(allowed - extra) // 2`` places from the direct alignments.
+        # Indented by the rest of the margin, it has its unchanged bigrams 0 to ``allowed`` columns left of theirs.
+        margin = self.allowed // 2
+        indents = (margin - (self.allowed - self.length + band.shape[1]) // 2 for band in ours)
+        self.our_bigrams = _bigram_rows(zip(ours, indents), margin + self.length, padding=0)
+        self.their_bigrams = _bigram_rows(((band, margin) for band in theirs), margin + self.length, padding=1)
+
+    def links(self) -> Pairs:
         """At most one link per line, however many pairs are similar."""
         pending, n_pending = [], 0
         for pairs in self._candidates():
@@ -105,90 +133,141 @@ class _Tile:
         if n_pending:
             self._unite_similar(np.concatenate(pending))
         roots = self.ids[self.groups]
-        return {"one": roots[roots != self.ids], "other": self.ids[roots != self.ids]}
+        return roots[roots != self.ids], self.ids[roots != self.ids]
 
     def _candidates(self) -> Iterator[Pairs]:
-        """Some segment is unchanged and has no more edits on either side of it than there are segments."""
-        length, extra = self.ours.shape[1], self.extra
-        our_sums, their_sums = _prefix_hashes(self.ours), _prefix_hashes(self.theirs)
-        for before in range(self.allowed + 1):
-            after = self.allowed - before
-            start, end = (length * cut // (self.allowed + 1) for cut in (before, before + 1))
-            left, right = min(before, start), min(after, length - end)
-            shifts = np.arange(max(-left, extra - after), min(before, extra + right) + 1)
-            power = np.uint64(pow(int(GOLDEN), end - start, 1 << 64))
-            probes = their_sums[end + shifts] - their_sums[start + shifts] * power
-            yield from self._sharing(our_sums[end] - our_sums[start] * power, probes.ravel())
-
-    def _sharing(self, segments: np.ndarray, probes: np.ndarray) -> Iterator[Pairs]:
-        """The pairs with an equal segment, but for those inside a known group.
+        """Some two segments are unchanged, with no more edits before, between or after them than there are segments.
+
+        If they have too few lines to repay the probes, of which each of our lines makes about
+        ``n_segments ** 4 / 32``, all share one key.
+        """
+        n_segments = self.allowed + 2
+        if n_segments > self.length or n_segments**4 / 32 > PROBES_PER_PAIR * len(self.theirs):
+            yield from self._sharing(np.zeros(len(self.theirs), "u4"), [(0, np.zeros((1, len(self.ours)), "u4"))])
+            return
+        spans = list(pairwise(self.length * cut // n_segments for cut in range(n_segments + 1)))
+        ours, theirs = self.ours.T.copy(), self.theirs.T.copy()
+        segments = [_window_hashes(theirs[start:end], end - start)[0] for start, end in spans]
+        windows = {width: _window_hashes(ours, width) for width in {end - start for start, end in spans}}
+        placed = [(start, windows[end - start]) for start, end in spans]
+        for first, second in combinations(range(n_segments), 2):
+            probes = self._probes(placed[first], placed[second], first, second - first - 1)
+            yield from self._sharing(segments[first] + segments[second] * MIXERS[1], probes)
+
+    def _probes(self, one: tuple[int, np.ndarray], other: tuple[int, np.ndarray], before: int, between: int) -> Probes:
+        """Our keys wherever two segments can have moved: the first of a run of lines, and a column for each line."""
+        (start, windows), (other_start, other_windows) = one, other
+        after = self.allowed - before - between
+        for shift in range(-before - between, min(before + between, after) + 1):
+            places = slice(start + max(-before, shift - between), start + min(before, shift + between) + 1)
+            low, high = self.our_lengths.searchsorted([self.length + shift - after, self.length + shift + after + 1])
+            n_lines = PROBES_PER_STEP // (places.stop - places.start)
+            for row in range(low, high, n_lines):
+                rows = slice(row, min(row + n_lines, high))
+                yield row, windows[places, rows] + other_windows[other_start + shift, rows] * MIXERS[1]
+
+    def _sharing(self, keys: np.ndarray, probes: Probes) -> Iterator[Pairs]:
+        """The pairs with an equal key, but for those inside a known group of a crowded bucket.
 
         In a crowded bucket every line first meets a single one, which joins a family of near copies at linear cost.
         """
-        keys, leaders, bucket, sizes = np.unique(segments, return_index=True, return_inverse=True, return_counts=True)
-        found, wanted = locate(keys, probes)
-        rows, ends, groups = found % len(self.theirs), np.cumsum(sizes), None
-        crowded = sizes[wanted] > CROWDED_SIZE
-        yield leaders[wanted[crowded]], rows[crowded]
-        steps = run_offsets(np.cumsum(sizes[wanted]) // PAIRS_PER_STEP)
-        for step in map(slice, steps, steps[1:]):
+        keys, members = _ordered([(keys, np.arange(len(keys)))])
+        offsets = run_offsets(keys)
+        rows, wanted = _look_up(keys[offsets[:-1]], probes)
+        sizes = np.diff(offsets)
+        crowded = sizes > CROWDED_SIZE
+        n_mates = np.where(crowded, 1, sizes)[wanted]
+        for step in _steps(n_mates, PAIRS_PER_STEP):
+            yield np.repeat(rows[step], n_mates[step]), members[ranges(offsets[wanted[step]], n_mates[step])]
+
+        rows, wanted, large = rows[crowded[wanted]], wanted[crowded[wanted]], np.flatnonzero(crowded)
+        members, bucket, groups = members[ranges(offsets[large], sizes[large])], np.repeat(large, sizes[large]), None
+        for step in _steps(sizes[wanted], PAIRS_PER_STEP):
             if groups is not self.groups:
                 groups = self.groups
-                seats = bucket * len(groups) + groups[self.our_nodes]
+                seats = bucket * len(groups) + groups[self.their_nodes[members]]
                 order = np.argsort(seats)
-                seats = seats[order]
-            own = wanted[step] * len(groups) + groups[self.their_nodes[rows[step]]]
-            last = ends[wanted[step]]
-            starts = np.concatenate([last - sizes[wanted[step]], np.searchsorted(seats, own, "right")])
-            n_mates = np.concatenate([np.searchsorted(seats, own), last]) - starts
-            yield order[ranges(starts, n_mates)], np.repeat(np.tile(rows[step], 2), n_mates)
+                seats, seated = seats[order], members[order]
+            own = wanted[step] * len(groups) + groups[self.our_nodes[rows[step]]]
+            first = np.searchsorted(bucket, wanted[step])
+            starts = np.concatenate([first, np.searchsorted(seats, own, "right")])
+            n_mates = np.concatenate([np.searchsorted(seats, own), first + sizes[wanted[step]]]) - starts
+            yield np.repeat(np.tile(rows[step], 2), n_mates), seated[ranges(starts, n_mates)]
 
     def _plausible(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """The pairs, each as one number, in which the longer line lacks no more than edits can take from the other.
+        """The pairs across groups, each as one number, that share enough bigrams at nearly the same place.
 
-        An edit takes one character and two bigrams at most. Each of the ``extra`` insertions takes one less of both.
+        An edit changes two bigrams of their line at most.
         """
-        for per_edit, (we_have, they_lack) in enumerate(self.grams, 1):
-            lost = np.bitwise_count(we_have.take(ours, axis=0) & they_lack.take(theirs, axis=0))
-            close = np.flatnonzero(sum(lost.T) <= per_edit * self.allowed - self.extra)
-            ours, theirs = ours[close], theirs[close]
-        return ours * len(self.theirs) + theirs
+        apart = self.groups[self.our_nodes[ours]] != self.groups[self.their_nodes[theirs]]
+        ours, theirs = ours[apart], theirs[apart]
+        one, other = self.our_bigrams.take(ours, axis=0).ravel(), self.their_bigrams.take(theirs, axis=0).ravel()
+        n_unchanged, shared = self.length - 1 - 2 * self.allowed, one == other
+        for shift in range(1, self.allowed + 1 if n_unchanged > 0 else 0):
+            shared[:-shift] |= one[:-shift] == other[shift:]
+        n_shared = np.einsum("ij->i", shared.view(np.uint8).reshape(-1, self.our_bigrams.shape[1]))
+        return (ours * len(self.theirs) + theirs)[n_shared >= n_unchanged]
 
     def _unite_similar(self, pairs: np.ndarray) -> None:
         ours, theirs = np.divmod(distinct(pairs), len(self.theirs))
-        similar = self.strings.levenshtein(ours, self.theirs[theirs]) <= self.allowed
+        similar = short_levenshtein(self.ours[ours], self.our_lengths[ours], self.theirs[theirs]) <= self.allowed
         if similar.any():
             one, other = self.groups[self.our_nodes[ours[similar]]], self.groups[self.their_nodes[theirs[similar]]]
             self.groups = least_connected(len(self.groups), one, other)[self.groups]
 
 
-def _unpack(band: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a band's lines, and a row of code points for each."""
-    ids = band["line"][0].values.to_numpy()
-    return ids, np.frombuffer(band["forms"][0].as_py().encode("utf-32-le"), "<u4").reshape(len(ids), -1)
+def _unpack(bands: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The ids of all lines, and for each band a row of code points per line, in the narrowest type that holds them."""
+    texts = (np.frombuffer(forms.as_py().encode("utf-32-le"), "<u4") for forms in bands["forms"])
+    narrow = (codes.astype(np.min_scalar_type(codes.max())) for codes in texts)
+    rows = [codes.reshape(-1, length) for codes, length in zip(narrow, bands["length"].to_pylist())]
+    return pc.list_flatten(bands["line"]).to_numpy(), rows
 
 
-def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
-    """Row ``i`` has a polynomial hash of the first ``i`` characters of every line."""
-    hashes = np.zeros((codes.shape[1] + 1, len(codes)), np.uint64)
-    for place, characters in enumerate(codes.T):
-        hashes[place + 1] = hashes[place] * GOLDEN + characters
-    return hashes
+def _steps(sizes: np.ndarray, per_step: int) -> Iterator[slice]:
+    """Runs of elements whose sizes add up to about ``per_step``."""
+    cuts = run_offsets(np.cumsum(sizes) // per_step).tolist()
+    return map(slice, cuts, cuts[1:])
+
+
+def _ordered(parts: Iterable[Pairs]) -> Pairs:
+    """The distinct pairs of a 32-bit key and a row, in ascending order."""
+    packed = (keys.astype(np.int64) << ROW_BITS | rows for keys, rows in parts)
+    entries = distinct(np.concatenate([np.zeros(0, np.int64), *packed]))
+    return entries >> ROW_BITS, entries & (1 << ROW_BITS) - 1
+
 
+def _look_up(sorted_keys: np.ndarray, probes: Probes) -> Pairs:
+    """The lines that probe for one of the keys, and its place. A table of leading bits turns most probes away."""
+    shift = max(26 - len(sorted_keys).bit_length(), 0)
+    possible = np.zeros(1 << 32 - shift, bool)
+    possible[sorted_keys >> shift] = True
 
-def _character_bits(codes: np.ndarray) -> np.ndarray:
-    """A row of bits per line: a tally, up to eight, of its characters in each of 64 classes."""
-    # Flipping a bit keeps accented letters out of the classes of the plain ones.
-    cells = (np.arange(len(codes))[:, None] << 6) + ((codes ^ codes >> 7 << 5) & 63)
-    counts = np.bincount(cells.ravel(), minlength=len(codes) << 6).reshape(len(codes), -1)
-    return TALLIES.take(counts, mode="clip").view(np.uint64)
+    def likely(row: int, values: np.ndarray) -> Pairs:
+        found = possible.take(values.ravel() >> shift, mode="wrap").nonzero()[0]
+        return values.take(found), row + found - found // values.shape[1] * values.shape[1]
+
+    values, rows = _ordered(likely(*run) for run in probes)
+    found, places = locate(sorted_keys, values)
+    return rows[found], places
+
+
+def _window_hashes(columns: np.ndarray, width: int) -> np.ndarray:
+    """From a column of code points per line: row ``i`` has a hash of the ``width`` characters from place ``i`` on."""
+    hashes = np.zeros((len(columns) - width + 1, columns.shape[1]), np.uint32)
+    for place, row in enumerate(hashes):
+        for characters in columns[place : place + width]:
+            row += characters
+            row *= MIXERS[0]
+    return hashes
 
 
-def _bigram_bits(codes: np.ndarray) -> np.ndarray:
-    """A row of bits per line: which of 256 classes of bigrams it has at least once, and which at least twice."""
-    classes = np.sort((codes[:, :-1] * BIGRAM_MIXERS[1] + codes[:, 1:]) * BIGRAM_MIXERS[0] >> 24, axis=1)
-    cells = (np.arange(len(codes))[:, None] << 9) + 2 * classes
-    cells[:, 1:] += classes[:, 1:] == classes[:, :-1]
-    bits = np.zeros(len(codes) << 9, bool)
-    bits[cells.ravel()] = True
-    return np.packbits(bits).view(np.uint64).reshape(len(codes), -1)
+def _bigram_rows(indented: Iterable[tuple[np.ndarray, int]], width: int, padding: int) -> np.ndarray:
+    """From bands and their indents, a padded row per line with a class from 2 to 255 for each of its bigrams."""
+    rows = []
+    for codes, indent in indented:
+        narrow = codes.astype(np.uint16)
+        classes = (narrow[:, :-1] * BIGRAM_MIXERS[0] + narrow[:, 1:] * BIGRAM_MIXERS[1] >> 8).clip(2)
+        rows.append(np.full((len(codes), width), padding, np.uint8))
+        rows[-1][:, indent : indent + classes.shape[1]] = classes
+    return np.concatenate(rows)

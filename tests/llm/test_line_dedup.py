@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +116,58 @@ def test_short_lines_are_grouped_by_edit_similarity_alone(spark, monkeypatch, pe
     assert_rows(line_report(documents(spark, as_documents(lines)), LineMatching(percent / 100)), expected)
 
 
+def as_bands(forms: list[str], lengths: range) -> pa.Table:
+    """One packed row for each of ``lengths`` that occurs. The id of a form is its place in ``forms``."""
+    places = {length: [place for place, form in enumerate(forms) if len(form) == length] for length in lengths}
+    bands = [(length, ids, "".join(forms[place] for place in ids)) for length, ids in places.items() if ids]
+    return pa.table([list(column) for column in zip(*bands)], names=["length", "line", "forms"])
+
+
+def test_unrelated_lines_with_common_words_are_seldom_compared():
+    # The lines are made up for the test.
+    chance = random.Random(7)
+    words = ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(2, 6))) for _ in range(2000)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    text = " ".join(chance.choices(words, weights, k=60_000))
+    forms = [text[60 * number :][: 59 + number % 2] for number in range(4000)]
+    tile = short_lines._Tile(as_bands(forms, range(59, 60)), as_bands(forms, range(60, 61)), 0.8)
+    assert sum(len(ours) for ours, _ in tile._candidates()) < 0.05 * 2000**2
+
+
+@pytest.mark.parametrize(("length", "percent"), [(5, 80), (14, 80), (37, 80), (64, 80), (71, 80), (80, 80), (23, 60)])
+def test_two_segments_find_every_pair_up_to_the_last_allowed_edit(monkeypatch, length, percent):
+    monkeypatch.setattr(short_lines, "PROBES_PER_PAIR", 10**9)
+    monkeypatch.setattr(short_lines, "PROBES_PER_STEP", 200)
+    monkeypatch.setattr(short_lines, "PAIRS_PER_STEP", 50)
+    monkeypatch.setattr(short_lines, "CROWDED_SIZE", 2)
+    # The lines and their typos are made up for the test.
+    chance, allowed, lines = random.Random(length), length * (100 - percent) // 100, set()
+    for _ in range(50):
+        line = "".join(chance.choices("abcde š日🙂", k=length))
+        for n_edits in (0, allowed, allowed, allowed, allowed + 1, allowed + 2):
+            typed, n_deleted = list(line), chance.randint(max(length - 64, allowed // 2), allowed)
+            for number, place in enumerate(chance.sample(range(length), n_edits)):
+                typed[place] = "" if number < n_deleted else chance.choice(["x", "x" + line[place], line[place] + "x"])
+            lines.add("".join(typed))
+    forms = sorted(lines)
+    shorter = as_bands(forms, range(length - allowed, min(length, 64) + 1))
+    longer = as_bands(forms, range(length, length + 1))
+    pairs = product(*(sum(side["line"].to_pylist(), []) for side in (shorter, longer)))
+    links = [(one, other) for one, other in pairs if 0 < levenshtein(forms[one], forms[other]) <= allowed]
+    found = np.transpose(short_lines._Tile(shorter, longer, percent / 100).links()).tolist()
+    assert links and groups_of(range(len(forms)), found) == groups_of(range(len(forms)), links)
+
+
+def test_all_bands_in_reach_meet_once_in_tiles_of_bounded_size():
+    n_bands = {47: 2, 48: 1, 60: 40, 64: 3, 80: 17}
+    tiles = short_lines._tiles(n_bands, 0.8)
+    bands = [(length, band) for length, count in n_bands.items() for band in range(count)]
+    expected = [(one, other) for one, other in product(bands, bands) if 4 * other[0] / 5 <= one[0] <= min(other[0], 64)]
+    assert sorted(pair for tile in tiles for pair in product(*tile)) == expected
+    assert max(len(side) for tile in tiles for side in tile) <= short_lines.BANDS_PER_SIDE
+    assert len(tiles) < len(expected) / 50
+
+
 def test_a_script_without_spaces_is_matched_by_its_characters(spark):
     line = "".join(random.Random(25).choices([chr(code) for code in range(0x4E00, 0x5000)], k=40))
     rows = as_documents([line, line[:9] + line[10:], line[::-1]])
