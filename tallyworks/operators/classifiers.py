@@ -35,6 +35,10 @@ from tallyworks.workspace import cached
 
 REGRESSION_ITERATIONS = 10
 DENSE_WIDTH = 1024
+# A tree's fit caches four bytes for every dimension of every row, however few tokens the row has.
+DENSE_CELLS_PER_TASK = 1 << 24
+# With this many tasks per core one fit fills the cluster, and fits side by side would only pile up their caches.
+FULL_LOAD = 2
 # The greatest vocabulary that MLlib accepts. It is the hashing that bounds the buckets.
 ALL_BUCKETS = 2**31 - 1
 # Every task of every iteration returns a dense gradient, which must stay small beside the rows it read.
@@ -172,6 +176,7 @@ class _Examples:
     vectorizer: CountVectorizerModel | HashingTF
     n_features: int
     vectors: DataFrame
+    fills_cluster: bool
 
     def fit_pipeline(self, setting: Setting) -> PipelineModel:
         return PipelineModel([self.vectorizer, *self._fit(setting, self.vectors).stages])
@@ -189,7 +194,8 @@ class _Examples:
             return MulticlassClassificationEvaluator(labelCol="target", metricName="f1").evaluate(scored)
 
         runs = list(product(grid, range(N_FOLDS)))
-        f1 = dict(zip(runs, concurrently(self.vectors.sparkSession, score, runs)))
+        scores = map(score, runs) if self.fills_cluster else concurrently(self.vectors.sparkSession, score, runs)
+        f1 = dict(zip(runs, scores))
         return [Trial(setting, [f1[setting, fold] for fold in range(N_FOLDS)]) for setting in grid]
 
     def _fit(self, setting: Setting, vectors: DataFrame) -> PipelineModel:
@@ -214,5 +220,9 @@ def _vectorized(training: DataFrame, width: int | None) -> Iterator[_Examples]:
         *(["fold"] if "fold" in training.columns else []),
     )
     n_tasks = math.ceil(n_rows / max(n_features, MIN_ROWS_PER_TASK))
-    with cached(vectors.coalesce(n_tasks)) as shared:
-        yield _Examples(vectorizer, n_features, shared)
+    n_dense_tasks = math.ceil(n_rows * (width or 0) / DENSE_CELLS_PER_TASK)
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    # A scan is split by its compressed bytes, which say nothing about the size of its dense rows.
+    too_coarse = n_dense_tasks > min(n_tasks, cores)
+    with cached(vectors.repartition(n_dense_tasks) if too_coarse else vectors.coalesce(n_tasks)) as shared:
+        yield _Examples(vectorizer, n_features, shared, n_dense_tasks >= FULL_LOAD * cores)

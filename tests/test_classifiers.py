@@ -211,6 +211,24 @@ def test_every_token_counts_in_a_narrow_vector(spark, setting):
     assert all(len(row.features) == 16 and row.features.toArray().sum() == len(row.buckets) for row in vectors)
 
 
+@pytest.mark.parametrize("n_rows", [2000, 6000])
+def test_a_task_holds_a_bounded_number_of_dense_rows(spark, n_rows):
+    width = 1 << 16
+    examples = spark.range(n_rows, numPartitions=2).selectExpr("'neutral' AS label", "array(string(id)) AS buckets")
+    with classifiers._vectorized(examples, width) as shared:
+        sizes = [size for _, size in shared.vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows and 4 * width * max(sizes) <= 70e6
+
+
+def test_fits_that_fill_the_cluster_run_one_after_another(spark, monkeypatch):
+    rows = [(label, fold, [label]) for label in LABELS for fold in range(3)] * 4
+    monkeypatch.setattr(classifiers, "DENSE_CELLS_PER_TASK", len(rows) * classifiers.DENSE_WIDTH // 2)
+    monkeypatch.setattr(classifiers, "FULL_LOAD", 1 / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(classifiers, "concurrently", lambda *_: pytest.fail("the fits ran side by side"))
+    [trial] = classifiers.cross_validate(frame(spark, EXAMPLES, rows), classifiers.TREE_GRID[:1])
+    assert trial.fold_f1 == pytest.approx([1.0] * 3)
+
+
 def test_a_fold_that_was_not_run_has_no_score(spark):
     examples = frame(spark, EXAMPLES, [("neutral", 0, ["1"]), ("neutral", 1, ["1"])])
     [trial] = classifiers.cross_validate(examples, classifiers.TREE_GRID[:1])
