@@ -1,5 +1,7 @@
 """The tables of a corpus, the identity of a document, and storage for intermediate results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tallyworks.workspace import scratch_path, write_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For tables of hashes, where Parquet would build a dictionary for each column only to give it up.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +53,15 @@ def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
     return rows.where(lot * n_rows < 2 * max_rows + 100).distinct().orderBy(lot).limit(max_rows)
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` into a scratch table of the shared folder, which outlives any executor."""
-    return store_at(rows, scratch_path(rows.sparkSession, purpose))
+    return store_at(rows, scratch_path(rows.sparkSession, purpose), settings)
 
 
-def store_at(rows: DataFrame, path: str) -> DataFrame:
+def store_at(rows: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write a new table, and have Spark free the shuffle files behind it now and not at some garbage collection."""
     spark = rows.sparkSession
-    supplied = supply_settings(spark, RELEASE_SHUFFLES)
+    supplied = supply_settings(spark, {**RELEASE_SHUFFLES, **(settings or {})})
     try:
         return write_table(rows, path)
     finally:

@@ -1,11 +1,14 @@
 """Whether two strings are within a number of insertions, deletions and substitutions of each other."""
 
 import itertools
+from bisect import bisect_left
 from collections import defaultdict
 
 import numpy as np
 
 WORD_BITS = 64
+# With more edits a trigram may move so far that it is mostly found by chance.
+TRIGRAM_BOUND_EDITS = 32
 
 
 def allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
@@ -22,6 +25,12 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
     allowed = int(allowed_edits(max(len(one), len(other)), min_similarity))
     if abs(len(one) - len(other)) > allowed:
         return False
+    one, other = _without_common_ends(one, other)
+    shorter, longer = (one, other) if len(one) <= len(other) else (other, one)
+    if len(longer) <= allowed:
+        return True
+    if allowed <= TRIGRAM_BOUND_EDITS and _lacks_too_many_trigrams(shorter, longer, allowed):
+        return False
     if _upper_bound(one, other) <= allowed:
         return True
     cuts = (max(len(one) - 3 * allowed // 2, 0), 0)
@@ -58,6 +67,26 @@ def short_levenshtein(ones: np.ndarray, lengths: np.ndarray, others: np.ndarray)
     return others.shape[1] + np.bitwise_count(rises & column).astype(np.int64) - np.bitwise_count(falls & column)
 
 
+def _without_common_ends(one: str, other: str) -> tuple[str, str]:
+    """What lies between their common beginning and their common end. It has the same distance."""
+    n_common = min(len(one), len(other))
+    start = bisect_left(range(n_common), True, key=lambda place: one[: place + 1] != other[: place + 1])
+    end = bisect_left(range(n_common - start), True, key=lambda place: one[~place:] != other[~place:])
+    return one[start : len(one) - end], other[start : len(other) - end]
+
+
+def _lacks_too_many_trigrams(shorter: str, longer: str, allowed: int) -> bool:
+    """Cut into trigrams, the longer has all but ``allowed`` of them in a similar string, at nearly the same place."""
+    extra = len(longer) - len(shorter)
+    indented, n_lacking = " " * ((allowed + extra) // 2) + shorter, 0
+    for start in range(0, len(longer) - 2, 3):
+        if longer[start : start + 3] not in indented[start : start + allowed + 3]:
+            n_lacking += 1
+            if n_lacking > allowed:
+                return True
+    return False
+
+
 def _upper_bound(one: str, other: str) -> int:
     """The cost of rewriting each stretch of words in which the two differ. It settles most near copies."""
     ours, theirs = tuple(one.split(" ")), tuple(other.split(" "))

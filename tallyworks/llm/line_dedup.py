@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import evaluated_once
 from tallyworks.llm.arrays import as_binaries, as_lists, offsets_of, owners
 from tallyworks.llm.batches import Columns, computed, map_slices
-from tallyworks.llm.documents import boxed, document_key, store, store_at
+from tallyworks.llm.documents import NO_DICTIONARIES, boxed, document_key, store, store_at
 from tallyworks.llm.edit_distance import is_similar
 from tallyworks.llm.graph import connected_groups
 from tallyworks.llm.line_buckets import promising_members
@@ -92,7 +92,7 @@ def kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """``(doc, kept)``: the lines that are the first of their group, as ``bits`` for the 64 from a ``start`` on."""
     path = scratch_path(docs.sparkSession, "kept-lines")
     with short_lived_scratch():
-        lines = store(_distinct_lines(docs, matching), "lines")
+        lines = store(_distinct_lines(docs, matching), "lines", NO_DICTIONARIES)
         later = store(_later_in_group(docs, lines, matching), "later-lines")
         firsts = lookup_join(lines.select("line", "first"), later, ["line"], "left_anti").select("first.*")
         pages = firsts.groupBy("doc", F.expr("line_no - line_no % 64 AS start"))
@@ -139,9 +139,9 @@ def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _later_in_group(docs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``line`` that is connected to an earlier one."""
-    members = store(promising_members(lines, matching.max_check_distance), "line-buckets")
+    members = store(promising_members(lines, matching.max_check_distance), "line-buckets", NO_DICTIONARIES)
     candidates = lookup_join(lines.select("line", "first"), members.select("line").distinct(), ["line"], "left_semi")
-    texts = store(_line_texts(docs, candidates), "line-texts")
+    texts = store(_line_texts(docs, candidates), "line-texts", NO_DICTIONARIES)
     close = F.bit_count(F.col("check").bitwiseXOR(F.col("other_check"))) <= matching.max_check_distance
 
     links = store(short_links(lines, matching.min_similarity), "short-line-links")
@@ -156,20 +156,20 @@ def _later_in_group(docs: DataFrame, lines: DataFrame, matching: LineMatching) -
 
 
 def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``(line, first, text)``, read from the document in which each of ``lines`` first stands."""
-    places = lines.select("line", "first", "first.doc").groupBy("doc")
-    wanted = store(places.agg(F.collect_list(F.struct("line", "first")).alias("wanted")), "wanted-lines")
+    """``(line, text)``, read from the document in which each of ``lines`` first stands."""
+    places = lines.select("line", "first.*").groupBy("doc")
+    wanted = store(places.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")), "wanted-lines")
     keyed = docs.select(document_key(), "text")
-    holders = lookup_join(keyed, wanted.select("doc"), ["doc"], "left_semi").dropDuplicates(["doc"])
+    holders = lookup_join(keyed, wanted.select("doc"), ["doc"], "left_semi")
 
     def pick(texts: pa.Array, numbers: pa.Array) -> Columns:
         all_lines, offsets = _split_lines(texts)
         bounds = numbers.offsets.to_numpy()
         return {"picked": as_lists(all_lines.take(_line_indices(numbers, offsets)), bounds - bounds[0])}
 
-    picked = computed(pick, "picked array<string>", "text", "wanted.first.line_no")["picked"]
-    zipped = F.arrays_zip("wanted.line", "wanted.first", picked)
-    return holders.join(wanted, "doc").select(F.inline(zipped)).toDF("line", "first", "text")
+    picked = computed(pick, "picked array<string>", "text", "wanted.line_no")["picked"]
+    zipped = F.arrays_zip("wanted.line", picked)
+    return holders.join(wanted, "doc").select(F.inline(zipped)).toDF("line", "text").distinct()
 
 
 def _pairs_with_leader(members: DataFrame) -> DataFrame:
@@ -228,10 +228,12 @@ def _line_indices(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
 
 def _without_dropped_lines(texts: pa.Array, starts: pa.Array, bits: pa.Array) -> Columns:
     lines, offsets = _split_lines(texts)
-    each = Texts.of(lines)
-    stays = each.count(each.flags(ALPHANUMERIC)) == 0
+    stays = np.zeros(len(lines), bool)
     page, place = np.nonzero(bits.flatten().to_numpy()[:, None] >> np.arange(64) & 1)
     stays[_line_indices(starts, offsets)[page] + place] = True
+    doubtful = np.flatnonzero(~stays)
+    each = Texts.of(lines.take(doubtful))
+    stays[doubtful] = each.count(each.flags(ALPHANUMERIC)) == 0
     staying = np.flatnonzero(stays)
     bounds = np.searchsorted(staying, offsets)
     joined = pc.binary_join(as_lists(lines.take(staying), bounds), "\n")

@@ -64,6 +64,25 @@ def test_edit_similarity_equals_the_textbook_table(one, inserted, place, n_delet
     assert is_similar(one, other, 0.8) == (5 * distance <= max(len(one), len(other)))
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=500)
+@given(st.text("abcdef ", min_size=20, max_size=60), st.randoms(use_true_random=False), st.integers(0, 14))
+def test_edit_similarity_is_exact_for_scattered_edits(one, chance, n_edits):
+    other = one
+    for _ in range(n_edits):
+        place = chance.randint(0, len(other))
+        other = other[:place] + chance.choice(["", "x"]) + other[place + chance.randrange(2) :]
+    assert is_similar(one, other, 0.8) == (5 * edit_distance(one, other) <= max(len(one), len(other)))
+
+
+def test_unrelated_lines_and_single_edits_need_no_edit_distance(monkeypatch):
+    monkeypatch.setattr("tallyworks.llm.edit_distance.levenshtein", lambda *_: pytest.fail("the table was filled"))
+    chance = random.Random(8)
+    for _ in range(50):
+        one, other = (sentence(chance, 40).replace(" ", "")[:100] for _ in range(2))
+        assert not is_similar(one, other, 0.8)
+        assert is_similar(one, one[:40] + other[:15] + one[60:], 0.8)
+
+
 def test_very_long_lines_with_a_few_edits_are_compared_quickly():
     chance = random.Random(4)
     line = sentence(chance, 200_000)
