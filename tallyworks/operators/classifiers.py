@@ -6,6 +6,9 @@ A regression's vectors get one dimension per bucket that occurs in training. An
 anyway, so this is the model of the full hash space, but each task returns a gradient only as wide as the data
 makes it. Trees and networks hold every example as a dense row, so their buckets are hashed once more, into
 ``width`` dimensions.
+
+With a wide vocabulary, :mod:`tallyworks.operators.regression_search` makes the many elastic-net fits of a search.
+It finds the same weights without collecting whole gradients.
 """
 
 import math
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.sentiment import LABELS, label_number, label_of_number
 from tallyworks.operators.labelled_posts import N_FOLDS, SEED
+from tallyworks.operators.regression_search import held_out_f1
 from tallyworks.parallelism import concurrently
 from tallyworks.workspace import cached
 
@@ -45,6 +49,8 @@ ALL_BUCKETS = 2**31 - 1
 MIN_ROWS_PER_TASK = 10_000
 # Summed over this many levels, the gradients of a million tasks leave the executors as about thirty.
 GRADIENT_TREE_DEPTH = 4
+# Up to this many features a gradient has at most 0.4 MB, and collecting it is quicker than sharding it.
+NARROW_VOCABULARY = 1 << 14
 # Declares all three classes, also when the training rows lack one.
 TARGET_METADATA = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
 
@@ -62,6 +68,15 @@ class Regression:
     def __str__(self) -> str:
         return f"{self.reg_param}/{self.elastic_net}"
 
+    @property
+    def penalties(self) -> tuple[float, float]:
+        """The L1 and the L2 part of the penalty."""
+        return self.elastic_net * self.reg_param, (1 - self.elastic_net) * self.reg_param
+
+    @property
+    def is_sparse_on_counts(self) -> bool:
+        return self.reg_param > 0 and 0 < self.elastic_net <= 1 and not self.use_idf
+
     def stages(self, n_features: int) -> list[Estimator]:
         regression = LogisticRegression(
             featuresCol="weights" if self.use_idf else "features",
@@ -184,19 +199,25 @@ class _Examples:
     def cross_validate(self, grid: Sequence[Setting]) -> list[Trial]:
         """MLlib's ``CrossValidator`` hides the score of each fold and runs the folds one after another."""
         filled_folds = {row.fold for row in self.vectors.select("fold").distinct().collect()}
-
-        def score(run: tuple[Setting, int]) -> float | None:
+        folds = [fold for fold in range(N_FOLDS) if fold in filled_folds and filled_folds - {fold, None}]
+        runs = list(product(grid, folds))
+        sparse = all(isinstance(setting, Regression) and setting.is_sparse_on_counts for setting in grid)
+        together = runs and sparse and self.n_features > NARROW_VOCABULARY
+        f1 = dict(zip(runs, self._score_together(runs) if together else self._score_each(runs)))
+        return [Trial(setting, [f1.get((setting, fold)) for fold in range(N_FOLDS)]) for setting in grid]
+
+    def _score_together(self, runs: Sequence[tuple[Regression, int]]) -> list[float]:
+        penalized = [(*setting.penalties, fold) for setting, fold in runs]
+        return held_out_f1(self.vectors, self.n_features, penalized, REGRESSION_ITERATIONS)
+
+    def _score_each(self, runs: Sequence[tuple[Setting, int]]) -> list[float]:
+        def score(run: tuple[Setting, int]) -> float:
             setting, fold = run
-            if fold not in filled_folds or len(filled_folds) == 1:
-                return None
             held_out = F.col("fold") == fold
             scored = self._fit(setting, self.vectors.where(~held_out)).transform(self.vectors.where(held_out))
             return MulticlassClassificationEvaluator(labelCol="target", metricName="f1").evaluate(scored)
 
-        runs = list(product(grid, range(N_FOLDS)))
-        scores = map(score, runs) if self.fills_cluster else concurrently(self.vectors.sparkSession, score, runs)
-        f1 = dict(zip(runs, scores))
-        return [Trial(setting, [f1[setting, fold] for fold in range(N_FOLDS)]) for setting in grid]
+        return list(map(score, runs)) if self.fills_cluster else concurrently(self.vectors.sparkSession, score, runs)
 
     def _fit(self, setting: Setting, vectors: DataFrame) -> PipelineModel:
         return Pipeline(stages=setting.stages(self.n_features)).fit(vectors)
