@@ -8,6 +8,7 @@ from tallyworks.functions.sentiment import LABELS
 from tallyworks.operators import classifiers, regression_search
 from tallyworks.operators.orthant_descent import Descent
 from tallyworks.parallelism import concurrently
+from tallyworks.plans import classification as plans
 from tests.support import frame
 
 EXAMPLES = "label string, fold int, buckets array<string>"
@@ -66,3 +67,38 @@ def test_tuning_on_a_wide_vocabulary_collects_whole_gradients_for_the_last_fit_a
     _, model = classifiers.tune(wide_examples(spark), classifiers.REGRESSION_GRID[:1])
     assert len(whole_fits) == 1 and max(widths) < 1000
     assert classifiers.predict(model, wide_examples(spark)).where("prediction != label").isEmpty()
+
+
+def shard_every_search(monkeypatch) -> None:
+    monkeypatch.setattr(classifiers, "NARROW_VOCABULARY", 0)
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda *_: pytest.fail("whole gradients were collected"))
+
+
+def test_cross_validation_scores_are_the_same_without_whole_gradients(spark, odd_dir, monkeypatch):
+    expected = plans.cross_validation_scores(spark, odd_dir).collect()
+    shard_every_search(monkeypatch)
+    for trial, known in zip(plans.cross_validation_scores(spark, odd_dir).collect(), expected, strict=True):
+        assert (trial.model, trial.setting, trial.chosen) == (known.model, known.setting, known.chosen)
+        assert trial.fold_f1 == pytest.approx(known.fold_f1, abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param(noisy_examples(200, LABELS[1:], folds=(0, 2, None)) * 2, id="two labels and repeated rows"),
+        pytest.param([("neutral", 0, ["1"]), ("positive", 2, ["2"]), ("positive", 2, [])], id="one label a fold"),
+    ],
+)
+def test_a_sharded_search_copes_with_missing_labels_and_an_empty_fold(spark, monkeypatch, rows):
+    examples, grid = frame(spark, EXAMPLES, rows), classifiers.REGRESSION_GRID[2:3]
+    [expected] = classifiers.cross_validate(examples, grid)
+    shard_every_search(monkeypatch)
+    [trial] = classifiers.cross_validate(examples, grid)
+    assert trial.fold_f1[1] is None and trial.fold_f1 == pytest.approx(expected.fold_f1, abs=1e-12)
+
+
+def test_a_sharded_search_refuses_an_unknown_label(spark, monkeypatch):
+    shard_every_search(monkeypatch)
+    examples = frame(spark, EXAMPLES, [("neutral", 0, ["1"]), ("Neutral", 1, ["1"])])
+    with pytest.raises(ValueError, match="one of the labels"):
+        classifiers.cross_validate(examples, classifiers.REGRESSION_GRID)
