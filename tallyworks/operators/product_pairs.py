product_pair_counts: drop one-off pairs before naming them

Symptom: product_pair_counts shuffled 232 MB to process about 7 MB of order lines.
Evidence: All 5,651,926 counted pairs went through both name joins (55 and 51 MB), though only 1,109,227 are kept. The two-basket filter had to wait for the giant baskets' share of the count, which came with the names.
Fix: Look that share up in a table of only the products of the giant baskets (16 at most), broadcast while a count shows it small, and filter in the stage that counts. The joins carry only name and count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 378 -> 372 s, shuffle 1.46 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 1441 -> 1137 s, shuffle 7.50 -> 6.74 GB, spill 0.91 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 326 -> 300 s, shuffle 0.86 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 171 -> 173 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import build_baskets, purchases
+from tallyworks.operators.skew import lookup_join
 from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import materialize
 
@@ -20,6 +21,8 @@ def count_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     Names are counted under a number, which is far cheaper to shuffle. Giant baskets are never expanded. Each
     has a bit in the ``giants`` of its names, and a pair gains one count per bit that both have. A pair that
     no other basket holds matters only if two giants do, so it is found in their intersection.
+
+    Most pairs meet only once. They are dropped where they are counted, ahead of the joins that name the others.
     """
     names = products.groupBy("product_name").agg(F.min("product_id").alias("name_id")).dropna()
     catalogue = materialize(products.select("product_id", "product_name").join(names, "product_name"), "names")
@@ -31,13 +34,13 @@ def count_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     items = items.where(F.col("n") >= MIN_SHARED_BASKETS).join(catalogue.drop("name_id"), "product_id")
     items = materialize(items, "pair-items")
     pairs = _pairs_within(_sets_to_expand(held, items)).groupBy("x", "y").agg(F.sum("weight").alias("count"))
+    pairs = _with_giants(pairs, items).where(F.col("n_both") >= MIN_SHARED_BASKETS)
     for end in "xy":
-        pairs = pairs.join(items.select(F.col("product_id").alias(end), F.struct("*").alias(f"of_{end}")), end)
+        named = items.select(F.col("product_id").alias(end), F.struct("product_name", "n").alias(f"of_{end}"))
+        pairs = pairs.join(named, end)
 
-    n_both = F.col("count") + F.bit_count(F.col("of_x.giants").bitwiseAND(F.col("of_y.giants")))
-    ends = [F.struct(f"of_{end}.product_name", f"of_{end}.n") for end in "xy"]
-    ordered = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), n_both.alias("n_both"))
-    return ordered.where(F.col("n_both") >= MIN_SHARED_BASKETS).select(
+    ordered = pairs.select(F.least("of_x", "of_y").alias("a"), F.greatest("of_x", "of_y").alias("b"), "n_both")
+    return ordered.select(
         F.col("a.product_name").alias("name_a"),
         F.col("b.product_name").alias("name_b"),
         "n_both",
@@ -77,3 +80,14 @@ def _pairs_within(sets: DataFrame) -> DataFrame:
     )
     firsts = slices.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_SLICE)).alias("place", "x"))
     return firsts.select("x", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("y"), "weight")
+
+
+def _with_giants(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """``(x, y, n_both)``: the ``count`` of each pair plus the giants that hold both its names.
+
+    Only the names of those few baskets are looked up, however many orders and products there are.
+    """
+    in_giants = materialize(items.where("giants != 0").select("product_id", "giants").distinct(), "giant-items")
+    for end in "xy":
+        pairs = lookup_join(pairs, in_giants.toDF(end, f"giants_{end}"), [end], "left")
+    return pairs.selectExpr("x", "y", "count + coalesce(bit_count(giants_x & giants_y), 0) AS n_both")

@@ -2,9 +2,11 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +73,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffled(NamedTuple):
+    n_rows: int
+    n_bytes: int
+
+
+def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
+    """What all the Spark jobs of ``work`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids]
+    return Shuffled(sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [_comparable(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -5,14 +5,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators import itemsets
+from tallyworks.operators import itemsets, product_pairs, skew
 from tallyworks.operators.baskets import build_baskets
 from tallyworks.operators.itemsets import mine, mine_sample, sample_size
 from tallyworks.operators.product_pairs import count_pairs
 from tallyworks.operators.rules import derive_rules
 from tallyworks.plans import baskets_sql
 from tallyworks.plans import baskets as plans
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, shuffled_by
 
 
 @pytest.fixture(params=[itemsets.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
@@ -100,6 +100,40 @@ def test_pairs_of_long_baskets_and_of_those_far_too_large_to_expand(spark, furth
     assert_rows(count_pairs(lines, products), expected)
 
 
+@pytest.mark.usefixtures("everything_is_hot")
+@pytest.mark.parametrize("giants", [[], [[0, 1, *range(5000, 6000)]]], ids=["no giant", "one giant"])
+def test_pairs_that_meet_once_are_shuffled_once(spark, giants):
+    # The rows and the columns of a grid: every product is in two baskets, and no pair is.
+    side = 50
+    grid = [*(range(n * side, (n + 1) * side) for n in range(side)), *(range(n, side**2, side) for n in range(side))]
+    contents = [*grid, [2, 3], *giants]
+    lines = frame(spark, "order_id int, product_id int", [(n, p) for n, items in enumerate(contents) for p in items])
+    products = spark.range(6000).selectExpr("id AS product_id", "string(id) AS product_name")
+    pairs = count_pairs(lines, products).select("name_a", "name_b", "n_both")
+    shuffled = shuffled_by(spark, lambda: assert_rows(pairs, [("2", "3", 2), *[("0", "1", 2)] * len(giants)]))
+    assert shuffled.n_rows < 1.5 * len(grid) * side * (side - 1) / 2
+
+
+@pytest.mark.parametrize(
+    ("giant_items", "broadcast_cells"),
+    [(product_pairs.GIANT_ITEMS, skew.BROADCAST_CELLS), (2, skew.BROADCAST_CELLS), (2, 0)],
+    ids=["no giants", "giants broadcast", "giants salted"],
+)
+def test_pairs_of_null_repeated_and_empty_rows(spark, monkeypatch, giant_items, broadcast_cells):
+    monkeypatch.setattr(product_pairs, "GIANT_ITEMS", giant_items)
+    monkeypatch.setattr(skew, "BROADCAST_CELLS", broadcast_cells)
+    contents = {1: [1, 1, 2, 3, 4], 2: [3, 2, 5, None], 3: [4, 2, 99], 4: [5, None], 5: [6], None: [1, 2]}
+    lines = frame(spark, "order_id int, product_id int", [(n, p) for n, items in contents.items() for p in items])
+    names = [(1, "a"), (2, "b"), (2, "b"), (3, "a"), (4, ""), (5, None), (6, "c"), (None, "d")]
+    products = frame(spark, "product_id int, product_name string", names)
+    # Product 2 is listed twice. That repeats its pairs and leaves their counts alone.
+    assert_rows(count_pairs(lines, products), [("a", "b", 3, 3, 4, 1.25), ("", "b", 2, 2, 4, 1.25)] * 2)
+
+
+def test_no_lines_give_no_pairs(spark):
+    assert_rows(count_pairs(frame(spark, "order_products", []), frame(spark, "products", [(1, "a", 1, 1)])), [])
+
+
 def test_quarantined_lines_add_up_to_the_audit(spark, odd_dir, tmp_path):
     audit = plans.order_line_audit(spark, odd_dir, str(tmp_path / "lines")).collect()
     reasons = spark.read.parquet(str(tmp_path / "lines")).groupBy("reason").count()
