association_rules: trim the miner's rows before shuffling them

Symptom: association_rules shuffled 96 MB to process about 7 MB of order lines.
Evidence: One stage wrote 51 MB of that. It shuffled every tail of every basket to merge equal ones, before it was known which pairs are frequent, and only got 582,153 rows down to 496,263.
Fix: Store the trimmed baskets and make their tails while reading them. Tails are shuffled only once they are cut down to frequent items, and whole baskets only if there are too many to all differ. No new broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 288 -> 213 s, shuffle 0.93 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 185 -> 68 MB; at 6 GB of input CPU 786 -> 395 s, shuffle 5.09 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.07 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 738 -> 68 MB; with hot keys, at 1 GB of input CPU 205 -> 205 s, shuffle 0.55 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 109 -> 68 MB.

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     """All sets, of any size, that at least ``min_support`` of the baskets contain.
 
     This is pattern growth with tables in the place of prefix trees. A row says that ``n`` baskets hold the set
-    ``items`` and, after it, the items ``rest``. Each level counts those, cuts the rests down to the items that
-    proved frequent, and moves each of them into the set in turn. Equal rows collapse, and only the survivors are
-    stored for the next level. Once the rests can have but few subsets, one pass counts all remaining levels.
+    ``items`` and, after it, the items ``rest``. Each level counts those and cuts the rests down to the items that
+    proved frequent. Equal rows collapse, and only the survivors are stored. The next level moves each item of a
+    rest into the set as it reads them. Once the rests can have but few subsets, one pass counts all remaining levels.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}.")
@@ -63,7 +64,7 @@ def mine(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> Itemsets:
     n_baskets = baskets.count()
     # As a fraction, because 0.01 * 700 exceeds 7 in floating point.
     min_freq = math.ceil(Fraction(str(min_support)) * n_baskets)
-    return Itemsets(reduce(DataFrame.union, _grow(baskets, min_freq)), baskets, n_baskets)
+    return Itemsets(reduce(DataFrame.union, _grow(baskets, n_baskets, min_freq)), baskets, n_baskets)
 
 
 def sample_size(min_support: float, slack: float = 0.25, relative_error: float = 0.1, risk: float = 1e-10) -> int:
@@ -90,19 +91,21 @@ def mine_sample(
     return mine(build_baskets(bought.where(draw < n_wanted)), min_support)
 
 
-def _grow(baskets: DataFrame, min_freq: int) -> Iterator[DataFrame]:
+def _grow(baskets: DataFrame, n_baskets: int, min_freq: int) -> Iterator[DataFrame]:
     """Stored tables of ``(items, freq)`` that together hold every frequent set once."""
     is_frequent = F.col("freq") >= min_freq
     projected = baskets.selectExpr("slice(items, 1, 0) AS items", "items AS rest", "1L AS n")
-    while True:
+    for set_size in count(1):
         counts = projected.withColumn("item", F.explode("rest")).groupBy("items", "item").agg(F.sum("n").alias("freq"))
         level = materialize(counts.where(is_frequent), "itemsets")
         yield level.select(F.array_append("items", F.col("item")).alias("items"), "freq")
 
         extensions = level.groupBy("items").agg(F.sort_array(F.collect_list("item")).alias("frequent"))
         extensions = extensions.where(F.size("frequent") > 1)
-        n_bytes, n_subsets = extensions.selectExpr(
-            "sum(octet_length(to_json(struct(*))) + 16 * size(frequent))", "sum(pow(3, size(frequent)))"
+        n_bytes, n_rests, n_subsets = extensions.selectExpr(
+            "sum(octet_length(to_json(struct(*))) + 16 * size(frequent))",
+            "sum(pow(2, size(frequent)))",
+            "sum(pow(3, size(frequent)))",
         ).first()
         if not n_bytes:
             return
@@ -110,7 +113,10 @@ def _grow(baskets: DataFrame, min_freq: int) -> Iterator[DataFrame]:
         if n_subsets <= LAST_PASS_SUBSETS:
             yield materialize(_count_subsets(trimmed).where(is_frequent), "itemsets")
             return
-        projected = materialize(_project(trimmed), "projected-baskets")
+        # The first level has one row per basket. That is worth a shuffle only if there are too many to all differ.
+        if set_size > 1 or n_baskets > n_rests:
+            trimmed = _collapse(trimmed)
+        projected = _project(materialize(trimmed, "trimmed-baskets"))
 
 
 def _trim(projected: DataFrame, extensions: DataFrame, n_bytes: int) -> DataFrame:
@@ -124,10 +130,9 @@ def _trim(projected: DataFrame, extensions: DataFrame, n_bytes: int) -> DataFram
 
 
 def _project(trimmed: DataFrame) -> DataFrame:
-    """The rows of the next level."""
+    """The rows of the next level. They repeat each rest many times, so they are trimmed before they are stored."""
     heads = trimmed.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1))")
-    grown = heads.selectExpr("array_append(items, col) AS items", "slice(rest, pos + 2, size(rest)) AS rest", "n")
-    return _collapse(grown)
+    return heads.selectExpr("array_append(items, col) AS items", "slice(rest, pos + 2, size(rest)) AS rest", "n")
 
 
 def _count_subsets(trimmed: DataFrame) -> DataFrame:

@@ -50,6 +50,24 @@ def test_one_basket_with_hundreds_of_frequent_items(spark):
     assert_rows(mined.frequent, [([item], 2) for item in items])
 
 
+def test_baskets_without_a_frequent_pair_are_not_shuffled(spark):
+    chance = random.Random(5)
+    contents = [[str(item) for item in chance.sample(range(50), 5)] for _ in range(5000)]
+    baskets = baskets_of(spark, contents).coalesce(1)
+    expected = [([item], freq) for item, freq in Counter(item for items in contents for item in items).items()]
+    shuffled = shuffled_by(spark, lambda: assert_rows(mine(baskets, 0.05).frequent, expected))
+    assert shuffled.n_rows < len(contents) / 2
+
+
+def test_mining_counts_null_empty_and_repeated_baskets(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "LAST_PASS_SUBSETS", 0)
+    rows = [(1, ["", "a", "b"]), (1, ["", "a", "b"]), (None, ["a", "b", "c"]), (2, []), (3, None)]
+    mined = mine(frame(spark, "order_id bigint, items array<string>", rows), 0.4)
+    with_empty_name = [(items, 2) for items in ([""], ["", "a"], ["", "b"], ["", "a", "b"])]
+    assert_rows(mined.frequent, [(["a"], 3), (["b"], 3), (["a", "b"], 3), *with_empty_name])
+    assert mined.n_baskets == 5
+
+
 def test_a_sample_estimates_supports_within_its_bounds(spark):
     shares = {"a": 0.4, "b": 0.1, "c": 0.035, "d": 0.013, "e": 0.007}
     picks = [F.when(F.abs(F.hash("id", F.lit(item)) / 2**31) < share, item) for item, share in shares.items()]
