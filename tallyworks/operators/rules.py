basket_recommendations: shuffle short keys instead of product names

Symptom: basket_recommendations still shuffled 60 MB for about 7 MB of order lines (111 MB before the miner trimmed early).
Evidence: Full product names crossed two shuffles: 41 MB to build the baskets and 15 MB to regroup them for the rules.
Fix: Build, mine and match the baskets on a 64-bit hash of each name, and put the names back on the frequent sets. One pass over the catalogue makes sure that no two names share a hash; if two do, names are used. No dictionary is broadcast. The matching stage keeps the session's shuffle width, so that narrower rows do not put more orders in a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 413 -> 323 s, shuffle 1.08 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.24 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 403 -> 105 MB; at 6 GB of input CPU 1288 -> 816 s, shuffle 5.99 -> 1.45 GB, spill 0.17 -> 0.00 GB, read 1.59 -> 1.40 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 1913 -> 151 MB; with hot keys, at 1 GB of input CPU 319 -> 264 s, shuffle 0.69 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 159 -> 102 MB.

@@ -1,11 +1,14 @@
 """Association rules, "who buys these also buys that", and the suggestions that follow from them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.baskets import distinct_items
 from tallyworks.operators.itemsets import Itemsets
 from tallyworks.operators.ranking import top_k_per_group
+from tallyworks.parallelism import shuffle_width
 from tallyworks.workspace import materialize
 
 MIN_CONFIDENCE = 0.22
@@ -29,19 +32,25 @@ def with_lift(rules: DataFrame, itemsets: Itemsets) -> DataFrame:
     return rules.join(base_rates, "consequent").select(*rules.columns, lift.alias("lift"))
 
 
-def recommend(baskets: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
+def recommend(
+    baskets: DataFrame, rules: DataFrame, k: int = SUGGESTIONS, key: Callable[[Column], Column] = lambda item: item
+) -> DataFrame:
     """Per order, the ``k`` missing items with the most confident rule whose antecedent the order holds.
 
     A basket meets only the rules whose first item it contains, and carries only items that rules mention.
+    If the baskets hold keys, ``key`` turns an item of the rules into its key.
     """
-    rules = materialize(rules.select("antecedent", "consequent", "confidence"), "rules")
-    mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
-    bought = baskets.select("order_id", F.explode("items").alias("item"))
-    trimmed = bought.join(mentioned, "item", "left_semi").groupBy("order_id").agg(distinct_items())
+    keyed = F.transform("antecedent", key).alias("antecedent"), key(F.col("consequent")).alias("consequent_key")
+    rules = materialize(rules.select(*keyed, "consequent", "confidence"), "rules")
+    mentioned = rules.select(F.explode(F.array_append("antecedent", F.col("consequent_key"))).alias("item"))
+    bought = baskets.select("order_id", F.explode("items").alias("item")).join(mentioned, "item", "left_semi")
+    # Keys are few bytes for the rules that they meet, so adaptive execution would put too many orders in a task.
+    bought = bought.repartition(shuffle_width(baskets.sparkSession), "order_id")
+    trimmed = bought.groupBy("order_id").agg(distinct_items())
     met = trimmed.withColumn("first", F.explode("items")).join(
         rules.withColumn("first", F.get("antecedent", 0)), "first"
     )
     holds_antecedent = F.size(F.array_except("antecedent", "items")) == 0
-    applying = met.where(holds_antecedent & ~F.array_contains("items", F.col("consequent")))
+    applying = met.where(holds_antecedent & ~F.array_contains("items", F.col("consequent_key")))
     candidates = applying.groupBy("order_id", "consequent").agg(F.max("confidence").alias("confidence"))
     return top_k_per_group(candidates, ["order_id"], [F.desc("confidence"), "consequent"], k)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.jobs.baskets import quarantine_lines, write_patterns
 from tallyworks.operators import baskets, rules
+from tallyworks.operators.item_keys import ItemKeys
 from tallyworks.operators.itemsets import mine, mine_sample
 from tallyworks.operators.product_pairs import count_pairs
 from tallyworks.plans.inputs import as_csv_folder
@@ -54,8 +55,9 @@ def department_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products that each basket most likely lacks, by the mined rules."""
-    mined = mine(baskets.build_baskets(_purchases(spark, data_dir)))
-    suggestions = rules.recommend(mined.baskets, rules.derive_rules(mined))
+    keys = ItemKeys.find(read_table(spark, data_dir, "products"), "product_name")
+    mined = keys.decode(mine(baskets.build_baskets(keys.encode(_purchases(spark, data_dir)))))
+    suggestions = rules.recommend(mined.baskets, rules.derive_rules(mined), key=keys.of)
     return suggestions.withColumnRenamed("consequent", "product_name")
 
 

@@ -12,6 +12,7 @@ from tallyworks.operators.product_pairs import count_pairs
 from tallyworks.operators.rules import derive_rules
 from tallyworks.plans import baskets_sql
 from tallyworks.plans import baskets as plans
+from tests.odd_rows import write_dataset
 from tests.support import assert_matches_sql, assert_rows, frame, shuffled_by
 
 
@@ -25,6 +26,11 @@ def baskets_of(spark, contents):
     return frame(spark, "order_id bigint, items array<string>", rows)
 
 
+def shop_of(folder, orders, names):
+    lines = [(order, product, None, None) for order, products in orders.items() for product in products]
+    return write_dataset(folder, {"order_products": lines, "products": [(*named, None, None) for named in names]})
+
+
 @pytest.mark.usefixtures("everything_is_hot", "either_join")
 @pytest.mark.parametrize("last_pass", [0, 3**8 - 1, 3**8], ids=["level by level", "late last pass", "early last pass"])
 def test_mining_equals_counting_all_subsets(spark, monkeypatch, last_pass):
@@ -152,6 +158,37 @@ def test_no_lines_give_no_pairs(spark):
     assert_rows(count_pairs(frame(spark, "order_products", []), frame(spark, "products", [(1, "a", 1, 1)])), [])
 
 
+@pytest.mark.parametrize(
+    ("plan", "sql"), [(plans.basket_recommendations, baskets_sql.BASKET_RECOMMENDATIONS)], ids=["recommendations"]
+)
+def test_names_are_not_shuffled_with_the_orders(spark, tmp_path, plan, sql):
+    chance = random.Random(6)
+    # Random digits, made up for the test as long names that do not compress.
+    names = [(product, chance.randbytes(200).hex()) for product in range(1000)]
+    orders = {order: [*chance.sample(range(4), 2), *chance.sample(range(4, 1000), 3)] for order in range(5000)}
+    data_dir = shop_of(tmp_path, orders, names)
+    shuffled = shuffled_by(spark, lambda: assert_matches_sql(plan(spark, data_dir), data_dir, sql))
+    assert shuffled.n_bytes < len(orders) * len(names[0][1])
+
+
+def test_names_with_equal_hashes_stay_apart(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert_matches_sql(plans.basket_recommendations(spark, odd_dir), odd_dir, baskets_sql.BASKET_RECOMMENDATIONS)
+
+
+def test_rules_over_null_repeated_and_empty_rows(spark, tmp_path):
+    orders = {1: [1, 1, 2, 3, 4], 2: [3, 2, 5, None], 3: [4, 2, 99], 4: [5, None], 5: [6], None: [2]}
+    names = [(1, "a"), (2, "b"), (2, "b"), (3, "a"), (4, ""), (5, None), (6, "c"), (None, "d")]
+    data_dir = shop_of(tmp_path, orders, names)
+    suggestions = [(2, 1, "", 0.5), (3, 1, "a", 0.5), (None, 1, "", 0.5), (None, 2, "a", 0.5)]
+    assert_rows(plans.basket_recommendations(spark, data_dir), suggestions)
+
+
+@pytest.mark.parametrize("plan", [plans.basket_recommendations])
+def test_an_empty_shop_has_no_rules(spark, tmp_path, plan):
+    assert_rows(plan(spark, shop_of(tmp_path, {}, [])), [])
+
+
 def test_quarantined_lines_add_up_to_the_audit(spark, odd_dir, tmp_path):
     audit = plans.order_line_audit(spark, odd_dir, str(tmp_path / "lines")).collect()
     reasons = spark.read.parquet(str(tmp_path / "lines")).groupBy("reason").count()
