@@ -159,7 +159,12 @@ def test_no_lines_give_no_pairs(spark):
 
 
 @pytest.mark.parametrize(
-    ("plan", "sql"), [(plans.basket_recommendations, baskets_sql.BASKET_RECOMMENDATIONS)], ids=["recommendations"]
+    ("plan", "sql"),
+    [
+        (plans.basket_recommendations, baskets_sql.BASKET_RECOMMENDATIONS),
+        (plans.association_rules, baskets_sql.ASSOCIATION_RULES),
+    ],
+    ids=["recommendations", "rules"],
 )
 def test_names_are_not_shuffled_with_the_orders(spark, tmp_path, plan, sql):
     chance = random.Random(6)
@@ -182,9 +187,11 @@ def test_rules_over_null_repeated_and_empty_rows(spark, tmp_path):
     data_dir = shop_of(tmp_path, orders, names)
     suggestions = [(2, 1, "", 0.5), (3, 1, "a", 0.5), (None, 1, "", 0.5), (None, 2, "a", 0.5)]
     assert_rows(plans.basket_recommendations(spark, data_dir), suggestions)
+    rules = plans.association_rules(spark, data_dir).where("consequent = 'b'").drop("consequent")
+    assert_rows(rules, [([""], 2, 0.4, 1.0, 1.25), (["a"], 2, 0.4, 1.0, 1.25), (["", "a"], 1, 0.2, 1.0, 1.25)])
 
 
-@pytest.mark.parametrize("plan", [plans.basket_recommendations])
+@pytest.mark.parametrize("plan", [plans.basket_recommendations, plans.association_rules])
 def test_an_empty_shop_has_no_rules(spark, tmp_path, plan):
     assert_rows(plan(spark, shop_of(tmp_path, {}, [])), [])
 
