product_pair_counts: gather each basket only once

Symptom: product_pair_counts still shuffled 153 MB for about 7 MB of order lines.
Evidence: Every finished basket was taken apart and shuffled by order a second time (12.5 MB), only to drop the names that no other basket holds.
Fix: Note the order of such a name while counting the names, and take it out of that basket in place. Baskets that are left without a pair are dropped there too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 378 -> 372 s, shuffle 1.46 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 1441 -> 1137 s, shuffle 7.50 -> 6.74 GB, spill 0.91 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 326 -> 300 s, shuffle 0.86 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 171 -> 173 MB.

@@ -29,11 +29,14 @@ def count_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     baskets = materialize(build_baskets(purchases(lines, catalogue, "name_id")), "baskets")
     n_baskets = baskets.count()
 
-    held = baskets.select("order_id", F.explode("items").alias("product_id"), _giant_bit(baskets).alias("bit"))
-    items = held.groupBy("product_id").agg(F.count("*").alias("n"), F.bit_or("bit").alias("giants"))
-    items = items.where(F.col("n") >= MIN_SHARED_BASKETS).join(catalogue.drop("name_id"), "product_id")
-    items = materialize(items, "pair-items")
-    pairs = _pairs_within(_sets_to_expand(held, items)).groupBy("x", "y").agg(F.sum("weight").alias("count"))
+    baskets = baskets.withColumn("bit", _giant_bit(baskets))
+    held = baskets.select("order_id", F.explode("items").alias("product_id"), "bit")
+    totals = F.count("*").alias("n"), F.bit_or("bit").alias("giants"), F.min("order_id").alias("first_order")
+    sold = materialize(held.groupBy("product_id").agg(*totals), "sold-items")
+    items = sold.where(F.col("n") >= MIN_SHARED_BASKETS).join(catalogue.drop("name_id"), "product_id")
+    items = materialize(items.drop("first_order"), "pair-items")
+    sets = _sets_to_expand(_ordinary_baskets(baskets, sold), items)
+    pairs = _pairs_within(sets).groupBy("x", "y").agg(F.sum("weight").alias("count"))
     pairs = _with_giants(pairs, items).where(F.col("n_both") >= MIN_SHARED_BASKETS)
     for end in "xy":
         named = items.select(F.col("product_id").alias(end), F.struct("product_name", "n").alias(f"of_{end}"))
@@ -59,10 +62,20 @@ def _giant_bit(baskets: DataFrame) -> Column:
     return bit
 
 
-def _sets_to_expand(held: DataFrame, items: DataFrame) -> DataFrame:
+def _ordinary_baskets(baskets: DataFrame, sold: DataFrame) -> DataFrame:
+    """The ``items`` of all but the giants, less the names that no other basket holds, if a pair is left.
+
+    Each of those names goes to its one basket, so the baskets need not be taken apart and gathered again.
+    """
+    lone = sold.where("n = 1 AND giants = 0").groupBy("first_order").agg(F.collect_list("product_id").alias("lone"))
+    own = F.col("order_id").eqNullSafe(F.col("first_order"))
+    beside = baskets.where("bit = 0").join(materialize(lone, "lone-items"), own, "left")
+    return beside.select(F.coalesce(F.array_except("items", "lone"), "items").alias("items")).where("size(items) > 1")
+
+
+def _sets_to_expand(ordinary: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct ``items`` with a ``weight``: the number of such ordinary baskets, or 0 for what two giants share."""
     in_order = F.sort_array(F.collect_list("product_id")).alias("items")
-    ordinary = held.where("bit = 0").join(items, "product_id", "left_semi").groupBy("order_id").agg(in_order)
     bits = f"explode(filter(sequence(0, {MAX_GIANTS - 1}), place -> bit_get(giants, place) = 1))"
     in_two = items.selectExpr("*", f"{bits} AS one").selectExpr("*", f"{bits} AS other").where("one < other")
     shared = in_two.groupBy("one", "other").agg(in_order)

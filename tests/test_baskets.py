@@ -154,6 +154,15 @@ def test_pairs_of_null_repeated_and_empty_rows(spark, monkeypatch, giant_items,
     assert_rows(count_pairs(lines, products), [("a", "b", 3, 3, 4, 1.25), ("", "b", 2, 2, 4, 1.25)] * 2)
 
 
+def test_orders_are_gathered_once_and_lose_only_their_lone_names(spark):
+    contents = {**{order: [0, 1] for order in range(5000)}, -1: [0, 1, 2], -2: [3, 4], None: [0, 1, *range(5, 100)]}
+    lines = frame(spark, "order_id int, product_id int", [(n, p) for n, items in contents.items() for p in items])
+    products = spark.range(100).selectExpr("id AS product_id", "string(id) AS product_name")
+    expected = [("0", "1", 5002, 5002, 5002, 5003 / 5002)]
+    shuffled = shuffled_by(spark, lambda: assert_rows(count_pairs(lines, products), expected))
+    assert shuffled.n_rows < 1.5 * len(contents)
+
+
 def test_no_lines_give_no_pairs(spark):
     assert_rows(count_pairs(frame(spark, "order_products", []), frame(spark, "products", [(1, "a", 1, 1)])), [])
 
